@@ -55,8 +55,8 @@ def last_flights_of_2019(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Show the ten latest departures on the last night of 2019, from its silver dataset."""
-    raw = inputs.raw_flights_by_year(spark, data_dir, [2019])
-    stored = write_years(Lake(spark, lake_dir).silver, raw)
+    raw = inputs.raw_flights(spark, data_dir, [2019], ["flights_narrow"])
+    stored = write_years(Lake(spark, lake_dir).silver, {2019: raw})
     return last_flights(stored[2019], after=date(2019, 12, 30))
 
 

@@ -1,6 +1,7 @@
 """What the jobs start from: the delivered tables as raw, typed or clean rows."""
 
 from collections.abc import Iterable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,19 +34,20 @@ def year_in_name(file_name: Column) -> Column:
     return year.alias(FILE_YEAR)
 
 
-def raw_flights(spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS) -> DataFrame:
-    """The rows of the years' files as text. A column that a layout lacks is null."""
-    wide, narrow = (common_layout(read_table(spark, data_dir, name)) for name in FLIGHT_TABLES)
-    both = wide.unionByName(narrow, allowMissingColumns=True)
-    return both.where(F.col("source_file").isin([delivered_file(year) for year in years]))
+def raw_flights(
+    spark: SparkSession,
+    data_dir: str,
+    years: Iterable[int] = YEARS,
+    tables: Iterable[str] = FLIGHT_TABLES,
+) -> DataFrame:
+    """The rows of the years' files as text. A column that one layout lacks is null in its rows."""
+    layouts = (common_layout(read_table(spark, data_dir, name)) for name in tables)
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layouts)
+    return rows.where(F.col("source_file").isin([delivered_file(year) for year in years]))
 
 
-def raw_flights_by_year(
-    spark: SparkSession, data_dir: str, years: Iterable[int] = YEARS
-) -> dict[int, DataFrame]:
-    """The rows of each year's file as text. Reading one skips the row groups of the others."""
-    years = list(years)
-    raw = raw_flights(spark, data_dir, years)
+def by_year(raw: DataFrame, years: Iterable[int] = YEARS) -> dict[int, DataFrame]:
+    """The raw flights of each year's file. Reading one skips the row groups of the others."""
     return {year: raw.where(F.col("source_file") == delivered_file(year)) for year in years}
 
 

@@ -13,7 +13,7 @@ NAMED_FLIGHTS = "flights_with_carrier_names"
 
 def flights_2019_with_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the carrier's name to every flight of the 2019 file, incomplete flights included."""
-    flights = conform(inputs.raw_flights(spark, data_dir, [2019]))
+    flights = conform(inputs.raw_flights(spark, data_dir, [2019], ["flights_narrow"]))
     named = with_carrier_names(flights, inputs.carriers(spark, data_dir))
     return named.select(CARRIER, *(name for name in named.columns if name != CARRIER))
 

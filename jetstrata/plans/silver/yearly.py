@@ -88,7 +88,7 @@ def silver_flights_union(
 ) -> DataFrame:
     """Publish the yearly silver datasets, and from them the one dataset `flights`."""
     silver = Lake(spark, lake_dir).silver
-    write_years(silver, inputs.raw_flights_by_year(spark, data_dir))
+    write_years(silver, inputs.by_year(inputs.raw_flights(spark, data_dir)))
     return write_union(silver, inputs.YEARS)
 
 
@@ -123,8 +123,8 @@ def union_count_reconcile(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Prove that no row is lost or gained between cleaning, the yearly datasets and their union."""
-    stored = write_years(Lake(spark, lake_dir).silver, inputs.raw_flights_by_year(spark, data_dir))
-    return reconcile_counts(inputs.raw_flights(spark, data_dir), stored)
+    raw = inputs.raw_flights(spark, data_dir)
+    return reconcile_counts(raw, write_years(Lake(spark, lake_dir).silver, inputs.by_year(raw)))
 
 
 def silver_replace_year(
@@ -132,7 +132,7 @@ def silver_replace_year(
 ) -> DataFrame:
     """Replace one year of the silver layer by its redelivered file and leave the others alone."""
     silver = Lake(spark, lake_dir).silver
-    stored = write_years(silver, inputs.raw_flights_by_year(spark, data_dir))
+    stored = write_years(silver, inputs.by_year(inputs.raw_flights(spark, data_dir)))
 
     name = inputs.delivered_file(year)
     listed = {file: line for file, line in delivered_headers(spark, data_dir).items() if file == name}
