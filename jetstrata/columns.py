@@ -28,3 +28,8 @@ FLIGHT_VALUES = (DEP_TIME, DELAY, AIR_TIME, DISTANCE)
 FLIGHT_COLUMNS = FLIGHT_KEY + FLIGHT_VALUES
 AIRPORT_COLUMNS = (AIRPORT_NAME, CITY, COUNTRY, AIRPORT)
 YEAR_MONTH = (YEAR, MONTH)
+
+FLIGHT_SCHEMA = (
+    f"{DATE} date, {CARRIER} string, {NUMBER} int, {ORIGIN} string, {DEST} string,"
+    f" {DEP_TIME} string, {DELAY} int, {AIR_TIME} int, {DISTANCE} int"
+)

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jetstrata import columns
 from jetstrata.functions.parsing import non_empty, parse_clock, parse_date, parse_integer
@@ -104,14 +105,20 @@ def clean(raw: DataFrame, keep: Iterable[str | Column] = ()) -> DataFrame:
     return drop_incomplete(conform(raw, keep))
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames. Columns are matched by name and must agree in name and type."""
-    frames = list(frames)
+def shared_schema(frames: Sequence[DataFrame]) -> StructType:
+    """The schema of the first frame. Fails unless all have the same names and types."""
     layouts = [set(frame.dtypes) for frame in frames]
     if not layouts:
         raise ValueError("nothing to unite")
     if differing := set.union(*layouts) - set.intersection(*layouts):
         raise LayoutError(f"not all inputs have these columns: {sorted(differing)}")
+    return frames[0].schema
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames. Columns are matched by name and must agree in name and type."""
+    frames = list(frames)
+    shared_schema(frames)
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -60,7 +60,7 @@ def with_next_event(
     """Add to each probe, as the struct `next`, its key's first event at or after its minute.
 
     `next` holds the event's minute and other columns, which break ties in their order. It is null
-    if no event follows. Keys and minutes must not be null.
+    if no event follows. Keys and minutes must not be null. `probes` is read twice.
     """
     details = [name for name in events.columns if name not in (*key, MINUTE)]
     marks = events.select(*key, MINUTE, F.struct(MINUTE, *details).alias("event")).unionByName(

@@ -50,10 +50,11 @@ def infer_column_types(text: DataFrame) -> DataFrame:
             F.when(parse_number(value, data_type).isNotNull(), width)
             for width, data_type in enumerate(_WIDENING_TYPES[:-1])
         ]
-        widest = F.max(F.coalesce(*fits, F.when(value.isNotNull(), len(fits))))
+        as_text = F.lit(len(fits))
+        widest = F.max(F.coalesce(*fits, F.when(value.isNotNull(), as_text)))
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.coalesce(F.lit(list(_WIDENING_TYPES))[widest], F.lit("string")).alias("data_type"),
+            F.lit(list(_WIDENING_TYPES))[F.coalesce(widest, as_text)].alias("data_type"),
             F.count(value).alias("value_count"),
             F.count_if(value.isNull()).alias("null_count"),
         )

@@ -81,10 +81,15 @@ def delivered_headers(spark: SparkSession, data_dir: str) -> dict[str, str]:
     return dict(sorted(read_table(spark, data_dir, "flight_files").collect()))
 
 
-def land_flight_text(spark: SparkSession, data_dir: str, folder: str) -> list[CsvFile]:
-    """Land the files that came as text under their delivered names, and list the folder."""
-    lines = read_table(spark, data_dir, "flight_lines")
-    land_lines(lines, delivered_headers(spark, data_dir), folder)
+def land_flight_text(
+    spark: SparkSession, data_dir: str, folder: str, only: str | None = None
+) -> list[CsvFile]:
+    """Land the files that came as text, or `only` one, under their names, and list the folder."""
+    lines, headers = read_table(spark, data_dir, "flight_lines"), delivered_headers(spark, data_dir)
+    if only is not None:
+        lines = lines.where(F.col("file_name") == only)
+        headers = {name: header for name, header in headers.items() if name == only}
+    land_lines(lines, headers, folder)
     return list_csv_files(spark, folder)
 
 

@@ -16,7 +16,7 @@ from jetstrata.operators.ranking import (
     top_rows,
 )
 from jetstrata.plans import inputs
-from jetstrata.plans.silver.yearly import write_years
+from jetstrata.plans.silver.yearly import write_year
 from jetstrata.sources.layer import Lake
 
 # Zero-padded clock texts sort in time order.
@@ -56,8 +56,8 @@ def last_flights_of_2019(
 ) -> DataFrame:
     """Show the ten latest departures on the last night of 2019, from its silver dataset."""
     raw = inputs.raw_flights(spark, data_dir, [2019], ["flights_narrow"])
-    stored = write_years(Lake(spark, lake_dir).silver, {2019: raw})
-    return last_flights(stored[2019], after=date(2019, 12, 30))
+    stored = write_year(Lake(spark, lake_dir).silver, 2019, raw)
+    return last_flights(stored, after=date(2019, 12, 30))
 
 
 def last_flights_each_year(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

@@ -23,6 +23,7 @@ from jetstrata.functions.punctuality import flight_count, total_delay
 from jetstrata.operators.conform import conform, drop_incomplete
 from jetstrata.operators.timeline import MINUTE, with_next_event, with_range_sums
 from jetstrata.plans import inputs
+from jetstrata.sources.scratch import materialise
 from jetstrata.sources.tables import read_table
 
 
@@ -105,7 +106,7 @@ def next_departures(cancelled: DataFrame, flights: DataFrame) -> DataFrame:
     """Each cancelled flight with the first departure on its route from when it was due."""
     departures = flights.select(*ROUTE, clock.departed_minute().alias(MINUTE), CARRIER, NUMBER)
     following = F.col("next")
-    return with_next_event(cancelled, departures, ROUTE).select(
+    return with_next_event(materialise(cancelled), departures, ROUTE).select(
         *FLIGHT_KEY,
         clock.as_timestamp(F.col(MINUTE)).alias("scheduled_at"),
         clock.as_timestamp(following[MINUTE]).alias("next_departed_at"),

@@ -49,9 +49,11 @@ def write_enriched(
     read = Observation()
     counted = flights.observe(read, flight_count())
     stored = gold.write(enrich(counted, carriers, airports), ENRICHED_FLIGHTS, by_month=True)
-    # Tasks that are repeated after a lost executor are observed twice, so recount before failing.
     found = stored.count()
-    if found != read.get.get("flights") and found != (expected := flights.count()):
+    # The count taken while writing spares a pass, but it is absent if Spark skipped an empty input
+    # and too high if tasks were repeated after a lost executor. Only a recount can fail the job.
+    confirmed = found > 0 and found == read.get["flights"]
+    if not confirmed and found != (expected := flights.count()):
         raise RowCountError(f"{ENRICHED_FLIGHTS} has {found} rows for {expected} flights")
     return stored
 

@@ -1,15 +1,14 @@
 """What the jobs start from: the delivered tables as raw, typed or clean rows."""
 
-from collections.abc import Iterable
-from functools import partial, reduce
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jetstrata.columns import FILE_YEAR
-from jetstrata.operators.conform import clean, common_layout, conform, drop_incomplete
+from jetstrata.operators.conform import NEWER_NAMES, clean, common_layout, conform, drop_incomplete
 from jetstrata.operators.dimensions import clean_airports, clean_carriers
-from jetstrata.sources.tables import read_table
+from jetstrata.sources.tables import read_table, read_tables
 
 YEARS = range(2009, 2020)
 FLIGHT_TABLES = ("flights_wide", "flights_narrow")
@@ -38,12 +37,15 @@ def raw_flights(
     spark: SparkSession,
     data_dir: str,
     years: Iterable[int] = YEARS,
-    tables: Iterable[str] = FLIGHT_TABLES,
+    tables: Sequence[str] = FLIGHT_TABLES,
 ) -> DataFrame:
     """The rows of the years' files as text. A column that one layout lacks is null in its rows."""
-    layouts = (common_layout(read_table(spark, data_dir, name)) for name in tables)
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layouts)
-    return rows.where(F.col("source_file").isin([delivered_file(year) for year in years]))
+    rows = read_tables(spark, data_dir, tables)
+    for older, newer in NEWER_NAMES.items():
+        if {older, newer} <= set(rows.columns):
+            rows = rows.withColumn(older, F.coalesce(older, newer)).drop(newer)
+    files = [delivered_file(year) for year in years]
+    return common_layout(rows).where(F.col("source_file").isin(files))
 
 
 def by_year(raw: DataFrame, years: Iterable[int] = YEARS) -> dict[int, DataFrame]:

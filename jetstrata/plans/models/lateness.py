@@ -2,11 +2,10 @@
 
 import json
 import math
-from dataclasses import dataclass, field
-from itertools import islice
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,69 +15,53 @@ from jetstrata.functions.punctuality import flight_count, is_late
 from jetstrata.plans.models.holdout import HELD_OUT_YEAR, split_at_year
 from jetstrata.sources.scratch import materialise, working_folder
 
-# Codes are hashed into this many classes, which bounds the model however many codes there are.
-_CARRIER_CLASSES = 2**11
-_ORIGIN_CLASSES = 2**13
-# The variance expected of one class's effect on the log-odds. It sets the ridge penalty, which
-# holds thinly flown airports near the average.
-_EFFECT_VARIANCE = 0.05
+# Codes are hashed into classes, which bounds the model however many codes there are.
+_CLASS_COUNTS = {"hour": 24, "month": 12, "carrier": 2**11, "origin": 2**13}
+# Every class starts from this many average flights, which holds rare ones near the average.
+_PRIOR_FLIGHTS = 100
 
 
 @dataclass(frozen=True)
 class LatenessModel:
-    """A logistic regression on scheduled hour, month, carrier and origin.
+    """A logistic model on scheduled hour, month, carrier and origin.
 
-    The log-odds of leaving late are `base`, a steady rise through the day, and one of `effects`
-    for each feature. A class that was never seen has no effect.
+    The log-odds of leaving late are `base` plus, for each feature, the one of its `effects` that
+    belongs to the flight's class. A class that was never seen has no effect.
     """
 
     base: float
-    daytime_slope: float = 0.0
-    effects: dict[str, list[float]] = field(default_factory=dict)
+    effects: dict[str, list[float]]
 
     @classmethod
     def fit(cls, flights: DataFrame) -> "LatenessModel":
-        """Learn from `flights`. If they all had one outcome, only the base odds are learned.
+        """Learn each class's own late rate, then weigh the features against one another.
 
         Flights with equal features and outcome become one weighted row, which gives the same model
-        and spares the optimiser its many passes over the flights.
+        and spares the optimiser its passes over the flights. If all flights had one outcome, only
+        the base odds are learned.
         """
-        classes = _classes()
         label = is_late().cast("int").alias("label")
-        cells = flights.withColumns(classes).groupBy(*classes, label).agg(flight_count())
+        cells = flights.withColumns(_classes()).groupBy(*_CLASS_COUNTS, label).agg(flight_count())
         with working_folder(flights.sparkSession) as folder:
             cells = materialise(cells, folder)
             outcomes = dict(cells.groupBy("label").sum("flights").collect())
+            late_share = (outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2)
             if len(outcomes) < 2:
-                return cls(math.log((outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1)))
-            return cls._regress(cells, list(classes), sum(outcomes.values()))
+                return cls(_log_odds(late_share), {})
+            separate = _separate_effects(cells, late_share)
+            features = F.array(*(_effect(separate[name], F.col(name)) for name in separate))
+            regression = LogisticRegression(weightCol="flights", regParam=1e-4, tol=1e-4)
+            fitted = regression.fit(cells.withColumn("features", array_to_vector(features)))
 
-    @classmethod
-    def _regress(cls, cells: DataFrame, features: list[str], flights: int) -> "LatenessModel":
-        indicators = [f"is_{feature}" for feature in features]
-        encoder = OneHotEncoder(inputCols=features, outputCols=indicators, dropLast=False).fit(cells)
-        assembler = VectorAssembler(inputCols=["daytime", *indicators], outputCol="features")
-        regression = LogisticRegression(
-            weightCol="flights",
-            regParam=1 / (_EFFECT_VARIANCE * flights),
-            standardization=False,
-            tol=1e-5,
-        )
-        encoded = encoder.transform(cells.withColumn("daytime", _daytime(F.col("hour"))))
-        fitted = regression.fit(assembler.transform(encoded))
-
-        weights = iter(fitted.coefficients.toArray().tolist())
-        slope = next(weights)
-        effects = [list(islice(weights, size)) for size in encoder.categorySizes]
-        return cls(fitted.intercept, slope, dict(zip(features, effects, strict=True)))
+        weights = dict(zip(separate, fitted.coefficients.toArray().tolist(), strict=True))
+        weighted = {name: [weights[name] * each for each in separate[name]] for name in separate}
+        return cls(fitted.intercept, weighted)
 
     def predict(self, flights: DataFrame) -> DataFrame:
         """Add `late_probability` to each flight, as a plain expression without join or shuffle."""
         classes = _classes()
-        log_odds = self.base + self.daytime_slope * _daytime(classes["hour"])
-        for feature, effects in self.effects.items():
-            by_class = F.from_json(F.lit(json.dumps(effects)), "array<double>")
-            log_odds += F.coalesce(F.get(by_class, classes[feature]), F.lit(0.0))
+        effects = (_effect(by_class, classes[name]) for name, by_class in self.effects.items())
+        log_odds = sum(effects, start=F.lit(self.base))
         return flights.withColumn("late_probability", 1 / (1 + F.exp(-log_odds)))
 
 
@@ -87,13 +70,32 @@ def _classes() -> dict[str, Column]:
     return {
         "hour": scheduled_hour(),
         "month": F.month(DATE) - 1,
-        "carrier": F.pmod(F.hash(CARRIER), F.lit(_CARRIER_CLASSES)),
-        "origin": F.pmod(F.hash(ORIGIN), F.lit(_ORIGIN_CLASSES)),
+        "carrier": F.pmod(F.hash(CARRIER), F.lit(_CLASS_COUNTS["carrier"])),
+        "origin": F.pmod(F.hash(ORIGIN), F.lit(_CLASS_COUNTS["origin"])),
     }
 
 
-def _daytime(hour: Column) -> Column:
-    return (hour - 12) / 3
+def _separate_effects(cells: DataFrame, late_share: float) -> dict[str, list[float]]:
+    """How far each class's log-odds lie from the average, taking one feature at a time."""
+    per_class = (
+        cells.unpivot(["label", "flights"], list(_CLASS_COUNTS), "feature", "class")
+        .groupBy("feature", "class")
+        .agg(F.sum("flights"), F.sum(F.col("flights") * F.col("label")))
+    )
+    effects = {feature: [0.0] * count for feature, count in _CLASS_COUNTS.items()}
+    for feature, number, flights, late in per_class.collect():
+        share = (late + _PRIOR_FLIGHTS * late_share) / (flights + _PRIOR_FLIGHTS)
+        effects[feature][number] = _log_odds(share) - _log_odds(late_share)
+    return effects
+
+
+def _effect(by_class: list[float], number: Column) -> Column:
+    # As JSON the list is one literal; as a list, each element would be sent to the JVM on its own.
+    return F.get(F.from_json(F.lit(json.dumps(by_class)), "array<double>"), number)
+
+
+def _log_odds(share: float) -> float:
+    return math.log(share / (1 - share))
 
 
 def late_departure_classifier(

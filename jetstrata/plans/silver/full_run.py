@@ -5,13 +5,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from jetstrata.operators.conform import clean
 from jetstrata.operators.dimensions import clean_airports, clean_carriers
 from jetstrata.plans.bronze.deliveries import land_all, passing_bronze
 from jetstrata.plans.bronze.folder import Bronze
 from jetstrata.plans.inputs import YEARS
 from jetstrata.plans.silver.dimensions import AIRPORTS, CARRIERS
-from jetstrata.plans.silver.yearly import ALL_FLIGHTS, write_union, yearly_dataset
+from jetstrata.plans.silver.yearly import ALL_FLIGHTS, write_union, write_year, yearly_dataset
 from jetstrata.session import local_frame, run_concurrently
 from jetstrata.sources.layer import Lake, Layer
 
@@ -28,20 +27,20 @@ def build_silver(bronze: Bronze, silver: Layer, years: Iterable[int] = YEARS) ->
         CARRIERS: (bronze.carriers(), clean_carriers),
     }
 
-    def write_list(name: str) -> tuple[str, int, int]:
+    def load_list(name: str) -> tuple[str, int, int]:
         raw, cleaned = lists[name]
         return name, raw.count(), silver.write(cleaned(raw), name).count()
 
-    def write_year(year: int) -> tuple[str, int, int]:
+    def load_year(year: int) -> tuple[str, int, int]:
         # Counting while writing spares a second pass over the CSV. The write is a single stage,
         # whose tasks Spark counts once each even if it has to repeat them.
         read = Observation()
         raw = raw_by_year[year].observe(read, F.count("*").alias("rows"))
-        stored = silver.write(clean(raw), yearly_dataset(year))
+        stored = write_year(silver, year, raw)
         return yearly_dataset(year), read.get["rows"], stored.count()
 
-    list_counts = run_concurrently(spark, write_list, lists)
-    year_counts = run_concurrently(spark, write_year, raw_by_year)
+    list_counts = run_concurrently(spark, load_list, lists)
+    year_counts = run_concurrently(spark, load_year, raw_by_year)
     in_years = sum(written for _, _, written in year_counts)
     union_counts = (ALL_FLIGHTS, in_years, write_union(silver, raw_by_year).count())
 

@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jetstrata import columns
-from jetstrata.columns import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_VALUES, YEAR_MONTH
+from jetstrata.columns import (
+    FLIGHT_COLUMNS,
+    FLIGHT_KEY,
+    FLIGHT_SCHEMA,
+    FLIGHT_VALUES,
+    MONTH,
+    YEAR,
+    YEAR_MONTH,
+)
 from jetstrata.functions.clock import year_and_month
 from jetstrata.functions.punctuality import total_delay
 from jetstrata.operators.conform import clean
@@ -19,12 +26,10 @@ from jetstrata.sources.tables import read_table
 
 MONTHLY_FLIGHTS = "flights_by_month"
 
-_SCHEMA = f"""
-    {columns.DATE} date, {columns.CARRIER} string, {columns.NUMBER} int, {columns.ORIGIN} string,
-    {columns.DEST} string, {columns.DEP_TIME} string, {columns.DELAY} int, {columns.AIR_TIME} int,
-    {columns.DISTANCE} int, source_file string, message_id bigint, sent_at timestamp_ntz,
-    outcome string, {columns.YEAR} int, {columns.MONTH} int
-"""
+_SCHEMA = (
+    f"{FLIGHT_SCHEMA}, source_file string, message_id bigint, sent_at timestamp_ntz,"
+    f" outcome string, {YEAR} int, {MONTH} int"
+)
 
 
 class MonthlyFlights:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from jetstrata.columns import DISTANCE, FILE_YEAR
 from jetstrata.functions.punctuality import flight_count, total_delay
-from jetstrata.operators.conform import clean
-from jetstrata.plans.silver.yearly import read_years, with_file_years, yearly_dataset
+from jetstrata.plans.silver.yearly import read_with_file_years, write_year, yearly_dataset
 from jetstrata.session import local_frame, run_concurrently
 from jetstrata.sources.filesystem import Storage
 from jetstrata.sources.layer import Layer
@@ -58,7 +57,7 @@ def resume_years(
     finished = {year for year in progress.finished_years() if silver.exists(yearly_dataset(year))}
 
     def write(year: int) -> None:
-        silver.write(clean(raw_by_year[year]), yearly_dataset(year))
+        write_year(silver, year, raw_by_year[year])
         progress.finish_year(year, run)
 
     run_concurrently(silver.spark, write, [year for year in raw_by_year if year not in finished])
@@ -70,7 +69,7 @@ def resume_years(
         f"{FILE_YEAR} int, written_by_run int",
     )
     totals = (
-        with_file_years(read_years(silver, raw_by_year))
+        read_with_file_years(silver, raw_by_year)
         .groupBy(FILE_YEAR)
         .agg(flight_count(), total_delay(), F.sum(DISTANCE).alias("total_distance"))
     )

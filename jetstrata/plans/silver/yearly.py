@@ -1,22 +1,21 @@
 """The silver flights as one dataset per yearly file, and their union."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from jetstrata.columns import FILE_YEAR
-from jetstrata.operators.conform import clean, conform, is_complete, union_all
+from jetstrata.columns import FILE_YEAR, FLIGHT_SCHEMA
+from jetstrata.operators.conform import clean, conform, is_complete, shared_schema, union_all
 from jetstrata.plans import inputs
-from jetstrata.plans.bronze.deliveries import delivered_headers, land_flight_tables, passing_bronze
+from jetstrata.plans.bronze.deliveries import land_flight_tables, land_flight_text, passing_bronze
 from jetstrata.plans.bronze.folder import read_flight_files
 from jetstrata.session import local_frame, run_concurrently
-from jetstrata.sources.csv_files import CsvFile, list_csv_files
-from jetstrata.sources.landing import land_lines
+from jetstrata.sources.csv_files import CsvFile
 from jetstrata.sources.layer import Lake, Layer
 from jetstrata.sources.scratch import working_folder
-from jetstrata.sources.tables import read_table
 
 ALL_FLIGHTS = "flights"
 
@@ -28,34 +27,35 @@ def yearly_dataset(year: int) -> str:
     return f"df_{year}_final"
 
 
-def write_years(silver: Layer, raw_by_year: Mapping[int, DataFrame]) -> dict[int, DataFrame]:
-    """Clean each year into its own dataset, all years side by side, and return the stored rows."""
+def write_year(silver: Layer, year: int, raw: DataFrame) -> DataFrame:
+    """Clean a year's raw flights into its dataset and return the stored rows."""
+    return silver.write(clean(raw), yearly_dataset(year))
 
-    def write(year: int) -> tuple[int, DataFrame]:
-        return year, silver.write(clean(raw_by_year[year]), yearly_dataset(year))
 
-    return dict(run_concurrently(silver.spark, write, raw_by_year))
+def write_years(silver: Layer, raw_by_year: Mapping[int, DataFrame]) -> None:
+    """Clean each year into its own dataset, all years side by side."""
+    run_concurrently(silver.spark, lambda each: write_year(silver, *each), raw_by_year.items())
 
 
-def read_years(silver: Layer, years: Iterable[int]) -> dict[int, DataFrame]:
-    """The stored yearly datasets, each with the columns found in its files."""
-
-    def read(year: int) -> tuple[int, DataFrame]:
-        return year, silver.read(yearly_dataset(year))
-
-    return dict(run_concurrently(silver.spark, read, years))
-
-
-def with_file_years(by_year: Mapping[int, DataFrame]) -> DataFrame:
-    """The rows of all years, each led by the `file_year` it came from."""
+def read_with_file_years(silver: Layer, years: Iterable[int]) -> DataFrame:
+    """The rows of the stored years, each led by the `file_year` of its dataset."""
+    schema = StructType.fromDDL(FLIGHT_SCHEMA)
     return union_all(
-        flights.select(F.lit(year).alias(FILE_YEAR), "*") for year, flights in by_year.items()
+        silver.read(yearly_dataset(year), schema).select(F.lit(year).alias(FILE_YEAR), "*")
+        for year in years
     )
 
 
+def unite_years(silver: Layer, years: Iterable[int]) -> DataFrame:
+    """All rows of the stored years, repeats included. Fails if their columns differ."""
+    names = [yearly_dataset(year) for year in years]
+    schema = shared_schema(run_concurrently(silver.spark, silver.read, names))
+    return silver.read_together(names, schema)
+
+
 def write_union(silver: Layer, years: Iterable[int]) -> DataFrame:
-    """Publish the stored years as the one dataset `flights`. Fails if their columns differ."""
-    return silver.write(union_all(read_years(silver, years).values()), ALL_FLIGHTS)
+    """Publish the stored years as the one dataset `flights`."""
+    return silver.write(unite_years(silver, years), ALL_FLIGHTS)
 
 
 def replace_year(silver: Layer, year: int, files: Iterable[CsvFile]) -> bool:
@@ -80,7 +80,8 @@ def silver_flights_by_year(
     silver = Lake(spark, lake_dir).silver
     with passing_bronze(spark) as bronze:
         land_flight_tables(spark, data_dir, bronze.folder)
-        return with_file_years(write_years(silver, bronze.flights_by_year(inputs.YEARS)))
+        write_years(silver, bronze.flights_by_year(inputs.YEARS))
+    return read_with_file_years(silver, inputs.YEARS)
 
 
 def silver_flights_union(
@@ -92,12 +93,11 @@ def silver_flights_union(
     return write_union(silver, inputs.YEARS)
 
 
-def reconcile_counts(raw: DataFrame, stored: Mapping[int, DataFrame]) -> DataFrame:
+def reconcile_counts(raw: DataFrame, silver: Layer, years: Sequence[int]) -> DataFrame:
     """Per year and for 'all', the raw, clean and stored rows, each counted from its own source."""
-    spark = raw.sparkSession
     datasets = local_frame(
-        spark,
-        [(name, inputs.delivered_file(year)) for year in stored for name in (str(year), "all")],
+        silver.spark,
+        [(name, inputs.delivered_file(year)) for year in years for name in (str(year), "all")],
         "dataset string, source_file string",
     )
     per_file = (
@@ -105,9 +105,9 @@ def reconcile_counts(raw: DataFrame, stored: Mapping[int, DataFrame]) -> DataFra
         .groupBy("source_file")
         .agg(F.count("*").alias("raw_rows"), F.count_if(is_complete()).alias("clean_rows"))
     )
-    in_years = with_file_years(stored).select(F.col(FILE_YEAR).cast("string").alias("dataset"))
-    in_union = union_all(stored.values()).select(F.lit("all").alias("dataset"))
-    found = in_years.union(in_union).groupBy("dataset").agg(F.count("*").alias("stored_rows"))
+    in_years = read_with_file_years(silver, years).select(F.col(FILE_YEAR).cast("string"))
+    in_union = unite_years(silver, years).select(F.lit("all").alias("dataset"))
+    found = in_union.union(in_years).groupBy("dataset").agg(F.count("*").alias("stored_rows"))
 
     measures = ("raw_rows", "clean_rows", "stored_rows")
     return (
@@ -123,8 +123,9 @@ def union_count_reconcile(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Prove that no row is lost or gained between cleaning, the yearly datasets and their union."""
-    raw = inputs.raw_flights(spark, data_dir)
-    return reconcile_counts(raw, write_years(Lake(spark, lake_dir).silver, inputs.by_year(raw)))
+    silver, raw = Lake(spark, lake_dir).silver, inputs.raw_flights(spark, data_dir)
+    write_years(silver, inputs.by_year(raw))
+    return reconcile_counts(raw, silver, inputs.YEARS)
 
 
 def silver_replace_year(
@@ -132,12 +133,8 @@ def silver_replace_year(
 ) -> DataFrame:
     """Replace one year of the silver layer by its redelivered file and leave the others alone."""
     silver = Lake(spark, lake_dir).silver
-    stored = write_years(silver, inputs.by_year(inputs.raw_flights(spark, data_dir)))
-
-    name = inputs.delivered_file(year)
-    listed = {file: line for file, line in delivered_headers(spark, data_dir).items() if file == name}
-    lines = read_table(spark, data_dir, "flight_lines").where(F.col("file_name") == name)
+    write_years(silver, inputs.by_year(inputs.raw_flights(spark, data_dir)))
     with working_folder(spark) as folder:
-        land_lines(lines, listed, folder)
-        replace_year(silver, year, list_csv_files(spark, folder))
-    return with_file_years(stored | read_years(silver, [year]))
+        redelivered = land_flight_text(spark, data_dir, folder, only=inputs.delivered_file(year))
+        replace_year(silver, year, redelivered)
+    return read_with_file_years(silver, inputs.YEARS)

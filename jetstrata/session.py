@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Adaptive execution is what splits a hot month when writing and a hot key in a shuffled join.
 DEFAULT_SETTINGS = {
+    # Adaptive execution is what splits a hot month when writing and a hot key in a shuffled join.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Flights compress to some 20 bytes a row, so even half a megabyte is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A run of several jobs would otherwise evict and recompile the code that they share.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording where each column was written costs several calls into the JVM per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

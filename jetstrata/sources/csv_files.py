@@ -49,10 +49,10 @@ def find_csv_files(spark: SparkSession, paths: Iterable[str]) -> list[CsvFile]:
     storage = Storage(spark)
 
     def visit(entry: Entry) -> list[CsvFile]:
-        content = storage.entries(entry.path) if entry.is_folder else [entry]
-        if entry.is_folder and not (content and all(map(_is_part, content))):
-            return [file for child in content for file in visit(child)]
-        columns = header_names(storage.first_line(content[0].path))
+        sample = storage.any_entry(entry.path) if entry.is_folder else entry
+        if entry.is_folder and not (sample and _is_part(sample)):
+            return [file for child in storage.entries(entry.path) for file in visit(child)]
+        columns = header_names(storage.first_line(sample.path))
         return [CsvFile(unquote(entry.name), entry.path, columns, entry.is_folder)]
 
     return [file for path in paths for file in visit(storage.entry(path))]
@@ -71,7 +71,8 @@ def read_csv(
     `multiline` allows line breaks inside quotes, at the price of one task per physical file.
     """
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    reader = spark.read.schema(schema).options(**DIALECT, columnPruning=True)
+    # When the parser skips an unwanted field such as ",x", it loses track of the later fields.
+    reader = spark.read.schema(schema).options(**DIALECT, columnPruning=False)
     return reader.csv(literal_paths, header=header, multiLine=multiline)
 
 

@@ -1,11 +1,14 @@
 """Folder chores on whatever storage Spark can reach: local disk, HDFS or an object store."""
 
+from collections.abc import Iterator
 from contextlib import closing
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 
 class Entry(NamedTuple):
     """A file or folder."""
@@ -40,9 +43,11 @@ class Storage:
 
     def entries(self, folder: str) -> list[Entry]:
         """The content of a folder by name, without what Spark treats as hidden (`_x`, `.x`)."""
-        system, location = self._locate_existing(folder)
-        found = map(_as_entry, system.listStatus(location))
-        return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
+        return sorted(self._visible_entries(folder))
+
+    def any_entry(self, folder: str) -> Entry | None:
+        """One of the `entries` of a folder, without going through the others."""
+        return next(self._visible_entries(folder), None)
 
     def move(self, source: str, target: str) -> None:
         """Rename `source` to `target`, which must not exist."""
@@ -67,9 +72,17 @@ class Storage:
         stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
         characters = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
         with closing(getattr(self._jvm, "java.io.BufferedReader")(characters)) as reader:
-            lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in iter(reader.readLine, None))
+            lines = (line.removeprefix(_BYTE_ORDER_MARK) for line in iter(reader.readLine, None))
             return next((line for line in lines if line.strip()), "")
 
+    def _visible_entries(self, folder: str) -> Iterator[Entry]:
+        system, location = self._locate_existing(folder)
+        listing = system.listStatusIterator(location)
+        while listing.hasNext():
+            entry = _as_entry(listing.next())
+            if not entry.name.startswith(("_", ".")):
+                yield entry
+
     def _locate_existing(self, path: str) -> tuple[JavaObject, JavaObject]:
         system, location = self.locate(path)
         if not system.exists(location):

@@ -1,7 +1,7 @@
 """A lake is a folder of layers, and a layer is a folder of named Parquet datasets."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -49,6 +49,10 @@ class Layer:
             return self.spark.read.parquet(self.path(name))
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
+    def read_together(self, names: Iterable[str], schema: StructType) -> DataFrame:
+        """The rows of several unpartitioned datasets with the same columns, in a single scan."""
+        return self.spark.read.schema(schema).parquet(*map(self.path, names))
+
     def write(self, frame: DataFrame, name: str, *, by_month: bool = False) -> DataFrame:
         """Store `frame` in place of the earlier dataset and return the stored rows."""
         self._refuse_own_input(frame, name)

@@ -17,11 +17,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder the cluster names for checkpoints. Only a local session may do without one."""
+    """The folder the cluster names for checkpoints. Only a single machine may do without one."""
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if spark.sparkContext.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return f"file:{tempfile.gettempdir()}"
 

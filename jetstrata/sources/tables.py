@@ -1,5 +1,7 @@
 """The delivered tables: one Parquet file or folder each, side by side in a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,4 +46,14 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One delivered table, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_tables(spark, data_dir, [name])
+
+
+def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+    """The rows of several tables, matched by column name. A column that one lacks is null there.
+
+    Unlike a union, a single scan shares its tasks out evenly and compiles later steps only once.
+    """
+    fields = dict.fromkeys(field for name in names for field in SCHEMAS[name].split(", "))
+    paths = [f"{data_dir}/{name}.parquet" for name in names]
+    return spark.read.schema(", ".join(fields)).parquet(*paths)

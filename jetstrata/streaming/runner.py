@@ -12,7 +12,8 @@ from jetstrata.sources.filesystem import Storage
 from jetstrata.sources.scratch import working_folder
 from jetstrata.streaming.sinks import Sink
 
-_ROWS_WORTH_A_TASK = 50_000
+_ROWS_WORTH_A_TASK = 15_000
+_MOST_ROWS_PER_STATE_STORE = 50_000_000
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STREAM_SETTINGS = {
@@ -20,6 +21,8 @@ _STREAM_SETTINGS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A batch then uploads only its own changes; whole snapshots follow in the background.
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the stored rows would cost a read for every write.
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     # Merges a busy airport's sessions in each task before they are shuffled to one.
@@ -35,17 +38,25 @@ def read_inbox(
     return reader.parquet(inbox)
 
 
-def start(sink: Sink, checkpoint: str, **trigger: str | bool) -> StreamingQuery:
-    """Start a stream, or resume it from `checkpoint`. Settings made by the user take precedence."""
+def start(
+    sink: Sink, checkpoint: str, state_stores: int | None = None, **trigger: str | bool
+) -> StreamingQuery:
+    """Start a stream, or resume it from `checkpoint`. Settings made by the user take precedence.
+
+    The first start fixes for good over how many `state_stores` the state is spread. By default
+    that is the session's number of shuffle partitions.
+    """
     spark = sink.layer.spark
-    unset = {key: value for key, value in _STREAM_SETTINGS.items() if not spark.conf.get(key, None)}
-    with temporary_settings(spark, unset):
+    settings = {key: on for key, on in _STREAM_SETTINGS.items() if not spark.conf.get(key, None)}
+    if state_stores:
+        settings["spark.sql.shuffle.partitions"] = str(state_stores)
+    with temporary_settings(spark, settings):
         return sink.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def catch_up(sink: Sink, checkpoint: str) -> DataFrame:
-    """Process all input that has arrived since the stream last ran, stop, and return its dataset."""
-    start(sink, checkpoint, availableNow=True).awaitTermination()
+def catch_up(sink: Sink, checkpoint: str, state_stores: int | None = None) -> DataFrame:
+    """Process all that has arrived since the stream last ran, stop, and return its dataset."""
+    start(sink, checkpoint, state_stores, availableNow=True).awaitTermination()
     return sink.read()
 
 
@@ -56,21 +67,22 @@ def replay(table: DataFrame, keep: Callable[[DataFrame], Sink], batches: int = 3
     arrived, as one that is run on a schedule does.
     """
     spark, storage = table.sparkSession, Storage(table.sparkSession)
+    rows = max(1, table.count())
+    rows_per_file = math.ceil(rows / batches / _tasks_for(spark, rows / batches))
+    state_stores = max(_tasks_for(spark, rows), math.ceil(rows / _MOST_ROWS_PER_STATE_STORE))
     with working_folder(spark) as folder:
         outbox, inbox = f"{folder}/outbox", f"{folder}/inbox"
-        table.write.option("maxRecordsPerFile", _rows_per_file(table, batches)).parquet(outbox)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(outbox)
         files = storage.entries(outbox)
         per_batch = math.ceil(len(files) / batches)
         for arrivals in (files[:per_batch], files[per_batch:]):
             for file in arrivals:
                 storage.move(file.path, f"{inbox}/{file.name}")
             sink = keep(read_inbox(spark, inbox, table.schema, per_batch))
-            dataset = catch_up(sink, f"{folder}/checkpoint")
+            dataset = catch_up(sink, f"{folder}/checkpoint", state_stores)
     return dataset
 
 
-def _rows_per_file(table: DataFrame, batches: int) -> int:
-    """Few enough for each batch to have its own files, and a large batch one for every core."""
-    per_batch = max(1, math.ceil(table.count() / batches))
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return math.ceil(per_batch / min(math.ceil(per_batch / _ROWS_WORTH_A_TASK), cores))
+def _tasks_for(spark: SparkSession, rows: float) -> int:
+    """One task for every core, unless the rows are too few to be worth that many."""
+    return min(math.ceil(rows / _ROWS_WORTH_A_TASK), spark.sparkContext.defaultParallelism)
