@@ -8,9 +8,9 @@ from jetstrata.columns import DELAY
 LATE_FROM_MINUTES = 15
 
 
-def is_late() -> Column:
-    """Whether a flight left a quarter of an hour or more behind schedule."""
-    return F.col(DELAY) >= LATE_FROM_MINUTES
+def is_late(delay: str = DELAY) -> Column:
+    """Whether a flight was a quarter of an hour or more behind schedule, by default on leaving."""
+    return F.col(delay) >= LATE_FROM_MINUTES
 
 
 def flight_count() -> Column:

@@ -72,12 +72,16 @@ class Bronze:
         listed = read_by_header(self.spark, files, _carrier_positions, multiline=self.multiline)
         return listed.drop("file_name")
 
+    def flight_files(self) -> list[CsvFile]:
+        """All flight files, with their headers."""
+        return list_csv_files(self.spark, f"{self.folder}/{FLIGHTS_FOLDER}")
+
     def flights_by_year(self, years: Iterable[int]) -> dict[int, DataFrame]:
         """The raw flights of each year.
 
         Fails at once, naming every fault, if a year has no file or a file lacks a needed column.
         """
-        files = list_csv_files(self.spark, f"{self.folder}/{FLIGHTS_FOLDER}")
+        files = self.flight_files()
         names = proper_names(file.name for file in files)
         by_year = {
             year: [file for file in files if names[file.name] == yearly_file(year)]

@@ -1,6 +1,7 @@
 """The tables of the gold layer, published for reports and dashboards."""
 
 from jetstrata.plans.gold.carriers import (
+    gold_arrival_punctuality,
     gold_cancellations,
     gold_carrier_monthly_delays,
     gold_carrier_yearly_ranking,
@@ -11,6 +12,7 @@ from jetstrata.plans.gold.dashboards import (
     gold_delay_cube,
     gold_flights_enriched,
 )
+from jetstrata.plans.gold.full_run import gold_full_run
 from jetstrata.plans.gold.refresh import gold_incremental_refresh
 from jetstrata.plans.gold.traffic import (
     gold_airport_daily_traffic,
@@ -20,6 +22,7 @@ from jetstrata.plans.gold.traffic import (
 
 __all__ = [
     "gold_airport_daily_traffic",
+    "gold_arrival_punctuality",
     "gold_cancellations",
     "gold_carrier_monthly_delays",
     "gold_carrier_yearly_ranking",
@@ -28,6 +31,7 @@ __all__ = [
     "gold_delay_causes",
     "gold_delay_cube",
     "gold_flights_enriched",
+    "gold_full_run",
     "gold_incremental_refresh",
     "gold_route_yearly_summary",
 ]

@@ -3,20 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jetstrata.columns import CARRIER, CARRIER_NAME, DATE, YEAR, YEAR_MONTH
+from jetstrata.columns import CARRIER, CARRIER_NAME, DATE, DELAY, YEAR, YEAR_MONTH
 from jetstrata.functions.clock import flight_year, year_and_month
 from jetstrata.functions.parsing import parse_flag, parse_integer
-from jetstrata.functions.punctuality import flight_count, late_count, max_delay, mean_delay
+from jetstrata.functions.punctuality import flight_count, is_late, late_count, max_delay, mean_delay
 from jetstrata.operators.conform import conform, drop_incomplete
 from jetstrata.operators.dimensions import one_name_per_carrier
 from jetstrata.plans import inputs
 from jetstrata.sources.layer import Lake
-from jetstrata.sources.tables import read_table
+from jetstrata.sources.tables import CAUSE_COLUMNS, read_table
 
 MONTHLY_DELAYS = "carrier_monthly_delays"
 YEARLY_RANKING = "carrier_yearly_ranking"
 CANCELLATIONS = "cancellations"
 DELAY_CAUSES = "delay_causes"
+ARRIVAL_PUNCTUALITY = "arrival_punctuality"
 
 # Cancellation code and the column that counts it.
 CANCELLATION_REASONS = {
@@ -25,8 +26,6 @@ CANCELLATION_REASONS = {
     "C": "by_air_system",
     "D": "by_security",
 }
-# Each has a raw column of minutes, named after it plus `_delay`.
-CAUSES = ("carrier", "weather", "nas", "security", "late_aircraft")
 
 
 def monthly_delays(flights: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -90,11 +89,11 @@ def cancellations(raw: DataFrame) -> DataFrame:
 
 def delay_causes(raw: DataFrame) -> DataFrame:
     """Per year, carrier and cause, the delayed flights and minutes among raw rows."""
-    minutes = [parse_integer(F.col(f"{cause}_delay")).alias(cause) for cause in CAUSES]
+    minutes = [parse_integer(F.col(name)).alias(cause) for cause, name in CAUSE_COLUMNS.items()]
     all_causes = F.sum("delay_minutes").over(Window.partitionBy(YEAR, CARRIER))
     return (
         _dated_by_carrier(raw, *minutes)
-        .unpivot([DATE, CARRIER], list(CAUSES), "cause", "minutes")
+        .unpivot([DATE, CARRIER], list(CAUSE_COLUMNS), "cause", "minutes")
         .where(F.col("minutes") > 0)
         .groupBy(flight_year(), CARRIER, "cause")
         .agg(flight_count(), F.sum("minutes").alias("delay_minutes"))
@@ -102,6 +101,25 @@ def delay_causes(raw: DataFrame) -> DataFrame:
     )
 
 
+def arrival_punctuality(raw: DataFrame) -> DataFrame:
+    """Per year and carrier, lateness at both ends of the raw rows that report both delays."""
+    arrival_delay = parse_integer(F.col("arr_delay")).alias("arrival_delay")
+    typed = conform(raw, keep=[arrival_delay]).select(DATE, CARRIER, DELAY, "arrival_delay")
+    arrives_late = is_late("arrival_delay")
+    return (
+        drop_incomplete(typed, typed.columns)
+        .groupBy(flight_year(), CARRIER)
+        .agg(
+            flight_count(),
+            F.count_if(is_late()).alias("late_departures"),
+            F.count_if(arrives_late).alias("late_arrivals"),
+            F.count_if(is_late() & ~arrives_late).alias("recovered_flights"),
+            F.avg("arrival_delay").alias("mean_arrival_delay"),
+            (F.avg(DELAY) - F.avg("arrival_delay")).alias("mean_minutes_gained"),
+        )
+    )
+
+
 def _dated_by_carrier(raw: DataFrame, *measures: Column) -> DataFrame:
     """Date, carrier and `measures` of every row that has the first two, clean or not."""
     typed = conform(raw, keep=measures)
@@ -140,3 +158,11 @@ def gold_delay_causes(spark: SparkSession, data_dir: str, lake_dir: str | None =
     """Publish each carrier's yearly delay minutes by reported cause, across both layouts."""
     table = delay_causes(inputs.raw_flights(spark, data_dir))
     return Lake(spark, lake_dir).gold.write(table, DELAY_CAUSES)
+
+
+def gold_arrival_punctuality(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Publish each carrier's yearly arrival punctuality and the delay it makes up on the way."""
+    table = arrival_punctuality(inputs.raw_flights(spark, data_dir))
+    return Lake(spark, lake_dir).gold.write(table, ARRIVAL_PUNCTUALITY)

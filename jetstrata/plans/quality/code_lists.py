@@ -9,27 +9,45 @@ from jetstrata.functions.punctuality import flight_count
 from jetstrata.plans import inputs
 from jetstrata.sources.tables import read_table
 
+_ROLE_AND_CODE = ["code_role", "code"]
+
 
 def mismatched_codes(flights: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
     """The codes in use that are not listed exactly once, and the rows a join would gain or lose."""
-
-    def by_role(frame: DataFrame, **columns: str) -> DataFrame:
-        named = frame.select(*(F.col(column).alias(role) for role, column in columns.items()))
-        return named.unpivot([], list(columns), "code_role", "code")
-
-    key = ["code_role", "code"]
-    used = by_role(flights, carrier=CARRIER, origin=ORIGIN, dest=DEST)
-    listed = by_role(carriers, carrier=CARRIER).union(by_role(airports, origin=AIRPORT, dest=AIRPORT))
     return (
-        used.groupBy(*key)
+        _by_role(flights, carrier=CARRIER, origin=ORIGIN, dest=DEST)
+        .groupBy(*_ROLE_AND_CODE)
         .agg(flight_count())
-        .join(listed.groupBy(*key).agg(F.count("*").alias("dimension_rows")), key, "left")
+        .join(_listed_codes(carriers, airports), _ROLE_AND_CODE, "left")
         .fillna({"dimension_rows": 0})
         .where(F.col("dimension_rows") != 1)
         .withColumn("row_change", F.col("flights") * (F.col("dimension_rows") - 1))
     )
 
 
+def misspelt_codes(flights: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
+    """The unlisted codes in use that are a `listed_code` once trimmed and put in upper case."""
+    listed = _listed_codes(carriers, airports).withColumnRenamed("code", "listed_code")
+    return (
+        mismatched_codes(flights, carriers, airports)
+        .where(F.col("dimension_rows") == 0)
+        .withColumn("listed_code", F.upper(F.trim("code")))
+        .join(listed, ["code_role", "listed_code"], "left_semi")
+        .select(*_ROLE_AND_CODE, "listed_code", "flights")
+    )
+
+
+def _listed_codes(carriers: DataFrame, airports: DataFrame) -> DataFrame:
+    as_airport = _by_role(airports, origin=AIRPORT, dest=AIRPORT)
+    listed = _by_role(carriers, carrier=CARRIER).unionByName(as_airport)
+    return listed.groupBy(*_ROLE_AND_CODE).agg(F.count("*").alias("dimension_rows"))
+
+
+def _by_role(frame: DataFrame, **columns: str) -> DataFrame:
+    named = frame.select(*(F.col(column).alias(role) for role, column in columns.items()))
+    return named.unpivot([], list(columns), *_ROLE_AND_CODE)
+
+
 def damaged_airport_texts(raw: DataFrame) -> DataFrame:
     """The wrongly decoded names, cities and countries, repaired where no character was lost."""
     fields = raw.select(
@@ -59,6 +77,15 @@ def code_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def code_spelling_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the listed code for each padded or lower-case code whose flights a join would lose."""
+    return misspelt_codes(
+        inputs.clean_flights(spark, data_dir),
+        inputs.carriers(spark, data_dir),
+        inputs.airports(spark, data_dir),
+    )
+
+
 def airports_encoding_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose repairs for wrongly decoded airport entries, instead of excluding them by hand."""
     return damaged_airport_texts(read_table(spark, data_dir, "airports_raw"))

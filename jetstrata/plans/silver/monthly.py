@@ -46,6 +46,8 @@ class MonthlyFlights:
 
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
         """The stored rows, or those of some months without opening the others."""
+        if not self._silver.exists(MONTHLY_FLIGHTS):
+            return local_frame(self._silver.spark, [], _SCHEMA)
         stored = self._silver.read(MONTHLY_FLIGHTS, self._schema)
         return stored if months is None else stored.where(in_months(months))
 
@@ -57,8 +59,9 @@ class MonthlyFlights:
     def load_year(self, raw: DataFrame, year: int) -> set[Month]:
         """Make the clean flights of `raw` the table's rows from that year's file.
 
-        Rows from other files stay, also in shared months. Only months in which the file's rows
-        differ from the stored ones are rewritten and returned, so a repeat writes nothing.
+        Rows from other files stay, also in shared months, and so do merged reports, which outrank
+        the file. Only months in which the file's rows differ from the stored ones are rewritten
+        and returned, so a retry writes nothing.
         """
         name = inputs.yearly_file(year)
         from_this_file = F.col("source_file").eqNullSafe(name)
@@ -69,7 +72,9 @@ class MonthlyFlights:
             months = _differing_months(stored.where(from_this_file), delivered)
             if not months:
                 return months
-            rows = stored.where(~from_this_file).unionByName(delivered).where(in_months(months))
+            others = stored.where(in_months(months) & ~from_this_file)
+            reports = others.where(F.col("message_id").isNotNull())
+            rows = others.unionByName(_without_flights(delivered.where(in_months(months)), reports))
             emptied = months - months_of(rows)
             self._silver.write_months(rows, MONTHLY_FLIGHTS)
         for month in emptied:
@@ -88,8 +93,7 @@ class MonthlyFlights:
             changes = materialise(_newer_than_stored(latest, stored), folder)
             months = months_of(changes)
             if months:
-                replaced = broadcast_if_small(changes.select(*FLIGHT_KEY))
-                kept = stored.where(in_months(months)).join(replaced, list(FLIGHT_KEY), "left_anti")
+                kept = _without_flights(stored.where(in_months(months)), changes)
                 self._silver.write_months(kept.unionByName(changes), MONTHLY_FLIGHTS)
         return months
 
@@ -97,9 +101,16 @@ class MonthlyFlights:
         return flights.select("*", *year_and_month()).to(self._schema)
 
 
+def _without_flights(rows: DataFrame, replacements: DataFrame) -> DataFrame:
+    replaced = broadcast_if_small(replacements.select(*FLIGHT_KEY))
+    return rows.join(replaced, list(FLIGHT_KEY), "left_anti")
+
+
 def _differing_months(stored: DataFrame, delivered: DataFrame) -> set[Month]:
     """Compare by count and sum of row hashes, which moves one row per month and not the flights."""
-    signed = stored.withColumn("sign", F.lit(-1)).unionByName(delivered.withColumn("sign", F.lit(1)))
+    signed = stored.withColumn("sign", F.lit(-1)).unionByName(
+        delivered.withColumn("sign", F.lit(1))
+    )
     row_hash = F.xxhash64(*FLIGHT_COLUMNS).cast("decimal(28)")
     balance = signed.groupBy(*YEAR_MONTH).agg(
         F.sum("sign").alias("rows"), F.sum(F.col("sign") * row_hash).alias("hashes")

@@ -1,7 +1,7 @@
 """A lake is a folder of layers, and a layer is a folder of named Parquet datasets."""
 
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jetstrata.columns import MONTH, YEAR, YEAR_MONTH
+from jetstrata.session import run_concurrently
 from jetstrata.sources.filesystem import Storage
 from jetstrata.sources.publishing import publish
 from jetstrata.sources.scratch import new_folder, working_folder
@@ -60,6 +61,11 @@ class Layer:
         writer.parquet(self.path(name))
         return self.read(name, frame.schema)
 
+    def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """`write` each frame under its name, all side by side."""
+        stored = run_concurrently(self.spark, lambda name: self.write(frames[name], name), frames)
+        return dict(zip(frames, stored, strict=True))
+
     def write_months(self, frame: DataFrame, name: str) -> None:
         """Replace the months that `frame` has rows for, and touch no other.
 

@@ -9,7 +9,11 @@ def _text(names: str) -> str:
     return ", ".join(f"{name} string" for name in names.split())
 
 
-_DELAY_CAUSES = "carrier_delay weather_delay nas_delay security_delay late_aircraft_delay"
+# Each cause of delay and the raw column that holds its minutes.
+CAUSE_COLUMNS = {
+    cause: f"{cause}_delay" for cause in ("carrier", "weather", "nas", "security", "late_aircraft")
+}
+_DELAY_CAUSES = " ".join(CAUSE_COLUMNS.values())
 
 SCHEMAS = {
     # The yearly files up to 2018.

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +29,8 @@ _STREAM_SETTINGS = {
     # Merges a busy airport's sessions in each task before they are shuffled to one.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# A stream copies the session's settings as it starts, so only one may start at a time.
+_STARTING = Lock()
 
 
 def read_inbox(
@@ -47,10 +50,7 @@ def start(
     that is the session's number of shuffle partitions.
     """
     spark = sink.layer.spark
-    settings = {key: on for key, on in _STREAM_SETTINGS.items() if not spark.conf.get(key, None)}
-    if state_stores:
-        settings["spark.sql.shuffle.partitions"] = str(state_stores)
-    with temporary_settings(spark, settings):
+    with _STARTING, temporary_settings(spark, _settings_for_start(spark, state_stores)):
         return sink.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -83,6 +83,11 @@ def replay(table: DataFrame, keep: Callable[[DataFrame], Sink], batches: int = 3
     return dataset
 
 
+def _settings_for_start(spark: SparkSession, state_stores: int | None) -> dict[str, str]:
+    unset = {key: value for key, value in _STREAM_SETTINGS.items() if not spark.conf.get(key, None)}
+    return unset | ({"spark.sql.shuffle.partitions": str(state_stores)} if state_stores else {})
+
+
 def _tasks_for(spark: SparkSession, rows: float) -> int:
     """One task for every core, unless the rows are too few to be worth that many."""
     return min(math.ceil(rows / _ROWS_WORTH_A_TASK), spark.sparkContext.defaultParallelism)
