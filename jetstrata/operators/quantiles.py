@@ -30,7 +30,8 @@ def median_and_spread(frame: DataFrame, group: Sequence[str], value: str) -> Dat
     centred = counted.withColumn("median", _median(value, group))
     distances = centred.withColumn("distance", F.abs(F.col(value) - F.col("median")))
     spread = _with_running_count(distances, group, "distance")
-    return spread.select(*group, "rows", "median", _median("distance", group).alias("mad")).distinct()
+    mad = _median("distance", group).alias("mad")
+    return spread.select(*group, "rows", "median", mad).distinct()
 
 
 def _with_running_count(histogram: DataFrame, group: Sequence[str], value: str) -> DataFrame:

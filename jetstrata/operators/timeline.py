@@ -36,7 +36,7 @@ def with_range_sums(
     )
 
     def range_sum(name: str) -> Column:
-        # Two running sums cost the same per row however busy the range is; a sliding frame does not.
+        # Unlike a sliding frame, two running sums cost the same per row however busy the range is.
         narrower = [narrowed_by[name]] if name in (narrowed_by or {}) else []
         block = Window.partitionBy("block", *key, *narrower).orderBy(MINUTE)
         through, before = (

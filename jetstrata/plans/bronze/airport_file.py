@@ -17,7 +17,7 @@ _WIDENING_TYPES = ("int", "bigint", "double", "string")
 
 
 def convert_airport_file(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Rewrite an airport file with a header as typed CSV without one. Refuses an existing target."""
+    """Rewrite an airport file with a header as typed CSV without one. The target must be new."""
 
     def typed(field: StructField) -> Column:
         text, data_type = F.col(field.name), field.dataType.simpleString()

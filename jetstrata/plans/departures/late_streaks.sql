@@ -12,7 +12,8 @@ starts AS (
 streaks AS (
     SELECT starts.service, first_day, max(data_do_voo) AS last_day,
         count(*)::INTEGER AS day_count, max(delay) AS max_delay
-    FROM late_days ASOF JOIN starts ON late_days.service = starts.service AND data_do_voo >= first_day
+    FROM late_days ASOF JOIN starts
+        ON late_days.service = starts.service AND data_do_voo >= first_day
     GROUP BY ALL
 )
 SELECT service.*, first_day, last_day, day_count, max_delay FROM streaks WHERE day_count >= 3

@@ -28,7 +28,7 @@ def sketch_services(flights: DataFrame) -> DataFrame:
 
 
 def estimate_services(sketches: DataFrame) -> DataFrame:
-    """Distinct services per origin and `period`, a year or 'all', from the yearly sketches alone."""
+    """Distinct services per origin and `period`, a year or 'all', from yearly sketches alone."""
     periods = F.explode(F.array(F.col(YEAR).cast("string"), F.lit("all")))
     services = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (

@@ -3,5 +3,6 @@ WITH movements (data_do_voo, codigo_aeroporto, carrier, delay) AS (
     UNION ALL SELECT data_do_voo, aeroporto_destino, codigo_operadora_do_voo, NULL FROM clean
 )
 SELECT data_do_voo, codigo_aeroporto, count(delay) AS departures,
-    count(*) - count(delay) AS arrivals, count(DISTINCT carrier) AS carriers, avg(delay) AS mean_delay
+    count(*) - count(delay) AS arrivals, count(DISTINCT carrier) AS carriers,
+    avg(delay) AS mean_delay
 FROM movements GROUP BY ALL

@@ -5,7 +5,8 @@ WITH large AS (
     QUALIFY count(*) * 100 >= sum(count(*)) OVER (PARTITION BY ano)
 ),
 ranked AS (
-    SELECT *, rank() OVER (PARTITION BY ano ORDER BY on_time_share DESC)::INTEGER AS place FROM large
+    SELECT *, rank() OVER (PARTITION BY ano ORDER BY on_time_share DESC)::INTEGER AS place
+    FROM large
 )
 SELECT ranked.*, earlier.place AS previous_place, earlier.on_time_share AS previous_share
 FROM ranked LEFT JOIN ranked AS earlier

@@ -26,7 +26,9 @@ headers AS (
             THEN '2020.csv' ELSE file_name END AS bronze_name
     FROM split_lines WHERE kind = 'header'
 ),
-airport_records AS (SELECT line_id, fields FROM split_lines WHERE kind = 'airport' AND NOT is_blank),
+airport_records AS (
+    SELECT line_id, fields FROM split_lines WHERE kind = 'airport' AND NOT is_blank
+),
 flight_records AS (
     SELECT file_name,
         fields[list_position(names, 'FL_DATE')] AS fl_date,
@@ -94,7 +96,9 @@ judged_rows AS (
         scheduled_at + to_minutes(atraso_na_partida) AS departed_at
     FROM typed_rows
 ),
-years AS (SELECT range::INTEGER AS file_year, range || '.csv' AS source_file FROM range(2009, 2020)),
+years AS (
+    SELECT range::INTEGER AS file_year, range || '.csv' AS source_file FROM range(2009, 2020)
+),
 yearly_rows AS (FROM judged_rows JOIN years USING (source_file)),
 clean AS (
     SELECT flight.*, flight, file_year, ano, mes, scheduled_at, departed_at
@@ -108,7 +112,8 @@ clean_messages AS (
 ),
 latest_messages AS (
     SELECT *, count(*) OVER same_flight AS versions,
-        first_value(atraso_na_partida) OVER (same_flight ORDER BY sent_at, message_id) AS first_delay
+        first_value(atraso_na_partida) OVER (same_flight ORDER BY sent_at, message_id)
+            AS first_delay
     FROM clean_messages
     WINDOW same_flight AS (
         PARTITION BY data_do_voo, codigo_operadora_do_voo, numero_de_voo_da_operadora,

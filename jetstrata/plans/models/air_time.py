@@ -68,20 +68,25 @@ class AirTimeModel:
 
 
 def _robust_line(points: DataFrame) -> Line:
-    """Fit all points, then fit again without those far from the first line."""
-    error = F.abs(F.col("median") - _least_squares(points).at(F.col(DISTANCE)))
+    """Least squares over the points near a first line that no wrong report can bend."""
+    first = _line_through_quartiles(points)
+    error = F.abs(F.col("median") - first.at(F.col(DISTANCE)))
     typical_error = points.agg(F.percentile_approx(error, 0.5)).first()[0] or 0.0
-    return _least_squares(points.where(error <= _WRONG_BEYOND_ERRORS * max(typical_error, 1.0)))
-
-
-def _least_squares(points: DataFrame) -> Line:
-    base, slope, pace = points.agg(
-        F.regr_intercept("median", DISTANCE),
-        F.regr_slope("median", DISTANCE),
-        F.avg(F.col("median") / F.col(DISTANCE)),
-    ).first()
+    near = points.where(error <= _WRONG_BEYOND_ERRORS * max(typical_error, 1.0))
+    fitted = near.agg(F.regr_intercept("median", DISTANCE), F.regr_slope("median", DISTANCE))
+    base, slope = fitted.first()
+    return first if slope is None else Line(base, slope)
+
+
+def _line_through_quartiles(points: DataFrame) -> Line:
+    quartiles = (F.percentile_approx(name, [0.25, 0.75]) for name in (DISTANCE, "median"))
+    distances, minutes = points.agg(*quartiles).first()
+    if distances is None:
+        return Line(0.0, 0.0)
+    (near, far), (short, long) = distances, minutes
     # Points at a single distance have no slope, so the line then runs through zero.
-    return Line(0.0, pace or 0.0) if slope is None else Line(base, slope)
+    slope = (long - short) / (far - near) if far > near else short / near
+    return Line(short - slope * near, slope)
 
 
 def air_time_regression(spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR) -> DataFrame:

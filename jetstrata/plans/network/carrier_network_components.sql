@@ -9,6 +9,9 @@ reached AS (
     FROM reached JOIN links USING (ano, mes, codigo_operadora_do_voo, codigo_aeroporto)
     WHERE reached_from < neighbour
 ),
-labelled AS (SELECT * EXCLUDE (reached_from), min(reached_from) AS component FROM reached GROUP BY ALL)
-SELECT *, count(*) OVER (PARTITION BY ano, mes, codigo_operadora_do_voo, component) AS component_size
+labelled AS (
+    SELECT * EXCLUDE (reached_from), min(reached_from) AS component FROM reached GROUP BY ALL
+)
+SELECT *,
+    count(*) OVER (PARTITION BY ano, mes, codigo_operadora_do_voo, component) AS component_size
 FROM labelled

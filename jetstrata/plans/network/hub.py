@@ -41,7 +41,7 @@ def shortest_routes(flights: DataFrame) -> DataFrame:
 
 
 def earliest_arrivals(flights: DataFrame, transfer_minutes: int = 30) -> DataFrame:
-    """Per day, the earliest landing at each airport of a journey from the hub on that day's flights."""
+    """The earliest landing at each airport of a journey from the hub on the flights of one day."""
     air_time = F.when(F.col(AIR_TIME) > 0, F.col(AIR_TIME).cast("bigint"))
     departures = materialise(
         flights.withColumnsRenamed(_ENDS)

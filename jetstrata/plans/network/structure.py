@@ -37,7 +37,7 @@ def rank_airports(flights: DataFrame) -> DataFrame:
 
 
 def network_components(flights: DataFrame) -> DataFrame:
-    """Per month and carrier, each airport's `component`, named after its first code, and its size."""
+    """Per month and carrier, each airport's `component`, named by its first code, and its size."""
     network = [*YEAR_MONTH, CARRIER]
     links = flights.select(
         *year_and_month(), CARRIER, F.least(*ROUTE).alias("src"), F.greatest(*ROUTE).alias("dst")

@@ -78,7 +78,7 @@ def code_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_spelling_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the listed code for each padded or lower-case code whose flights a join would lose."""
+    """Propose the listed code for each padded or lower-case code that a join would not match."""
     return misspelt_codes(
         inputs.clean_flights(spark, data_dir),
         inputs.carriers(spark, data_dir),

@@ -27,20 +27,20 @@ SUM_RULES = {
 
 
 def contradictions(raw: DataFrame) -> DataFrame:
-    """Per file and rule, the rows in which all its fields are readable and those that break it."""
+    """Per file and column with a rule, the rows it can be checked in and those that break it."""
     gaps = {
         name: F.pmod(_clock(earlier) + _minutes(minutes) - _clock(name), F.lit(MINUTES_PER_DAY))
         for name, (earlier, minutes) in CLOCK_RULES.items()
     } | {name: sum(map(_minutes, parts), -_minutes(name)) for name, parts in SUM_RULES.items()}
 
-    def summary(name: str, parts: tuple[str, ...]) -> Column:
-        return F.struct(
-            F.lit(f"{name} = {' + '.join(parts)}").alias("rule"),
-            F.count(gaps[name]).alias("rows_checked"),
-            F.count(F.when(gaps[name] != 0, True)).alias("rows_broken"),
+    summaries = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(gap).alias("rows_checked"),
+            F.count(F.when(gap != 0, True)).alias("rows_broken"),
         )
-
-    summaries = [summary(*rule) for rule in (CLOCK_RULES | SUM_RULES).items()]
+        for name, gap in gaps.items()
+    ]
     per_file = raw.groupBy("source_file").agg(F.array(*summaries).alias("rules"))
     return per_file.select("source_file", F.inline("rules"))
 

@@ -3,7 +3,8 @@ WITH earlier AS (
     WHERE file_year || '.csv' IN (SELECT file_name FROM flight_files)
 ),
 later AS (
-    SELECT file_year, ano, mes, flight FROM clean_records JOIN years ON file_name = years.source_file
+    SELECT file_year, ano, mes, flight
+    FROM clean_records JOIN years ON file_name = years.source_file
 ),
 labelled AS (
     SELECT *, 'before' AS kind FROM earlier

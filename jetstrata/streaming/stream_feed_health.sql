@@ -1,6 +1,7 @@
 WITH placed AS (
     SELECT *,
-        time_bucket(INTERVAL 15 MINUTE, sent_at) - to_minutes(unnest([0, 15, 30, 45])) AS period_start
+        time_bucket(INTERVAL 15 MINUTE, sent_at) - to_minutes(unnest([0, 15, 30, 45]))
+            AS period_start
     FROM judged_rows WHERE table_name = 'flight_feed'
 )
 SELECT period_start, count(*) AS deliveries, count(DISTINCT message_id) AS messages,

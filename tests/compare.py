@@ -24,10 +24,10 @@ def files_under(folder: str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as text:
-        frame.explain("formatted")
+        frame.explain(mode)
     return text.getvalue()
 
 
@@ -46,13 +46,14 @@ def assert_matches_statement(spark: SparkSession, job: Callable, data_dir: str)
             [column[:2] for column in database.execute(f"DESCRIBE {name}").fetchall()]
             for name in ("actual", "expected")
         )
-        assert actual_types == expected_types
+        assert actual_types == expected_types, data_dir
         actual, expected = (
             database.execute(f"FROM {name} ORDER BY ALL").df() for name in ("actual", "expected")
         )
     for column, data_type in expected_types:
         tolerance = {"rtol": 1e-9, "atol": 1e-9} if data_type == "DOUBLE" else {"check_exact": True}
-        pd.testing.assert_series_equal(actual[column], expected[column], **tolerance)
+        where = f"{column} in {data_dir}"
+        pd.testing.assert_series_equal(actual[column], expected[column], obj=where, **tolerance)
 
 
 def _connect(data_dir: str) -> duckdb.DuckDBPyConnection:

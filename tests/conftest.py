@@ -45,6 +45,12 @@ def empty_dir(tmp_path_factory) -> str:
     return made_up.write_delivery(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def any_dir(request) -> str:
+    """Each of the three deliveries in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

@@ -10,11 +10,23 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from jetstrata.columns import FLIGHT_COLUMNS
+from jetstrata.columns import FLIGHT_SCHEMA
 from jetstrata.session import local_frame
 from jetstrata.sources.tables import SCHEMAS
 
 HEADER = "FL_DATE,OP_CARRIER,OP_CARRIER_FL_NUM,ORIGIN,DEST,DEP_TIME,DEP_DELAY,AIR_TIME,DISTANCE"
+RECORD = "2018-05-01,X1,1,AAA,BBB,600.0,0.0,60.0,400.0"
+
+# A bronze folder of plain files. The year 2020 is misnamed and has the newer layout.
+BRONZE_FILES = {
+    "airports.dat": ["1,First,Twin,Aland,AAA", '2,"Second, Big",Town,Bland,BBB', "3,Cut Short"],
+    "carriers.csv": ["Code,Description", "X1,Zeta Air", "X1,Zeta Air"],
+    "flights/2019.csv": [HEADER, RECORD, RECORD, "unreadable"],
+    "flights/20.csv": [
+        HEADER.replace("OP_CARRIER,", "OP_UNIQUE_CARRIER,") + ",",
+        RECORD.replace("2018", "2020") + ",",
+    ],
+}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -27,6 +39,11 @@ _ARROW_TYPES = {
 # The last two sort differently by code point and by UTF-16 unit.
 _AIRPORTS = ["HUB"] * 8 + ["AAA", "BBB", "CCC"] * 3 + ["hub", "\\N", "SIA", "1 A", "Ａ", "😀"]
 _CARRIERS = ["X1"] * 8 + ["07"] * 4 + ["1E3", " X1", "NULL", 'A"B', "C,D", "ZZ"]
+_CARRIER_LIST = [
+    *(("X1", "Zeta Air"), ("X1", "Zeta Air"), ("X1", "Alpha, Inc."), ("07", " Padded ")),
+    *(("NULL", "NULL"), ('A"B', 'The "Quoted"\\'), ("C,D", "Two\nLines"), ("#1", "Hash")),
+    *(("1E3", ""), ("", "No Code"), (None, None), ("7", "Seven")),
+]
 _DAYS = [
     *(f"{year}-12-{day}" for year in (2009, 2018, 2019) for day in (29, 30, 31, 31)),
     *("2009-01-05", "2009-01-06", "2010-01-01", "2012-02-29", "2013-03-10", "2019-01-01"),
@@ -34,14 +51,17 @@ _DAYS = [
 _CLOCKS = ["5.0", "130.0", "230.0", "600.0", "601.0", "700.0", "830", "2300.0", "2301.0", "2359.0"]
 _ODD_NUMBERS = ["5.9", "+7", " 7 ", "5.", ".5", "1e3", "NaN", "2147483647", "-2147483648", "9" * 12]
 _ODD_VALUES = {
-    "fl_date": ["2014", "2014-3", "2014-3-9", " 2014-03-09 ", "2014-03-09T1", "2014-02-30", "3/9/14"],
+    "fl_date": [
+        *("2014", "2014-3", "2014-3-9", " 2014-03-09 ", "2014-03-09T1"),
+        *("2014-02-30", "3/9/14"),
+    ],
+    "cancellation_code": [",A", '"', '",', "\nB", "C\r\n"],
     "dep_time": ["2400.0", "2400", "24005", "945.5", "10.05", ".0", "12:30", "1260", " 7.0"],
 }
-_FLIGHT_TYPES = ("date", "string", "int", "string", "string", "string", "int", "int", "int")
 
 
 def raw_flight(**changes) -> dict:
-    """A sound raw row that fits either layout and the feed."""
+    """A sound raw row that fits either layout and the feed. It cleans to `flight()`."""
     sound = {
         "source_file": "2018.csv",
         "fl_date": "2018-05-01",
@@ -49,8 +69,8 @@ def raw_flight(**changes) -> dict:
         "op_carrier_fl_num": "1",
         "origin": "AAA",
         "dest": "BBB",
-        "dep_time": "601.0",
-        "dep_delay": "1.0",
+        "dep_time": "600.0",
+        "dep_delay": "0.0",
         "air_time": "60.0",
         "distance": "400.0",
     } | changes
@@ -63,7 +83,14 @@ def raw_table(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
 
 
 def flight(
-    day="2018-05-01", carrier="X1", number=1, route="AAA BBB", clock="06:00", delay=0, air=60, miles=400
+    day="2018-05-01",
+    carrier="X1",
+    number=1,
+    route="AAA BBB",
+    clock="06:00",
+    delay=0,
+    air=60,
+    miles=400,
 ) -> tuple:
     """A clean flight."""
     return date.fromisoformat(day), carrier, number, *route.split(), clock, delay, air, miles
@@ -71,7 +98,7 @@ def flight(
 
 def flights(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Clean flights under the silver schema."""
-    return local_frame(spark, rows, ", ".join(map(" ".join, zip(FLIGHT_COLUMNS, _FLIGHT_TYPES))))
+    return local_frame(spark, rows, FLIGHT_SCHEMA)
 
 
 def write_delivery(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -81,6 +108,21 @@ def write_delivery(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def csv_line(fields: list, quoting: int = csv.QUOTE_MINIMAL) -> str:
+    """One line of CSV."""
+    line = io.StringIO()
+    csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)
+    return line.getvalue()
+
+
+def write_files(folder: Path, files: dict[str, list[str]]) -> str:
+    """Write plain text files, given as their lines, below `folder`."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
 def garble(text: str) -> str:
     """Decode UTF-8 as Latin-1."""
     return text.encode().decode("latin-1")
@@ -90,7 +132,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """A delivery drawn from so few values that every tie and boundary occurs."""
     draw = random.Random(seed)
     # No row comes from 2011, and 2019 has rows in both layouts.
-    wide_files = ["2009.csv", "2010.csv", "2013.csv", "2014.csv", "2018.csv", "2019.csv", "2008.csv"]
+    wide_files = [f"{year}.csv" for year in (2009, 2010, 2013, 2014, 2018, 2019, 2008)]
     wide = [_report(draw, source_file=draw.choice(wide_files)) for _ in range(900)]
     wide += [wide[0]] * 450 + [{"source_file": "2012.csv"}, raw_flight(origin="two\nlines")]
     narrow = [_report(draw, source_file=draw.choice(["2019.csv", "20.csv"])) for _ in range(400)]
@@ -102,14 +144,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "flight_files": files,
         "flight_lines": lines,
         "flight_feed": _feed(draw, narrow),
-        "carriers_raw": [
-            {"code": code, "description": name}
-            for code, name in [
-                *[("X1", "Zeta Air"), ("X1", "Zeta Air"), ("X1", "Alpha, Inc."), ("07", " Padded ")],
-                *[("NULL", "NULL"), ('A"B', 'The "Quoted"\\'), ("C,D", "Two\nLines"), ("#1", "Hash")],
-                *[("1E3", ""), ("", "No Code"), (None, None), ("7", "Seven")],
-            ]
-        ],
+        "carriers_raw": [{"code": code, "description": name} for code, name in _CARRIER_LIST],
         "airports_raw": airports,
         "airport_lines": airport_lines,
     }
@@ -117,7 +152,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
 def _arrow_table(table: str, rows: list[dict]) -> pa.Table:
     fields = map(str.split, SCHEMAS[table].split(","))
-    return pa.Table.from_pylist(rows, pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields))
+    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields)
+    return pa.Table.from_pylist(rows, schema)
 
 
 def _report(draw: random.Random, **fixed) -> dict:
@@ -160,32 +196,27 @@ def _feed(draw: random.Random, earlier: list[dict]) -> list[dict]:
     return draw.sample(deliveries, len(deliveries))
 
 
-def _csv_line(fields: list, quoting: int = csv.QUOTE_MINIMAL) -> str:
-    line = io.StringIO()
-    csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)
-    return line.getvalue()
-
-
 def _text_files(draw: random.Random) -> tuple[list[dict], list[dict]]:
     names = HEADER.split(",")
     headers = {
         "2009.csv": HEADER,
         "2013.csv": ",".join(reversed(names)),
         "20.csv": HEADER.replace("OP_CARRIER,", "OP_UNIQUE_CARRIER,") + ",",
-        "2009.CSV": _csv_line(names, csv.QUOTE_ALL),
+        "2009.CSV": csv_line(names, csv.QUOTE_ALL),
         "both carriers [1]+.csv": f"OP_UNIQUE_CARRIER,{HEADER}",
         "_twice%20.csv": f"{HEADER},DEST",
         "../short:é.csv": ",".join(names[:5]),
         "lower.csv": HEADER.lower(),
     }
-    lines = [("unlisted.csv", "2009-01-01,X1,1,AAA,BBB,601.0,1.0,60.0,400.0")]
+    lines = [("unlisted.csv", RECORD)]
     for name, header in headers.items():
         for _ in range(25):
             report = _report(draw, op_carrier=draw.choice(["X1", "07", "C,D", "\\N"]))
             fields = [report.get(column.strip('"').lower()) for column in header.split(",")]
-            line = _csv_line(fields)
-            damaged = [_csv_line(fields[:4]), f"{line},{line}", line.replace(",", ";").replace('"', "")]
-            variants = [_csv_line(fields, csv.QUOTE_ALL), "", "  ", header, *damaged]
+            line = csv_line(fields)
+            semicolons = line.replace(",", ";").replace('"', "")
+            damaged = [csv_line(fields[:4]), f"{line},{line}", semicolons]
+            variants = [csv_line(fields, csv.QUOTE_ALL), "", "  ", header, *damaged]
             lines += [(name, line), (name, draw.choice(variants))]
     ids = draw.sample(range(-(10**12), 10**12), len(lines))
     return (
