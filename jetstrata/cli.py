@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jetstrata.catalog import JOBS
-from jetstrata.columns import YEAR_MONTH
+from jetstrata.columns import FILE_YEAR, YEAR_MONTH
 from jetstrata.functions.punctuality import flight_count
 from jetstrata.operators.conform import LayoutError
 from jetstrata.plans.bronze.deliveries import land_all
@@ -20,7 +20,10 @@ from jetstrata.plans.silver.dimensions import CARRIERS
 from jetstrata.plans.silver.full_run import build_silver
 from jetstrata.plans.silver.ingest import ingest
 from jetstrata.plans.silver.monthly import MonthlyFlights
+from jetstrata.plans.silver.resume import resume_years
+from jetstrata.plans.silver.yearly import read_with_file_years, replace_year, write_union
 from jetstrata.session import build_session
+from jetstrata.sources.csv_files import find_csv_files
 from jetstrata.sources.layer import Lake, Month
 
 type Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -43,6 +46,26 @@ def _silver(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return build_silver(Bronze(spark, lake.bronze_dir, given.multiline), lake.silver, given.years)
 
 
+def _resume(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Load the yearly silver datasets, skipping those that this command has finished before."""
+    lake = Lake(spark, given.lake)
+    bronze = Bronze(spark, lake.bronze_dir, given.multiline)
+    return resume_years(lake.silver, bronze.flights_by_year(given.years))
+
+
+def _replace_year(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Replace one yearly silver dataset by redelivered CSV files, if they hold any clean flight."""
+    silver = Lake(spark, given.lake).silver
+    if not replace_year(silver, given.year, find_csv_files(spark, given.paths)):
+        raise SystemExit(f"{given.year} was not replaced")
+    return read_with_file_years(silver, [given.year]).groupBy(FILE_YEAR).agg(flight_count())
+
+
+def _unite(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Rebuild the silver dataset of all flights from the yearly ones."""
+    return write_union(Lake(spark, given.lake).silver, given.years).agg(flight_count())
+
+
 def _gold(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Build the gold tables from the silver layer."""
     return build_gold(Lake(spark, given.lake))
@@ -100,6 +123,7 @@ _ARGUMENTS = {
     "job": {"choices": JOBS, "metavar": "job", "help": "a name shown by the command 'jobs'"},
     "data": {"help": "the folder of the delivered tables"},
     "lake": {"help": "the folder that holds bronze, silver, gold and quarantine"},
+    "year": {"type": int, "help": "the year of the dataset"},
     "paths": {"nargs": "+", "help": "files, or folders of files"},
     "--lake": {"help": "keep the datasets that the job writes in this lake"},
     "--years": {"type": _year_range, "default": YEARS, "help": "such as 2020 or 2009-2019"},
@@ -112,6 +136,9 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "land": (_land, ["data", "lake", "--years"]),
     "check": (_check, ["lake"]),
     "silver": (_silver, ["lake", "--years", "--multiline"]),
+    "resume": (_resume, ["lake", "--years", "--multiline"]),
+    "replace-year": (_replace_year, ["lake", "year", "paths"]),
+    "unite": (_unite, ["lake", "--years"]),
     "gold": (_gold, ["lake"]),
     "add-years": (_add_years, ["lake", "--years", "--multiline"]),
     "merge-feed": (_merge_feed, ["lake", "paths"]),

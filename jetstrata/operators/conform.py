@@ -1,11 +1,11 @@
 """Bringing raw flights of either layout to the nine typed columns of the silver layer."""
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import cache, reduce
+from functools import lru_cache, reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -68,15 +68,9 @@ def common_layout(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed({newer: older for older, newer in NEWER_NAMES.items()})
 
 
-@cache
-def typed_columns() -> tuple[Column, ...]:
-    """The nine silver columns as expressions over raw flights in the common layout."""
-    return tuple(field.parse(F.col(field.raw)).alias(field.name) for field in FLIGHT_FIELDS)
-
-
 def conform(raw: DataFrame, keep: Iterable[str | Column] = ()) -> DataFrame:
     """One typed row per raw row: the columns in `keep`, then the nine, null where unreadable."""
-    return common_layout(raw).select(*keep, *typed_columns())
+    return common_layout(raw).select(*keep, *_typed_columns(raw.sparkSession))
 
 
 def is_complete(required: Iterable[str] = columns.FLIGHT_COLUMNS) -> Column:
@@ -122,5 +116,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+@lru_cache(maxsize=1)
+def _typed_columns(_: SparkSession) -> tuple[Column, ...]:
+    """The nine silver columns. Building them takes many calls into the JVM of a session."""
+    return tuple(field.parse(F.col(field.raw)).alias(field.name) for field in FLIGHT_FIELDS)
+
+
 def _header_spellings(raw: str) -> list[str]:
     return [name.upper() for name in (raw, NEWER_NAMES.get(raw)) if name]

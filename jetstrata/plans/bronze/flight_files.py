@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jetstrata.columns import FILE_YEAR
 from jetstrata.plans.bronze.deliveries import delivered_headers, land_flight_text
 from jetstrata.plans.bronze.folder import proper_names, read_flight_files
-from jetstrata.plans.inputs import year_in_name
+from jetstrata.plans.inputs import MISNAMED_FILES, yearly_file
 from jetstrata.session import local_frame
 from jetstrata.sources.csv_files import CsvFile, list_csv_files
 from jetstrata.sources.landing import land_lines
@@ -41,25 +42,29 @@ def bronze_land_flight_files(
     return listing.join(counts, "bronze_name", "left").select(
         "file_name",
         "bronze_name",
-        year_in_name(F.col("bronze_name")),
+        F.regexp_extract("bronze_name", r"^([0-9]{4})\.csv\z", 1).try_cast("int").alias(FILE_YEAR),
         "column_count",
         F.coalesce("count", F.lit(0)).alias("record_count"),
     )
 
 
 def compare_columns(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    """For each file, whether it has the same set of columns as the first, and what differs."""
-    names = proper_names(file.name for file in files)
-    baseline = min(files, key=lambda file: names[file.name], default=None)
+    """For each file, whether it has the same set of columns as the first, and what differs.
+
+    A misnamed year is sorted under its proper name, so that it cannot come first by mistake.
+    """
+    sorted_as = {wrong: yearly_file(year) for year, wrong in MISNAMED_FILES.items()}
+    in_order = sorted(files, key=lambda file: (sorted_as.get(file.name, file.name), file.name))
 
     def verdict(file: CsvFile) -> tuple:
+        baseline = in_order[0]
         expected, found = set(baseline.columns), set(file.columns)
         missing, extra = ",".join(sorted(expected - found)), ",".join(sorted(found - expected))
         return file.name, baseline.name, len(file.columns), found == expected, missing, extra
 
     return local_frame(
         spark,
-        map(verdict, files),
+        map(verdict, in_order),
         "file_name string, baseline_file string, column_count int, matches boolean,"
         " missing_columns string, extra_columns string",
     )

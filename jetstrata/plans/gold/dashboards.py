@@ -12,13 +12,14 @@ from jetstrata.columns import (
     FLIGHT_COLUMNS,
     ORIGIN,
     YEAR,
+    YEAR_MONTH,
 )
 from jetstrata.functions.clock import flight_year, scheduled_hour, year_and_month
 from jetstrata.functions.punctuality import flight_count, late_count, mean_delay, total_delay
 from jetstrata.operators.dimensions import one_entry_per_airport, one_name_per_carrier
 from jetstrata.operators.lookup import broadcast_if_small
 from jetstrata.plans import inputs
-from jetstrata.sources.layer import Lake, Layer
+from jetstrata.sources.layer import Lake, Layer, gather_months
 
 ENRICHED_FLIGHTS = "flights_enriched"
 WEEKDAY_HOUR_DELAYS = "delay_by_weekday_hour"
@@ -30,15 +31,19 @@ class RowCountError(RuntimeError):
 
 
 def enrich(flights: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
-    """Exactly one row per flight, with carrier and airport names. Unlisted codes give nulls."""
+    """Exactly one row per flight, with carrier and airport names. Unlisted codes give nulls.
+
+    The rows come gathered by month. That shuffle is done before the names triple their size.
+    """
+    dated = gather_months(flights.select(*FLIGHT_COLUMNS, *year_and_month()))
     entries = broadcast_if_small(one_entry_per_airport(airports))
     origin = ("origin_name", "origin_city", "origin_country")
     dest = ("dest_name", "dest_city", "dest_country")
     return (
-        flights.join(broadcast_if_small(one_name_per_carrier(carriers)), CARRIER, "left")
+        dated.join(broadcast_if_small(one_name_per_carrier(carriers)), CARRIER, "left")
         .join(entries.toDF(ORIGIN, *origin), ORIGIN, "left")
         .join(entries.toDF(DEST, *dest), DEST, "left")
-        .select(*FLIGHT_COLUMNS, *year_and_month(), CARRIER_NAME, *origin, *dest)
+        .select(*dated.columns, CARRIER_NAME, *origin, *dest)
     )
 
 
@@ -48,7 +53,7 @@ def write_enriched(
     """Store the enriched flights by month, and fail if any flight was lost or multiplied."""
     read = Observation()
     counted = flights.observe(read, flight_count())
-    stored = gold.write(enrich(counted, carriers, airports), ENRICHED_FLIGHTS, by_month=True)
+    stored = gold.write(enrich(counted, carriers, airports), ENRICHED_FLIGHTS, YEAR_MONTH)
     found = stored.count()
     # The count taken while writing spares a pass, but it is absent if Spark skipped an empty input
     # and too high if tasks were repeated after a lost executor. Only a recount can fail the job.

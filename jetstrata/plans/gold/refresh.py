@@ -18,7 +18,7 @@ _FIGURES = ("flights", "late_flights", "total_delay", "max_delay")
 
 def build_daily_totals(gold: Layer, flights: MonthlyFlights) -> DataFrame:
     """Build the table from all stored flights. No row is marked as `changed`."""
-    return gold.write(_daily_totals(flights.read()), DAILY_TOTALS, by_month=True)
+    return gold.write_by_month(_daily_totals(flights.read()), DAILY_TOTALS)
 
 
 def refresh_daily_totals(
@@ -39,7 +39,7 @@ def refresh_daily_totals(
     marked = fresh.join(untouched, [DATE, CARRIER], "left").withColumn(
         "changed", ~figures.eqNullSafe(F.col("as_built"))
     )
-    gold.write_months(marked.select(*fresh.columns), DAILY_TOTALS)
+    gold.replace_months(marked.select(*fresh.columns), DAILY_TOTALS)
     return gold.read(DAILY_TOTALS, fresh.schema)
 
 

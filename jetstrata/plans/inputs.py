@@ -27,10 +27,10 @@ def delivered_file(year: int) -> str:
     return MISNAMED_FILES.get(year, yearly_file(year))
 
 
-def year_in_name(file_name: Column) -> Column:
-    """`file_year`: the year in a properly named yearly file, null for any other name."""
-    year = F.when(file_name.rlike(r"^[0-9]{4}\.csv\z"), F.substring(file_name, 1, 4).cast("int"))
-    return year.alias(FILE_YEAR)
+def delivered_year(file_name: Column) -> Column:
+    """`file_year`: the year for which `delivered_file` gives this name."""
+    misnamed = (F.when(file_name == wrong, year) for year, wrong in MISNAMED_FILES.items())
+    return F.coalesce(*misnamed, F.substring(file_name, 1, 4).try_cast("int")).alias(FILE_YEAR)
 
 
 def raw_flights(
@@ -48,11 +48,6 @@ def raw_flights(
     return common_layout(rows).where(F.col("source_file").isin(files))
 
 
-def by_year(raw: DataFrame, years: Iterable[int] = YEARS) -> dict[int, DataFrame]:
-    """The raw flights of each year's file. Reading one skips the row groups of the others."""
-    return {year: raw.where(F.col("source_file") == delivered_file(year)) for year in years}
-
-
 def clean_flights(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
     """The typed, complete flights of 2009 to 2019, repeats included.
 

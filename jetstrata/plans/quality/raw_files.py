@@ -63,7 +63,7 @@ def month_coverage(raw: DataFrame, years: Iterable[int]) -> DataFrame:
     """Per yearly file, its flights and days in each of its own months and in any other it holds."""
     daily = clean(raw, keep=["source_file"]).groupBy("source_file", DATE).agg(flight_count())
     found = daily.select(
-        inputs.year_in_name(F.col("source_file")), *year_and_month(), DATE, "flights"
+        inputs.delivered_year(F.col("source_file")), *year_and_month(), DATE, "flights"
     )
     expected = local_frame(
         raw.sparkSession,

@@ -40,6 +40,6 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     first = inputs.raw_flights(spark, data_dir, years)
     second = read_flight_files(spark, [files[inputs.yearly_file(year)] for year in years])
     return compare_deliveries(
-        clean(first, keep=[inputs.year_in_name(F.col("source_file"))]),
-        clean(second, keep=[inputs.year_in_name(F.col("file_name"))]),
+        clean(first, keep=[inputs.delivered_year(F.col("source_file"))]),
+        clean(second, keep=[inputs.delivered_year(F.col("file_name"))]),
     )

@@ -55,7 +55,7 @@ class MonthlyFlights:
     def rebuild(self, raw: DataFrame) -> None:
         """Replace the table by the clean flights among raw rows that name their `source_file`."""
         rows = self._as_rows(clean(raw, keep=["source_file"]))
-        self._silver.write(rows, MONTHLY_FLIGHTS, by_month=True)
+        self._silver.write_by_month(rows, MONTHLY_FLIGHTS)
 
     def load_year(self, raw: DataFrame, year: int) -> set[Month]:
         """Make the clean flights of `raw` the table's rows from that year's file.
@@ -77,7 +77,7 @@ class MonthlyFlights:
             reports = others.where(F.col("message_id").isNotNull())
             rows = others.unionByName(_without_flights(delivered.where(in_months(months)), reports))
             emptied = months - months_of(rows)
-            self._silver.write_months(rows, MONTHLY_FLIGHTS)
+            self._silver.replace_months(rows, MONTHLY_FLIGHTS)
         for month in emptied:
             self._silver.write_empty_month(MONTHLY_FLIGHTS, month, self._schema)
         return months
@@ -95,7 +95,7 @@ class MonthlyFlights:
             months = months_of(changes)
             if months:
                 kept = _without_flights(stored.where(in_months(months)), changes)
-                self._silver.write_months(kept.unionByName(changes), MONTHLY_FLIGHTS)
+                self._silver.replace_months(kept.unionByName(changes), MONTHLY_FLIGHTS)
         return months
 
     def _as_rows(self, flights: DataFrame) -> DataFrame:

@@ -33,10 +33,16 @@ def write_year(silver: Layer, year: int, raw: DataFrame) -> DataFrame:
 
 
 def write_years(silver: Layer, raw_by_year: Mapping[int, DataFrame]) -> None:
-    """Clean each year into its own dataset, all years side by side."""
+    """Clean each year from its own source into its own dataset, all years side by side."""
     run_concurrently(silver.spark, lambda each: write_year(silver, *each), raw_by_year.items())
 
 
+def split_into_years(silver: Layer, raw: DataFrame, years: Iterable[int]) -> None:
+    """Like `write_years` for one source that holds all years, which is read only once."""
+    flights = clean(raw, keep=[inputs.delivered_year(F.col("source_file"))])
+    silver.write_split(flights, FILE_YEAR, {year: yearly_dataset(year) for year in years})
+
+
 def read_with_file_years(silver: Layer, years: Iterable[int]) -> DataFrame:
     """The rows of the stored years, each led by the `file_year` of its dataset."""
     schema = StructType.fromDDL(FLIGHT_SCHEMA)
@@ -89,7 +95,7 @@ def silver_flights_union(
 ) -> DataFrame:
     """Publish the yearly silver datasets, and from them the one dataset `flights`."""
     silver = Lake(spark, lake_dir).silver
-    write_years(silver, inputs.by_year(inputs.raw_flights(spark, data_dir)))
+    split_into_years(silver, inputs.raw_flights(spark, data_dir), inputs.YEARS)
     return write_union(silver, inputs.YEARS)
 
 
@@ -124,7 +130,7 @@ def union_count_reconcile(
 ) -> DataFrame:
     """Prove that no row is lost or gained between cleaning, the yearly datasets and their union."""
     silver, raw = Lake(spark, lake_dir).silver, inputs.raw_flights(spark, data_dir)
-    write_years(silver, inputs.by_year(raw))
+    split_into_years(silver, raw, inputs.YEARS)
     return reconcile_counts(raw, silver, inputs.YEARS)
 
 
@@ -133,7 +139,7 @@ def silver_replace_year(
 ) -> DataFrame:
     """Replace one year of the silver layer by its redelivered file and leave the others alone."""
     silver = Lake(spark, lake_dir).silver
-    write_years(silver, inputs.by_year(inputs.raw_flights(spark, data_dir)))
+    split_into_years(silver, inputs.raw_flights(spark, data_dir), inputs.YEARS)
     with working_folder(spark) as folder:
         redelivered = land_flight_text(spark, data_dir, folder, only=inputs.delivered_file(year))
         replace_year(silver, year, redelivered)

@@ -1,7 +1,7 @@
 """A lake is a folder of layers, and a layer is a folder of named Parquet datasets."""
 
 import re
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jetstrata.columns import MONTH, YEAR, YEAR_MONTH
-from jetstrata.session import run_concurrently
+from jetstrata.session import local_frame, run_concurrently
 from jetstrata.sources.filesystem import Storage
 from jetstrata.sources.publishing import publish
 from jetstrata.sources.scratch import new_folder, working_folder
@@ -27,6 +27,11 @@ def in_months(months: Collection[Month]) -> Column:
     return (F.col(YEAR) * 100 + F.col(MONTH)).isin([year * 100 + month for year, month in months])
 
 
+def gather_months(frame: DataFrame) -> DataFrame:
+    """Bring a small month into one task, and so one file, and spread a large one over many."""
+    return frame.hint("rebalance", *YEAR_MONTH)
+
+
 @dataclass(frozen=True)
 class Layer:
     """The datasets under one folder."""
@@ -54,27 +59,47 @@ class Layer:
         """The rows of several unpartitioned datasets with the same columns, in a single scan."""
         return self.spark.read.schema(schema).parquet(*map(self.path, names))
 
-    def write(self, frame: DataFrame, name: str, *, by_month: bool = False) -> DataFrame:
+    def write(self, frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store `frame` in place of the earlier dataset and return the stored rows."""
         self._refuse_own_input(frame, name)
-        writer = _monthly_writer(frame, "static") if by_month else frame.write.mode("overwrite")
-        writer.parquet(self.path(name))
+        _overwriter(frame, partition_by, "static").parquet(self.path(name))
         return self.read(name, frame.schema)
 
+    def write_by_month(self, frame: DataFrame, name: str) -> DataFrame:
+        """`write` a dataset of which each month can be read and replaced on its own."""
+        return self.write(gather_months(frame), name, YEAR_MONTH)
+
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """`write` each frame under its name, all side by side."""
         stored = run_concurrently(self.spark, lambda name: self.write(frames[name], name), frames)
         return dict(zip(frames, stored, strict=True))
 
-    def write_months(self, frame: DataFrame, name: str) -> None:
+    def write_split(self, frame: DataFrame, column: str, names: Mapping[int, str]) -> None:
+        """Store the rows of each value of `column` under its name, in one pass over `frame`."""
+        storage, schema = Storage(self.spark), frame.drop(column).schema
+
+        def put_in_place(staged: str, name: str) -> None:
+            if not storage.exists(staged):
+                self.write(local_frame(self.spark, [], schema.toDDL()), name)
+            elif self.exists(name):
+                self.write(self.spark.read.schema(schema).parquet(staged), name)
+            else:
+                storage.move(staged, self.path(name))
+
+        with working_folder(self.spark, inside=self.folder) as staging:
+            frame.write.partitionBy(column).parquet(f"{staging}/all")
+            parts = [(f"{staging}/all/{column}={value}", name) for value, name in names.items()]
+            run_concurrently(self.spark, lambda part: put_in_place(*part), parts)
+
+    def replace_months(self, frame: DataFrame, name: str) -> None:
         """Replace the months that `frame` has rows for, and touch no other.
 
         Spark swaps the months in after all tasks have ended, so `frame` may read the dataset.
         """
-        _monthly_writer(frame, "dynamic").parquet(self.path(name))
+        _overwriter(gather_months(frame), YEAR_MONTH, "dynamic").parquet(self.path(name))
 
     def write_empty_month(self, name: str, month: Month, schema: StructType) -> None:
-        """Store a month as having no rows, which `write_months` has no way to say."""
+        """Store a month as having no rows, which `replace_months` has no way to say."""
         nothing = self.read(name, schema).drop(*YEAR_MONTH).limit(0)
         folder = f"{self.path(name)}/{YEAR}={month[0]}/{MONTH}={month[1]}"
         nothing.write.mode("overwrite").parquet(folder)
@@ -111,7 +136,6 @@ class Lake:
         self.quarantine = Layer(spark, f"{self.folder}/quarantine")
 
 
-def _monthly_writer(frame: DataFrame, overwrite: str) -> DataFrameWriter:
-    """Rebalancing gives a small month one file and spreads a large one over many tasks."""
-    writer = frame.hint("rebalance", *YEAR_MONTH).write.partitionBy(*YEAR_MONTH)
-    return writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
+def _overwriter(frame: DataFrame, partition_by: Sequence[str], reach: str) -> DataFrameWriter:
+    writer = frame.write.partitionBy(*partition_by).mode("overwrite")
+    return writer.option("partitionOverwriteMode", reach)

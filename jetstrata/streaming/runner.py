@@ -36,9 +36,11 @@ _STARTING = Lock()
 def read_inbox(
     spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int
 ) -> DataFrame:
-    """The rows of the Parquet files that are put into `inbox`, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    """The rows of the Parquet files that are put into `inbox` or its subfolders, as a stream."""
+    # By default Spark passes over a file that was written a week before the newest one.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(schema).options(**options)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def start(
@@ -75,9 +77,10 @@ def replay(table: DataFrame, keep: Callable[[DataFrame], Sink], batches: int = 3
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(outbox)
         files = storage.entries(outbox)
         per_batch = math.ceil(len(files) / batches)
-        for arrivals in (files[:per_batch], files[per_batch:]):
-            for file in arrivals:
-                storage.move(file.path, f"{inbox}/{file.name}")
+        first_files = files[: min(per_batch, spark.sparkContext.defaultParallelism)]
+        for arrivals in (first_files, [storage.entry(outbox)]):
+            for arrival in arrivals:
+                storage.move(arrival.path, f"{inbox}/{arrival.name}")
             sink = keep(read_inbox(spark, inbox, table.schema, per_batch))
             dataset = catch_up(sink, f"{folder}/checkpoint", state_stores)
     return dataset

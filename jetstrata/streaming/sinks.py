@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from jetstrata.columns import YEAR_MONTH
-from jetstrata.sources.layer import Layer, in_months, months_of
+from jetstrata.sources.layer import Layer, gather_months, in_months, months_of
 from jetstrata.sources.scratch import working_folder
 
 
@@ -28,7 +28,7 @@ class Sink(NamedTuple):
 def append_to(layer: Layer, name: str, rows: DataFrame, *, by_month: bool = False) -> Sink:
     """Add each batch's rows. Spark's log in the dataset hides the files of an unfinished batch."""
     if by_month:
-        writer = rows.hint("rebalance", *YEAR_MONTH).writeStream.partitionBy(*YEAR_MONTH)
+        writer = gather_months(rows).writeStream.partitionBy(*YEAR_MONTH)
     else:
         writer = rows.writeStream
     return Sink(writer.format("parquet").option("path", layer.path(name)), layer, name, rows.schema)
@@ -44,7 +44,7 @@ def upsert_into(layer: Layer, name: str, totals: DataFrame, key: Sequence[str])
             if layer.exists(name):
                 stored = layer.read(name, totals.schema).where(in_months(months_of(changed)))
                 changed = changed.unionByName(stored.join(changed, list(key), "left_anti"))
-            layer.write_months(changed, name)
+            layer.replace_months(changed, name)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(merge)
     return Sink(writer, layer, name, totals.schema)

@@ -17,6 +17,10 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            # Test queries end long before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             # A zone with summer time, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from jetstrata.plans import bronze
-from jetstrata.plans.bronze.flight_files import TEXT_DELIVERY_FOLDER
+from jetstrata.plans.bronze.flight_files import TEXT_DELIVERY_FOLDER, compare_columns
 from jetstrata.plans.bronze.folder import proper_names
+from jetstrata.sources.csv_files import CsvFile
 from tests.compare import files_under, rows
 
 
@@ -16,6 +17,11 @@ def test_the_misnamed_year_gets_its_name_unless_that_is_taken():
     assert proper_names(["20.csv", "2020.csv"]) == {"20.csv": "20.csv", "2020.csv": "2020.csv"}
 
 
+def test_the_misnamed_year_is_no_baseline_even_beside_its_proper_name(spark):
+    files = [CsvFile(name, name, ("a",), False) for name in ("20.csv", "2019.csv", "2020.csv")]
+    assert rows(compare_columns(spark, files).select("baseline_file")) == [("2019.csv",)] * 3
+
+
 def test_landing_twice_gives_the_same_files(spark, awkward_dir, lake):
     first = rows(bronze.bronze_land_flight_files(spark, awkward_dir, lake.folder))
     assert rows(bronze.bronze_land_flight_files(spark, awkward_dir, lake.folder)) == first

@@ -46,6 +46,17 @@ def test_from_delivered_tables_to_silver(lake, awkward_dir):
     assert lake.silver.read("flights").count() == expected
 
 
+def test_loading_replacing_and_uniting_years(landed, tmp_path):
+    files = {"sound.csv": [HEADER, *[RECORD] * 5], "empty.csv": [HEADER]}
+    again = write_files(tmp_path / "again", files)
+    main(["resume", landed.folder, "--years", "2019-2020"])
+    main(["replace-year", landed.folder, "2019", f"{again}/sound.csv"])
+    with pytest.raises(SystemExit, match="2020 was not replaced"):
+        main(["replace-year", landed.folder, "2020", f"{again}/empty.csv"])
+    main(["unite", landed.folder, "--years", "2019-2020"])
+    assert landed.silver.read("flights").count() == 5 + 1
+
+
 def test_adding_years_and_merging_the_feed(spark, landed, tmp_path):
     correction = raw_flight(message_id=1, sent_at=datetime(2020, 7, 1), dep_delay="45")
     raw_table(spark, "flight_feed", [correction]).write.parquet(str(tmp_path / "feed"))

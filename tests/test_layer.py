@@ -58,18 +58,18 @@ def test_the_old_edition_returns_if_the_new_one_cannot_be_moved_in(spark, lake):
     assert lake.silver.read("numbers").count() == 3
 
 
-def test_writing_months_touches_no_other_month(spark, lake):
-    lake.gold.write(monthly(spark, [(1, 2019, 1), (2, 2019, 2)]), "table", by_month=True)
+def test_replacing_months_touches_no_other_month(spark, lake):
+    lake.gold.write_by_month(monthly(spark, [(1, 2019, 1), (2, 2019, 2)]), "table")
     january = f"{lake.gold.path('table')}/ano=2019/mes=1"
     before = files_under(january)
-    lake.gold.write_months(monthly(spark, [(3, 2019, 2)]), "table")
+    lake.gold.replace_months(monthly(spark, [(3, 2019, 2)]), "table")
     assert rows(lake.gold.read("table")) == [(1, 2019, 1), (3, 2019, 2)]
     assert files_under(january) == before
 
 
 def test_a_full_write_by_month_drops_months_that_are_gone(spark, lake):
-    lake.gold.write(monthly(spark, [(1, 2019, 1)]), "table", by_month=True)
-    stored = lake.gold.write(monthly(spark, [(2, 2019, 2)]), "table", by_month=True)
+    lake.gold.write_by_month(monthly(spark, [(1, 2019, 1)]), "table")
+    stored = lake.gold.write_by_month(monthly(spark, [(2, 2019, 2)]), "table")
     assert rows(stored) == [(2, 2019, 2)]
 
 

@@ -84,7 +84,7 @@ def test_a_hot_month_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, l
     month = F.when(F.col("id") < 10, 1).otherwise(2)
     skewed = spark.range(200_000, numPartitions=8).withColumns({"ano": F.lit(2019), "mes": month})
     with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
-        lake.silver.write(skewed, "skewed", by_month=True)
+        lake.silver.write_by_month(skewed, "skewed")
     folders = [file.parent.name for file in files_under(lake.folder)]
     assert folders.count("mes=1") == 1
     assert folders.count("mes=2") > 2

@@ -15,6 +15,7 @@ from jetstrata.plans.silver.yearly import (
     read_with_file_years,
     reconcile_counts,
     replace_year,
+    split_into_years,
     write_union,
     write_years,
     yearly_dataset,
@@ -59,6 +60,17 @@ def test_a_full_run_names_every_fault_before_it_writes(spark, lake):
     assert not Path(lake.silver.folder).exists()
 
 
+def test_splitting_again_replaces_every_year_also_by_nothing(spark, lake):
+    def stored_after(*files):
+        raw = raw_table(spark, "flights_wide", [raw_flight(source_file=name) for name in files])
+        split_into_years(lake.silver, raw, [2019, 2020])
+        return [year for year, *_ in rows(read_with_file_years(lake.silver, [2019, 2020]))]
+
+    assert stored_after("2019.csv", "20.csv", "2019.csv") == [2019, 2019, 2020]
+    assert stored_after("2019.csv", "stray.csv") == [2019]
+    assert len(list(Path(lake.silver.folder).iterdir())) == 2
+
+
 def test_years_with_different_columns_are_not_united(spark, lake):
     lake.silver.write(flights(spark, [flight()]), yearly_dataset(2018))
     lake.silver.write(flights(spark, [flight()]).drop(DISTANCE), yearly_dataset(2019))

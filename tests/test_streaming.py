@@ -1,5 +1,6 @@
 """Streams lose and repeat nothing across stops and crashes. All reports are made up."""
 
+import os
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -13,7 +14,7 @@ from jetstrata.streaming import feed
 from jetstrata.streaming.files import keep_flights_from_files
 from jetstrata.streaming.runner import catch_up, read_inbox, replay
 from jetstrata.streaming.sinks import append_to
-from tests.compare import rows
+from tests.compare import files_under, rows
 from tests.made_up import HEADER, RECORD, flight, raw_flight, raw_table
 
 
@@ -24,9 +25,13 @@ class ScheduledStream:
         self.spark, self.keep, self.table = lake.spark, keep, table
         self.inbox, self.checkpoint = f"{lake.folder}/inbox", f"{lake.folder}/checkpoint"
 
-    def deliver(self, *arrivals):
+    def deliver(self, *arrivals, written_at=None):
+        earlier = files_under(self.inbox)
         arrived = raw_table(self.spark, self.table, list(arrivals))
         arrived.coalesce(1).write.mode("append").parquet(self.inbox)
+        if written_at:
+            [file] = files_under(self.inbox) - earlier
+            os.utime(file, (written_at.timestamp(),) * 2)
         incoming = read_inbox(self.spark, self.inbox, SCHEMAS[self.table], files_per_batch=1)
         return catch_up(self.keep(incoming), self.checkpoint, state_stores=2)
 
@@ -58,6 +63,12 @@ def test_a_redelivery_after_a_crash_is_appended_once(spark, lake):
     assert rows(found.select("message_id", CARRIER_NAME)) == [(1, "Zeta Air"), (3, None)]
 
 
+def test_a_file_that_was_written_long_before_it_arrives_is_read(lake):
+    stream = ScheduledStream(lake, partial(append_to, lake.silver, "deliveries"))
+    stream.deliver(report(1))
+    assert stream.deliver(report(2), written_at=datetime(2018, 5, 1)).count() == 2
+
+
 def test_an_older_report_that_comes_later_does_not_become_current(lake):
     stream = ScheduledStream(lake, partial(feed.keep_current_flights, lake))
     columns = ("message_id", DELAY, "versions", "first_delay")
