@@ -13,7 +13,7 @@ from jetstrata.functions.punctuality import flight_count
 from jetstrata.operators.conform import LayoutError
 from jetstrata.plans.bronze.deliveries import land_all
 from jetstrata.plans.bronze.flight_files import compare_columns
-from jetstrata.plans.bronze.folder import Bronze
+from jetstrata.plans.bronze.folder import AIRPORTS_FILE, CARRIERS_FILE, FLIGHTS_FOLDER, Bronze
 from jetstrata.plans.gold.full_run import build_gold
 from jetstrata.plans.inputs import YEARS
 from jetstrata.plans.silver.dimensions import CARRIERS
@@ -31,26 +31,25 @@ type Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 def _land(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Write the delivered tables to the lake's bronze folder as CSV files."""
-    land_all(spark, given.data, Lake(spark, given.lake).bronze_dir, given.years)
-    return _check(spark, given)
+    bronze = Bronze(spark, Lake(spark, given.lake).bronze_dir)
+    land_all(spark, given.data, bronze.folder, given.years)
+    return compare_columns(spark, bronze.flight_files())
 
 
 def _check(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Compare the headers of the flight files in bronze."""
-    return compare_columns(spark, Bronze(spark, Lake(spark, given.lake).bronze_dir).flight_files())
+    return compare_columns(spark, _bronze(spark, given).flight_files())
 
 
 def _silver(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Build the silver layer from the bronze files."""
-    lake = Lake(spark, given.lake)
-    return build_silver(Bronze(spark, lake.bronze_dir, given.multiline), lake.silver, given.years)
+    return build_silver(_bronze(spark, given), Lake(spark, given.lake).silver, given.years)
 
 
 def _resume(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    """Load the yearly silver datasets, skipping those that this command has finished before."""
-    lake = Lake(spark, given.lake)
-    bronze = Bronze(spark, lake.bronze_dir, given.multiline)
-    return resume_years(lake.silver, bronze.flights_by_year(given.years))
+    """Load the yearly silver datasets, skipping those that an earlier run of the load finished."""
+    raw_by_year = _bronze(spark, given).flights_by_year(given.years)
+    return resume_years(Lake(spark, given.lake).silver, raw_by_year, given.load)
 
 
 def _replace_year(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -73,9 +72,8 @@ def _gold(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _add_years(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Load bronze years into the silver table by month. Shows the months that changed."""
-    lake = Lake(spark, given.lake)
-    table = MonthlyFlights(lake.silver)
-    raw_by_year = Bronze(spark, lake.bronze_dir, given.multiline).flights_by_year(given.years)
+    table = MonthlyFlights(Lake(spark, given.lake).silver)
+    raw_by_year = _bronze(spark, given).flights_by_year(given.years)
     months = {month for year, raw in raw_by_year.items() for month in table.load_year(raw, year)}
     return _flights_in(table, months)
 
@@ -104,6 +102,11 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return job(spark, given.data, lake_dir=given.lake)
 
 
+def _bronze(spark: SparkSession, given: argparse.Namespace) -> Bronze:
+    folder = Lake(spark, given.lake).bronze_dir
+    return Bronze(spark, folder, given.multiline, given.airports, given.carriers, given.flights)
+
+
 def _flights_in(table: MonthlyFlights, months: set[Month]) -> DataFrame:
     return table.read(months).groupBy(*YEAR_MONTH).agg(flight_count()).orderBy(*YEAR_MONTH)
 
@@ -127,20 +130,25 @@ _ARGUMENTS = {
     "paths": {"nargs": "+", "help": "files, or folders of files"},
     "--lake": {"help": "keep the datasets that the job writes in this lake"},
     "--years": {"type": _year_range, "default": YEARS, "help": "such as 2020 or 2009-2019"},
+    "--load": {"default": "initial", "help": "names the load; a new name starts it afresh"},
+    "--airports": {"default": AIRPORTS_FILE, "help": "the name of the airport list in bronze"},
+    "--carriers": {"default": CARRIERS_FILE, "help": "the name of the carrier list in bronze"},
+    "--flights": {"default": FLIGHTS_FOLDER, "help": "the folder of yearly files in bronze"},
     "--multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "--output": {"help": "store the result in this new Parquet folder instead of showing it"},
     "--rows": {"type": int, "default": 20, "help": "how many rows of the result to show"},
     "--master": {"help": "the Spark master, unless spark-submit names one"},
 }
+_FROM_BRONZE = ["lake", "--airports", "--carriers", "--flights", "--multiline"]
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "land": (_land, ["data", "lake", "--years"]),
-    "check": (_check, ["lake"]),
-    "silver": (_silver, ["lake", "--years", "--multiline"]),
-    "resume": (_resume, ["lake", "--years", "--multiline"]),
+    "check": (_check, _FROM_BRONZE),
+    "silver": (_silver, [*_FROM_BRONZE, "--years"]),
+    "resume": (_resume, [*_FROM_BRONZE, "--years", "--load"]),
     "replace-year": (_replace_year, ["lake", "year", "paths"]),
     "unite": (_unite, ["lake", "--years"]),
     "gold": (_gold, ["lake"]),
-    "add-years": (_add_years, ["lake", "--years", "--multiline"]),
+    "add-years": (_add_years, [*_FROM_BRONZE, "--years"]),
     "merge-feed": (_merge_feed, ["lake", "paths"]),
     "ingest": (_ingest, ["lake", "paths"]),
     "run": (_run, ["job", "data", "--lake"]),

@@ -1,4 +1,4 @@
-"""The layout of a bronze folder, and reading from it.
+"""The layout of a bronze folder, and reading from it. These are the default names:
 
     airports.dat      the airport list, without header
     carriers.csv      the carrier list, with the header Code,Description
@@ -60,21 +60,24 @@ class Bronze:
     spark: SparkSession
     folder: str
     multiline: bool = False
+    airports_file: str = AIRPORTS_FILE
+    carriers_file: str = CARRIERS_FILE
+    flights_folder: str = FLIGHTS_FOLDER
 
     def airports(self) -> DataFrame:
         """The raw airport list."""
-        path = f"{self.folder}/{AIRPORTS_FILE}"
+        path = f"{self.folder}/{self.airports_file}"
         return read_airport_file(self.spark, path, multiline=self.multiline)
 
     def carriers(self) -> DataFrame:
         """The raw carrier list, as `code` and `description`."""
-        files = find_csv_files(self.spark, [f"{self.folder}/{CARRIERS_FILE}"])
+        files = find_csv_files(self.spark, [f"{self.folder}/{self.carriers_file}"])
         listed = read_by_header(self.spark, files, _carrier_positions, multiline=self.multiline)
         return listed.drop("file_name")
 
     def flight_files(self) -> list[CsvFile]:
         """All flight files, with their headers."""
-        return list_csv_files(self.spark, f"{self.folder}/{FLIGHTS_FOLDER}")
+        return list_csv_files(self.spark, f"{self.folder}/{self.flights_folder}")
 
     def flights_by_year(self, years: Iterable[int]) -> dict[int, DataFrame]:
         """The raw flights of each year.
@@ -100,5 +103,5 @@ class Bronze:
 
 def _carrier_positions(header: Sequence[str]) -> dict[str, int]:
     if missing := [name for name in CARRIERS_HEADER if name not in header]:
-        raise LayoutError(f"{CARRIERS_FILE}: no {' and no '.join(missing)}")
+        raise LayoutError(f"the carrier list has no {' and no '.join(missing)}")
     return {name.lower(): header.index(name) for name in CARRIERS_HEADER}

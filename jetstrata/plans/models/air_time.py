@@ -42,7 +42,7 @@ class AirTimeModel:
     def fit(cls, flights: DataFrame) -> "AirTimeModel":
         """Learn from `flights`, using medians and majorities so that wrong reports do no harm."""
         usable = flights.where((F.col(AIR_TIME) > 0) & (F.col(DISTANCE) > 0))
-        points = materialise(median_and_spread(usable, [*ROUTE, DISTANCE], AIR_TIME))
+        points = materialise(median_and_spread(usable, [*ROUTE, DISTANCE], AIR_TIME).drop("mad"))
         line = _robust_line(points)
 
         # A route is well known if most of its flights, and at least two, agree on its distance.

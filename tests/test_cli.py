@@ -39,6 +39,13 @@ def test_from_plain_csv_files_to_gold(landed, tmp_path, capsys):
     assert landed.silver.read("ingested_flights").count() == 1
 
 
+def test_bronze_files_may_have_other_names(lake):
+    write_files(Path(lake.bronze_dir), {f"my {name}": text for name, text in BRONZE_FILES.items()})
+    names = ["--airports=my airports.dat", "--carriers=my carriers.csv", "--flights=my flights"]
+    main(["silver", lake.folder, "--years", "2019", *names])
+    assert lake.silver.read("flights").count() == 2
+
+
 def test_from_delivered_tables_to_silver(lake, awkward_dir):
     main(["land", awkward_dir, lake.folder, "--years", "2018-2019"])
     main(["silver", lake.folder, "--years", "2018-2019", "--multiline"])
