@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jetstrata.functions.position import row_in_task
+from jetstrata.operators.lookup import look_up
 from jetstrata.sources.scratch import materialise, working_folder
 
 PLACE = "place"
@@ -30,21 +31,15 @@ def top_per_group(frame: DataFrame, group: Sequence[str], order: Order, count: i
     return frame.select(place.alias(PLACE), "*").where(F.col(PLACE) <= count)
 
 
-def distinct_top_per_group(
-    frame: DataFrame, group: Sequence[str], order: Order, count: int
-) -> DataFrame:
-    """Like `top_per_group`, with equal rows counted once. `order` must separate unequal rows.
+def contenders_for_top(frame: DataFrame, group: Sequence[str], value: str, count: int) -> DataFrame:
+    """The rows that have one of the `count` greatest distinct values of their group.
 
-    A winner is also among the best of its input split, so only those few rows are deduplicated
-    instead of shuffling the whole input.
+    They include the group's top rows by `value`, however ties and repeats are treated. Finding them
+    reads `frame` twice, but spares sorting or deduplicating all of it.
     """
-    within_split = Window.partitionBy(*group, "split").orderBy(*order)
-    contenders = (
-        frame.withColumn("split", F.spark_partition_id())
-        .withColumn("rank", F.dense_rank().over(within_split))
-        .where(F.col("rank") <= count)
-    )
-    return top_per_group(contenders.select(*frame.columns).distinct(), group, order, count)
+    values = frame.select(*group, value).distinct()
+    greatest = top_per_group(values, group, [F.desc(value)], count).drop(PLACE)
+    return look_up(frame, materialise(greatest), [*group, value], "left_semi")
 
 
 def number_all_rows(frame: DataFrame, order: Order) -> DataFrame:

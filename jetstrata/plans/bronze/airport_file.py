@@ -31,9 +31,9 @@ def convert_airport_file(spark: SparkSession, source: str, target: str) -> DataF
 def bronze_airports_to_csv(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Convert the delivered airport file into a CSV dataset in bronze and return its rows.
+    """Rewrite the newer airport list as typed, headerless CSV in bronze.
 
-    The file's first line is taken as its header, so the airport on it gives no row.
+    The list's first line is taken as its header, so the airport on it gives no row.
     """
     target = f"{Lake(spark, lake_dir).bronze_dir}/airports.csv"
     with working_folder(spark) as folder:
@@ -63,6 +63,9 @@ def infer_column_types(text: DataFrame) -> DataFrame:
 
 
 def airports_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the column types of the headerless airport file from all of its values."""
+    """Infer a type for each of the twelve fields of the newer airport list.
+
+    Every record is looked at, because a single stray text makes a numeric column unreadable.
+    """
     path = land_airport_text(spark, data_dir, new_folder(spark, "files"))
     return infer_column_types(read_airport_file(spark, path))

@@ -22,9 +22,9 @@ TEXT_DELIVERY_FOLDER = "flight_files"
 def bronze_land_flight_files(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Land the delivered flight files in bronze under their proper names and confirm each loads.
+    """Store the flight files that came as text in bronze, and read each back as a check.
 
-    One row per file, with the columns and records found on reading it back.
+    A misnamed year gets its proper name. One row per file, with the columns and records found.
     """
     folder = f"{Lake(spark, lake_dir).bronze_dir}/{TEXT_DELIVERY_FOLDER}"
     headers = delivered_headers(spark, data_dir)
@@ -71,7 +71,10 @@ def compare_columns(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
 
 
 def flight_files_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check before loading that all flight files have the columns of the first. Reads no record."""
+    """Compare the header of each flight file with that of the first, reading no record.
+
+    Meant to run ahead of a load: one row per file names the columns that it lacks or adds.
+    """
     with working_folder(spark) as folder:
         no_lines = local_frame(spark, [], SCHEMAS["flight_lines"])
         land_lines(no_lines, delivered_headers(spark, data_dir), folder)
@@ -79,5 +82,8 @@ def flight_files_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_flight_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read flight files with differing headers into one set of raw text columns, by name."""
+    """Read the nine raw fields of every record, wherever its file's header puts them.
+
+    Nothing is typed or trimmed, so this shows what a file really holds.
+    """
     return read_flight_files(spark, land_flight_text(spark, data_dir, new_folder(spark, "files")))

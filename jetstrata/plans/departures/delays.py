@@ -57,15 +57,24 @@ def streaks_of_late_days(flights: DataFrame, min_days: int = 3) -> DataFrame:
 
 
 def airport_rolling_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each airport's daily mean delay against its last four weeks."""
+    """Set each origin's mean delay of the day beside that of the 28 days ending with it.
+
+    The comparison tells a bad day from a bad season.
+    """
     return rolling_delay(inputs.clean_flights(spark, data_dir))
 
 
 def airport_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report exact yearly delay percentiles for every airport, the hub included."""
+    """Give each origin's median, 90th and 99th percentile of delay per year, without estimating.
+
+    A few very long delays dominate the mean, so these describe an airport better.
+    """
     return delay_percentiles(inputs.clean_flights(spark, data_dir))
 
 
 def late_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the scheduled services that left late on three or more days in a row."""
+    """List each run of at least three days on which the same service left late.
+
+    A service is a carrier's flight number on a route. Long runs suggest an unrealistic timetable.
+    """
     return streaks_of_late_days(inputs.clean_flights(spark, data_dir, is_late()))

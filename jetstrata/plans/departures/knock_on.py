@@ -29,8 +29,9 @@ def late_legs(raw: DataFrame) -> DataFrame:
     """
     arrival_delay = parse_integer(F.col("arr_delay"))
     typed = conform(
-        raw.where((arrival_delay > 0) & ~parse_flag(F.col("cancelled"))),
+        raw.where(arrival_delay > 0),
         keep=[
+            "cancelled",
             arrival_delay.alias("arrival_delay"),
             parse_clock(F.col("crs_dep_time")).alias("due"),
             parse_integer(F.col("crs_elapsed_time")).alias("duration"),
@@ -39,11 +40,11 @@ def late_legs(raw: DataFrame) -> DataFrame:
     )
     due_out = clock.minute_at(F.col(DATE), clock.minute_of_day(F.col("due")))
     report = ("arrival_delay", "inherited", DELAY, "duration")
-    timed = typed.select(due_out.alias("due_out"), *FLIGHT_KEY, *report)
+    timed = typed.select(due_out.alias("due_out"), *FLIGHT_KEY, *report, "cancelled")
     due_in = F.col("due_out") + F.col("duration")
     return (
-        drop_incomplete(timed, timed.columns)
-        .where(F.col("duration") > 0)
+        drop_incomplete(timed, ["due_out", *FLIGHT_KEY, *report])
+        .where((F.col("duration") > 0) & ~parse_flag(F.col("cancelled")))
         .groupBy("due_out", *FLIGHT_KEY)
         .agg(F.max(F.struct(*report)).alias("report"))
         .select("due_out", *FLIGHT_KEY, "report.*")
@@ -120,5 +121,8 @@ def trace_delay_chains(
 
 
 def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace delays along each aircraft's later flights and charge the minutes to the first."""
+    """Find the flights that started a chain of delays, and total the minutes that they passed on.
+
+    One row per first flight. These are the delays whose prevention would save the most.
+    """
     return trace_delay_chains(read_table(spark, data_dir, "flights_wide"))

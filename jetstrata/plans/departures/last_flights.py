@@ -10,7 +10,7 @@ from jetstrata.functions.clock import flight_year
 from jetstrata.operators.ranking import (
     PLACE,
     Order,
-    distinct_top_per_group,
+    contenders_for_top,
     number_all_rows,
     top_per_group,
     top_rows,
@@ -44,24 +44,39 @@ def last_flights(flights: DataFrame, after: date, count: int = 10) -> DataFrame:
     return top_rows(at_night, greatest_first(DEP_TIME), count)
 
 
+def worst_delays(flights: DataFrame, count: int = 10) -> DataFrame:
+    """The distinct flights with the greatest departure delays of each origin."""
+    contenders = contenders_for_top(flights, [ORIGIN], DELAY, count).distinct()
+    return top_per_group(contenders, [ORIGIN], greatest_first(DELAY), count)
+
+
 def flights_after_date(
     spark: SparkSession, data_dir: str, day: date = date(2009, 1, 5)
 ) -> DataFrame:
-    """Select the clean flights after a given day."""
+    """Return the clean flights that are dated later than a given day.
+
+    The typed date decides, and not the year of the file that holds the flight.
+    """
     return inputs.clean_flights(spark, data_dir).where(flown_after(day))
 
 
 def last_flights_of_2019(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Show the ten latest departures on the last night of 2019, from its silver dataset."""
+    """Store 2019 in silver and query it for the ten latest departures of 31 December.
+
+    Both filters reach the Parquet scan, and only each task's best rows are sorted.
+    """
     raw = inputs.raw_flights(spark, data_dir, [2019], ["flights_narrow"])
     stored = write_year(Lake(spark, lake_dir).silver, 2019, raw)
     return last_flights(stored, after=date(2019, 12, 30))
 
 
 def last_flights_each_year(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Show the ten latest departures on the last night of every year."""
+    """Rank each year's departures after 23:00 on 31 December, and keep the ten latest.
+
+    Equal times are ordered by the other columns, so every run gives the same places.
+    """
     on_last_night = (F.month(DATE) == 12) & (F.dayofmonth(DATE) == 31) & left_at_night()
     flights = inputs.clean_flights(spark, data_dir, on_last_night).select(flight_year(), "*")
     latest = top_per_group(flights, [YEAR], greatest_first(DEP_TIME), count)
@@ -71,12 +86,17 @@ def last_flights_each_year(spark: SparkSession, data_dir: str, count: int = 10)
 def late_departures_sorted(
     spark: SparkSession, data_dir: str, day: date = date(2009, 12, 30)
 ) -> DataFrame:
-    """List all night departures after a given day in one total order, the latest first."""
+    """Number all departures after 23:00 from the latest to the earliest, from a given day on.
+
+    The day itself is excluded. Places have no gaps, so the list can be read page by page.
+    """
     flights = inputs.clean_flights(spark, data_dir, left_at_night() & flown_after(day))
     return number_all_rows(flights, greatest_first(DEP_TIME)).orderBy(PLACE)
 
 
 def worst_delays_per_airport(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Show the ten worst departure delays of every airport. A repeated report counts once."""
-    flights = inputs.clean_flights(spark, data_dir)
-    return distinct_top_per_group(flights, [ORIGIN], greatest_first(DELAY), count)
+    """Rank each origin's flights by departure delay, and keep the ten most delayed.
+
+    A repeated report counts once, so that it cannot fill the list.
+    """
+    return worst_delays(inputs.clean_flights(spark, data_dir), count)

@@ -117,21 +117,33 @@ def next_departures(cancelled: DataFrame, flights: DataFrame) -> DataFrame:
 
 
 def departure_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn flight day, clock text and delay into timestamps, also for delays past midnight."""
+    """Add to each clean flight the moments at which it was due to leave and did leave.
+
+    The flight's date is its scheduled day, so a delayed flight may leave on a later one.
+    """
     return with_timestamps(inputs.clean_flights(spark, data_dir))
 
 
 def departure_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every flight the traffic and mean delay at its airport in the hour before it left."""
+    """Add to each distinct flight how busy and how late its origin was in the previous hour.
+
+    Only earlier minutes count, so a flight never describes itself.
+    """
     return with_prior_traffic(inputs.clean_flights(spark, data_dir))
 
 
 def airport_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the onward connections that each carrier offered at each airport per year."""
+    """Count per year, carrier and airport how many transfers its flights made possible.
+
+    A transfer stays with the carrier and takes 30 to 180 minutes. High counts mark its hubs.
+    """
     return count_connections(inputs.clean_flights(spark, data_dir))
 
 
 def cancelled_next_departure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the next departure on the route of every cancelled flight, and the wait for it."""
+    """Match each cancelled flight with the first flight that then left on its route.
+
+    Any carrier counts, so `wait_minutes` is the least that a stranded passenger waited.
+    """
     cancelled = cancelled_flights(read_table(spark, data_dir, "flights_wide"))
     return next_departures(cancelled, inputs.clean_flights(spark, data_dir))

@@ -89,16 +89,25 @@ def estimate_busiest_routes(flights: DataFrame, share: float = 0.002) -> DataFra
 def approx_distinct_services(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Estimate each airport's distinct services per year and overall, from stored sketches."""
+    """Estimate each origin's distinct services per year and overall, from stored sketches.
+
+    The sketches can be merged, so any other span of years needs no new pass over the flights.
+    """
     sketches = sketch_services(inputs.clean_flights(spark, data_dir))
     return estimate_services(Lake(spark, lake_dir).gold.write(sketches, SERVICE_SKETCHES))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each carrier's monthly delay quantiles in bounded memory."""
+    """Estimate the median, 90th and 99th percentile of delay per month and carrier.
+
+    Each estimate is a delay that occurred, within 0.1 percent of the true rank.
+    """
     return estimate_delay_quantiles(inputs.clean_flights(spark, data_dir))
 
 
 def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the routes that carry a notable share of all flights, in bounded memory."""
+    """Estimate the flights of each route that has at least 0.2 percent of all.
+
+    Memory stays fixed however many routes there are. Routes down to 0.1 percent may appear too.
+    """
     return estimate_busiest_routes(inputs.clean_flights(spark, data_dir))

@@ -130,7 +130,10 @@ def _dated_by_carrier(raw: DataFrame, *measures: Column) -> DataFrame:
 def gold_carrier_monthly_delays(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Publish each carrier's monthly departure punctuality."""
+    """Store the late share and the mean and worst delay of each carrier in each month.
+
+    Every clean flight counts once, also if its carrier is unlisted or has two names.
+    """
     table = monthly_delays(inputs.clean_flights(spark, data_dir), inputs.carriers(spark, data_dir))
     return Lake(spark, lake_dir).gold.write(table, MONTHLY_DELAYS)
 
@@ -138,7 +141,10 @@ def gold_carrier_monthly_delays(
 def gold_carrier_yearly_ranking(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Publish a yearly ranking of carriers by punctuality, with their places the year before."""
+    """Store a yearly league table of carriers by share on time, with last year's places.
+
+    Carriers with under one percent of a year's flights are left out, as chance would rank them.
+    """
     table = yearly_ranking(inputs.clean_flights(spark, data_dir))
     return Lake(spark, lake_dir).gold.write(table, YEARLY_RANKING)
 
@@ -146,16 +152,19 @@ def gold_carrier_yearly_ranking(
 def gold_cancellations(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Publish monthly cancellations and diversions per carrier, which the silver layer drops.
+    """Store how many flights each carrier cancelled, and why, or diverted in each month.
 
-    Only the layout used up to 2018 reports them.
+    Such flights never reach silver, and only the raw layout used up to 2018 flags them.
     """
     table = cancellations(read_table(spark, data_dir, "flights_wide"))
     return Lake(spark, lake_dir).gold.write(table, CANCELLATIONS)
 
 
 def gold_delay_causes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Publish each carrier's yearly delay minutes by reported cause, across both layouts."""
+    """Store how each carrier's delay minutes of a year divide among the five causes.
+
+    Silver drops the columns of causes, so this table is built from the raw rows.
+    """
     table = delay_causes(inputs.raw_flights(spark, data_dir))
     return Lake(spark, lake_dir).gold.write(table, DELAY_CAUSES)
 
@@ -163,6 +172,9 @@ def gold_delay_causes(spark: SparkSession, data_dir: str, lake_dir: str | None =
 def gold_arrival_punctuality(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Publish each carrier's yearly arrival punctuality and the delay it makes up on the way."""
+    """Store each carrier's yearly arrival punctuality and the delay it makes up on the way.
+
+    Silver keeps only departure delays, so this table is built from the raw rows.
+    """
     table = arrival_punctuality(inputs.raw_flights(spark, data_dir))
     return Lake(spark, lake_dir).gold.write(table, ARRIVAL_PUNCTUALITY)

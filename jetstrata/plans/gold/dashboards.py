@@ -100,7 +100,10 @@ def delay_cube(flights: DataFrame) -> DataFrame:
 def gold_flights_enriched(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Publish one wide table of flights with names, neither losing nor multiplying a flight."""
+    """Store every clean flight once, by month, with its carrier's and its airports' names.
+
+    Dashboards read this table to avoid joining lists that have missing and repeated codes.
+    """
     return write_enriched(
         Lake(spark, lake_dir).gold,
         inputs.clean_flights(spark, data_dir),
@@ -112,12 +115,18 @@ def gold_flights_enriched(
 def gold_delay_by_weekday_hour(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Publish how delays are spread by weekday and scheduled hour: the best times to fly."""
+    """Store a histogram of delays for each weekday and hour of the timetable.
+
+    The scheduled hour is used, because that is what a traveller can choose.
+    """
     table = weekday_hour_delays(inputs.clean_flights(spark, data_dir))
     return Lake(spark, lake_dir).gold.write(table, WEEKDAY_HOUR_DELAYS)
 
 
 def gold_delay_cube(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Publish delay figures by year, carrier and origin with all subtotals."""
+    """Store delay figures for every combination of year, carrier and origin, totals included.
+
+    Distinct destinations cannot be added up afterwards, so each subtotal is stored.
+    """
     table = delay_cube(inputs.clean_flights(spark, data_dir))
     return Lake(spark, lake_dir).gold.write(table, DELAY_CUBE)

@@ -35,7 +35,10 @@ def build_gold(lake: Lake) -> DataFrame:
 
 
 def gold_full_run(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Clean the delivery into silver once, build the gold tables from it, and report their rows."""
+    """Clean the delivery into silver once, build the gold tables from it, and report their rows.
+
+    This costs less than running the gold jobs one by one, as each of those parses the raw rows.
+    """
     lake = Lake(spark, lake_dir)
     lake.silver.write_all(
         {

@@ -52,7 +52,10 @@ def _daily_totals(flights: DataFrame) -> DataFrame:
 def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Build daily carrier totals, merge the feed, and refresh only the months that it touched."""
+    """Build daily carrier totals, merge the feed, and recompute only the months that it touched.
+
+    The result equals a full rebuild; `changed` marks the rows that the feed added or altered.
+    """
     lake = Lake(spark, lake_dir)
     flights = build_monthly_flights(spark, data_dir, lake.silver)
     build_daily_totals(lake.gold, flights)

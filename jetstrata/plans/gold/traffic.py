@@ -107,7 +107,10 @@ def _carrier_routes(flights: DataFrame) -> DataFrame:
 def gold_airport_daily_traffic(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Publish departures and arrivals per airport and day."""
+    """Store how many flights left and reached each airport on each day.
+
+    An arrival counts on the day its flight was scheduled, so each day's two totals agree.
+    """
     table = airport_traffic(inputs.clean_flights(spark, data_dir))
     return Lake(spark, lake_dir).gold.write(table, AIRPORT_TRAFFIC)
 
@@ -115,7 +118,10 @@ def gold_airport_daily_traffic(
 def gold_route_yearly_summary(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Publish traffic, times and the leading carrier of every route per year."""
+    """Store each route's yearly flights, mean times and largest carrier.
+
+    `top_share` tells how far that carrier dominates the route.
+    """
     table = route_summary(inputs.clean_flights(spark, data_dir))
     return Lake(spark, lake_dir).gold.write(table, ROUTE_SUMMARY)
 
@@ -123,6 +129,9 @@ def gold_route_yearly_summary(
 def gold_city_pair_traffic(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Publish yearly traffic between cities, joining the airports of a city and both directions."""
+    """Store the flights per year between each two cities, over all their airports.
+
+    Both directions count together, which gives the size of the market between the cities.
+    """
     flights, airports = inputs.clean_flights(spark, data_dir), inputs.airports(spark, data_dir)
     return Lake(spark, lake_dir).gold.write(city_pair_traffic(flights, airports), CITY_PAIR_TRAFFIC)

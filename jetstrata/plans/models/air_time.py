@@ -90,6 +90,9 @@ def _line_through_quartiles(points: DataFrame) -> Line:
 
 
 def air_time_regression(spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR) -> DataFrame:
-    """Learn expected air time from earlier years and predict it for the flights of 2019."""
+    """Predict the air time of each distinct flight of 2019 from its route and distance.
+
+    The model sees only earlier years, so the actual air times beside it are a fair test.
+    """
     earlier, held_out = split_at_year(spark, data_dir, year)
     return AirTimeModel.fit(earlier).predict(held_out)

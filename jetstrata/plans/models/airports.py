@@ -100,12 +100,18 @@ def _next_total(totals: dict[int, int], year: int) -> float:
 
 
 def airport_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group airports by how their departures are spread over the day."""
+    """Sort the origins with at least 20 flights into five groups with similar daily rhythms.
+
+    Hourly shares are compared and not counts, so an airport's size plays no part.
+    """
     return cluster_profiles(daily_profiles(inputs.clean_flights(spark, data_dir)))
 
 
 def airport_traffic_forecast(
     spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR
 ) -> DataFrame:
-    """Forecast each airport's monthly departures for 2019 from the years before."""
+    """Predict each origin's departures in each month of 2019, beside the actual number.
+
+    Only earlier years are learned from. Origins without a flight in 2018 get no forecast.
+    """
     return forecast_departures(inputs.clean_flights(spark, data_dir), year)

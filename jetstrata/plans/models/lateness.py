@@ -101,6 +101,9 @@ def _log_odds(share: float) -> float:
 def late_departure_classifier(
     spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR
 ) -> DataFrame:
-    """Learn from earlier years how likely a flight is to leave late, and score those of 2019."""
+    """Predict for each distinct flight of 2019 the chance that it leaves 15 minutes late or more.
+
+    The model sees only earlier years, and of a flight only what its timetable tells.
+    """
     earlier, held_out = split_at_year(spark, data_dir, year)
     return LatenessModel.fit(earlier).predict(held_out.withColumn("is_late", is_late()))

@@ -75,10 +75,16 @@ def _busiest_origin(counted: DataFrame) -> str:
 
 
 def hub_shortest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fewest legs and the fewest miles from the main hub to every airport, per year."""
+    """Give, per year, each airport's distance from the hub in legs and in miles.
+
+    The two may belong to different journeys. An airport that cannot be reached has no row.
+    """
     return shortest_routes(inputs.clean_flights(spark, data_dir))
 
 
 def hub_earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for every day how early each airport could be reached from the main hub, as flown."""
+    """Give, per day, the first moment at which a traveller from the hub could land at each airport.
+
+    Journeys use actual times, any carriers and at least 30 minutes for a transfer.
+    """
     return earliest_arrivals(inputs.clean_flights(spark, data_dir))

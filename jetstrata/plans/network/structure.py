@@ -50,15 +50,24 @@ def network_components(flights: DataFrame) -> DataFrame:
 
 
 def route_openings_closures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the routes that each carrier opened or closed from one year to the next."""
+    """Compare each carrier's routes with those of the year before, and list the differences.
+
+    A route that pauses for a year shows up as closed and then as opened.
+    """
     return route_changes(inputs.clean_flights(spark, data_dir), inputs.YEARS[1:])
 
 
 def airport_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each airport's importance in each year's flight network."""
+    """Give each airport its PageRank in the network of each year's flights.
+
+    Unlike a count of flights, this rewards being served from airports that matter themselves.
+    """
     return rank_airports(inputs.clean_flights(spark, data_dir))
 
 
 def carrier_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the separate pieces of each carrier's route network, month by month."""
+    """Label each airport with the connected part of its carrier's monthly network.
+
+    Between two parts, a passenger cannot travel with that carrier alone.
+    """
     return network_components(inputs.clean_flights(spark, data_dir))

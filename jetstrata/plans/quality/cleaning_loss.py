@@ -77,7 +77,10 @@ def recover_midnight_departures(raw: DataFrame) -> DataFrame:
 def flights_quarantine(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Store the clean flights in silver and all others in quarantine, and return the quarantine."""
+    """Store the clean flights in silver and all others in quarantine, and return the quarantine.
+
+    Each rejected row keeps its raw text and names its faulty fields, so that it can be repaired.
+    """
     lake, raw = Lake(spark, lake_dir), inputs.raw_flights(spark, data_dir)
     writes = (
         lambda: lake.silver.write(clean(raw), ALL_FLIGHTS),
@@ -88,10 +91,16 @@ def flights_quarantine(
 
 
 def cleaning_loss_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many flights cleaning drops per file and carrier, so that bias becomes visible."""
+    """Break the rows that cleaning drops down by file, carrier and reason.
+
+    A carrier that cancels often looks better in silver than it is; `lost_share` shows by how much.
+    """
     return loss_by_carrier(inputs.raw_flights(spark, data_dir))
 
 
 def midnight_departures_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the flights that cleaning drops only because they left at midnight."""
+    """Return the flights that are lost only for a departure written as 2400, timed 00:00.
+
+    None of them is among the clean flights, so the two can simply be united.
+    """
     return recover_midnight_departures(inputs.raw_flights(spark, data_dir))

@@ -69,7 +69,10 @@ def damaged_airport_texts(raw: DataFrame) -> DataFrame:
 
 
 def code_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the codes whose flights would be dropped or multiplied when names are attached."""
+    """Find the codes in use that the carrier or airport list has never, or more than once.
+
+    `row_change` is the number of rows that an inner join on the code would add or lose.
+    """
     return mismatched_codes(
         inputs.clean_flights(spark, data_dir),
         inputs.carriers(spark, data_dir),
@@ -78,7 +81,10 @@ def code_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_spelling_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the listed code for each padded or lower-case code that a join would not match."""
+    """Propose the listed code for each padded or lower-case code that a join would not match.
+
+    Cleaning never changes a code, so `flights` tells what a correction at the source would gain.
+    """
     return misspelt_codes(
         inputs.clean_flights(spark, data_dir),
         inputs.carriers(spark, data_dir),
@@ -87,5 +93,8 @@ def code_spelling_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airports_encoding_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose repairs for wrongly decoded airport entries, instead of excluding them by hand."""
+    """List garbled airport names, cities and countries, with the text that was meant.
+
+    The result is a list of corrections to apply, so that such airports need not be excluded.
+    """
     return damaged_airport_texts(read_table(spark, data_dir, "airports_raw"))

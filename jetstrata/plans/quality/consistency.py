@@ -55,5 +55,8 @@ def _minutes(name: str) -> Column:
 
 
 def flight_time_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per yearly file the rows whose clock times, delays and durations contradict."""
+    """Count per yearly file the rows whose clock times, delays and durations contradict.
+
+    One row per file and checked column. A layout that lacks a needed column checks no rows.
+    """
     return contradictions(inputs.raw_flights(spark, data_dir))

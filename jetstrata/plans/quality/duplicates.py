@@ -28,10 +28,16 @@ def conflicting_reports(flights: DataFrame) -> DataFrame:
 
 
 def flights_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove repeated flights across all years and show how often each was reported."""
+    """Collapse equal clean flights into one row with their number of `copies`.
+
+    Rows are compared after typing and across files, since a repeat may sit in the next year's file.
+    """
     return count_copies(inputs.clean_flights(spark, data_dir))
 
 
 def flight_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find flights reported with different values, which whole-row deduplication cannot remove."""
+    """List the flights of which there are reports that disagree.
+
+    Removing equal rows leaves these in, so each is counted more than once in every total.
+    """
     return conflicting_reports(inputs.clean_flights(spark, data_dir))

@@ -51,11 +51,17 @@ def implausible_air_times(flights: DataFrame, spreads: int = 10, min_flights: in
 
 
 def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each route's reported distances with one another and with the map."""
+    """Set each route's usual reported distance beside the great circle between its airports.
+
+    A large gap points to a wrong code or wrong coordinates, `deviating_flights` to wrong reports.
+    """
     places = airport_places(read_table(spark, data_dir, "airports_raw"))
     return compare_distances(inputs.clean_flights(spark, data_dir), places)
 
 
 def air_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the flights whose air time is implausible for their route."""
+    """List the flights whose air time lies far from the median of their route.
+
+    Such values pass cleaning, yet are almost always wrong reports that would distort a mean.
+    """
     return implausible_air_times(inputs.clean_flights(spark, data_dir))

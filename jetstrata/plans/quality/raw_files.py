@@ -86,7 +86,10 @@ def month_coverage(raw: DataFrame, years: Iterable[int]) -> DataFrame:
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every raw column of every yearly file, to decide what to keep and how to type it."""
+    """Count missing, distinct and integer values for each raw column of each yearly file.
+
+    This is the evidence for choosing which columns silver keeps and which types they get.
+    """
     return union_all(
         profile_text_columns(read_table(spark, data_dir, table), per="source_file").select(
             F.lit(table).alias("table_name"), "*"
@@ -98,12 +101,18 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_malformed_lines(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the CSV lines that a tolerant reader would silently skip, pad or cut."""
+    """Quarantine the CSV lines that are blank, repeat the header or have the wrong length.
+
+    Spark's reader accepts all of these without a word, so a damaged file would go unnoticed.
+    """
     lines = read_table(spark, data_dir, "flight_lines")
     faulty = malformed_lines(lines, read_table(spark, data_dir, "flight_files"))
     return Lake(spark, lake_dir).quarantine.write(faulty, MALFORMED_LINES)
 
 
 def file_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each yearly file covers every day of its year, and find misfiled flights."""
+    """Count the flights and days that each yearly file holds, month by month.
+
+    Missing days point to a cut-off file, and `misfiled` months to reports of another year.
+    """
     return month_coverage(inputs.raw_flights(spark, data_dir), inputs.YEARS)

@@ -34,7 +34,10 @@ def compare_deliveries(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show month by month what replacing each year by its redelivered file would change."""
+    """Show month by month what replacing each year by its redelivered file would change.
+
+    A redelivery that removes far more than it adds is probably incomplete.
+    """
     files = {f.name: f for f in land_flight_text(spark, data_dir, new_folder(spark, "files"))}
     years = [year for year in inputs.YEARS if inputs.yearly_file(year) in files]
     first = inputs.raw_flights(spark, data_dir, years)

@@ -12,7 +12,10 @@ NAMED_FLIGHTS = "flights_with_carrier_names"
 
 
 def flights_2019_with_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the carrier's name to every flight of the 2019 file, incomplete flights included."""
+    """Join the typed flights of the 2019 file, complete or not, to the carrier list.
+
+    An unlisted code drops its flights, and a code with two names doubles them.
+    """
     flights = conform(inputs.raw_flights(spark, data_dir, [2019], ["flights_narrow"]))
     named = with_carrier_names(flights, inputs.carriers(spark, data_dir))
     return named.select(CARRIER, *(name for name in named.columns if name != CARRIER))
@@ -21,7 +24,10 @@ def flights_2019_with_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_flights_carrier_names(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Publish the clean flights with each carrier code replaced by the carrier's name."""
+    """Store the clean flights with the carrier's name in place of its code.
+
+    This is an inner join; `code_match_audit` shows beforehand which flights it drops or doubles.
+    """
     flights, carriers = inputs.clean_flights(spark, data_dir), inputs.carriers(spark, data_dir)
     named = replace_carrier_codes(flights, carriers)
     return Lake(spark, lake_dir).silver.write(named, NAMED_FLIGHTS)

@@ -19,14 +19,20 @@ CARRIERS = "carriers"
 
 
 def silver_airports(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Clean the world airport list and publish it as the silver dataset `airports`."""
+    """Store name, city, country and code of each usable airport as the silver `airports`.
+
+    Incomplete entries and two that are known to be garbled are left out. Repeated codes stay.
+    """
     with passing_bronze(spark) as bronze:
         land_airports(spark, data_dir, bronze.folder)
         return Lake(spark, lake_dir).silver.write(clean_airports(bronze.airports()), AIRPORTS)
 
 
 def silver_carriers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Clean and deduplicate the carrier list and publish it as the silver dataset `carriers`."""
+    """Store each distinct pair of carrier code and name as the silver `carriers`.
+
+    Repeated entries are removed here so that they cannot multiply flights in a join.
+    """
     with passing_bronze(spark) as bronze:
         land_carriers(spark, data_dir, bronze.folder)
         return Lake(spark, lake_dir).silver.write(clean_carriers(bronze.carriers()), CARRIERS)
@@ -41,9 +47,9 @@ def merge_airport_file(silver: Layer, path: str) -> DataFrame:
 def airports_edition_merge(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Merge the newer edition of the airport list into silver, keeping codes it no longer lists.
+    """Update the silver airports from the newer list, marking what became of each entry.
 
-    Old flights still name closed airports, so their entries must survive a new edition.
+    Old flights still name closed airports, so codes that the newer list lacks are retained.
     """
     silver = Lake(spark, lake_dir).silver
     silver.write(inputs.airports(spark, data_dir), AIRPORTS)

@@ -53,7 +53,10 @@ def build_silver(bronze: Bronze, silver: Layer, years: Iterable[int] = YEARS) ->
 
 
 def silver_full_run(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Build the whole silver layer from bronze files and report the rows read and written."""
+    """Go from bronze files to airports, carriers, yearly flights and their union in one call.
+
+    One row per dataset tells how many rows were read, written and dropped.
+    """
     with passing_bronze(spark) as bronze:
         land_all(spark, data_dir, bronze.folder)
         return build_silver(bronze, Lake(spark, lake_dir).silver)

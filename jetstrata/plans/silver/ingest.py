@@ -53,7 +53,10 @@ def ingest(lake: Lake, paths: Iterable[str], carriers: DataFrame) -> Ingested:
 def ingest_flight_files(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Load every delivered CSV file with a sound header into silver, with carrier names."""
+    """Load every delivered CSV file with a sound header into silver, with carrier names.
+
+    One bad file does not hold up the rest: it is named, with the reason, in quarantine.
+    """
     with working_folder(spark) as folder:
         paths = [file.path for file in land_flight_text(spark, data_dir, folder)]
         return ingest(Lake(spark, lake_dir), paths, inputs.carriers(spark, data_dir)).flights

@@ -151,13 +151,16 @@ def build_monthly_flights(spark: SparkSession, data_dir: str, silver: Layer) ->
 def silver_flights_by_month(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Publish all clean flights as one silver table partitioned by year and month."""
+    """Store the clean flights in one folder per month, so that a month can be read on its own.
+
+    A flight goes to the month it was flown in, whichever file reported it.
+    """
     table = build_monthly_flights(spark, data_dir, Lake(spark, lake_dir).silver)
     return table.read().select(*FLIGHT_COLUMNS, *YEAR_MONTH)
 
 
 def silver_add_2020(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Add the 2020 file to the partitioned table and report each month's rows before and after.
+    """Extend the table by month with the 2020 file, and count each month's rows before and after.
 
     The addition runs twice, so the report also shows that a retried load doubles nothing.
     """
@@ -182,7 +185,7 @@ def silver_add_2020(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 def silver_feed_upsert(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Merge late and corrected reports into the silver flights and return the final table.
+    """Apply the feed's late reports and corrections to the table by month, and return all of it.
 
     `outcome` is 'inserted' or 'updated' for a row from a report, and 'kept' for all others.
     """

@@ -75,14 +75,20 @@ def replace_year(silver: Layer, year: int, files: Iterable[CsvFile]) -> bool:
 
 
 def conform_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring both raw flight layouts to the nine typed columns without losing a row."""
+    """Rename and type the raw flights of 2009 to 2019, leaving nulls where text is unreadable.
+
+    This is cleaning without its last step, so each raw row gives exactly one row.
+    """
     return conform(inputs.raw_flights(spark, data_dir))
 
 
 def silver_flights_by_year(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Turn the yearly CSV files into typed, complete rows and publish one dataset per year."""
+    """Read each year's CSV file, clean it, and store it as that year's silver dataset.
+
+    Rows are returned with their `file_year`, which for a late report is not the year flown.
+    """
     silver = Lake(spark, lake_dir).silver
     with passing_bronze(spark) as bronze:
         land_flight_tables(spark, data_dir, bronze.folder)
@@ -93,7 +99,10 @@ def silver_flights_by_year(
 def silver_flights_union(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Publish the yearly silver datasets, and from them the one dataset `flights`."""
+    """Write the yearly silver datasets, then combine them into the one dataset `flights`.
+
+    The gold layer is built from that dataset. Repeated rows stay.
+    """
     silver = Lake(spark, lake_dir).silver
     split_into_years(silver, inputs.raw_flights(spark, data_dir), inputs.YEARS)
     return write_union(silver, inputs.YEARS)
@@ -128,7 +137,10 @@ def reconcile_counts(raw: DataFrame, silver: Layer, years: Sequence[int]) -> Dat
 def union_count_reconcile(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Prove that no row is lost or gained between cleaning, the yearly datasets and their union."""
+    """Count each year's rows before cleaning, after it and in storage, and likewise the union.
+
+    `balanced` is false wherever storing has lost or added a row.
+    """
     silver, raw = Lake(spark, lake_dir).silver, inputs.raw_flights(spark, data_dir)
     split_into_years(silver, raw, inputs.YEARS)
     return reconcile_counts(raw, silver, inputs.YEARS)
@@ -137,7 +149,10 @@ def union_count_reconcile(
 def silver_replace_year(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, year: int = 2013
 ) -> DataFrame:
-    """Replace one year of the silver layer by its redelivered file and leave the others alone."""
+    """Load all years, then swap one for its redelivered file without touching the others.
+
+    The old year stays if the file is missing or holds no clean record.
+    """
     silver = Lake(spark, lake_dir).silver
     split_into_years(silver, inputs.raw_flights(spark, data_dir), inputs.YEARS)
     with working_folder(spark) as folder:

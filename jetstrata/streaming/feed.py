@@ -135,30 +135,45 @@ def keep_disruption_episodes(lake: Lake, feed: DataFrame) -> Sink:
 
 
 def stream_feed_with_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed as a clean stream without redeliveries, with carrier names attached."""
+    """Replay the feed into a silver dataset that has each clean message once, with carrier names.
+
+    Different messages about one flight all stay, so the dataset is the history of each flight.
+    """
     keep = partial(keep_clean_messages, Lake(spark), inputs.carriers(spark, data_dir))
     return replay(read_table(spark, data_dir, "flight_feed"), keep)
 
 
 def stream_latest_flight_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed into a table with the current version of every flight."""
+    """Replay the feed into a table that holds the last report of each flight.
+
+    Last means sent last, so the order in which reports arrive does not matter.
+    """
     keep = partial(keep_current_flights, Lake(spark))
     return replay(read_table(spark, data_dir, "flight_feed"), keep).drop(*YEAR_MONTH)
 
 
 def stream_airport_hourly_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed into hourly delay figures per airport, by the time of departure."""
+    """Replay the feed into delay figures per origin and hour of departure.
+
+    A late message still updates the hour that it belongs to.
+    """
     keep = partial(keep_hourly_delays, Lake(spark))
     return replay(read_table(spark, data_dir, "flight_feed"), keep).drop(*YEAR_MONTH)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed into a monitor of its volume, redeliveries, rejects and stale reports."""
+    """Replay the feed into counts of deliveries, messages, rejects and stale reports.
+
+    Each row covers an hour of sending time, and a new one starts every 15 minutes.
+    """
     keep = partial(keep_feed_health, Lake(spark))
     return replay(read_table(spark, data_dir, "flight_feed"), keep)
 
 
 def stream_disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed into the spells of late departures at each airport."""
+    """Replay the feed into each origin's runs of late departures at most two hours apart.
+
+    A single late flight is no episode.
+    """
     keep = partial(keep_disruption_episodes, Lake(spark))
     return replay(read_table(spark, data_dir, "flight_feed"), keep)

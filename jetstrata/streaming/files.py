@@ -39,6 +39,9 @@ def keep_flights_from_files(lake: Lake, headers: Mapping[str, str], lines: DataF
 
 
 def stream_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the lines of the delivered files into the partitioned silver table."""
+    """Replay the lines of the delivered files into a silver table by month.
+
+    Each line is cleaned by the header of its own file and stored once, also across a restart.
+    """
     keep = partial(keep_flights_from_files, Lake(spark), delivered_headers(spark, data_dir))
     return replay(read_table(spark, data_dir, "flight_lines"), keep)

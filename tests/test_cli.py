@@ -25,6 +25,11 @@ def test_every_job_is_listed_with_a_summary(capsys):
     assert [name for name, _ in listed] == list(JOBS)
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"- `{name}`: " not in readme] == []
+
+
 def test_from_plain_csv_files_to_gold(landed, tmp_path, capsys):
     main(["check", landed.folder])
     assert "OP_UNIQUE_CARRIER" in capsys.readouterr().out

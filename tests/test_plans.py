@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 
 from jetstrata.catalog import JOBS
 from jetstrata.columns import DATE, DEP_TIME
+from jetstrata.operators.conform import clean
 from jetstrata.operators.lookup import broadcast_if_small
 from jetstrata.plans import departures, inputs
+from jetstrata.plans.departures.knock_on import late_legs
+from jetstrata.plans.departures.timing import cancelled_flights
+from jetstrata.plans.gold.carriers import delay_causes
+from jetstrata.plans.quality.cleaning_loss import loss_by_carrier, rejected_flights
+from jetstrata.plans.quality.consistency import contradictions
 from jetstrata.plans.silver.monthly import MonthlyFlights
 from jetstrata.session import temporary_settings
 from tests.compare import files_under, plan_of
@@ -19,6 +25,11 @@ from tests.made_up import raw_flight, raw_table
 LARGEST_COMPILED_METHOD = 8000
 
 
+def largest_method(frame):
+    with temporary_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(frame, "codegen"))))
+
+
 def test_cleaning_is_one_pruned_scan_that_parses_each_field_once(spark, sample_dir):
     plan = plan_of(inputs.clean_flights(spark, sample_dir))
     assert plan.count("ReadSchema") == 1
@@ -30,21 +41,26 @@ def test_cleaning_is_one_pruned_scan_that_parses_each_field_once(spark, sample_d
 
 
 @pytest.mark.parametrize(
-    "name",
+    "step",
     [
-        "flights_distinct",
-        "cleaning_loss_by_carrier",
-        "departure_timestamps",
-        "flight_time_consistency",
-        "last_flights_each_year",
-        "late_streaks",
+        clean,
+        cancelled_flights,
+        contradictions,
+        delay_causes,
+        late_legs,
+        loss_by_carrier,
+        rejected_flights,
     ],
 )
-def test_generated_code_is_small_enough_to_be_compiled(spark, sample_dir, name):
-    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        code = plan_of(JOBS[name](spark, sample_dir), "codegen")
-    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
-    assert 0 < max(sizes) <= LARGEST_COMPILED_METHOD
+def test_code_that_parses_raw_rows_is_small_enough_to_be_compiled(spark, sample_dir, step):
+    assert largest_method(step(inputs.raw_flights(spark, sample_dir))) <= LARGEST_COMPILED_METHOD
+
+
+@pytest.mark.parametrize(
+    "name", ["flights_distinct", "departure_timestamps", "last_flights_each_year", "late_streaks"]
+)
+def test_parsing_fused_with_later_steps_is_small_enough_to_be_compiled(spark, sample_dir, name):
+    assert largest_method(JOBS[name](spark, sample_dir)) <= LARGEST_COMPILED_METHOD
 
 
 def test_last_flights_push_their_filters_down_and_sort_only_the_best(spark, sample_dir):
@@ -54,10 +70,16 @@ def test_last_flights_push_their_filters_down_and_sort_only_the_best(spark, samp
     assert "Exchange" not in plan
 
 
-@pytest.mark.parametrize("name", ["worst_delays_per_airport", "last_flights_each_year"])
-def test_top_rows_per_group_are_limited_before_the_first_shuffle(spark, sample_dir, name):
+@pytest.mark.parametrize(
+    ("name", "thinning"),
+    [
+        ("last_flights_each_year", "WindowGroupLimit"),
+        ("worst_delays_per_airport", "BroadcastHashJoin"),
+    ],
+)
+def test_top_rows_are_thinned_out_before_the_first_shuffle(spark, sample_dir, name, thinning):
     steps = re.findall(r"^\(\d+\) (\w+)", plan_of(JOBS[name](spark, sample_dir)), re.MULTILINE)
-    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+    assert steps.index(thinning) < steps.index("Exchange")
 
 
 def test_connections_are_counted_without_a_join(spark, sample_dir):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jetstrata.operators.quantiles import exact_percentiles, median_and_spread
-from jetstrata.operators.ranking import distinct_top_per_group, number_all_rows
+from jetstrata.operators.ranking import contenders_for_top, number_all_rows, top_per_group
 from jetstrata.session import local_frame, temporary_settings
 from tests.compare import rows
 
@@ -45,7 +45,8 @@ def test_copies_do_not_crowd_out_other_top_rows(frame, by_key):
         for key, group in by_key.items()
         for place, value in enumerate(sorted(set(group), reverse=True)[:4], start=1)
     ]
-    assert rows(distinct_top_per_group(frame, ["key"], [F.desc("value")], 4)) == sorted(expected)
+    contenders = contenders_for_top(frame, ["key"], "value", 4).distinct()
+    assert rows(top_per_group(contenders, ["key"], [F.desc("value")], 4)) == sorted(expected)
 
 
 def test_percentiles_are_exact(frame, by_key):
