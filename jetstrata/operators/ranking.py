@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jetstrata.functions.position import row_in_task
-from jetstrata.operators.lookup import look_up
 from jetstrata.sources.scratch import materialise, working_folder
 
 PLACE = "place"
@@ -31,15 +30,14 @@ def top_per_group(frame: DataFrame, group: Sequence[str], order: Order, count: i
     return frame.select(place.alias(PLACE), "*").where(F.col(PLACE) <= count)
 
 
-def contenders_for_top(frame: DataFrame, group: Sequence[str], value: str, count: int) -> DataFrame:
-    """The rows that have one of the `count` greatest distinct values of their group.
+def greatest_values(frame: DataFrame, group: Sequence[str], value: str, count: int) -> DataFrame:
+    """The `count` greatest distinct values of each group.
 
-    They include the group's top rows by `value`, however ties and repeats are treated. Finding them
-    reads `frame` twice, but spares sorting or deduplicating all of it.
+    A group's top rows by `value` all have one of them, however ties and repeats are treated. So
+    filtering by them spares sorting or deduplicating all rows.
     """
     values = frame.select(*group, value).distinct()
-    greatest = top_per_group(values, group, [F.desc(value)], count).drop(PLACE)
-    return look_up(frame, materialise(greatest), [*group, value], "left_semi")
+    return top_per_group(values, group, [F.desc(value)], count).drop(PLACE)
 
 
 def number_all_rows(frame: DataFrame, order: Order) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from jetstrata.columns import DATE, DELAY, DEP_TIME, FLIGHT_COLUMNS, ORIGIN, YEAR
 from jetstrata.functions.clock import flight_year
+from jetstrata.operators.conform import drop_incomplete
+from jetstrata.operators.lookup import look_up
 from jetstrata.operators.ranking import (
     PLACE,
     Order,
-    contenders_for_top,
+    greatest_values,
     number_all_rows,
     top_per_group,
     top_rows,
@@ -18,6 +20,7 @@ from jetstrata.operators.ranking import (
 from jetstrata.plans import inputs
 from jetstrata.plans.silver.yearly import write_year
 from jetstrata.sources.layer import Lake
+from jetstrata.sources.scratch import materialise
 
 # Zero-padded clock texts sort in time order.
 NIGHT_BEGINS = "23:00"
@@ -45,9 +48,13 @@ def last_flights(flights: DataFrame, after: date, count: int = 10) -> DataFrame:
 
 
 def worst_delays(flights: DataFrame, count: int = 10) -> DataFrame:
-    """The distinct flights with the greatest departure delays of each origin."""
-    contenders = contenders_for_top(flights, [ORIGIN], DELAY, count).distinct()
-    return top_per_group(contenders, [ORIGIN], greatest_first(DELAY), count)
+    """The distinct complete flights with the greatest departure delays of each origin.
+
+    The second pass looks at completeness last, so it parses only two fields of most raw rows.
+    """
+    worst = materialise(greatest_values(drop_incomplete(flights), [ORIGIN], DELAY, count))
+    contenders = drop_incomplete(look_up(flights, worst, [ORIGIN, DELAY], "left_semi"))
+    return top_per_group(contenders.distinct(), [ORIGIN], greatest_first(DELAY), count)
 
 
 def flights_after_date(
@@ -99,4 +106,4 @@ def worst_delays_per_airport(spark: SparkSession, data_dir: str, count: int = 10
 
     A repeated report counts once, so that it cannot fill the list.
     """
-    return worst_delays(inputs.clean_flights(spark, data_dir), count)
+    return worst_delays(inputs.typed_flights(spark, data_dir), count)

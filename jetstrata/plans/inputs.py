@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jetstrata.columns import FILE_YEAR
-from jetstrata.operators.conform import NEWER_NAMES, clean, common_layout, conform, drop_incomplete
+from jetstrata.operators.conform import NEWER_NAMES, common_layout, conform, drop_incomplete
 from jetstrata.operators.dimensions import clean_airports, clean_carriers
 from jetstrata.sources.tables import read_table, read_tables
 
@@ -48,13 +48,18 @@ def raw_flights(
     return common_layout(rows).where(F.col("source_file").isin(files))
 
 
+def typed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed flights of 2009 to 2019, incomplete ones and repeats included."""
+    return conform(raw_flights(spark, data_dir))
+
+
 def clean_flights(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
     """The typed, complete flights of 2009 to 2019, repeats included.
 
     A selective `where` on the typed columns spares parsing the other fields of the rows it drops.
     """
-    raw = raw_flights(spark, data_dir)
-    return clean(raw) if where is None else drop_incomplete(conform(raw).where(where))
+    typed = typed_flights(spark, data_dir)
+    return drop_incomplete(typed if where is None else typed.where(where))
 
 
 def carriers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from jetstrata.columns import AIR_TIME, DEST, DISTANCE, ORIGIN, ROUTE
 from jetstrata.functions.geo import great_circle_miles
+from jetstrata.operators.conform import drop_incomplete
 from jetstrata.operators.dimensions import airport_places
 from jetstrata.operators.lookup import broadcast_if_small, look_up
 from jetstrata.operators.quantiles import median_and_spread
@@ -40,14 +41,15 @@ def implausible_air_times(flights: DataFrame, spreads: int = 10, min_flights: in
 
     Medians are used because the outliers themselves would drag a mean along. The typical deviation
     counts as at least a minute, and routes with fewer than `min_flights` are not judged.
+    Incomplete flights are ignored; the second pass checks that last, to parse as little as it can.
     """
-    routes = median_and_spread(flights, ROUTE, AIR_TIME).where(F.col("rows") >= min_flights)
-    norms = routes.select(
+    routes = median_and_spread(drop_incomplete(flights), ROUTE, AIR_TIME)
+    norms = routes.where(F.col("rows") >= min_flights).select(
         *ROUTE, F.col("median").alias("route_median"), F.col("mad").alias("route_mad")
     )
     deviation = F.abs(F.col(AIR_TIME) - F.col("route_median"))
     judged = look_up(flights, materialise(norms), ROUTE)
-    return judged.where(deviation > spreads * F.greatest("route_mad", F.lit(1.0)))
+    return drop_incomplete(judged.where(deviation > spreads * F.greatest("route_mad", F.lit(1.0))))
 
 
 def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +66,4 @@ def air_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Such values pass cleaning, yet are almost always wrong reports that would distort a mean.
     """
-    return implausible_air_times(inputs.clean_flights(spark, data_dir))
+    return implausible_air_times(inputs.typed_flights(spark, data_dir))

@@ -79,7 +79,7 @@ def conform_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is cleaning without its last step, so each raw row gives exactly one row.
     """
-    return conform(inputs.raw_flights(spark, data_dir))
+    return inputs.typed_flights(spark, data_dir)
 
 
 def silver_flights_by_year(

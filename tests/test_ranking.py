@@ -6,10 +6,9 @@ from itertools import groupby
 from statistics import median
 
 import pytest
-from pyspark.sql import functions as F
 
 from jetstrata.operators.quantiles import exact_percentiles, median_and_spread
-from jetstrata.operators.ranking import contenders_for_top, number_all_rows, top_per_group
+from jetstrata.operators.ranking import greatest_values, number_all_rows
 from jetstrata.session import local_frame, temporary_settings
 from tests.compare import rows
 
@@ -39,14 +38,9 @@ def test_numbering_across_ranges_has_no_gaps(frame, values):
     assert rows(number_all_rows(frame, ["key", "value"])) == expected
 
 
-def test_copies_do_not_crowd_out_other_top_rows(frame, by_key):
-    expected = [
-        (place, key, value)
-        for key, group in by_key.items()
-        for place, value in enumerate(sorted(set(group), reverse=True)[:4], start=1)
-    ]
-    contenders = contenders_for_top(frame, ["key"], "value", 4).distinct()
-    assert rows(top_per_group(contenders, ["key"], [F.desc("value")], 4)) == sorted(expected)
+def test_copies_do_not_crowd_out_other_greatest_values(frame, by_key):
+    expected = [(key, value) for key, group in by_key.items() for value in sorted(set(group))[-4:]]
+    assert rows(greatest_values(frame, ["key"], "value", 4)) == expected
 
 
 def test_percentiles_are_exact(frame, by_key):
