@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from jetstrata.plans.bronze.deliveries import land_all
 from jetstrata.plans.bronze.flight_files import compare_columns
 from jetstrata.plans.bronze.folder import AIRPORTS_FILE, CARRIERS_FILE, FLIGHTS_FOLDER, Bronze
 from jetstrata.plans.gold.full_run import build_gold
+from jetstrata.plans.gold.refresh import build_daily_totals, refresh_daily_totals
 from jetstrata.plans.inputs import YEARS
 from jetstrata.plans.silver.dimensions import CARRIERS
 from jetstrata.plans.silver.full_run import build_silver
@@ -25,6 +27,10 @@ from jetstrata.plans.silver.yearly import read_with_file_years, replace_year, wr
 from jetstrata.session import build_session
 from jetstrata.sources.csv_files import find_csv_files
 from jetstrata.sources.layer import Lake, Month
+from jetstrata.sources.tables import SCHEMAS
+from jetstrata.streaming import feed
+from jetstrata.streaming.runner import catch_up, read_inbox
+from jetstrata.streaming.sinks import Sink
 
 type Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -84,6 +90,22 @@ def _merge_feed(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return _flights_in(table, table.merge_reports(spark.read.parquet(*given.paths)))
 
 
+def _daily_totals(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Build the gold daily totals from the silver table by month, or refresh some months."""
+    lake = Lake(spark, given.lake)
+    if given.months:
+        return refresh_daily_totals(lake.gold, MonthlyFlights(lake.silver), given.months)
+    return build_daily_totals(lake.gold, MonthlyFlights(lake.silver))
+
+
+def _follow(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Bring a streamed dataset up to date with the reports that have reached an inbox."""
+    lake = Lake(spark, given.lake)
+    reports = read_inbox(spark, given.inbox, SCHEMAS["flight_feed"], given.files_per_batch)
+    sink = _FEED_STREAMS[given.dataset](lake, reports)
+    return catch_up(sink, f"{lake.folder}/checkpoints/{given.dataset}")
+
+
 def _ingest(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Load any flight CSV files into silver, naming carriers from the silver list."""
     lake = Lake(spark, given.lake)
@@ -111,6 +133,15 @@ def _flights_in(table: MonthlyFlights, months: set[Month]) -> DataFrame:
     return table.read(months).groupBy(*YEAR_MONTH).agg(flight_count()).orderBy(*YEAR_MONTH)
 
 
+def _keep_named_messages(lake: Lake, reports: DataFrame) -> Sink:
+    return feed.keep_clean_messages(lake, lake.silver.read(CARRIERS), reports)
+
+
+def _month(text: str) -> Month:
+    first_day = datetime.strptime(text, "%Y-%m")
+    return first_day.year, first_day.month
+
+
 def _year_range(text: str) -> range:
     first, _, last = text.partition("-")
     if not (years := range(int(first), int(last or first) + 1)):
@@ -122,12 +153,23 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+_FEED_STREAMS = {
+    feed.FEED_MESSAGES: _keep_named_messages,
+    feed.CURRENT_FLIGHTS: feed.keep_current_flights,
+    feed.HOURLY_DELAYS: feed.keep_hourly_delays,
+    feed.FEED_HEALTH: feed.keep_feed_health,
+    feed.DISRUPTION_EPISODES: feed.keep_disruption_episodes,
+}
 _ARGUMENTS = {
     "job": {"choices": JOBS, "metavar": "job", "help": "a name shown by the command 'jobs'"},
     "data": {"help": "the folder of the delivered tables"},
     "lake": {"help": "the folder that holds bronze, silver, gold and quarantine"},
     "year": {"type": int, "help": "the year of the dataset"},
     "paths": {"nargs": "+", "help": "files, or folders of files"},
+    "dataset": {"choices": _FEED_STREAMS, "help": "the dataset to keep up to date"},
+    "inbox": {"help": "the folder in which Parquet files of reports arrive"},
+    "--files-per-batch": {"type": int, "default": 1000, "help": "the most files in one batch"},
+    "--months": {"type": _month, "nargs": "+", "help": "such as 2019-12 2020-07"},
     "--lake": {"help": "keep the datasets that the job writes in this lake"},
     "--years": {"type": _year_range, "default": YEARS, "help": "such as 2020 or 2009-2019"},
     "--load": {"default": "initial", "help": "names the load; a new name starts it afresh"},
@@ -150,6 +192,8 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "gold": (_gold, ["lake"]),
     "add-years": (_add_years, [*_FROM_BRONZE, "--years"]),
     "merge-feed": (_merge_feed, ["lake", "paths"]),
+    "daily-totals": (_daily_totals, ["lake", "--months"]),
+    "follow": (_follow, ["lake", "dataset", "inbox", "--files-per-batch"]),
     "ingest": (_ingest, ["lake", "paths"]),
     "run": (_run, ["job", "data", "--lake"]),
 }

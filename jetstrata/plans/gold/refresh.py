@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jetstrata.columns import CARRIER, DATE, YEAR_MONTH
 from jetstrata.functions.punctuality import flight_count, late_count, max_delay, total_delay
 from jetstrata.plans.silver.monthly import MonthlyFlights, build_monthly_flights
-from jetstrata.sources.layer import Lake, Layer, Month, in_months
+from jetstrata.sources.layer import Lake, Layer, Month, in_months, months_of
 from jetstrata.sources.tables import read_table
 
 DAILY_TOTALS = "carrier_daily_totals"
@@ -29,7 +29,8 @@ def refresh_daily_totals(
     `changed` marks the rows that a refresh has added or altered since the table was built, so
     repeating a refresh changes nothing.
     """
-    fresh = _daily_totals(flights.read(months))
+    flown = flights.read(months)
+    fresh = _daily_totals(flown)
     figures = F.struct(*_FIGURES)
     untouched = (
         gold.read(DAILY_TOTALS, fresh.schema)
@@ -39,7 +40,8 @@ def refresh_daily_totals(
     marked = fresh.join(untouched, [DATE, CARRIER], "left").withColumn(
         "changed", ~figures.eqNullSafe(F.col("as_built"))
     )
-    gold.replace_months(marked.select(*fresh.columns), DAILY_TOTALS)
+    emptied = set(months) - months_of(flown)
+    gold.replace_months(marked.select(*fresh.columns), DAILY_TOTALS, emptied)
     return gold.read(DAILY_TOTALS, fresh.schema)
 
 

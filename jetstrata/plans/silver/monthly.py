@@ -76,10 +76,7 @@ class MonthlyFlights:
             others = stored.where(in_months(months) & ~from_this_file)
             reports = others.where(F.col("message_id").isNotNull())
             rows = others.unionByName(_without_flights(delivered.where(in_months(months)), reports))
-            emptied = months - months_of(rows)
-            self._silver.replace_months(rows, MONTHLY_FLIGHTS)
-        for month in emptied:
-            self._silver.write_empty_month(MONTHLY_FLIGHTS, month, self._schema)
+            self._silver.replace_months(rows, MONTHLY_FLIGHTS, emptied=months - months_of(rows))
         return months
 
     def merge_reports(self, feed: DataFrame) -> set[Month]:

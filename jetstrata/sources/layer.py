@@ -91,18 +91,15 @@ class Layer:
             parts = [(f"{staging}/all/{column}={value}", name) for value, name in names.items()]
             run_concurrently(self.spark, lambda part: put_in_place(*part), parts)
 
-    def replace_months(self, frame: DataFrame, name: str) -> None:
-        """Replace the months that `frame` has rows for, and touch no other.
+    def replace_months(self, frame: DataFrame, name: str, emptied: Iterable[Month] = ()) -> None:
+        """Replace the months that `frame` has rows for and the `emptied` ones, and touch no other.
 
         Spark swaps the months in after all tasks have ended, so `frame` may read the dataset.
         """
         _overwriter(gather_months(frame), YEAR_MONTH, "dynamic").parquet(self.path(name))
-
-    def write_empty_month(self, name: str, month: Month, schema: StructType) -> None:
-        """Store a month as having no rows, which `replace_months` has no way to say."""
-        nothing = self.read(name, schema).drop(*YEAR_MONTH).limit(0)
-        folder = f"{self.path(name)}/{YEAR}={month[0]}/{MONTH}={month[1]}"
-        nothing.write.mode("overwrite").parquet(folder)
+        for year, month in emptied:
+            nothing = local_frame(self.spark, [], frame.drop(*YEAR_MONTH).schema.toDDL())
+            nothing.write.parquet(f"{self.path(name)}/{YEAR}={year}/{MONTH}={month}", "overwrite")
 
     def supersede(self, frame: DataFrame, name: str) -> DataFrame:
         """Like `write`, but the earlier dataset stays in place until the new one is complete.

@@ -25,6 +25,12 @@ from jetstrata.sources.tables import read_table
 from jetstrata.streaming.runner import replay
 from jetstrata.streaming.sinks import Sink, append_to, rewrite, upsert_into
 
+FEED_MESSAGES = "feed_messages"
+CURRENT_FLIGHTS = "current_flights"
+HOURLY_DELAYS = "airport_hourly_delays"
+FEED_HEALTH = "feed_health"
+DISRUPTION_EPISODES = "disruption_episodes"
+
 STALE_FROM_DAYS = 2
 EPISODE_GAP = "120 minutes"
 
@@ -52,7 +58,7 @@ def keep_clean_messages(lake: Lake, carriers: DataFrame, feed: DataFrame) -> Sin
     """Append each clean message once to silver, with its carrier's name where one is listed."""
     names = materialise(one_name_per_carrier(carriers))
     named = look_up(once_per_message(_clean_deliveries(feed)), names, [CARRIER], "left")
-    return append_to(lake.silver, "feed_messages", named)
+    return append_to(lake.silver, FEED_MESSAGES, named)
 
 
 def keep_current_flights(lake: Lake, feed: DataFrame) -> Sink:
@@ -74,7 +80,7 @@ def keep_current_flights(lake: Lake, feed: DataFrame) -> Sink:
             *year_and_month(),
         )
     )
-    return upsert_into(lake.silver, "current_flights", current, FLIGHT_KEY)
+    return upsert_into(lake.silver, CURRENT_FLIGHTS, current, FLIGHT_KEY)
 
 
 def keep_hourly_delays(lake: Lake, feed: DataFrame) -> Sink:
@@ -91,7 +97,7 @@ def keep_hourly_delays(lake: Lake, feed: DataFrame) -> Sink:
         )
         .select("*", *year_and_month("hour_start"))
     )
-    return upsert_into(lake.gold, "airport_hourly_delays", hourly, [ORIGIN, "hour_start"])
+    return upsert_into(lake.gold, HOURLY_DELAYS, hourly, [ORIGIN, "hour_start"])
 
 
 def keep_feed_health(lake: Lake, feed: DataFrame) -> Sink:
@@ -112,7 +118,7 @@ def keep_feed_health(lake: Lake, feed: DataFrame) -> Sink:
         .agg(*(F.count_if(name).alias(name) for name in counts))
         .select(F.col("window.start").alias("period_start"), *counts)
     )
-    return rewrite(lake.gold, "feed_health", periods)
+    return rewrite(lake.gold, FEED_HEALTH, periods)
 
 
 def keep_disruption_episodes(lake: Lake, feed: DataFrame) -> Sink:
@@ -131,7 +137,7 @@ def keep_disruption_episodes(lake: Lake, feed: DataFrame) -> Sink:
         .where(F.col("reports") >= 2)
         .drop("session_window")
     )
-    return rewrite(lake.gold, "disruption_episodes", episodes)
+    return rewrite(lake.gold, DISRUPTION_EPISODES, episodes)
 
 
 def stream_feed_with_carriers(spark: SparkSession, data_dir: str) -> DataFrame:

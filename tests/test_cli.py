@@ -19,6 +19,12 @@ def landed(lake):
     return lake
 
 
+def send_correction(spark, folder, message_id):
+    report = raw_flight(message_id=message_id, sent_at=datetime(2020, 7, 1), dep_delay="45")
+    raw_table(spark, "flight_feed", [report]).write.mode("append").parquet(str(folder))
+    return str(folder)
+
+
 def test_every_job_is_listed_with_a_summary(capsys):
     main(["jobs"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
@@ -69,13 +75,25 @@ def test_loading_replacing_and_uniting_years(landed, tmp_path):
     assert landed.silver.read("flights").count() == 5 + 1
 
 
-def test_adding_years_and_merging_the_feed(spark, landed, tmp_path):
-    correction = raw_flight(message_id=1, sent_at=datetime(2020, 7, 1), dep_delay="45")
-    raw_table(spark, "flight_feed", [correction]).write.parquet(str(tmp_path / "feed"))
+def test_adding_years_merging_the_feed_and_refreshing_totals(spark, landed, tmp_path):
     main(["add-years", landed.folder, "--years", "2019-2020"])
-    main(["merge-feed", landed.folder, str(tmp_path / "feed")])
+    main(["daily-totals", landed.folder])
+    main(["merge-feed", landed.folder, send_correction(spark, tmp_path / "feed", 1)])
     assert rows(MonthlyFlights(landed.silver).read().select(YEAR, DELAY)) == [(2018, 45), (2020, 0)]
 
+    main(["daily-totals", landed.folder, "--months", "2018-05"])
+    totals = landed.gold.read("carrier_daily_totals").select(YEAR, "total_delay", "changed")
+    assert rows(totals) == [(2018, 45, True), (2020, 0, False)]
+
+
+def test_following_an_inbox_over_several_runs(spark, landed, tmp_path):
+    main(["silver", landed.folder, "--years", "2019"])
+    for message_id in (1, 1, 2):
+        inbox = send_correction(spark, tmp_path / "inbox", message_id)
+        main(["follow", landed.folder, "feed_messages", inbox])
+    stored = landed.silver.read("feed_messages").select("message_id", CARRIER_NAME)
+    assert rows(stored) == [(1, "Zeta Air"), (2, "Zeta Air")]
+
 
 def test_running_a_job_keeps_its_dataset_and_its_result(spark, lake, awkward_dir, tmp_path):
     output = str(tmp_path / "result")

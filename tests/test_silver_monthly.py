@@ -100,3 +100,9 @@ def test_a_refresh_rewrites_only_touched_months_and_may_be_repeated(spark, lake,
         found = rows(totals.select(DATE, "flights", "total_delay", "changed"))
         assert found == [(MAY, 1, 30, True), (JUNE, 1, 0, False)]
     assert june_files(lake) == june
+
+
+def test_a_refresh_clears_the_totals_of_an_emptied_month(spark, lake, table):
+    build_daily_totals(lake.gold, table)
+    touched = table.load_year(yearly_rows(spark, MAY, MAY), 2018)
+    assert rows(refresh_daily_totals(lake.gold, table, touched).select(DATE)) == [(MAY,)]
