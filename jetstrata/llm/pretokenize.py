@@ -33,7 +33,10 @@ def word_starts(data: np.ndarray, bounds: np.ndarray, specials: Sequence[bytes])
     turns = kind[1:] != kind[:-1]
     # A space goes with the word after it, and any last blank before a word leaves its run.
     start[1:-1] |= turns & (data[:-1] != ord(" "))
-    start[:-2] |= turns & (kind[:-1] == _BLANK) & ~edge[1:-1]
+    last_blanks = np.flatnonzero(turns & (kind[:-1] == _BLANK) & ~edge[1:-1])
+    while (within_character := data[last_blanks] & 0xC0 == 0x80).any():
+        last_blanks -= within_character
+    start[last_blanks] = True
 
     apostrophes = np.flatnonzero((data == ord("'")) & start[:-1])
     for suffix in _CONTRACTIONS:
