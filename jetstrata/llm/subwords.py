@@ -5,7 +5,7 @@ and a linear softmax turns that mean into class probabilities. Both are trained
 that was never seen, such as a misspelling, still shares most rows with the words it resembles.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,12 +26,13 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 # Every bag has this many empty entries, so that one chance n-gram cannot sway a tiny text.
 _PADDING = 400
-_VOCABULARY = 2**15
+# A bucket gets an embedding if its log-likelihood ratio reaches this, and is among so many best.
 _LEAST_EVIDENCE = 6.0
+_VOCABULARY = 2**15
+# Telling words are about a hundredth of a text, so their embeddings must grow that much larger.
+_GAIN = 100
 _LEARNING_RATE = 0.05
 _DECAY = 1e-4
-_SCALE = 100
-_POWER = 2
 
 
 @dataclass(frozen=True)
@@ -69,21 +70,22 @@ def fit(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> SubwordModel:
     if not members.all():
         return SubwordModel(np.empty(0, int), np.empty((0, DIMENSIONS)), output, np.log1p(members))
 
-    buckets, pace = _telling_buckets(texts, labels)
+    # Each embedding is learnt in units of its gain, which holds the less specific ones back.
+    buckets, gains = _telling_buckets(texts, labels)
     text, row, share = _bags(texts, buckets)
+    share *= gains[row]
     embeddings, bias = np.zeros((len(buckets), DIMENSIONS)), np.zeros(2)
     wanted, weight = np.eye(2)[labels], 1 / (2 * members[labels, None])
-    optimisers = [_adam(embeddings, _SCALE * pace[:, None]), _adam(output, 1), _adam(bias, 1)]
+    optimisers = [_adam(weights) for weights in (embeddings, output, bias)]
     for _ in range(EPOCHS):
-        projected = embeddings @ output
-        logits = bias + _sum_rows(text, share[:, None] * projected[row], len(labels))
+        logits = bias + _sparse_product(text, row, share, embeddings @ output, len(labels))
         chances = np.exp(logits - logits.max(axis=1, keepdims=True))
         error = weight * (chances / chances.sum(axis=1, keepdims=True) - wanted)
-        per_row = _sum_rows(row, share[:, None] * error[text], len(buckets))
+        per_row = _sparse_product(row, text, share, error, len(buckets))
         gradients = per_row @ output.T, embeddings.T @ per_row, error.sum(axis=0)
         for step, gradient in zip(optimisers, gradients, strict=True):
             step(gradient)
-    return SubwordModel(buckets, embeddings, output, bias)
+    return SubwordModel(buckets, embeddings * gains[:, None], output, bias)
 
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -117,7 +119,7 @@ def _bag_sizes(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _telling_buckets(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that more texts of class 1 have than chance explains, and a pace for each."""
+    """The buckets that more texts of class 1 have than chance explains, and a gain for each."""
     holders, done = np.zeros((2, 2**BUCKET_BITS), np.int32), 0
     for grams, offsets in _ngrams(texts):
         pairs = np.sort((owners(offsets) << BUCKET_BITS | grams)[grams != 0])
@@ -134,7 +136,7 @@ def _telling_buckets(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, n
     lift = np.log((own + share) / (others + 1 - share) * (1 - share) / share)
     telling = np.flatnonzero((evidence >= _LEAST_EVIDENCE) & (lift > 0))
     best = telling[np.argsort(-evidence[telling], kind="stable")[:_VOCABULARY]]
-    return seen[best], (lift[best] / lift[best].max(initial=1)) ** _POWER
+    return seen[best], _GAIN * (lift[best] / lift[best].max(initial=1)) ** 2
 
 
 def _bags(texts: pa.Array, buckets: np.ndarray) -> list[np.ndarray]:
@@ -151,20 +153,23 @@ def _bags(texts: pa.Array, buckets: np.ndarray) -> list[np.ndarray]:
     return [np.concatenate(column) for column in zip(*parts, strict=True)]
 
 
-def _sum_rows(groups: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column, size) for column in rows.T])
+def _sparse_product(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, size: int
+) -> np.ndarray:
+    """A matrix of `size` rows, given by its entries, times a dense one."""
+    return np.column_stack([np.bincount(rows, values * line[columns], size) for line in dense.T])
 
 
-def _adam(weights: np.ndarray, pace: np.ndarray | float):
+def _adam(weights: np.ndarray) -> Callable[[np.ndarray], None]:
     """A function that moves `weights` one step against a gradient, with weight decay."""
     mean, square, steps = np.zeros_like(weights), np.zeros_like(weights), 0
 
     def step(gradient: np.ndarray) -> None:
         nonlocal mean, square, steps
-        gradient = gradient * pace + _DECAY * weights / pace
+        gradient = gradient + _DECAY * weights
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         steps += 1
         spread = np.sqrt(square / (1 - 0.99**steps)) + 1e-12
-        weights[...] -= _LEARNING_RATE * pace * mean / (1 - 0.9**steps) / spread
+        weights[...] -= _LEARNING_RATE * mean / (1 - 0.9**steps) / spread
 
     return step
