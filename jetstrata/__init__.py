@@ -1,3 +1,10 @@
 """A bronze, silver and gold lake for airline flight data, built from PySpark jobs."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# What runs in tasks travels with them, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 UNREACHED = np.iinfo(np.int64).max
+STEPS_PER_TEST = 8
 
 
 class Network:
@@ -43,10 +44,12 @@ def pagerank(network: Network, damping: float, tolerance: float) -> tuple[pa.Arr
     weight = network.edges["weight"].to_numpy()
     share = damping * weight / np.bincount(network.src, weight)[network.src]
     visits = walking = np.ones(network.size)
-    while walking.max() > tolerance:
-        walking = np.bincount(network.dst, walking[network.src] * share, network.size)
-        visits = visits + walking
-    return network.codes, visits / visits.sum()
+    while True:
+        for _ in range(STEPS_PER_TEST):
+            walking = np.bincount(network.dst, walking[network.src] * share, network.size)
+            visits = visits + walking
+        if walking.max() <= tolerance:
+            return network.codes, visits / visits.sum()
 
 
 def components(network: Network) -> tuple[pa.Array, pa.Array]:

@@ -3,15 +3,16 @@
 Edges have the columns that name their network (`key`), plus `src` and `dst`. Results have `key`,
 `node` and `value`. The edges of every network are counted first: a network within `max_task_edges`
 is solved by a single task, and all larger ones together by repeated joins that hold no network in
-one place. Both ways run to the end, however long the paths are.
+one place. That is only a choice of plan: both ways stop by the same rule and give the same values.
+The limit defaults to the session's `MAX_TASK_EDGES_SETTING`.
 
 Edges are read more than once, so pass stored or materialised ones.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial, reduce
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,28 +20,25 @@ from jetstrata.operators import graph_kernels
 from jetstrata.operators.lookup import broadcast_if_small
 from jetstrata.sources.scratch import materialise, working_folder
 
-# The kernels travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(graph_kernels)
-
 MAX_TASK_EDGES = 1_000_000
+MAX_TASK_EDGES_SETTING = "spark.jetstrata.maxTaskEdges"
 BEGINNING_OF_TIME = -(2**62)
 END_OF_TIME = 2**62
 
-_STEPS_PER_TABLE = 8
-
 
 def pagerank(
     edges: DataFrame,
     key: Sequence[str],
     damping: float = 0.85,
     tolerance: float = 1e-4,
-    max_task_edges: int = MAX_TASK_EDGES,
+    max_task_edges: int | None = None,
 ) -> DataFrame:
     """Each node's PageRank under the edges' `weight`. A network's values add up to 1.
 
     One walker starts on every node and goes on with probability `damping`; the rank is a node's
     share of all visits. Once no node holds more than `tolerance` walkers, the visits still to come
     are at most that fraction of any node's total, so the error is relative even for small ranks.
+    Each network is tested on its own for that, after every eighth step.
     """
     kernel = partial(graph_kernels.pagerank, damping=damping, tolerance=tolerance)
     by_joins = partial(_pagerank_by_joins, damping=damping, tolerance=tolerance)
@@ -48,7 +46,7 @@ def pagerank(
 
 
 def connected_components(
-    edges: DataFrame, key: Sequence[str], max_task_edges: int = MAX_TASK_EDGES
+    edges: DataFrame, key: Sequence[str], max_task_edges: int | None = None
 ) -> DataFrame:
     """For each node the smallest node that a chain of edges, in either direction, joins it to."""
     kernel = graph_kernels.components
@@ -60,7 +58,7 @@ def least_costs(
     key: Sequence[str],
     source: str,
     start: int = 0,
-    max_task_edges: int = MAX_TASK_EDGES,
+    max_task_edges: int | None = None,
 ) -> DataFrame:
     """The least total with which each reachable node is reached, leaving `source` with `start`.
 
@@ -95,8 +93,11 @@ def _solve(
     value_type: str,
     kernel: graph_kernels.Kernel,
     by_joins: Callable[[DataFrame, list[str], str], DataFrame],
-    max_task_edges: int,
+    max_task_edges: int | None,
 ) -> DataFrame:
+    if max_task_edges is None:
+        setting = edges.sparkSession.conf.get(MAX_TASK_EDGES_SETTING, str(MAX_TASK_EDGES))
+        max_task_edges = int(setting)
     key = list(key)
     value = F.lit(None).cast(value_type).alias("value")
     schema = edges.select(*key, F.col("src").alias("node"), value).schema
@@ -118,34 +119,46 @@ def _nodes(edges: DataFrame, key: list[str]) -> DataFrame:
     return edges.select(*key, F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
+@contextmanager
+def _partitioned(stored: DataFrame, by: list[str]) -> Iterator[DataFrame]:
+    """A stored table, shuffled and sorted once for many joins. Lost parts are read anew."""
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cached = stored.repartition(tasks, *by).sortWithinPartitions(*by).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def _pagerank_by_joins(
     edges: DataFrame, key: list[str], folder: str, damping: float, tolerance: float
 ) -> DataFrame:
     leaving = edges.groupBy(*key, "src").agg(F.sum("weight").alias("leaving"))
     share = damping * F.col("weight") / F.col("leaving")
-    moves = materialise(
-        edges.join(leaving, [*key, "src"]).select(
-            *key, F.col("src").alias("node"), "dst", share.alias("share")
-        ),
-        folder,
+    moves = edges.join(leaving, [*key, "src"]).select(
+        *key, F.col("src").alias("node"), "dst", share.alias("share"), F.lit(0.0).alias("keeps")
     )
     # Each node also passes on to itself the visits it has had, so one join makes a whole step.
     nodes = materialise(_nodes(edges, key), folder)
-    moves = moves.withColumn("keeps", F.lit(0.0)).unionByName(
-        nodes.withColumns({"dst": F.col("node"), "share": F.lit(0.0), "keeps": F.lit(1.0)})
-    )
+    stays = nodes.withColumns({"dst": F.col("node"), "share": F.lit(0.0), "keeps": F.lit(1.0)})
     arriving = F.sum(F.col("walking") * F.col("share"))
     visits = F.sum(F.col("visits") * F.col("keeps")) + arriving
 
-    state = nodes.withColumns({"walking": F.lit(1.0), "visits": F.lit(1.0)})
-    while not state.where(F.col("walking") > tolerance).isEmpty():
-        for _ in range(_STEPS_PER_TABLE):
-            state = (
-                state.join(moves, [*key, "node"])
-                .groupBy(*key, F.col("dst").alias("node"))
-                .agg(arriving.alias("walking"), visits.alias("visits"))
-            )
-        state = materialise(state, folder)
+    walking = nodes.withColumns({"walking": F.lit(1.0), "visits": F.lit(1.0)})
+    finished = []
+    with _partitioned(materialise(moves.unionByName(stays), folder), [*key, "node"]) as moves:
+        while not walking.isEmpty():
+            for _ in range(graph_kernels.STEPS_PER_TEST):
+                walking = (
+                    walking.join(moves, [*key, "node"])
+                    .groupBy(*key, F.col("dst").alias("node"))
+                    .agg(arriving.alias("walking"), visits.alias("visits"))
+                )
+            state = materialise(walking, folder)
+            unfinished = state.where(F.col("walking") > tolerance).select(*key).distinct()
+            finished.append(state.join(unfinished, key, "left_anti"))
+            walking = state.join(unfinished, key, "left_semi")
+    state = reduce(DataFrame.unionByName, finished)
     totals = state.groupBy(*key).agg(F.sum("visits").alias("total"))
     rank = F.col("visits") / F.col("total")
     return state.join(totals, key).select(*key, "node", rank.alias("value"))

@@ -7,7 +7,7 @@ import pytest
 
 from jetstrata.operators import graphs
 from jetstrata.plans import network
-from jetstrata.session import local_frame
+from jetstrata.session import local_frame, run_concurrently, temporary_settings
 from tests.compare import by_sql, rows
 
 SCHEMA = "net int, src string, dst string, cost bigint, opens bigint, closes bigint"
@@ -110,3 +110,21 @@ def test_airport_scores_are_within_a_thousandth_of_the_exact_solution(spark, any
     by_year = {year: own.to_numpy().tolist() for year, own in flown.groupby("ano")}
     found = network.airport_rank_by_year(spark, any_dir)
     assert answers(found) == pytest.approx(expected_by(exact_pagerank, by_year), rel=1e-3)
+
+
+def test_the_jobs_give_the_same_values_by_joins_as_in_tasks(spark, awkward_dir):
+    jobs = (
+        network.airport_rank_by_year,
+        network.carrier_network_components,
+        network.hub_earliest_arrivals,
+        network.hub_shortest_routes,
+    )
+
+    def results():
+        return run_concurrently(spark, lambda job: rows(job(spark, awkward_dir)), jobs)
+
+    with temporary_settings(spark, {graphs.MAX_TASK_EDGES_SETTING: "0"}):
+        ranks, *others = results()
+    expected_ranks, *expected_others = results()
+    assert all(expected_others) and others == expected_others
+    assert ranks == [(*key, pytest.approx(score, rel=1e-12)) for *key, score in expected_ranks]
