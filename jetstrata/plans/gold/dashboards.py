@@ -19,17 +19,13 @@ from jetstrata.functions.punctuality import flight_count, late_count, mean_delay
 from jetstrata.operators.dimensions import one_entry_per_airport, one_name_per_carrier
 from jetstrata.operators.lookup import broadcast_if_small
 from jetstrata.plans import inputs
-from jetstrata.sources.layer import Lake, Layer, gather_months
+from jetstrata.sources.layer import Lake, Layer, gather_months, has_rows
 
 ENRICHED_FLIGHTS = "flights_enriched"
 WEEKDAY_HOUR_DELAYS = "delay_by_weekday_hour"
 DELAY_CUBE = "delay_cube"
 
 
-class RowCountError(RuntimeError):
-    """A written table does not hold the number of rows it must."""
-
-
 def enrich(flights: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
     """Exactly one row per flight, with carrier and airport names. Unlisted codes give nulls.
 
@@ -50,17 +46,17 @@ def enrich(flights: DataFrame, carriers: DataFrame, airports: DataFrame) -> Data
 def write_enriched(
     gold: Layer, flights: DataFrame, carriers: DataFrame, airports: DataFrame
 ) -> DataFrame:
-    """Store the enriched flights by month, and fail if any flight was lost or multiplied."""
+    """Store the enriched flights by month, unless any flight was lost or multiplied."""
     read = Observation()
-    counted = flights.observe(read, flight_count())
-    stored = gold.write(enrich(counted, carriers, airports), ENRICHED_FLIGHTS, YEAR_MONTH)
-    found = stored.count()
-    # The count taken while writing spares a pass, but it is absent if Spark skipped an empty input
-    # and too high if tasks were repeated after a lost executor. Only a recount can fail the job.
-    confirmed = found > 0 and found == read.get["flights"]
-    if not confirmed and found != (expected := flights.count()):
-        raise RowCountError(f"{ENRICHED_FLIGHTS} has {found} rows for {expected} flights")
-    return stored
+
+    def check(written: DataFrame) -> None:
+        # The count taken while writing spares a pass, but it is absent if Spark skipped an empty
+        # input and too high if tasks were repeated. Only a recount can fail the job.
+        if not (found := written.count()) or found != read.get["flights"]:
+            has_rows(flights.count())(written)
+
+    enriched = enrich(flights.observe(read, flight_count()), carriers, airports)
+    return gold.write(enriched, ENRICHED_FLIGHTS, YEAR_MONTH, check)
 
 
 def weekday_hour_delays(flights: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """A lake is a folder of layers, and a layer is a folder of named Parquet datasets."""
 
 import re
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -11,12 +11,27 @@ from pyspark.sql.types import StructType
 from jetstrata.columns import MONTH, YEAR, YEAR_MONTH
 from jetstrata.session import local_frame, run_concurrently
 from jetstrata.sources.filesystem import Storage
+from jetstrata.sources.naming import name_dataset, refresh_name
 from jetstrata.sources.publishing import publish
 from jetstrata.sources.scratch import new_folder, working_folder
 
 type Month = tuple[int, int]
 
 
+class RowCountError(RuntimeError):
+    """A written table does not hold the number of rows it must."""
+
+
+def has_rows(expected: int) -> Callable[[DataFrame], None]:
+    """A check for `Layer.write` that passes exactly `expected` rows."""
+
+    def check(written: DataFrame) -> None:
+        if (found := written.count()) != expected:
+            raise RowCountError(f"wrote {found} rows for {expected} flights")
+
+    return check
+
+
 def months_of(frame: DataFrame) -> set[Month]:
     """The (year, month) pairs in a frame. The calendar bounds their number, whatever its size."""
     return {tuple(month) for month in frame.select(*YEAR_MONTH).distinct().collect()}
@@ -45,6 +60,22 @@ class Layer:
             raise ValueError(f"not a dataset name: {name!r}")
         return f"{self.folder}/{name}.parquet"
 
+    def table(self, name: str) -> str:
+        """What `register` calls a dataset in SQL. The schema is named after the layer's folder."""
+        schema = re.sub(r"\W", "_", self.folder.rpartition("/")[2], flags=re.ASCII)
+        return f"`{schema}`.`{name.replace('-', '_')}`"
+
+    def names(self) -> list[str]:
+        """The datasets that hold any file or partition."""
+        storage = Storage(self.spark)
+        found = storage.entries(self.folder) if storage.exists(self.folder) else []
+        filled = [entry.name for entry in found if storage.any_entry(entry.path)]
+        return [name.removesuffix(".parquet") for name in filled if name.endswith(".parquet")]
+
+    def register(self, name: str, schema: StructType | None = None) -> None:
+        """Make a stored dataset readable by name in this session, also after it is replaced."""
+        name_dataset(self.spark, self.table(name), self.path(name), self.read(name, schema).schema)
+
     def exists(self, name: str) -> bool:
         """Whether the dataset has been written."""
         return Storage(self.spark).exists(self.path(name))
@@ -59,15 +90,35 @@ class Layer:
         """The rows of several unpartitioned datasets with the same columns, in a single scan."""
         return self.spark.read.schema(schema).parquet(*map(self.path, names))
 
-    def write(self, frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store `frame` in place of the earlier dataset and return the stored rows."""
-        self._refuse_own_input(frame, name)
-        _overwriter(frame, partition_by, "static").parquet(self.path(name))
+    def write(
+        self,
+        frame: DataFrame,
+        name: str,
+        partition_by: Sequence[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Store `frame` in place of the earlier dataset and return the stored rows.
+
+        The rows are first written aside and shown to `check`. So `frame` may read the dataset, and
+        neither a failed job nor a check that raises changes it.
+        """
+        with working_folder(self.spark, inside=self.folder) as staging:
+            aside = Layer(self.spark, staging)
+            frame.write.partitionBy(*partition_by).parquet(aside.path(name))
+            if check:
+                check(aside.read(name, frame.schema))
+            self._put_in_place(aside.path(name), name, frame.schema, partition_by)
         return self.read(name, frame.schema)
 
-    def write_by_month(self, frame: DataFrame, name: str) -> DataFrame:
+    def write_by_month(
+        self, frame: DataFrame, name: str, check: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
         """`write` a dataset of which each month can be read and replaced on its own."""
-        return self.write(gather_months(frame), name, YEAR_MONTH)
+        return self.write(gather_months(frame), name, YEAR_MONTH, check)
+
+    def append_by_month(self, frame: DataFrame, name: str) -> None:
+        """Add rows to a dataset by month, in new files. `compact_months` merges those later."""
+        gather_months(frame).write.partitionBy(*YEAR_MONTH).parquet(self.path(name), "append")
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """`write` each frame under its name, all side by side."""
@@ -79,46 +130,70 @@ class Layer:
         storage, schema = Storage(self.spark), frame.drop(column).schema
 
         def put_in_place(staged: str, name: str) -> None:
-            if not storage.exists(staged):
-                self.write(local_frame(self.spark, [], schema.toDDL()), name)
-            elif self.exists(name):
-                self.write(self.spark.read.schema(schema).parquet(staged), name)
+            if storage.exists(staged):
+                self._put_in_place(staged, name, schema)
             else:
-                storage.move(staged, self.path(name))
+                self.write(local_frame(self.spark, [], schema.toDDL()), name)
 
         with working_folder(self.spark, inside=self.folder) as staging:
             frame.write.partitionBy(column).parquet(f"{staging}/all")
             parts = [(f"{staging}/all/{column}={value}", name) for value, name in names.items()]
             run_concurrently(self.spark, lambda part: put_in_place(*part), parts)
 
-    def replace_months(self, frame: DataFrame, name: str, emptied: Iterable[Month] = ()) -> None:
+    def replace_months(
+        self, frame: DataFrame, name: str, emptied: Iterable[Month] = (), file_rows: int = 0
+    ) -> None:
         """Replace the months that `frame` has rows for and the `emptied` ones, and touch no other.
 
-        Spark swaps the months in after all tasks have ended, so `frame` may read the dataset.
+        Spark swaps the months in after all tasks have ended, so `frame` may read the dataset. With
+        `file_rows`, the frame keeps its partitions and is cut into files of that many rows.
         """
-        _overwriter(gather_months(frame), YEAR_MONTH, "dynamic").parquet(self.path(name))
-        for year, month in emptied:
-            nothing = local_frame(self.spark, [], frame.drop(*YEAR_MONTH).schema.toDDL())
-            nothing.write.parquet(f"{self.path(name)}/{YEAR}={year}/{MONTH}={month}", "overwrite")
+        writer = _overwriter(frame if file_rows else gather_months(frame), YEAR_MONTH, "dynamic")
+        if file_rows:
+            writer = writer.option("maxRecordsPerFile", file_rows)
+        writer.parquet(self.path(name))
+        folders = [f"/{YEAR}={year}/{MONTH}={month}" for year, month in emptied]
+        self._write_no_rows(name, folders, frame.drop(*YEAR_MONTH).schema)
+        refresh_name(self.spark, self.table(name))
 
     def supersede(self, frame: DataFrame, name: str) -> DataFrame:
-        """Like `write`, but the earlier dataset stays in place until the new one is complete.
-
-        So `frame` may read it, and a failed job changes nothing.
-        """
+        """Like `write`, but the earlier dataset is kept under `_superseded` for an undo."""
         with working_folder(self.spark, inside=self.folder) as staging:
             frame.write.parquet(f"{staging}/dataset")
             publish(Storage(self.spark), f"{staging}/dataset", self.path(name))
+        refresh_name(self.spark, self.table(name))
         return self.read(name, frame.schema)
 
-    def _refuse_own_input(self, frame: DataFrame, name: str) -> None:
-        """Spark clears the target before it reads the input, so this would lose the data."""
-        system, location = Storage(self.spark).locate(self.path(name))
-        if not system.exists(location):
+    def _put_in_place(
+        self, staged: str, name: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> None:
+        """A new dataset is renamed into place. An earlier one is replaced by Spark's overwrite.
+
+        For partitions that takes effect only after all tasks have ended. Should it fail all the
+        same, the complete `staged` folder takes the place of whatever is left.
+        """
+        storage, target = Storage(self.spark), self.path(name)
+        if not storage.exists(target):
+            storage.move(staged, target)
             return
-        inside = system.makeQualified(location).toUri().getRawPath() + "/"
-        if any(inside in file for file in frame.inputFiles()):
-            raise ValueError(f"{name} cannot be overwritten while it is read; supersede it instead")
+        rows = self.spark.read.schema(schema).parquet(staged)
+        earlier = _partitions(storage, target, partition_by)
+        gone = earlier - _partitions(storage, staged, partition_by)
+        try:
+            _overwriter(rows, partition_by, "dynamic" if earlier else "static").parquet(target)
+            self._write_no_rows(name, gone, rows.drop(*partition_by).schema)
+        except BaseException:
+            publish(storage, staged, target)
+            raise
+        finally:
+            refresh_name(self.spark, self.table(name))
+
+    def _write_no_rows(self, name: str, partitions: Iterable[str], schema: StructType) -> None:
+        def write(partition: str) -> None:
+            nothing = local_frame(self.spark, [], schema.toDDL())
+            nothing.write.parquet(self.path(name) + partition, "overwrite")
+
+        run_concurrently(self.spark, write, partitions)
 
 
 class Lake:
@@ -133,6 +208,15 @@ class Lake:
         self.quarantine = Layer(spark, f"{self.folder}/quarantine")
 
 
+def _partitions(storage: Storage, folder: str, columns: Sequence[str]) -> set[str]:
+    """The partition folders below `folder`, such as `/ano=2019/mes=1`."""
+    found = {""}
+    for column in columns:
+        below = ((path, entry.name) for path in found for entry in storage.entries(folder + path))
+        found = {f"{path}/{name}" for path, name in below if name.startswith(f"{column}=")}
+    return found
+
+
 def _overwriter(frame: DataFrame, partition_by: Sequence[str], reach: str) -> DataFrameWriter:
     writer = frame.write.partitionBy(*partition_by).mode("overwrite")
     return writer.option("partitionOverwriteMode", reach)

@@ -1,13 +1,14 @@
 """Comparing results and looking into plans."""
 
-from collections.abc import Callable
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from jetstrata.sources.tables import SCHEMAS
 from jetstrata.statements import over_inputs, statement_for
@@ -31,6 +32,26 @@ def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+@contextmanager
+def recorded_writes() -> Iterator[list[str]]:
+    """The physical plan of every DataFrame that is written inside the block."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, frame: DataFrame) -> None:
+        explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+        plans.append(explain(frame._jdf.queryExecution(), "formatted"))
+        create(writer, frame)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield plans
+
+
+def scans_of(dataset: str, plans: list[str]) -> int:
+    """How many scans in the plans read the Parquet dataset of that name."""
+    lines = "\n".join(plans).splitlines()
+    return sum(line.startswith("Location:") and f"/{dataset}.parquet" in line for line in lines)
+
+
 def by_sql(data_dir: str, query: str) -> pd.DataFrame:
     """The result of a query over the shared subqueries, computed without Spark."""
     with _connect(data_dir) as database:

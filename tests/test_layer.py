@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from jetstrata.session import local_frame, run_concurrently
+from jetstrata.sources import compaction, layer
 from jetstrata.sources.filesystem import Storage
+from jetstrata.sources.layer import RowCountError, has_rows
 from jetstrata.sources.publishing import SUPERSEDED, publish
 from jetstrata.sources.scratch import materialise, shared_folder, working_folder
 from tests.compare import files_under, rows
@@ -28,11 +30,65 @@ def test_a_name_cannot_point_outside_the_layer(lake, name):
         lake.silver.path(name)
 
 
-def test_a_dataset_is_not_overwritten_from_itself(spark, lake):
+def test_a_dataset_may_be_replaced_from_itself(spark, lake):
     stored = lake.silver.write(spark.range(3), "numbers")
-    with pytest.raises(ValueError, match="while it is read"):
-        lake.silver.write(stored.where("id > 0"), "numbers")
-    assert lake.silver.read("numbers").count() == 3
+    assert rows(lake.silver.write(stored.where("id > 0"), "numbers")) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("partition_by", [(), ("ano", "mes")])
+def test_neither_a_failed_task_nor_a_failed_check_costs_the_table(spark, lake, partition_by):
+    lake.gold.write(monthly(spark, [(1, 2019, 1)]), "table", partition_by)
+    before, newer = files_under(lake.folder), monthly(spark, [(2, 2019, 1), (3, 2019, 2)])
+    with pytest.raises(Exception, match="on purpose"):
+        failing = spark.range(9).selectExpr("if(id < 8, 1, raise_error('on purpose'))", "1", "1")
+        lake.gold.write(newer.union(failing), "table", partition_by)
+    with pytest.raises(RowCountError):
+        lake.gold.write(newer, "table", partition_by, has_rows(1))
+    assert files_under(lake.folder) == before
+    assert rows(lake.gold.read("table")) == [(1, 2019, 1)]
+
+    assert rows(lake.gold.write(newer, "table", partition_by, has_rows(2))) == rows(newer)
+    assert not {file.name for file in before} & {file.name for file in files_under(lake.folder)}
+
+
+def test_a_failure_while_replacing_still_leaves_a_whole_table(spark, lake, monkeypatch):
+    lake.gold.write(spark.range(3), "numbers")
+    failing = spark.range(1).selectExpr("bigint(raise_error('on purpose'))")
+    monkeypatch.setattr(layer, "_overwriter", lambda *_: failing.write.mode("overwrite"))
+    with pytest.raises(Exception, match="on purpose"):
+        lake.gold.write(spark.range(5), "numbers")
+    assert lake.gold.read("numbers").count() == 5
+
+
+@pytest.mark.parametrize("partition_by", [(), ("ano", "mes")])
+def test_a_name_gives_the_rows_that_replaced_its_table(spark, lake, partition_by):
+    lake.gold.write(monthly(spark, [(1, 2019, 1)]), "named", partition_by)
+    lake.gold.register("named")
+    assert rows(spark.sql("SELECT * FROM gold.named")) == [(1, 2019, 1)]
+    lake.gold.write(monthly(spark, [(2, 2020, 2)]), "named", partition_by)
+    assert rows(spark.sql("SELECT * FROM gold.named")) == [(2, 2020, 2)]
+
+
+def test_compaction_leaves_the_fewest_files_and_the_same_rows(spark, lake, monkeypatch):
+    lake.silver.append_by_month(monthly(spark, [(0, 2019, 1), *[(7, 2019, 3)] * 9]), "table")
+    for _ in range(5):
+        lake.silver.append_by_month(monthly(spark, [(1, 2019, 2), (2, 2019, 2)]), "table")
+    stored, before = rows(lake.silver.read("table")), files_under(lake.folder)
+    with monkeypatch.context() as broken, pytest.raises(RowCountError):
+        broken.setattr(compaction, "_in_full_files", lambda frame, *_: frame.distinct())
+        compaction.compact_months(lake.silver, "table", file_rows=4)
+    assert files_under(lake.folder) == before
+
+    assert compaction.compact_months(lake.silver, "table", file_rows=4) == {(2019, 2), (2019, 3)}
+    table = lake.silver.read("table")
+    assert rows(table) == stored
+    assert rows(compaction.files_by_month(table).drop("ano")) == [
+        (1, 1, 1, 1),
+        (2, 3, 10, 4),
+        (3, 3, 9, 4),
+    ]
+    assert len(before & files_under(lake.folder)) == 1
+    assert compaction.compact_months(lake.silver, "table", file_rows=4) == set()
 
 
 def test_superseding_may_read_the_dataset_and_keeps_the_old_edition(spark, lake):
