@@ -3,8 +3,9 @@
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jetstrata.functions.csv_text import is_blank
@@ -28,6 +29,17 @@ from jetstrata.sources.tables import read_table
 _EMPTY_LAST_COLUMNS = {"unnamed_27": "Unnamed: 27", "_c20": ""}
 
 
+class TextDelivery(NamedTuple):
+    """The tables that hold files as CSV text: their listing with the headers, and their lines."""
+
+    listing: str
+    lines: str
+
+
+SECOND_DELIVERY = TextDelivery("flight_files", "flight_lines")
+RESENT_FILES = TextDelivery("resent_files", "resent_lines")
+
+
 @contextmanager
 def passing_bronze(spark: SparkSession) -> Iterator[Bronze]:
     """An empty bronze folder for tables that are landed only on their way to silver."""
@@ -82,14 +94,19 @@ def delivered_headers(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 
 def land_flight_text(
-    spark: SparkSession, data_dir: str, folder: str, only: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    only: Column | None = None,
+    delivery: TextDelivery = SECOND_DELIVERY,
 ) -> list[CsvFile]:
-    """Land the files that came as text, or `only` one, under their names, and list the folder."""
-    lines, headers = read_table(spark, data_dir, "flight_lines"), delivered_headers(spark, data_dir)
-    if only is not None:
-        lines = lines.where(F.col("file_name") == only)
-        headers = {name: header for name, header in headers.items() if name == only}
-    land_lines(lines, headers, folder)
+    """Land files that came as text, with their lines in any order, and list the folder.
+
+    `only` is a condition on `file_name`.
+    """
+    wanted = F.lit(True) if only is None else only
+    listing, lines = (read_table(spark, data_dir, table).where(wanted) for table in delivery)
+    land_lines(lines, dict(listing.collect()), folder, in_order=False)
     return list_csv_files(spark, folder)
 
 

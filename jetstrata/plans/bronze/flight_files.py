@@ -1,7 +1,5 @@
 """Jobs on the flight files that were delivered as CSV text."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +8,11 @@ from jetstrata.plans.bronze.deliveries import delivered_headers, land_flight_tex
 from jetstrata.plans.bronze.folder import proper_names, read_flight_files
 from jetstrata.plans.inputs import MISNAMED_FILES, yearly_file
 from jetstrata.session import local_frame
-from jetstrata.sources.csv_files import CsvFile, list_csv_files
-from jetstrata.sources.landing import land_lines
+from jetstrata.sources.csv_files import list_csv_files, read_headers
+from jetstrata.sources.landing import as_header, land_lines
 from jetstrata.sources.layer import Lake
-from jetstrata.sources.scratch import new_folder, working_folder
-from jetstrata.sources.tables import SCHEMAS, read_table
+from jetstrata.sources.scratch import materialise, new_folder, working_folder
+from jetstrata.sources.tables import read_table
 
 TEXT_DELIVERY_FOLDER = "flight_files"
 
@@ -37,7 +35,7 @@ def bronze_land_flight_files(
         [(name, proper, len(landed[proper].columns)) for name, proper in names.items()],
         "file_name string, bronze_name string, column_count int",
     )
-    records = read_flight_files(spark, [landed[proper] for proper in names.values()])
+    records = read_flight_files(spark, map(landed.get, names.values()), every_line=True)
     counts = records.groupBy(F.col("file_name").alias("bronze_name")).count()
     return listing.join(counts, "bronze_name", "left").select(
         "file_name",
@@ -48,37 +46,41 @@ def bronze_land_flight_files(
     )
 
 
-def compare_columns(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    """For each file, whether it has the same set of columns as the first, and what differs.
+def compare_columns(headers: DataFrame) -> DataFrame:
+    """For each file of `read_headers`, whether it has the columns of the first, and what differs.
 
     A misnamed year is sorted under its proper name, so that it cannot come first by mistake.
     """
-    sorted_as = {wrong: yearly_file(year) for year, wrong in MISNAMED_FILES.items()}
-    in_order = sorted(files, key=lambda file: (sorted_as.get(file.name, file.name), file.name))
-
-    def verdict(file: CsvFile) -> tuple:
-        baseline = in_order[0]
-        expected, found = set(baseline.columns), set(file.columns)
-        missing, extra = ",".join(sorted(expected - found)), ",".join(sorted(found - expected))
-        return file.name, baseline.name, len(file.columns), found == expected, missing, extra
-
-    return local_frame(
-        spark,
-        map(verdict, in_order),
-        "file_name string, baseline_file string, column_count int, matches boolean,"
-        " missing_columns string, extra_columns string",
+    files, name = materialise(headers.select("name", "columns")), F.col("name")
+    proper = (F.when(name == wrong, yearly_file(year)) for year, wrong in MISNAMED_FILES.items())
+    first = files.agg(F.min(F.struct(F.coalesce(*proper, name), name, "columns"))).scalar()
+    missing = F.array_except("baseline.columns", "columns")
+    extra = F.array_except("columns", "baseline.columns")
+    return files.withColumn("baseline", first).select(
+        name.alias("file_name"),
+        F.col("baseline.name").alias("baseline_file"),
+        F.size("columns").alias("column_count"),
+        (F.size(missing) + F.size(extra) == 0).alias("matches"),
+        F.array_join(F.sort_array(missing), ",").alias("missing_columns"),
+        F.array_join(F.sort_array(extra), ",").alias("extra_columns"),
     )
 
 
 def flight_files_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the header of each flight file with that of the first, reading no record.
 
-    Meant to run ahead of a load: one row per file names the columns that it lacks or adds.
+    Meant to run ahead of a load: one row per file names the columns that it lacks or adds. Tasks
+    write, open and compare the files, so their number does not matter.
     """
+    listing = read_table(spark, data_dir, "flight_files").withColumn("slot", F.sha1("file_name"))
+    names = listing.select(F.format_string("slot=%s", "slot").alias("name"), "file_name")
     with working_folder(spark) as folder:
-        no_lines = local_frame(spark, [], SCHEMAS["flight_lines"])
-        land_lines(no_lines, delivered_headers(spark, data_dir), folder)
-        return compare_columns(spark, list_csv_files(spark, folder))
+        lines = listing.select("slot", as_header(F.col("header_line")))
+        lines.repartition(spark.sparkContext.defaultParallelism).write.partitionBy("slot").text(
+            f"{folder}/files"
+        )
+        headers = read_headers(spark, [folder]).join(names, "name")
+        return compare_columns(headers.withColumn("name", F.col("file_name")))
 
 
 def read_flight_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +88,5 @@ def read_flight_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nothing is typed or trimmed, so this shows what a file really holds.
     """
-    return read_flight_files(spark, land_flight_text(spark, data_dir, new_folder(spark, "files")))
+    files = land_flight_text(spark, data_dir, new_folder(spark, "files"))
+    return read_flight_files(spark, files, every_line=True)

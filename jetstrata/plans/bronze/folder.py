@@ -19,6 +19,8 @@ from jetstrata.sources.csv_files import (
     list_csv_files,
     read_by_header,
     read_csv,
+    read_headers,
+    read_skipped_lines,
 )
 
 AIRPORTS_FILE = "airports.dat"
@@ -38,11 +40,9 @@ def proper_names(delivered: Iterable[str]) -> dict[str, str]:
     return names
 
 
-def read_flight_files(
-    spark: SparkSession, files: Iterable[CsvFile], *, multiline: bool = False
-) -> DataFrame:
+def read_flight_files(spark: SparkSession, files: Iterable[CsvFile], **options: bool) -> DataFrame:
     """`file_name` and the nine raw columns of every record. A column that a file lacks is null."""
-    return read_by_header(spark, files, header_positions, multiline=multiline)
+    return read_by_header(spark, files, header_positions, **options)
 
 
 def read_airport_file(
@@ -50,7 +50,8 @@ def read_airport_file(
 ) -> DataFrame:
     """The fields of an airport list as the text columns `_c0` to `_c11`."""
     schema = text_schema(positional_names(AIRPORT_FIELD_COUNT))
-    return read_csv(spark, [path], schema, header=header, multiline=multiline)
+    records = read_csv(spark, [path], schema, header=header, multiline=multiline)
+    return records if multiline else records.union(read_skipped_lines(spark, [path], schema.names))
 
 
 @dataclass(frozen=True)
@@ -75,6 +76,10 @@ class Bronze:
         listed = read_by_header(self.spark, files, _carrier_positions, multiline=self.multiline)
         return listed.drop("file_name")
 
+    def flight_headers(self) -> DataFrame:
+        """The name and columns of every flight file."""
+        return read_headers(self.spark, [f"{self.folder}/{self.flights_folder}"])
+
     def flight_files(self) -> list[CsvFile]:
         """All flight files, with their headers."""
         return list_csv_files(self.spark, f"{self.folder}/{self.flights_folder}")

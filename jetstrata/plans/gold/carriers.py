@@ -1,5 +1,7 @@
 """Gold tables about carriers: punctuality, cancellations and the causes of delays."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -170,11 +172,15 @@ def gold_delay_causes(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 
 def gold_arrival_punctuality(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    years: Iterable[int] | None = None,
 ) -> DataFrame:
     """Store each carrier's yearly arrival punctuality and the delay it makes up on the way.
 
-    Silver keeps only departure delays, so this table is built from the raw rows.
+    Silver keeps only departure delays, so this table is built from the raw rows: those of `years`,
+    or without them of every delivered yearly file.
     """
-    table = arrival_punctuality(inputs.raw_flights(spark, data_dir))
+    table = arrival_punctuality(inputs.raw_flights(spark, data_dir, years))
     return Lake(spark, lake_dir).gold.write(table, ARRIVAL_PUNCTUALITY)

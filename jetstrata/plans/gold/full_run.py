@@ -1,21 +1,30 @@
 """Building the gold layer from a stored silver layer."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from jetstrata.columns import FLIGHT_COLUMNS
 from jetstrata.plans import inputs
-from jetstrata.plans.gold import carriers, dashboards, traffic
+from jetstrata.plans.bronze.deliveries import RESENT_FILES
+from jetstrata.plans.estimates.sketches import SERVICE_SKETCHES, sketch_services
+from jetstrata.plans.gold import carriers, dashboards, refresh, traffic
 from jetstrata.plans.silver.dimensions import AIRPORTS, CARRIERS
-from jetstrata.plans.silver.yearly import ALL_FLIGHTS
+from jetstrata.plans.silver.monthly import MonthlyFlights, build_monthly_flights
+from jetstrata.plans.silver.redelivered import read_redelivery
 from jetstrata.session import local_frame, run_concurrently
 from jetstrata.sources.layer import Lake
+from jetstrata.sources.tables import read_table
 
 
 def build_gold(lake: Lake) -> DataFrame:
-    """Write every gold table that silver holds the data for, and report the rows of each.
+    """Write every gold table that the silver table by month can feed, and report the rows of each.
 
     Cancellations, delay causes and arrivals are not among them: silver drops their columns.
     """
-    flights, names, airports = map(lake.silver.read, (ALL_FLIGHTS, CARRIERS, AIRPORTS))
+    table = MonthlyFlights(lake.silver)
+    flights = table.read().select(*FLIGHT_COLUMNS)
+    names, airports = map(lake.silver.read, (CARRIERS, AIRPORTS))
     stored = lake.gold.write_all(
         {
             carriers.MONTHLY_DELAYS: carriers.monthly_delays(flights, names),
@@ -25,8 +34,10 @@ def build_gold(lake: Lake) -> DataFrame:
             traffic.CITY_PAIR_TRAFFIC: traffic.city_pair_traffic(flights, airports),
             dashboards.WEEKDAY_HOUR_DELAYS: dashboards.weekday_hour_delays(flights),
             dashboards.DELAY_CUBE: dashboards.delay_cube(flights),
+            SERVICE_SKETCHES: sketch_services(flights),
         }
     )
+    stored[refresh.DAILY_TOTALS] = refresh.build_daily_totals(lake.gold, table)
     enriched = dashboards.write_enriched(lake.gold, flights, names, airports)
     stored[dashboards.ENRICHED_FLIGHTS] = enriched
     counts = run_concurrently(lake.spark, lambda table: table.count(), stored.values())
@@ -34,17 +45,38 @@ def build_gold(lake: Lake) -> DataFrame:
     return local_frame(lake.spark, report, "dataset string, rows_written bigint")
 
 
-def gold_full_run(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def gold_full_run(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    years: Iterable[int] | None = None,
+) -> DataFrame:
     """Clean the delivery into silver once, build the gold tables from it, and report their rows.
 
     This costs less than running the gold jobs one by one, as each of those parses the raw rows.
+    Without `years`, every delivered yearly file is covered.
     """
     lake = Lake(spark, lake_dir)
-    lake.silver.write_all(
-        {
-            ALL_FLIGHTS: inputs.clean_flights(spark, data_dir),
-            CARRIERS: inputs.carriers(spark, data_dir),
-            AIRPORTS: inputs.airports(spark, data_dir),
-        }
-    )
+    lists = {CARRIERS: inputs.carriers(spark, data_dir), AIRPORTS: inputs.airports(spark, data_dir)}
+    lake.silver.write_all(lists)
+    MonthlyFlights(lake.silver).rebuild(inputs.raw_flights(spark, data_dir, years))
     return build_gold(lake)
+
+
+def lake_changes_to_gold(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Take 2020, the resent years and the feed through one silver table to the monthly delays.
+
+    Each change rewrites only the months that it reaches. Gold is then built from the stored table,
+    so its flights add up to that table's rows.
+    """
+    lake = Lake(spark, lake_dir)
+    table = build_monthly_flights(spark, data_dir, lake.silver)
+    table.load_year(inputs.raw_flights(spark, data_dir, [2020]), 2020)
+    table.load_files(read_redelivery(spark, data_dir, RESENT_FILES, [*inputs.YEARS, 2020]).flights)
+    table.merge_reports(read_table(spark, data_dir, "flight_feed"))
+
+    flights = table.read().select(*FLIGHT_COLUMNS)
+    delays = carriers.monthly_delays(flights, inputs.carriers(spark, data_dir))
+    return lake.gold.write(delays, carriers.MONTHLY_DELAYS)

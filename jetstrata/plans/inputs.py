@@ -33,19 +33,29 @@ def delivered_year(file_name: Column) -> Column:
     return F.coalesce(*misnamed, F.substring(file_name, 1, 4).try_cast("int")).alias(FILE_YEAR)
 
 
+def is_file_of(years: Iterable[int] | None, column: str = "source_file") -> Column:
+    """Whether `column` names the delivered file of one of `years`, or without them of any year."""
+    name = F.col(column)
+    if years is None:
+        return name.rlike(r"^[0-9]{4}\.csv\z") | name.isin(*MISNAMED_FILES.values())
+    return name.isin([delivered_file(year) for year in years])
+
+
 def raw_flights(
     spark: SparkSession,
     data_dir: str,
-    years: Iterable[int] = YEARS,
+    years: Iterable[int] | None = YEARS,
     tables: Sequence[str] = FLIGHT_TABLES,
 ) -> DataFrame:
-    """The rows of the years' files as text. A column that one layout lacks is null in its rows."""
+    """The rows of the years' files as text; with `years=None`, of every yearly file delivered.
+
+    A column that one layout lacks is null in its rows.
+    """
     rows = read_tables(spark, data_dir, tables)
     for older, newer in NEWER_NAMES.items():
         if {older, newer} <= set(rows.columns):
             rows = rows.withColumn(older, F.coalesce(older, newer)).drop(newer)
-    files = [delivered_file(year) for year in years]
-    return common_layout(rows).where(F.col("source_file").isin(files))
+    return common_layout(rows).where(is_file_of(years))
 
 
 def typed_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,21 +16,24 @@ split_lines AS (
         SELECT 'header' AS kind, NULL::BIGINT AS line_id, file_name, header_line AS line_text
         FROM flight_files
         UNION ALL SELECT 'flight', line_id, file_name, line_text FROM flight_lines
+        UNION ALL SELECT 'resent header', NULL, file_name, header_line FROM resent_files
+        UNION ALL SELECT 'resent', line_id, file_name, line_text FROM resent_lines
         UNION ALL SELECT 'airport', line_no, NULL, line_text FROM airport_lines
     )
 ),
-headers AS (
-    SELECT file_name, line_text AS header_line,
+all_headers AS (
+    SELECT if(kind = 'header', 'flight', 'resent') AS kind, file_name, line_text AS header_line,
         list_transform(fields, lambda name, place: coalesce(name, '_c' || (place - 1))) AS names,
         CASE WHEN file_name = '20.csv' AND '2020.csv' NOT IN (SELECT file_name FROM flight_files)
             THEN '2020.csv' ELSE file_name END AS bronze_name
-    FROM split_lines WHERE kind = 'header'
+    FROM split_lines WHERE split_lines.kind LIKE '%header'
 ),
+headers AS (SELECT * EXCLUDE (kind) FROM all_headers WHERE kind = 'flight'),
 airport_records AS (
     SELECT line_id, fields FROM split_lines WHERE kind = 'airport' AND NOT is_blank
 ),
-flight_records AS (
-    SELECT file_name,
+text_records AS (
+    SELECT kind || '_lines' AS table_name, file_name,
         fields[list_position(names, 'FL_DATE')] AS fl_date,
         fields[coalesce(
             list_position(names, 'OP_CARRIER'), list_position(names, 'OP_UNIQUE_CARRIER')
@@ -42,8 +45,11 @@ flight_records AS (
         fields[list_position(names, 'DEP_DELAY')] AS dep_delay,
         fields[list_position(names, 'AIR_TIME')] AS air_time,
         fields[list_position(names, 'DISTANCE')] AS distance
-    FROM split_lines JOIN headers USING (file_name)
-    WHERE kind = 'flight' AND NOT is_blank
+    FROM split_lines JOIN all_headers USING (kind, file_name)
+    WHERE NOT is_blank
+),
+flight_records AS (
+    SELECT * EXCLUDE (table_name) FROM text_records WHERE table_name = 'flight_lines'
 ),
 parsed_rows AS (
     SELECT *,
@@ -59,10 +65,7 @@ parsed_rows AS (
             fl_date, '(?s)^ *([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})(?:[ T].*)?)?)? *$',
             ['y', 'm', 'd']
         ) AS day_parts
-    FROM (
-        FROM report_rows
-        UNION ALL BY NAME SELECT *, 'flight_lines' AS table_name FROM flight_records
-    )
+    FROM (FROM report_rows UNION ALL BY NAME FROM text_records)
 ),
 typed_rows AS (
     SELECT *,
@@ -100,6 +103,11 @@ years AS (
     SELECT range::INTEGER AS file_year, range || '.csv' AS source_file FROM range(2009, 2020)
 ),
 yearly_rows AS (FROM judged_rows JOIN years USING (source_file)),
+any_years AS (
+    SELECT range::INTEGER AS file_year, printf('%04d.csv', range) AS source_file FROM range(10000)
+    UNION ALL SELECT 2020, '20.csv'
+),
+any_yearly_rows AS (FROM judged_rows JOIN any_years USING (source_file)),
 clean AS (
     SELECT flight.*, flight, file_year, ano, mes, scheduled_at, departed_at
     FROM yearly_rows WHERE is_clean

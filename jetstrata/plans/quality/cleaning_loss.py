@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jetstrata.columns import CARRIER
+from jetstrata.columns import CARRIER, FLIGHT_COLUMNS
 from jetstrata.functions.parsing import is_written_as_2400, non_empty, parse_flag
 from jetstrata.operators.conform import (
     FLIGHT_FIELDS,
@@ -20,28 +20,24 @@ from jetstrata.plans import inputs
 from jetstrata.plans.silver.yearly import ALL_FLIGHTS
 from jetstrata.session import run_concurrently
 from jetstrata.sources.layer import Lake
+from jetstrata.sources.scratch import materialise, working_folder
 
 REJECTED_FLIGHTS = "rejected_flights"
 
 
-def rejected_flights(raw: DataFrame) -> DataFrame:
-    """The raw rows that cleaning drops, with their missing and their unreadable fields named."""
+def sort_out(raw: DataFrame) -> DataFrame:
+    """Each raw row as either a clean `flight` or a `rejected` row that names its faulty fields."""
 
     def fields_where(at_fault: Callable[[Field], Column]) -> Column:
         return F.concat_ws(",", *(F.when(at_fault(field), field.raw) for field in FLIGHT_FIELDS))
 
     missing = fields_where(lambda field: F.isnull(field.raw))
     unreadable = fields_where(lambda field: F.isnotnull(field.raw) & F.isnull(field.name))
+    faults = missing.alias("missing_fields"), unreadable.alias("unreadable_fields")
     texts = [non_empty(F.col(name)).alias(name) for name in RAW_COLUMNS]
-    return (
-        computed_once(conform(raw, keep=["source_file", *texts]))
-        .where(~is_complete())
-        .select(
-            "source_file",
-            *RAW_COLUMNS,
-            missing.alias("missing_fields"),
-            unreadable.alias("unreadable_fields"),
-        )
+    return computed_once(conform(raw, keep=["source_file", *texts])).select(
+        F.when(is_complete(), F.struct(*FLIGHT_COLUMNS)).alias("flight"),
+        F.when(~is_complete(), F.struct("source_file", *RAW_COLUMNS, *faults)).alias("rejected"),
     )
 
 
@@ -81,12 +77,16 @@ def flights_quarantine(
 
     Each rejected row keeps its raw text and names its faulty fields, so that it can be repaired.
     """
-    lake, raw = Lake(spark, lake_dir), inputs.raw_flights(spark, data_dir)
-    writes = (
-        lambda: lake.silver.write(clean(raw), ALL_FLIGHTS),
-        lambda: lake.quarantine.write(rejected_flights(raw), REJECTED_FLIGHTS),
-    )
-    _, quarantined = run_concurrently(spark, lambda write: write(), writes)
+    lake = Lake(spark, lake_dir)
+    with working_folder(spark) as folder:
+        parsed = materialise(sort_out(inputs.raw_flights(spark, data_dir)), folder)
+        kept = parsed.where(F.isnotnull("flight")).select("flight.*")
+        rejected = parsed.where(F.isnotnull("rejected")).select("rejected.*")
+        writes = (
+            lambda: lake.silver.write(kept, ALL_FLIGHTS),
+            lambda: lake.quarantine.write(rejected, REJECTED_FLIGHTS),
+        )
+        _, quarantined = run_concurrently(spark, lambda write: write(), writes)
     return quarantined
 
 

@@ -1,11 +1,14 @@
 """Checks on the carrier and airport lists."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jetstrata.columns import AIRPORT, CARRIER, DEST, ORIGIN
 from jetstrata.functions.encoding import REPLACEMENT_CHARACTER, is_garbled, repair_encoding
 from jetstrata.functions.punctuality import flight_count
+from jetstrata.operators.conform import conform
 from jetstrata.plans import inputs
 from jetstrata.sources.tables import read_table
 
@@ -80,13 +83,16 @@ def code_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def code_spelling_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def code_spelling_repairs(
+    spark: SparkSession, data_dir: str, years: Iterable[int] | None = None
+) -> DataFrame:
     """Propose the listed code for each padded or lower-case code that a join would not match.
 
     Cleaning never changes a code, so `flights` tells what a correction at the source would gain.
+    Incomplete flights count too. Without `years`, every delivered yearly file is covered.
     """
     return misspelt_codes(
-        inputs.clean_flights(spark, data_dir),
+        conform(inputs.raw_flights(spark, data_dir, years)),
         inputs.carriers(spark, data_dir),
         inputs.airports(spark, data_dir),
     )

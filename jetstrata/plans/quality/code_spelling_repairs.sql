@@ -1,7 +1,7 @@
 WITH used (code_role, code) AS (
-    SELECT 'carrier', codigo_operadora_do_voo FROM clean
-    UNION ALL SELECT 'origin', aeroporto_origem FROM clean
-    UNION ALL SELECT 'dest', aeroporto_destino FROM clean
+    SELECT 'carrier', codigo_operadora_do_voo FROM any_yearly_rows
+    UNION ALL SELECT 'origin', aeroporto_origem FROM any_yearly_rows
+    UNION ALL SELECT 'dest', aeroporto_destino FROM any_yearly_rows
 ),
 listed (code_role, code) AS (
     SELECT 'carrier', codigo_operadora_do_voo FROM carriers

@@ -4,6 +4,8 @@ The files report most moments twice, as a clock time and as minutes after anothe
 keeps only some of them, so this is the one place where a wrong delay or air time can be caught.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,9 +56,12 @@ def _minutes(name: str) -> Column:
     return parse_integer(F.col(name)).cast("bigint")
 
 
-def flight_time_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_time_consistency(
+    spark: SparkSession, data_dir: str, years: Iterable[int] | None = None
+) -> DataFrame:
     """Count per yearly file the rows whose clock times, delays and durations contradict.
 
     One row per file and checked column. A layout that lacks a needed column checks no rows.
+    Without `years`, every delivered yearly file is covered.
     """
-    return contradictions(inputs.raw_flights(spark, data_dir))
+    return contradictions(inputs.raw_flights(spark, data_dir, years))

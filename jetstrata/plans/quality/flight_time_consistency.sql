@@ -9,7 +9,7 @@ WITH digits AS (
             COLUMNS('^(\w+_delay|taxi_\w+|air_time|actual_elapsed_time)$'),
             '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1
         ) AS INTEGER)::BIGINT AS '\1'
-    FROM report_rows JOIN years USING (source_file)
+    FROM report_rows JOIN any_years USING (source_file)
 ),
 timed AS (
     SELECT *, COLUMNS('^(\w+)_hhmm$') // 100 * 60 + COLUMNS('^(\w+)_hhmm$') % 100 AS '\1'

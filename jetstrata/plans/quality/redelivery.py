@@ -1,5 +1,7 @@
 """What a redelivered year would change, to be looked at before the year is replaced."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,21 +9,23 @@ from jetstrata.columns import FILE_YEAR, FLIGHT_COLUMNS
 from jetstrata.functions.clock import year_and_month
 from jetstrata.operators.conform import clean
 from jetstrata.plans import inputs
-from jetstrata.plans.bronze.deliveries import land_flight_text
-from jetstrata.plans.bronze.folder import read_flight_files
-from jetstrata.sources.scratch import new_folder
+from jetstrata.plans.bronze.deliveries import SECOND_DELIVERY, TextDelivery
+from jetstrata.plans.silver.redelivered import read_redelivery, years_to_replace
 
 
 def compare_deliveries(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Per `file_year` and month, the flights that `second` keeps, removes and adds.
+    """Per `file_year` and month, the flights that loading `second` would keep, remove and add.
 
     Rows are compared whole and repeats count, so a corrected flight is one removed and one added.
+    A year that a load would leave alone is not `replaced`, and keeps all its rows.
     """
+    replaced = F.col(FILE_YEAR).isin(years_to_replace(second))
     tagged = first.withColumn("is_first", F.lit(True)).unionByName(
         second.withColumn("is_first", F.lit(False))
     )
     copies = tagged.groupBy(FILE_YEAR, *FLIGHT_COLUMNS).agg(
-        F.count_if("is_first").alias("before"), F.count_if(~F.col("is_first")).alias("after")
+        F.count_if("is_first").alias("before"),
+        F.count_if(F.col("is_first") != replaced).alias("after"),
     )
     before, after, kept = F.sum("before"), F.sum("after"), F.sum(F.least("before", "after"))
     return copies.groupBy(FILE_YEAR, *year_and_month()).agg(
@@ -30,19 +34,22 @@ def compare_deliveries(first: DataFrame, second: DataFrame) -> DataFrame:
         kept.alias("rows_kept"),
         (before - kept).alias("rows_removed"),
         (after - kept).alias("rows_added"),
+        replaced.alias("replaced"),
     )
 
 
-def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def redelivery_changes(
+    spark: SparkSession,
+    data_dir: str,
+    years: Iterable[int] | None = None,
+    delivery: TextDelivery = SECOND_DELIVERY,
+) -> DataFrame:
     """Show month by month what replacing each year by its redelivered file would change.
 
-    A redelivery that removes far more than it adds is probably incomplete.
+    A redelivery that removes far more than it adds is probably incomplete. Without `years`, every
+    yearly file of the delivery is covered.
     """
-    files = {f.name: f for f in land_flight_text(spark, data_dir, new_folder(spark, "files"))}
-    years = [year for year in inputs.YEARS if inputs.yearly_file(year) in files]
-    first = inputs.raw_flights(spark, data_dir, years)
-    second = read_flight_files(spark, [files[inputs.yearly_file(year)] for year in years])
-    return compare_deliveries(
-        clean(first, keep=[inputs.delivered_year(F.col("source_file"))]),
-        clean(second, keep=[inputs.delivered_year(F.col("file_name"))]),
-    )
+    delivered, second = read_redelivery(spark, data_dir, delivery, years)
+    file_year = inputs.delivered_year(F.col("source_file"))
+    first = inputs.raw_flights(spark, data_dir, None).where(file_year.isin(delivered))
+    return compare_deliveries(clean(first, keep=[file_year]), second)

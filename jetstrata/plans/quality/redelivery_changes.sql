@@ -1,11 +1,14 @@
 WITH earlier AS (
-    SELECT file_year, ano, mes, flight FROM clean
-    WHERE file_year || '.csv' IN (SELECT file_name FROM flight_files)
+    SELECT file_year, ano, mes, flight FROM any_yearly_rows
+    WHERE is_clean AND file_year IN (
+        SELECT file_year FROM flight_files JOIN any_years ON file_name = source_file
+    )
 ),
-later AS (
+offered AS (
     SELECT file_year, ano, mes, flight
-    FROM clean_records JOIN years ON file_name = years.source_file
+    FROM clean_records JOIN any_years ON file_name = any_years.source_file
 ),
+later AS (FROM offered UNION ALL FROM earlier ANTI JOIN offered USING (file_year)),
 labelled AS (
     SELECT *, 'before' AS kind FROM earlier
     UNION ALL SELECT *, 'after' FROM later
@@ -18,5 +21,6 @@ SELECT file_year, ano, mes,
     count(*) FILTER (kind = 'after') AS rows_after,
     count(*) FILTER (kind = 'kept') AS rows_kept,
     count(*) FILTER (kind = 'removed') AS rows_removed,
-    count(*) FILTER (kind = 'added') AS rows_added
+    count(*) FILTER (kind = 'added') AS rows_added,
+    file_year IN (SELECT file_year FROM offered) AS replaced
 FROM labelled GROUP BY file_year, ano, mes

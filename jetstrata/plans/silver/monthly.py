@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jetstrata.columns import (
+    FILE_YEAR,
     FLIGHT_COLUMNS,
     FLIGHT_KEY,
     FLIGHT_SCHEMA,
@@ -20,7 +21,8 @@ from jetstrata.functions.punctuality import total_delay
 from jetstrata.operators.conform import clean
 from jetstrata.operators.lookup import broadcast_if_small
 from jetstrata.plans import inputs
-from jetstrata.session import local_frame
+from jetstrata.plans.silver.redelivered import years_to_replace
+from jetstrata.sources.compaction import FILE_ROWS, compact_months
 from jetstrata.sources.layer import Lake, Layer, Month, in_months, months_of
 from jetstrata.sources.scratch import materialise, working_folder
 from jetstrata.sources.tables import read_table
@@ -34,46 +36,59 @@ _SCHEMA = (
 
 
 class MonthlyFlights:
-    """The partitioned flights table of a silver layer.
+    """The partitioned flights table of a silver layer, from which gold is built.
 
     Every row says where it came from: its `source_file`, or the `message_id` and `sent_at` of a
     report together with the `outcome` of merging it. That is what makes each change safe to repeat.
-    One writer at a time is assumed.
+    Reading or changing a table that was never built is refused. One writer at a time is assumed.
     """
 
     def __init__(self, silver: Layer):
         self._silver = silver
         self._schema = StructType.fromDDL(_SCHEMA)
 
+    def exists(self) -> bool:
+        """Whether the table has been built."""
+        return self._silver.exists(MONTHLY_FLIGHTS)
+
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
         """The stored rows, or those of some months without opening the others."""
-        if not self._silver.exists(MONTHLY_FLIGHTS):
-            return local_frame(self._silver.spark, [], _SCHEMA)
+        if not self.exists():
+            raise FileNotFoundError(f"{self._silver.path(MONTHLY_FLIGHTS)}: build silver first")
         stored = self._silver.read(MONTHLY_FLIGHTS, self._schema)
         return stored if months is None else stored.where(in_months(months))
 
     def rebuild(self, raw: DataFrame) -> None:
         """Replace the table by the clean flights among raw rows that name their `source_file`."""
-        rows = self._as_rows(clean(raw, keep=["source_file"]))
-        self._silver.write_by_month(rows, MONTHLY_FLIGHTS)
+        flights = clean(raw, keep=[inputs.delivered_year(F.col("source_file"))])
+        self._silver.write_by_month(self._from_files(flights), MONTHLY_FLIGHTS)
+
+    def build_or_load(self, flights: DataFrame) -> None:
+        """Build the table from clean flights with a `file_year`, or `load_files` if it exists."""
+        if self.exists():
+            self.load_files(flights)
+        else:
+            self._silver.write_by_month(self._from_files(flights), MONTHLY_FLIGHTS)
 
     def load_year(self, raw: DataFrame, year: int) -> set[Month]:
-        """Make the clean flights of `raw` the table's rows from that year's file.
+        """Clean the raw rows of one year's file and `load_files` them."""
+        with working_folder(self._silver.spark) as folder:
+            flights = clean(raw, keep=[F.lit(year).alias(FILE_YEAR)])
+            return self.load_files(materialise(flights, folder))
+
+    def load_files(self, flights: DataFrame) -> set[Month]:
+        """Make stored clean flights the table's rows from the files of their `file_year`.
 
         Rows from other files stay, also in shared months, and so do merged reports, which outrank
-        the file. Only months in which the file's rows differ from the stored ones are rewritten
+        the files. Only months in which the files' rows differ from the stored ones are rewritten
         and returned, so a retry writes nothing.
         """
-        name = inputs.yearly_file(year)
-        from_this_file = F.col("source_file").eqNullSafe(name)
-        with working_folder(self._silver.spark) as folder:
-            flights = clean(raw, keep=[F.lit(name).alias("source_file")])
-            delivered = materialise(self._as_rows(flights), folder)
-            stored = self.read()
-            months = _differing_months(stored.where(from_this_file), delivered)
-            if not months:
-                return months
-            others = stored.where(in_months(months) & ~from_this_file)
+        stored, delivered = self.read(), self._from_files(flights)
+        names = [inputs.yearly_file(year) for year in years_to_replace(flights)]
+        from_these_files = F.isnotnull("source_file") & F.col("source_file").isin(names)
+        months = _differing_months(stored.where(from_these_files), delivered)
+        if months:
+            others = stored.where(in_months(months) & ~from_these_files)
             reports = others.where(F.col("message_id").isNotNull())
             rows = others.unionByName(_without_flights(delivered.where(in_months(months)), reports))
             self._silver.replace_months(rows, MONTHLY_FLIGHTS, emptied=months - months_of(rows))
@@ -83,18 +98,33 @@ class MonthlyFlights:
         """Let each flight's latest clean report in `feed` replace all its stored rows, or add it.
 
         A report that is not newer than the one already merged is ignored, so reports may come
-        repeatedly and in any order. Returns the months that were rewritten.
+        repeatedly and in any order. The months concerned are read and joined once, which tells
+        both the outcome of each report and the rows that stay. Returns the months rewritten.
         """
+        stored, outranked = self.read(), F.col("outranked")
         with working_folder(self._silver.spark) as folder:
             latest = materialise(self._as_rows(_latest_reports(feed)), folder)
-            stored = self.read(months_of(latest))
-            changes = materialise(_newer_than_stored(latest, stored), folder)
-            months = months_of(changes)
-            if months:
-                kept = _without_flights(stored.where(in_months(months)), changes)
-                self._silver.replace_months(kept.unionByName(changes), MONTHLY_FLIGHTS)
+            met = materialise(_meet(stored.where(in_months(months_of(latest))), latest), folder)
+            known = met.where(outranked.isNotNull()).select(*FLIGHT_KEY, outranked).distinct()
+            changes = (
+                latest.join(known, list(FLIGHT_KEY), "left")
+                .where(~outranked.eqNullSafe(False))
+                .withColumn("outcome", F.when(outranked, "updated").otherwise("inserted"))
+            )
+            if months := months_of(changes):
+                kept = met.where(in_months(months) & ~outranked.eqNullSafe(True))
+                rows = kept.unionByName(changes).select(*self._schema.names)
+                self._silver.replace_months(rows, MONTHLY_FLIGHTS)
         return months
 
+    def compact(self, file_rows: int = FILE_ROWS) -> set[Month]:
+        """Merge small files, and return the months that were rewritten."""
+        return compact_months(self._silver, MONTHLY_FLIGHTS, self.read().schema, file_rows)
+
+    def _from_files(self, flights: DataFrame) -> DataFrame:
+        name = F.concat(F.col(FILE_YEAR).cast("string"), F.lit(".csv"))
+        return self._as_rows(flights.withColumn("source_file", name))
+
     def _as_rows(self, flights: DataFrame) -> DataFrame:
         return flights.select("*", *year_and_month()).to(self._schema)
 
@@ -109,7 +139,7 @@ def _differing_months(stored: DataFrame, delivered: DataFrame) -> set[Month]:
     signed = stored.withColumn("sign", F.lit(-1)).unionByName(
         delivered.withColumn("sign", F.lit(1))
     )
-    row_hash = F.xxhash64(*FLIGHT_COLUMNS).cast("decimal(28)")
+    row_hash = F.xxhash64("source_file", *FLIGHT_COLUMNS).cast("decimal(28)")
     balance = signed.groupBy(*YEAR_MONTH).agg(
         F.sum("sign").alias("rows"), F.sum(F.col("sign") * row_hash).alias("hashes")
     )
@@ -122,20 +152,12 @@ def _latest_reports(feed: DataFrame) -> DataFrame:
     return reports.groupBy(*FLIGHT_KEY).agg(latest.alias("latest")).select(*FLIGHT_KEY, "latest.*")
 
 
-def _newer_than_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:
-    # A flight has at most one stored row from a report, so both maxima come from that row.
-    known = stored.groupBy(*FLIGHT_KEY).agg(
-        F.struct(F.max("sent_at").alias("sent_at"), F.max("message_id").alias("message_id")).alias(
-            "known"
-        )
-    )
-    is_unknown = F.col("known").isNull()
-    return (
-        latest.join(known, list(FLIGHT_KEY), "left")
-        .where(is_unknown | (F.struct("sent_at", "message_id") > F.col("known")))
-        .withColumn("outcome", F.when(is_unknown, "inserted").otherwise("updated"))
-        .select(*latest.columns)
-    )
+def _meet(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """The stored rows, with whether their flight's report has `outranked` them, if it has one."""
+    sent = F.struct("sent_at", "message_id")
+    reports = broadcast_if_small(latest.select(*FLIGHT_KEY, sent.alias("report")))
+    joined = stored.join(reports, list(FLIGHT_KEY), "left")
+    return joined.select(*stored.columns, (F.col("report") > sent).alias("outranked"))
 
 
 def build_monthly_flights(spark: SparkSession, data_dir: str, silver: Layer) -> MonthlyFlights:

@@ -12,6 +12,7 @@ from jetstrata.operators.conform import clean, conform, is_complete, shared_sche
 from jetstrata.plans import inputs
 from jetstrata.plans.bronze.deliveries import land_flight_tables, land_flight_text, passing_bronze
 from jetstrata.plans.bronze.folder import read_flight_files
+from jetstrata.plans.silver.redelivered import years_to_replace
 from jetstrata.session import local_frame, run_concurrently
 from jetstrata.sources.csv_files import CsvFile
 from jetstrata.sources.layer import Lake, Layer
@@ -66,11 +67,12 @@ def write_union(silver: Layer, years: Iterable[int]) -> DataFrame:
 
 def replace_year(silver: Layer, year: int, files: Iterable[CsvFile]) -> bool:
     """Replace a year by the clean records of `files`. Without any, keep it and return False."""
-    flights = clean(read_flight_files(silver.spark, files))
-    if flights.isEmpty():
+    raw = read_flight_files(silver.spark, files)
+    flights = clean(raw, keep=[F.lit(year).alias(FILE_YEAR)])
+    if year not in years_to_replace(flights.limit(1)):
         log.warning("kept %s: the redelivery has no clean record", yearly_dataset(year))
         return False
-    silver.supersede(flights, yearly_dataset(year))
+    silver.supersede(flights.drop(FILE_YEAR), yearly_dataset(year))
     return True
 
 
@@ -101,7 +103,7 @@ def silver_flights_union(
 ) -> DataFrame:
     """Write the yearly silver datasets, then combine them into the one dataset `flights`.
 
-    The gold layer is built from that dataset. Repeated rows stay.
+    Repeated rows stay.
     """
     silver = Lake(spark, lake_dir).silver
     split_into_years(silver, inputs.raw_flights(spark, data_dir), inputs.YEARS)
@@ -156,6 +158,6 @@ def silver_replace_year(
     silver = Lake(spark, lake_dir).silver
     split_into_years(silver, inputs.raw_flights(spark, data_dir), inputs.YEARS)
     with working_folder(spark) as folder:
-        redelivered = land_flight_text(spark, data_dir, folder, only=inputs.delivered_file(year))
-        replace_year(silver, year, redelivered)
+        its_file = inputs.is_file_of([year], "file_name")
+        replace_year(silver, year, land_flight_text(spark, data_dir, folder, its_file))
     return read_with_file_years(silver, inputs.YEARS)

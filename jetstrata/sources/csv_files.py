@@ -15,13 +15,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jetstrata.functions.csv_text import DIALECT, header_names, positional_names, text_schema
+from jetstrata.functions.csv_text import DIALECT, is_blank, positional_names, text_schema
 from jetstrata.session import local_frame
-from jetstrata.sources.filesystem import Entry, Storage
+from jetstrata.sources.filesystem import Storage
+from jetstrata.sources.headers import from_header
 
 # Given a header's names, says at which position each wanted column stands, or None if it is absent.
 type ColumnFinder = Callable[[Sequence[str]], Mapping[str, int | None]]
 
+# A line of nothing but spaces and control characters, which Spark's CSV reader passes over.
+SKIPPED_LINE = r"\A[\x00-\x20]*+\z"
+
+_HEADERS_WORTH_A_TASK = 64
+
 
 class CsvFile(NamedTuple):
     """A CSV file and the names in its header."""
@@ -45,17 +51,29 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
 
 
 def find_csv_files(spark: SparkSession, paths: Iterable[str]) -> list[CsvFile]:
-    """The files at `paths`. A folder that is not a file in parts stands for all files below it."""
-    storage = Storage(spark)
+    """`read_headers` as a list in the order of the paths, from which scans can be planned."""
+    found = sorted(read_headers(spark, paths).collect(), key=lambda file: file.path)
+    return [CsvFile(name, path, tuple(columns), parts) for name, path, columns, parts in found]
+
 
-    def visit(entry: Entry) -> list[CsvFile]:
-        sample = storage.any_entry(entry.path) if entry.is_folder else entry
-        if entry.is_folder and not (sample and _is_part(sample)):
-            return [file for child in storage.entries(entry.path) for file in visit(child)]
-        columns = header_names(storage.first_line(sample.path))
-        return [CsvFile(unquote(entry.name), entry.path, columns, entry.is_folder)]
+def read_headers(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """A row like `CsvFile` for each file at `paths`. Tasks open the files and read one line each.
 
-    return [file for path in paths for file in visit(storage.entry(path))]
+    A folder that is not a file in parts stands for all files below it.
+    """
+    roots = list(map(Storage(spark).entry, paths))
+    named = {root.name for root in roots if not root.is_folder}
+    below = spark.read.text(_literally(root.path for root in roots), recursiveFileLookup=True)
+    files = {}
+    for uri in below.inputFiles():
+        folder, _, name = unquote(uri).rpartition("/")
+        in_parts = name.startswith("part-") and name not in named
+        path = folder if in_parts else f"{folder}/{name}"
+        files[path] = unquote(path.rpartition("/")[2]), path, uri, in_parts
+    schema = "name string, path string, uri string, in_parts boolean"
+    tasks = len(files) // _HEADERS_WORTH_A_TASK + 1
+    listing = local_frame(spark, files.values(), schema).coalesce(tasks)
+    return listing.select("name", "path", from_header(F.col("uri")).alias("columns"), "in_parts")
 
 
 def read_csv(
@@ -70,10 +88,23 @@ def read_csv(
 
     `multiline` allows line breaks inside quotes, at the price of one task per physical file.
     """
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
     # When the parser skips an unwanted field such as ",x", it loses track of the later fields.
     reader = spark.read.schema(schema).options(**DIALECT, columnPruning=False)
-    return reader.csv(literal_paths, header=header, multiLine=multiline)
+    return reader.csv(_literally(paths), header=header, multiLine=multiline)
+
+
+def read_skipped_lines(spark: SparkSession, paths: Sequence[str], names: list[str]) -> DataFrame:
+    """The records that `read_csv` misses without `multiline`, as the text columns `names`.
+
+    Only a blank line is no record, but Spark also skips one such as a lone tab. It has just one
+    field, so jobs that keep only complete records can spare this scan.
+    """
+    line = F.col("value")
+    skipped = spark.read.text(_literally(paths)).where(
+        ~line.contains(",") & line.rlike(SKIPPED_LINE) & ~is_blank(line)
+    )
+    absent = [F.lit(None).cast("string").alias(name) for name in names[1:]]
+    return skipped.select(line.alias(names[0]), *absent)
 
 
 def write_csv(frame: DataFrame, path: str, *, header: bool = False) -> None:
@@ -82,33 +113,42 @@ def write_csv(frame: DataFrame, path: str, *, header: bool = False) -> None:
 
 
 def read_by_header(
-    spark: SparkSession, files: Iterable[CsvFile], find: ColumnFinder, *, multiline: bool = False
+    spark: SparkSession,
+    files: Iterable[CsvFile],
+    find: ColumnFinder,
+    *,
+    multiline: bool = False,
+    every_line: bool = False,
 ) -> DataFrame:
     """Read `file_name` and the columns that `find` names, as text, each file by its own header.
 
     Spark alone would match all files to the first header by position and mix their columns up.
     Files with equal headers share one scan, so the plan grows with the layouts, not the files.
+    `every_line` adds the records of `read_skipped_lines`.
     """
     layouts = defaultdict(list)
     for file in files:
         layouts[file.columns, file.in_parts].append(file)
     if not layouts:
         return local_frame(spark, [], text_schema(["file_name", *find(())]).toDDL())
-    scans = [_read_layout(spark, alike, find, multiline) for alike in layouts.values()]
+    scans = [_read_layout(spark, alike, find, multiline, every_line) for alike in layouts.values()]
     return reduce(DataFrame.unionByName, scans)
 
 
 def _read_layout(
-    spark: SparkSession, files: Sequence[CsvFile], find: ColumnFinder, multiline: bool
+    spark: SparkSession, files: list[CsvFile], find: ColumnFinder, multiline: bool, every_line: bool
 ) -> DataFrame:
     fields = positional_names(len(files[0].columns))
     paths = [file.path for file in files]
-    records = read_csv(spark, paths, text_schema(fields), header=True, multiline=multiline)
+    scans = [read_csv(spark, paths, text_schema(fields), header=True, multiline=multiline)]
+    if every_line and not multiline:
+        scans.append(read_skipped_lines(spark, paths, fields))
     wanted = [
         (F.lit(None).cast("string") if position is None else F.col(fields[position])).alias(name)
         for name, position in find(files[0].columns).items()
     ]
-    return records.select(_name_of_file(files).alias("file_name"), *wanted)
+    file_name = _name_of_file(files).alias("file_name")
+    return reduce(DataFrame.union, (records.select(file_name, *wanted) for records in scans))
 
 
 def _name_of_file(files: Sequence[CsvFile]) -> Column:
@@ -122,5 +162,6 @@ def _name_of_file(files: Sequence[CsvFile]) -> Column:
     return lookup[F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))]
 
 
-def _is_part(entry: Entry) -> bool:
-    return entry.name.startswith("part-") and not entry.is_folder
+def _literally(paths: Iterable[str]) -> list[str]:
+    """The paths with the characters escaped that Spark would take for a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]

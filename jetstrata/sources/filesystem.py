@@ -7,8 +7,6 @@ from typing import NamedTuple
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
 
 class Entry(NamedTuple):
     """A file or folder."""
@@ -64,17 +62,6 @@ class Storage:
         with closing(system.create(location, False)) as stream:
             stream.write(text.encode())
 
-    def first_line(self, path: str) -> str:
-        """The first line of a text file that is not blank, or '' if there is none."""
-        system, location = self.locate(path)
-        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-        codec = codecs(self._settings).getCodec(location)
-        stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
-        characters = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-        with closing(getattr(self._jvm, "java.io.BufferedReader")(characters)) as reader:
-            lines = (line.removeprefix(_BYTE_ORDER_MARK) for line in iter(reader.readLine, None))
-            return next((line for line in lines if line.strip()), "")
-
     def _visible_entries(self, folder: str) -> Iterator[Entry]:
         system, location = self._locate_existing(folder)
         listing = system.listStatusIterator(location)

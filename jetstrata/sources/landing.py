@@ -4,30 +4,42 @@ All files of a delivery are written by one job, each in as many parts as its siz
 get their names only when that job has succeeded.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jetstrata.functions.csv_text import DIALECT, is_blank
+from jetstrata.functions.csv_text import DIALECT
 from jetstrata.functions.position import row_in_task
 from jetstrata.session import local_frame
-from jetstrata.sources.csv_files import stored_name, write_csv
+from jetstrata.sources.csv_files import SKIPPED_LINE, stored_name, write_csv
 from jetstrata.sources.filesystem import Storage
 from jetstrata.sources.publishing import publish
 from jetstrata.sources.scratch import working_folder
 
+# A part whose fields may hold line breaks is read by a single task, so its size is bounded.
+_PART_ROWS = 1_000_000
+
+
+def as_header(line: Column) -> Column:
+    """The line, in quotes if readers would otherwise skip it and take a record for the header."""
+    return F.when(line.rlike(SKIPPED_LINE), F.format_string('"%s"', line)).otherwise(line)
+
 
 def land_lines(
     lines: DataFrame,
     headers: Mapping[str, str],
     folder: str,
     renamed: Mapping[str, str] | None = None,
+    in_order: bool = True,
 ) -> None:
-    """Write each file of `headers`: its header line, then its lines in order, text unchanged.
+    """Write each file of `headers`: its header line, then its lines, text unchanged.
 
     `lines` has `file_name`, `line_id` and `line_text`; those of other files are ignored.
-    `renamed` gives the files that are to be stored under another name.
+    `renamed` gives the files that are to be stored under another name. Unless the lines must stay
+    `in_order`, each task writes those it has read, and nothing is shuffled.
     """
     spark = lines.sparkSession
     listing = local_frame(
@@ -36,22 +48,21 @@ def land_lines(
         "slot int, file_name string, line_text string",
     )
     body = lines.join(listing.select("file_name", "slot"), "file_name")
-    # A header has no line_id and so sorts first. Sorting cuts a large file into ranges of lines.
-    ordered = (
-        listing.unionByName(body, allowMissingColumns=True)
-        .select("slot", "line_id", "line_text")
-        .orderBy("slot", "line_id")
-    )
+    rows = listing.unionByName(body, allowMissingColumns=True).drop("file_name")
+    if in_order:
+        # A header has no line_id and so sorts first. A large file is cut into ranges of lines.
+        rows = rows.orderBy("slot", "line_id").withColumn("opens_part", row_in_task() == 0)
+    else:
+        rows = rows.withColumn("opens_part", _first_in_task(F.col("slot")))
+        rows = rows.sortWithinPartitions("slot", F.desc("opens_part"))
 
-    header = F.lit(list(headers.values())).cast("array<string>")[F.col("slot")]
-    # Readers skip a blank line, and would take the first record for the header.
-    header = F.when(is_blank(header), F.format_string('"%s"', header)).otherwise(header)
+    header = as_header(F.lit(list(headers.values())).cast("array<string>")[F.col("slot")])
     text = (
         F.when(F.col("line_id").isNull(), header)
         .when(F.col("opens_part"), F.concat_ws("\n", header, "line_text"))
         .otherwise(F.col("line_text"))
     )
-    parts = ordered.withColumn("opens_part", row_in_task() == 0).select("slot", text.alias("text"))
+    parts = rows.select("slot", text.alias("text"))
 
     storage = Storage(spark)
     with working_folder(spark, inside=folder) as staging:
@@ -71,7 +82,8 @@ def land_rows(rows: DataFrame, file_column: str, names: Sequence[str], folder: s
     )
     storage = Storage(spark)
     with working_folder(spark, inside=folder) as staging:
-        slotted.write.options(**DIALECT).partitionBy("slot").csv(f"{staging}/files", header=True)
+        writer = slotted.write.options(**DIALECT, maxRecordsPerFile=_PART_ROWS)
+        writer.partitionBy("slot").csv(f"{staging}/files", header=True)
         for staged in storage.entries(f"{staging}/files"):
             name = names[int(staged.name.removeprefix("slot="))]
             publish(storage, staged.path, f"{folder}/{stored_name(name)}")
@@ -83,3 +95,19 @@ def land_table(table: DataFrame, folder: str, name: str, *, header: bool) -> Non
     with working_folder(spark, inside=folder) as staging:
         write_csv(table, f"{staging}/file", header=header)
         publish(Storage(spark), f"{staging}/file", f"{folder}/{stored_name(name)}")
+
+
+def _first_in_task(slot: Column) -> Column:
+    """Whether no earlier row of the same task has this slot. Only the slots leave the JVM."""
+
+    @F.arrow_udf("boolean")
+    def is_first(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = np.empty(0, np.int32)
+        for slots in batches:
+            distinct, places = np.unique(slots, return_index=True)
+            first = np.zeros(len(slots), bool)
+            first[places] = ~np.isin(distinct, seen)
+            seen = np.union1d(seen, distinct)
+            yield pa.array(first)
+
+    return is_first.asNondeterministic()(slot)

@@ -32,12 +32,21 @@ SCHEMAS = {
     # Files that are still CSV text: their listing and their lines.
     "flight_files": _text("file_name header_line"),
     "flight_lines": "line_id bigint, " + _text("file_name line_text"),
+    # Yearly files that were corrected and sent again, in the same form.
+    "resent_files": _text("file_name header_line"),
+    "resent_lines": "line_id bigint, " + _text("file_name line_text"),
     # Single reports that came after the files.
     "flight_feed": "message_id bigint, sent_at timestamp_ntz, "
     + _text(
         "fl_date op_unique_carrier op_carrier_fl_num origin dest dep_time dep_delay air_time"
         " distance"
     ),
+    # Reports that name their aircraft. Later ones have greater ids.
+    "aircraft_legs": "report_id bigint, "
+    + _text(
+        "tail_num fl_date op_carrier op_carrier_fl_num origin dest crs_dep_time dep_time dep_delay"
+        " crs_arr_time arr_time arr_delay cancelled diverted air_time distance late_aircraft_delay"
+    ),
     "carriers_raw": _text("code description"),
     # List number, name, city, country, code, long code, latitude, longitude, altitude,
     # hours from UTC, summer-time rule and zone name.

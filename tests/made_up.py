@@ -143,6 +143,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "flights_narrow": narrow,
         "flight_files": files,
         "flight_lines": lines,
+        "resent_files": files,
+        "resent_lines": lines[::2],
         "flight_feed": _feed(draw, narrow),
         "carriers_raw": [{"code": code, "description": name} for code, name in _CARRIER_LIST],
         "airports_raw": airports,

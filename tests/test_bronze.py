@@ -8,8 +8,9 @@ from pyspark.errors import AnalysisException
 from jetstrata.plans import bronze
 from jetstrata.plans.bronze.flight_files import TEXT_DELIVERY_FOLDER, compare_columns
 from jetstrata.plans.bronze.folder import proper_names
-from jetstrata.sources.csv_files import CsvFile
-from tests.compare import files_under, rows
+from jetstrata.sources.csv_files import read_headers
+from tests.compare import files_under, recorded_writes, rows
+from tests.made_up import HEADER, RECORD, write_delivery, write_files
 
 
 def test_the_misnamed_year_gets_its_name_unless_that_is_taken():
@@ -17,9 +18,47 @@ def test_the_misnamed_year_gets_its_name_unless_that_is_taken():
     assert proper_names(["20.csv", "2020.csv"]) == {"20.csv": "20.csv", "2020.csv": "2020.csv"}
 
 
-def test_the_misnamed_year_is_no_baseline_even_beside_its_proper_name(spark):
-    files = [CsvFile(name, name, ("a",), False) for name in ("20.csv", "2019.csv", "2020.csv")]
-    assert rows(compare_columns(spark, files).select("baseline_file")) == [("2019.csv",)] * 3
+def test_the_misnamed_year_is_no_baseline_even_beside_its_proper_name(spark, tmp_path):
+    folder = write_files(tmp_path, dict.fromkeys(["20.csv", "2019.csv", "2020.csv"], ["a"]))
+    verdicts = compare_columns(read_headers(spark, [folder]))
+    assert rows(verdicts.select("baseline_file")) == [("2019.csv",)] * 3
+
+
+def test_thousands_of_headers_are_compared_without_collecting_any(spark, tmp_path, monkeypatch):
+    files = {f"{number:05}.csv": ["a,b", "1,2"] for number in range(3000)}
+    folder = write_files(tmp_path, files | {"odd 1%.csv": ["b,c"], "void.csv": []})
+    with monkeypatch.context() as guarded:
+        guarded.setattr(type(spark.range(0)), "collect", None)
+        verdicts = compare_columns(read_headers(spark, [folder]))
+    assert verdicts.count() == 3002
+    assert rows(verdicts.where("NOT matches").drop("baseline_file", "matches")) == [
+        ("odd 1%.csv", 2, "a", "c"),
+        ("void.csv", 1, "a,b", "_c0"),
+    ]
+
+
+def test_a_line_of_only_a_tab_is_a_record(spark, tmp_path):
+    flight_lines = enumerate([RECORD, "\t", "", "  ", RECORD])
+    airport_lines = enumerate(["1,First", "\t", " ", "2,Second"])
+    tables = {
+        "flight_files": [{"file_name": "a.csv", "header_line": HEADER}],
+        "flight_lines": [dict(line_id=n, file_name="a.csv", line_text=t) for n, t in flight_lines],
+        "airport_lines": [dict(line_no=n, line_text=text) for n, text in airport_lines],
+    }
+    data_dir = write_delivery(tmp_path, tables)
+    dates = bronze.read_flight_csv(spark, data_dir).select("fl_date", "origin")
+    assert rows(dates) == [("\t", None), *[("2018-05-01", "AAA")] * 2]
+    assert bronze.bronze_land_flight_files(spark, data_dir).first().record_count == 3
+    assert rows(bronze.airports_schema_report(spark, data_dir))[0] == ("_c0", "string", 3, 0)
+    converted = bronze.bronze_airports_to_csv(spark, data_dir).select("_c0", "_c1")
+    assert rows(converted) == [(None, None), (2, "Second")]
+
+
+def test_lines_that_are_only_read_again_land_without_a_shuffle(spark, sample_dir):
+    with recorded_writes() as plans:
+        bronze.read_flight_csv(spark, sample_dir)
+    assert len(plans) == 1
+    assert "partitioning(" not in plans[0]
 
 
 def test_landing_twice_gives_the_same_files(spark, awkward_dir, lake):

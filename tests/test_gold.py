@@ -1,17 +1,84 @@
-"""The safeguard of the wide gold table."""
+"""Gold tables against figures worked out by hand. All flights are made up."""
 
 import pytest
 
-from jetstrata.plans import inputs
-from jetstrata.plans.gold import dashboards
-from tests.made_up import flight, flights
+from jetstrata.columns import CARRIER, CARRIER_NAME
+from jetstrata.plans import gold, inputs
+from jetstrata.plans.gold import carriers, dashboards
+from jetstrata.session import local_frame
+from jetstrata.sources.layer import RowCountError
+from tests.compare import rows
+from tests.made_up import HEADER, RECORD, flight, flights, raw_flight, raw_table, write_delivery
 
 
 def test_a_join_that_multiplies_flights_fails_the_job(spark, lake, awkward_dir, monkeypatch):
-    carriers, airports = inputs.carriers(spark, awkward_dir), inputs.airports(spark, awkward_dir)
+    names, airports = inputs.carriers(spark, awkward_dir), inputs.airports(spark, awkward_dir)
     one = flights(spark, [flight()])
-    assert dashboards.write_enriched(lake.gold, one, carriers, airports).count() == 1
+    assert dashboards.write_enriched(lake.gold, one, names, airports).count() == 1
 
     monkeypatch.setattr(dashboards, "one_name_per_carrier", lambda listed: listed)
-    with pytest.raises(dashboards.RowCountError, match="2 rows for 1 flights"):
-        dashboards.write_enriched(lake.gold, one, carriers, airports)
+    with pytest.raises(RowCountError, match="2 rows for 1 flights"):
+        dashboards.write_enriched(lake.gold, one, names, airports)
+    assert lake.gold.read(dashboards.ENRICHED_FLIGHTS).count() == 1
+
+
+def test_a_flight_is_late_from_fifteen_minutes(spark):
+    flown = flights(spark, [flight(delay=delay) for delay in (-9, 14, 15, 60)])
+    schema = f"{CARRIER} string, {CARRIER_NAME} string"
+    delays = carriers.monthly_delays(flown, local_frame(spark, [("X1", "B"), ("X1", "A")], schema))
+    assert rows(delays) == [(2018, 5, "X1", "A", 4, 2, 0.5, 20.0, 60)]
+
+
+def test_tied_carriers_share_a_place_and_a_gap_year_has_no_previous_one(spark):
+    delays = {2016: {"A": 0, "B": 14, "C": 15}, 2017: {"A": 15, "B": 0}, 2018: {"A": 0, "C": 0}}
+    flown = [
+        flight(f"{year}-01-01", carrier, delay=delay)
+        for year, by_carrier in delays.items()
+        for carrier, delay in by_carrier.items()
+    ]
+    ranking = carriers.yearly_ranking(flights(spark, flown))
+    assert rows(ranking.select("ano", CARRIER, "place", "previous_place")) == [
+        *((2016, "A", 1, None), (2016, "B", 1, None), (2016, "C", 3, None)),
+        *((2017, "A", 2, 1), (2017, "B", 1, 1)),
+        *((2018, "A", 1, 2), (2018, "C", 1, None)),
+    ]
+
+
+@pytest.mark.parametrize(("others", "ranked"), [(99, 2), (100, 1)])
+def test_one_percent_of_the_flights_is_just_enough_to_be_ranked(spark, others, ranked):
+    flown = flights(spark, [flight(carrier="A"), *[flight(carrier="B")] * others])
+    assert carriers.yearly_ranking(flown).count() == ranked
+
+
+def test_a_flight_recovers_if_it_arrives_under_fifteen_minutes_late(spark):
+    delays = [("15", "14"), ("15", "15"), ("14", "15"), ("40", "0"), ("99", None)]
+    raw = [raw_flight(dep_delay=leaving, arr_delay=arriving) for leaving, arriving in delays]
+    table = carriers.arrival_punctuality(raw_table(spark, "flights_wide", raw))
+    assert rows(table) == [(2018, "X1", 4, 3, 2, 2, 11.0, 10.0)]
+
+
+def test_the_scorecard_has_nulls_for_what_a_table_lacks(spark, lake, tmp_path):
+    raw = [
+        raw_flight(dep_delay="15", weather_delay="7", nas_delay="7", carrier_delay="1"),
+        raw_flight(dep_time=None, cancelled="1.0"),
+        raw_flight(op_carrier="ZZ", dep_time=None, cancelled="1.0"),
+    ]
+    data_dir = write_delivery(tmp_path, {"flights_wide": raw})
+    for _ in range(2):
+        assert rows(gold.gold_catalog_scorecard(spark, data_dir, lake.folder)) == [
+            (2018, "X1", None, 1, 1, 1.0, 1, 0.5, "nas"),
+            (2018, "ZZ", None, None, None, None, None, 1.0, None),
+        ]
+    assert rows(spark.sql("SELECT sum(cancelled) FROM gold.cancellations")) == [(2,)]
+
+
+def test_a_resent_file_replaces_its_own_rows_whatever_their_dates(spark, tmp_path):
+    files = ["2017.csv", "2018.csv", "2020.csv"]
+    tables = {
+        "flights_wide": [raw_flight(source_file=name, dep_delay="99") for name in files[:2]],
+        "flights_narrow": [raw_flight(source_file="20.csv", fl_date="2020-01-01")],
+        "resent_files": [{"file_name": name, "header_line": HEADER} for name in files],
+        "resent_lines": [dict(line_id=n, file_name=files[n], line_text=RECORD) for n in (0, 2)],
+    }
+    delays = gold.lake_changes_to_gold(spark, write_delivery(tmp_path, tables))
+    assert rows(delays.select("ano", "flights", "late_flights")) == [(2018, 2, 1), (2020, 1, 0)]

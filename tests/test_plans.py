@@ -14,7 +14,7 @@ from jetstrata.plans import departures, inputs
 from jetstrata.plans.departures.knock_on import late_legs
 from jetstrata.plans.departures.timing import cancelled_flights
 from jetstrata.plans.gold.carriers import delay_causes
-from jetstrata.plans.quality.cleaning_loss import loss_by_carrier, rejected_flights
+from jetstrata.plans.quality.cleaning_loss import loss_by_carrier, sort_out
 from jetstrata.plans.quality.consistency import contradictions
 from jetstrata.plans.silver.monthly import MonthlyFlights
 from jetstrata.session import temporary_settings
@@ -49,7 +49,7 @@ def test_cleaning_is_one_pruned_scan_that_parses_each_field_once(spark, sample_d
         delay_causes,
         late_legs,
         loss_by_carrier,
-        rejected_flights,
+        sort_out,
     ],
 )
 def test_code_that_parses_raw_rows_is_small_enough_to_be_compiled(spark, sample_dir, step):

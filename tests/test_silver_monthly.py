@@ -6,8 +6,8 @@ import pytest
 
 from jetstrata.columns import DATE, DELAY
 from jetstrata.plans.gold.refresh import build_daily_totals, refresh_daily_totals
-from jetstrata.plans.silver.monthly import MonthlyFlights
-from tests.compare import files_under, rows
+from jetstrata.plans.silver.monthly import MONTHLY_FLIGHTS, MonthlyFlights
+from tests.compare import files_under, recorded_writes, rows, scans_of
 from tests.made_up import raw_flight, raw_table
 
 MAY, JUNE, JULY = date(2018, 5, 1), date(2018, 6, 1), date(2020, 7, 1)
@@ -62,10 +62,19 @@ def test_reloading_a_year_empties_months_that_it_no_longer_has(spark, table):
     assert delays(table) == [(MAY, 0), (MAY, 0)]
 
 
-def test_the_first_year_creates_the_table(spark, lake):
+def test_a_table_that_was_never_built_refuses_changes(spark, lake):
     table = MonthlyFlights(lake.silver)
-    table.load_year(yearly_rows(spark, MAY), 2018)
-    assert delays(table) == [(MAY, 0)]
+    with pytest.raises(FileNotFoundError):
+        table.load_year(yearly_rows(spark, MAY), 2018)
+    with pytest.raises(FileNotFoundError):
+        table.merge_reports(feed(spark, (1, 1, MAY, 30)))
+    assert not table.exists()
+
+
+def test_a_merge_reads_the_stored_months_once(spark, table):
+    with recorded_writes() as plans:
+        table.merge_reports(feed(spark, (1, 1, MAY, 30)))
+    assert scans_of(MONTHLY_FLIGHTS, plans) == 1
 
 
 def test_the_latest_report_replaces_all_rows_of_its_flight_once(spark, lake, table):
