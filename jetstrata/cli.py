@@ -25,10 +25,12 @@ from jetstrata.plans.silver.monthly import MonthlyFlights
 from jetstrata.plans.silver.resume import resume_years
 from jetstrata.plans.silver.yearly import read_with_file_years, replace_year, write_union
 from jetstrata.session import build_session
+from jetstrata.sources.compaction import FILE_ROWS
 from jetstrata.sources.csv_files import find_csv_files
 from jetstrata.sources.layer import Lake, Month
 from jetstrata.sources.tables import SCHEMAS
 from jetstrata.streaming import feed
+from jetstrata.streaming.files import STREAMED_FLIGHTS, keep_raw_flights, read_csv_inbox
 from jetstrata.streaming.runner import catch_up, read_inbox
 from jetstrata.streaming.sinks import Sink
 
@@ -39,17 +41,20 @@ def _land(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Write the delivered tables to the lake's bronze folder as CSV files."""
     bronze = Bronze(spark, Lake(spark, given.lake).bronze_dir)
     land_all(spark, given.data, bronze.folder, given.years)
-    return compare_columns(spark, bronze.flight_files())
+    return compare_columns(bronze.flight_headers()).orderBy("file_name")
 
 
 def _check(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Compare the headers of the flight files in bronze."""
-    return compare_columns(spark, _bronze(spark, given).flight_files())
+    return compare_columns(_bronze(spark, given).flight_headers()).orderBy("file_name")
 
 
 def _silver(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    """Build the silver layer from the bronze files."""
-    return build_silver(_bronze(spark, given), Lake(spark, given.lake).silver, given.years)
+    """Build the silver layer from the bronze files, up to the table by month that gold reads."""
+    silver = Lake(spark, given.lake).silver
+    report = build_silver(_bronze(spark, given), silver, given.years)
+    MonthlyFlights(silver).build_or_load(read_with_file_years(silver, given.years))
+    return report
 
 
 def _resume(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -59,20 +64,41 @@ def _resume(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 
 def _replace_year(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    """Replace one yearly silver dataset by redelivered CSV files, if they hold any clean flight."""
+    """Replace one year of silver by redelivered CSV files, if they hold any clean flight."""
     silver = Lake(spark, given.lake).silver
     if not replace_year(silver, given.year, find_csv_files(spark, given.paths)):
         raise SystemExit(f"{given.year} was not replaced")
-    return read_with_file_years(silver, [given.year]).groupBy(FILE_YEAR).agg(flight_count())
+    flights, table = read_with_file_years(silver, [given.year]), MonthlyFlights(silver)
+    if table.exists():
+        table.load_files(flights)
+    return flights.groupBy(FILE_YEAR).agg(flight_count())
 
 
 def _unite(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    """Rebuild the silver dataset of all flights from the yearly ones."""
-    return write_union(Lake(spark, given.lake).silver, given.years).agg(flight_count())
+    """Bring the yearly silver datasets into their union and into the table by month."""
+    silver = Lake(spark, given.lake).silver
+    MonthlyFlights(silver).build_or_load(read_with_file_years(silver, given.years))
+    return write_union(silver, given.years).agg(flight_count())
+
+
+def _compact(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Merge the small files of the silver table by month. Shows the months that changed."""
+    table = MonthlyFlights(Lake(spark, given.lake).silver)
+    return _flights_in(table, table.compact(given.file_rows))
+
+
+def _sql(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Run a query over the lake's datasets, named like gold.carrier_monthly_delays."""
+    lake = Lake(spark, given.lake)
+    for layer in lake.silver, lake.gold, lake.quarantine:
+        for name in set(layer.names()) - set(feed.CHANGE_KEYS):
+            if name.lower() in given.query.lower():
+                layer.register(name)
+    return spark.sql(given.query)
 
 
 def _gold(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    """Build the gold tables from the silver layer."""
+    """Build the gold tables from the silver table by month."""
     return build_gold(Lake(spark, given.lake))
 
 
@@ -99,10 +125,13 @@ def _daily_totals(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 
 def _follow(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    """Bring a streamed dataset up to date with the reports that have reached an inbox."""
+    """Bring a streamed dataset up to date with the files that have reached an inbox."""
     lake = Lake(spark, given.lake)
-    reports = read_inbox(spark, given.inbox, SCHEMAS["flight_feed"], given.files_per_batch)
-    sink = _FEED_STREAMS[given.dataset](lake, reports)
+    if given.dataset == STREAMED_FLIGHTS:
+        sink = keep_raw_flights(lake, read_csv_inbox(spark, given.inbox, given.files_per_batch))
+    else:
+        reports = read_inbox(spark, given.inbox, SCHEMAS["flight_feed"], given.files_per_batch)
+        sink = _FEED_STREAMS[given.dataset](lake, reports)
     return catch_up(sink, f"{lake.folder}/checkpoints/{given.dataset}")
 
 
@@ -166,8 +195,10 @@ _ARGUMENTS = {
     "lake": {"help": "the folder that holds bronze, silver, gold and quarantine"},
     "year": {"type": int, "help": "the year of the dataset"},
     "paths": {"nargs": "+", "help": "files, or folders of files"},
-    "dataset": {"choices": _FEED_STREAMS, "help": "the dataset to keep up to date"},
-    "inbox": {"help": "the folder in which Parquet files of reports arrive"},
+    "dataset": {"choices": [*_FEED_STREAMS, STREAMED_FLIGHTS], "help": "the dataset to keep"},
+    "inbox": {"help": f"where Parquet reports, or CSV files for {STREAMED_FLIGHTS}, arrive"},
+    "query": {"help": "a statement in Spark SQL"},
+    "--file-rows": {"type": int, "default": FILE_ROWS, "help": "the most rows in one file"},
     "--files-per-batch": {"type": int, "default": 1000, "help": "the most files in one batch"},
     "--months": {"type": _month, "nargs": "+", "help": "such as 2019-12 2020-07"},
     "--lake": {"help": "keep the datasets that the job writes in this lake"},
@@ -193,6 +224,8 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "add-years": (_add_years, [*_FROM_BRONZE, "--years"]),
     "merge-feed": (_merge_feed, ["lake", "paths"]),
     "daily-totals": (_daily_totals, ["lake", "--months"]),
+    "compact": (_compact, ["lake", "--file-rows"]),
+    "sql": (_sql, ["lake", "query"]),
     "follow": (_follow, ["lake", "dataset", "inbox", "--files-per-batch"]),
     "ingest": (_ingest, ["lake", "paths"]),
     "run": (_run, ["job", "data", "--lake"]),
@@ -221,7 +254,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(given.master)
     try:
         result = given.action(spark, given)
-    except (LayoutError, FileNotFoundError) as fault:
+    except (LayoutError, FileNotFoundError, FileExistsError) as fault:
         raise SystemExit(f"{type(fault).__name__}: {fault}") from fault
     if given.output:
         result.write.parquet(given.output)

@@ -4,7 +4,7 @@ Reports come repeatedly, out of order and up to weeks late, and none may be drop
 streams therefore have no watermark, and their results depend on neither arrival order nor batches.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,7 +22,7 @@ from jetstrata.plans import inputs
 from jetstrata.sources.layer import Lake
 from jetstrata.sources.scratch import materialise
 from jetstrata.sources.tables import read_table
-from jetstrata.streaming.runner import replay
+from jetstrata.streaming.runner import replay, replay_home
 from jetstrata.streaming.sinks import Sink, append_to, rewrite, upsert_into
 
 FEED_MESSAGES = "feed_messages"
@@ -31,6 +31,9 @@ HOURLY_DELAYS = "airport_hourly_delays"
 FEED_HEALTH = "feed_health"
 DISRUPTION_EPISODES = "disruption_episodes"
 
+# The datasets that hold changes, and the key by which `current_rows` reads each.
+CHANGE_KEYS = {CURRENT_FLIGHTS: FLIGHT_KEY, HOURLY_DELAYS: (ORIGIN, "hour_start")}
+
 STALE_FROM_DAYS = 2
 EPISODE_GAP = "120 minutes"
 
@@ -80,7 +83,7 @@ def keep_current_flights(lake: Lake, feed: DataFrame) -> Sink:
             *year_and_month(),
         )
     )
-    return upsert_into(lake.silver, CURRENT_FLIGHTS, current, FLIGHT_KEY)
+    return upsert_into(lake.silver, CURRENT_FLIGHTS, current, CHANGE_KEYS[CURRENT_FLIGHTS])
 
 
 def keep_hourly_delays(lake: Lake, feed: DataFrame) -> Sink:
@@ -97,7 +100,7 @@ def keep_hourly_delays(lake: Lake, feed: DataFrame) -> Sink:
         )
         .select("*", *year_and_month("hour_start"))
     )
-    return upsert_into(lake.gold, HOURLY_DELAYS, hourly, [ORIGIN, "hour_start"])
+    return upsert_into(lake.gold, HOURLY_DELAYS, hourly, CHANGE_KEYS[HOURLY_DELAYS])
 
 
 def keep_feed_health(lake: Lake, feed: DataFrame) -> Sink:
@@ -140,46 +143,62 @@ def keep_disruption_episodes(lake: Lake, feed: DataFrame) -> Sink:
     return rewrite(lake.gold, DISRUPTION_EPISODES, episodes)
 
 
-def stream_feed_with_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_with_carriers(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Replay the feed into a silver dataset that has each clean message once, with carrier names.
 
     Different messages about one flight all stay, so the dataset is the history of each flight.
     """
-    keep = partial(keep_clean_messages, Lake(spark), inputs.carriers(spark, data_dir))
-    return replay(read_table(spark, data_dir, "flight_feed"), keep)
+    keep = partial(keep_clean_messages, Lake(spark, lake_dir), inputs.carriers(spark, data_dir))
+    return _replay_feed(spark, data_dir, lake_dir, FEED_MESSAGES, keep)
 
 
-def stream_latest_flight_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_flight_state(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Replay the feed into a table that holds the last report of each flight.
 
     Last means sent last, so the order in which reports arrive does not matter.
     """
-    keep = partial(keep_current_flights, Lake(spark))
-    return replay(read_table(spark, data_dir, "flight_feed"), keep).drop(*YEAR_MONTH)
+    keep = partial(keep_current_flights, Lake(spark, lake_dir))
+    return _replay_feed(spark, data_dir, lake_dir, CURRENT_FLIGHTS, keep).drop(*YEAR_MONTH)
 
 
-def stream_airport_hourly_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_airport_hourly_delays(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Replay the feed into delay figures per origin and hour of departure.
 
     A late message still updates the hour that it belongs to.
     """
-    keep = partial(keep_hourly_delays, Lake(spark))
-    return replay(read_table(spark, data_dir, "flight_feed"), keep).drop(*YEAR_MONTH)
+    keep = partial(keep_hourly_delays, Lake(spark, lake_dir))
+    return _replay_feed(spark, data_dir, lake_dir, HOURLY_DELAYS, keep).drop(*YEAR_MONTH)
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_health(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Replay the feed into counts of deliveries, messages, rejects and stale reports.
 
     Each row covers an hour of sending time, and a new one starts every 15 minutes.
     """
-    keep = partial(keep_feed_health, Lake(spark))
-    return replay(read_table(spark, data_dir, "flight_feed"), keep)
+    keep = partial(keep_feed_health, Lake(spark, lake_dir))
+    return _replay_feed(spark, data_dir, lake_dir, FEED_HEALTH, keep)
 
 
-def stream_disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_disruption_episodes(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Replay the feed into each origin's runs of late departures at most two hours apart.
 
     A single late flight is no episode.
     """
-    keep = partial(keep_disruption_episodes, Lake(spark))
-    return replay(read_table(spark, data_dir, "flight_feed"), keep)
+    keep = partial(keep_disruption_episodes, Lake(spark, lake_dir))
+    return _replay_feed(spark, data_dir, lake_dir, DISRUPTION_EPISODES, keep)
+
+
+def _replay_feed(
+    spark: SparkSession, data_dir: str, lake_dir: str | None, dataset: str, keep: Callable
+) -> DataFrame:
+    return replay(read_table(spark, data_dir, "flight_feed"), keep, replay_home(lake_dir, dataset))

@@ -12,11 +12,33 @@ from jetstrata.operators.conform import RAW_COLUMNS, clean, header_positions
 from jetstrata.operators.lookup import look_up
 from jetstrata.plans.bronze.deliveries import delivered_headers
 from jetstrata.session import local_frame
+from jetstrata.sources.headers import from_header
 from jetstrata.sources.layer import Lake
 from jetstrata.sources.tables import read_table
-from jetstrata.streaming.runner import replay
+from jetstrata.streaming.runner import read_inbox, replay, replay_home
 from jetstrata.streaming.sinks import Sink, append_to
 
+STREAMED_FLIGHTS = "streamed_flights"
+
+
+def read_csv_inbox(spark: SparkSession, inbox: str, files_per_batch: int) -> DataFrame:
+    """`file_name` and the nine raw columns of each line of the CSV files that reach `inbox`.
+
+    Each task looks up the header of the file it is reading, so layouts may differ and a large file
+    is still split. The header line is among the rows, and never cleans to a flight.
+    """
+    lines = read_inbox(spark, inbox, "value string", files_per_batch, "text")
+    uri = F.col("_metadata.file_path")
+    name = F.regexp_extract(uri, "([^/]*)(/part-[^/]*)?$", 1)
+    positions = from_header(uri, lambda names: [*header_positions(names).values()], "array<int>")
+    split = lines.select(
+        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        split_fields(F.col("value")).alias("fields"),
+        positions.alias("at"),
+    )
+    fields = (F.get("fields", F.get("at", n)).alias(raw) for n, raw in enumerate(RAW_COLUMNS))
+    return split.select("file_name", *fields)
+
 
 def lines_as_raw_flights(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """`file_name` and the nine raw columns of each line, found by the header of its own file."""
@@ -31,17 +53,24 @@ def lines_as_raw_flights(lines: DataFrame, headers: Mapping[str, str]) -> DataFr
     return split.select("file_name", *(F.get("fields", raw).alias(raw) for raw in RAW_COLUMNS))
 
 
+def keep_raw_flights(lake: Lake, raw: DataFrame) -> Sink:
+    """Append the clean flights among raw rows with a `file_name` to a table by month, once each."""
+    dated = clean(raw, keep=["file_name"]).select("*", *year_and_month())
+    return append_to(lake.silver, STREAMED_FLIGHTS, dated, by_month=True)
+
+
 def keep_flights_from_files(lake: Lake, headers: Mapping[str, str], lines: DataFrame) -> Sink:
-    """Append the clean records among `lines` to a silver table by month, exactly once."""
-    flights = clean(lines_as_raw_flights(lines, headers), keep=["file_name"])
-    dated = flights.select("*", *year_and_month())
-    return append_to(lake.silver, "streamed_flights", dated, by_month=True)
+    """`keep_raw_flights` for `lines` that come apart from their files' `headers`."""
+    return keep_raw_flights(lake, lines_as_raw_flights(lines, headers))
 
 
-def stream_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_files_to_silver(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Replay the lines of the delivered files into a silver table by month.
 
     Each line is cleaned by the header of its own file and stored once, also across a restart.
     """
-    keep = partial(keep_flights_from_files, Lake(spark), delivered_headers(spark, data_dir))
-    return replay(read_table(spark, data_dir, "flight_lines"), keep)
+    lines, headers = read_table(spark, data_dir, "flight_lines"), delivered_headers(spark, data_dir)
+    keep = partial(keep_flights_from_files, Lake(spark, lake_dir), headers)
+    return replay(lines, keep, replay_home(lake_dir, STREAMED_FLIGHTS))

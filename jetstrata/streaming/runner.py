@@ -2,9 +2,11 @@
 
 import math
 from collections.abc import Callable
+from contextlib import nullcontext
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -34,13 +36,17 @@ _STARTING = Lock()
 
 
 def read_inbox(
-    spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int
+    spark: SparkSession,
+    inbox: str,
+    schema: StructType | str,
+    files_per_batch: int,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """The rows of the Parquet files that are put into `inbox` or its subfolders, as a stream."""
+    """The rows of the files that are put into `inbox` or its subfolders, as a stream."""
     # By default Spark passes over a file that was written a week before the newest one.
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     reader = spark.readStream.schema(schema).options(**options)
-    return reader.parquet(inbox, recursiveFileLookup=True)
+    return reader.load(inbox, file_format, recursiveFileLookup=True)
 
 
 def start(
@@ -49,9 +55,12 @@ def start(
     """Start a stream, or resume it from `checkpoint`. Settings made by the user take precedence.
 
     The first start fixes for good over how many `state_stores` the state is spread. By default
-    that is the session's number of shuffle partitions.
+    that is the session's number of shuffle partitions. A new stream refuses a dataset that exists,
+    since its batches would be taken for those of the stream that wrote it.
     """
     spark = sink.layer.spark
+    if sink.layer.exists(sink.name) and not Storage(spark).exists(checkpoint):
+        raise FileExistsError(f"{sink.name} is kept by another stream")
     with _STARTING, temporary_settings(spark, _settings_for_start(spark, state_stores)):
         return sink.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
@@ -62,28 +71,50 @@ def catch_up(sink: Sink, checkpoint: str, state_stores: int | None = None) -> Da
     return sink.read()
 
 
-def replay(table: DataFrame, keep: Callable[[DataFrame], Sink], batches: int = 3) -> DataFrame:
+def replay(
+    table: DataFrame, keep: Callable[[DataFrame], Sink], home: str | None = None, batches: int = 3
+) -> DataFrame:
     """Send every row of a stored table through a stream, and return the dataset that it keeps.
 
     The stream stops after its first batch and resumes from its checkpoint once the rest has
-    arrived, as one that is run on a schedule does.
+    arrived, as one that is run on a schedule does. Inbox and checkpoint last if they have a `home`.
+    A later replay then continues that stream, and a table that it has had is not sent again.
     """
     spark, storage = table.sparkSession, Storage(table.sparkSession)
-    rows = max(1, table.count())
-    rows_per_file = math.ceil(rows / batches / _tasks_for(spark, rows / batches))
+    content = F.sum(F.xxhash64(*table.columns).cast("decimal(28)")) if home else F.lit(0)
+    rows, checksum = table.agg(F.greatest(F.count("*"), F.lit(1)), content).first()
+    files_per_batch = _tasks_for(spark, rows / batches)
     state_stores = max(_tasks_for(spark, rows), math.ceil(rows / _MOST_ROWS_PER_STATE_STORE))
-    with working_folder(spark) as folder:
-        outbox, inbox = f"{folder}/outbox", f"{folder}/inbox"
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(outbox)
-        files = storage.entries(outbox)
-        per_batch = math.ceil(len(files) / batches)
-        first_files = files[: min(per_batch, spark.sparkContext.defaultParallelism)]
-        for arrivals in (first_files, [storage.entry(outbox)]):
-            for arrival in arrivals:
-                storage.move(arrival.path, f"{inbox}/{arrival.name}")
-            sink = keep(read_inbox(spark, inbox, table.schema, per_batch))
-            dataset = catch_up(sink, f"{folder}/checkpoint", state_stores)
-    return dataset
+
+    with nullcontext(home) if home else working_folder(spark) as folder:
+        delivery, inbox = f"{rows}_{checksum}", f"{folder}/inbox"
+        outbox, checkpoint = f"{folder}/outbox/{delivery}", f"{folder}/checkpoint"
+
+        def run_stream() -> DataFrame:
+            sink = keep(read_inbox(spark, inbox, table.schema, files_per_batch))
+            return catch_up(sink, checkpoint, state_stores)
+
+        if not storage.exists(f"{inbox}/{delivery}"):
+            if not storage.exists(outbox):
+                _write_whole(table, outbox, math.ceil(rows / batches / files_per_batch))
+            files = storage.entries(outbox)
+            files_per_batch = max(math.ceil(len(files) / batches), 1)
+            for file in files[: min(files_per_batch, spark.sparkContext.defaultParallelism)]:
+                storage.move(file.path, f"{inbox}/{file.name}")
+            run_stream()
+            storage.move(outbox, f"{inbox}/{delivery}")
+        return run_stream()
+
+
+def replay_home(lake_dir: str | None, dataset: str) -> str | None:
+    """Where the replay into a dataset keeps its inbox and checkpoint, if the lake is to last."""
+    return lake_dir and f"{lake_dir}/replays/{dataset}"
+
+
+def _write_whole(table: DataFrame, path: str, rows_per_file: int) -> None:
+    with working_folder(table.sparkSession, inside=path.rpartition("/")[0]) as staging:
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{staging}/files")
+        Storage(table.sparkSession).move(f"{staging}/files", path)
 
 
 def _settings_for_start(spark: SparkSession, state_stores: int | None) -> dict[str, str]:

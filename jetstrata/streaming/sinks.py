@@ -4,25 +4,35 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from jetstrata.columns import YEAR_MONTH
-from jetstrata.sources.layer import Layer, gather_months, in_months, months_of
-from jetstrata.sources.scratch import working_folder
+from jetstrata.sources.layer import Layer, gather_months
+
+# So many batches of changes are merged into one, so many of those into one again, and so on.
+MERGED_AT_ONCE = 16
 
 
 class Sink(NamedTuple):
-    """A stream that is ready to start, and the dataset it keeps."""
+    """A stream that is ready to start, and the dataset it keeps. Only changes have a `key`."""
 
     writer: DataStreamWriter
     layer: Layer
     name: str
     schema: StructType
+    key: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The dataset as of the last finished batch."""
-        return self.layer.read(self.name, self.schema)
+        stored = self.layer.read(self.name, self.schema)
+        return current_rows(stored, self.key) if self.key else stored
+
+
+def current_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The table that the changes stored by `upsert_into` add up to."""
+    return _latest(changes, key).drop("batch_id", "slot")
 
 
 def append_to(layer: Layer, name: str, rows: DataFrame, *, by_month: bool = False) -> Sink:
@@ -34,20 +44,36 @@ def append_to(layer: Layer, name: str, rows: DataFrame, *, by_month: bool = Fals
     return Sink(writer.format("parquet").option("path", layer.path(name)), layer, name, rows.schema)
 
 
-def upsert_into(layer: Layer, name: str, totals: DataFrame, key: Sequence[str]) -> Sink:
-    """Replace the rows of an aggregate that a batch changed, rewriting only their months."""
-
-    def merge(batch: DataFrame, _: int) -> None:
-        with working_folder(layer.spark) as folder:
-            # Storing the batch runs the stateful step once, although its result is needed thrice.
-            changed = Layer(layer.spark, folder).write(batch, "changed")
-            if layer.exists(name):
-                stored = layer.read(name, totals.schema).where(in_months(months_of(changed)))
-                changed = changed.unionByName(stored.join(changed, list(key), "left_anti"))
-            layer.replace_months(changed, name)
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(merge)
-    return Sink(writer, layer, name, totals.schema)
+def upsert_into(
+    layer: Layer,
+    name: str,
+    totals: DataFrame,
+    key: Sequence[str],
+    merged_at_once: int = MERGED_AT_ONCE,
+) -> Sink:
+    """Store the rows of an aggregate that each batch changed. `current_rows` takes the latest.
+
+    Batches fill slots as digits fill a counter. Were `merged_at_once` ten, batches 1 to 9 would
+    write the slots 1 to 9, batch 10 would merge those into slot 10, and batch 11 would use slot 1
+    again. So a batch costs about as much as its own changes, the slots stay few, and a repeated
+    batch writes the same rows to the same slot.
+    """
+    schema = totals.withColumn("batch_id", F.lit(0).cast("bigint")).schema
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        number, place = batch_id + 1, 1
+        while number % (place * merged_at_once) == 0:
+            place *= merged_at_once
+        changes = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if place > 1:
+            stored = batch.sparkSession.read.schema(schema).parquet(layer.path(name))
+            since = stored.where((F.col("slot") < place) & (F.col("batch_id") >= number - place))
+            changes = _latest(changes.unionByName(since.drop("slot")), key)
+        slot = number % (place * merged_at_once)
+        changes.write.parquet(f"{layer.path(name)}/slot={slot}", "overwrite")
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(store)
+    return Sink(writer, layer, name, schema, key)
 
 
 def rewrite(layer: Layer, name: str, totals: DataFrame) -> Sink:
@@ -58,3 +84,8 @@ def rewrite(layer: Layer, name: str, totals: DataFrame) -> Sink:
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(store)
     return Sink(writer, layer, name, totals.schema)
+
+
+def _latest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    last = F.max_by(F.struct(*changes.columns), "batch_id").alias("last")
+    return changes.groupBy(*key).agg(last).select("last.*")

@@ -10,7 +10,7 @@ from jetstrata.cli import main
 from jetstrata.columns import CARRIER_NAME, DELAY, YEAR
 from jetstrata.plans.silver.monthly import MonthlyFlights
 from tests.compare import by_sql, rows
-from tests.made_up import BRONZE_FILES, HEADER, RECORD, raw_flight, raw_table, write_files
+from tests.made_up import BRONZE_FILES, HEADER, RECORD, flight, raw_flight, raw_table, write_files
 
 
 @pytest.fixture
@@ -75,10 +75,28 @@ def test_loading_replacing_and_uniting_years(landed, tmp_path):
     assert landed.silver.read("flights").count() == 5 + 1
 
 
-def test_adding_years_merging_the_feed_and_refreshing_totals(spark, landed, tmp_path):
-    main(["add-years", landed.folder, "--years", "2019-2020"])
+def test_changes_reach_gold_in_the_order_of_the_readme(spark, landed, tmp_path):
+    lake, feed = landed.folder, send_correction(spark, tmp_path / "feed", 1)
+    with pytest.raises(SystemExit, match="build silver first"):
+        main(["merge-feed", lake, feed])
+    redelivered = [HEADER, RECORD, *[RECORD.replace("2018", "2019")] * 3]
+    main(["silver", lake, "--years", "2019"])
+    main(["add-years", lake, "--years", "2020"])
+    main(["replace-year", lake, "2019", write_files(tmp_path / "again", {"a.csv": redelivered})])
+    main(["merge-feed", lake, feed])
+    main(["compact", lake])
+    main(["gold", lake])
+    query = "SELECT ano, flights, max_delay FROM gold.carrier_monthly_delays"
+    main(["sql", lake, query, "--output", str(tmp_path / "answer")])
+    answer = spark.read.parquet(str(tmp_path / "answer"))
+    assert rows(answer) == [(2018, 1, 45), (2019, 3, 0), (2020, 1, 0)]
+
+
+def test_refreshing_totals_and_building_silver_again_keep_corrections(spark, landed, tmp_path):
+    main(["silver", landed.folder, "--years", "2019-2020"])
     main(["daily-totals", landed.folder])
     main(["merge-feed", landed.folder, send_correction(spark, tmp_path / "feed", 1)])
+    main(["silver", landed.folder, "--years", "2019"])
     assert rows(MonthlyFlights(landed.silver).read().select(YEAR, DELAY)) == [(2018, 45), (2020, 0)]
 
     main(["daily-totals", landed.folder, "--months", "2018-05"])
@@ -86,6 +104,18 @@ def test_adding_years_merging_the_feed_and_refreshing_totals(spark, landed, tmp_
     assert rows(totals) == [(2018, 45, True), (2020, 0, False)]
 
 
+def test_following_csv_files_with_different_headers_across_a_restart(lake, tmp_path):
+    def backwards(line):
+        return ",".join(line.split(",")[::-1])
+
+    files = {"a b.csv": [HEADER, RECORD], "c.csv": [backwards(HEADER), backwards(RECORD), "cut"]}
+    for name, lines in files.items():
+        inbox = write_files(tmp_path / "inbox", {name: lines})
+        main(["follow", lake.folder, "streamed_flights", inbox])
+    stored = lake.silver.read("streamed_flights")
+    assert rows(stored) == [(name, *flight(), 2018, 5) for name in files]
+
+
 def test_following_an_inbox_over_several_runs(spark, landed, tmp_path):
     main(["silver", landed.folder, "--years", "2019"])
     for message_id in (1, 1, 2):

@@ -5,6 +5,7 @@ from datetime import datetime
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from jetstrata.columns import CARRIER, CARRIER_NAME, DELAY
@@ -13,9 +14,9 @@ from jetstrata.sources.tables import SCHEMAS
 from jetstrata.streaming import feed
 from jetstrata.streaming.files import keep_flights_from_files
 from jetstrata.streaming.runner import catch_up, read_inbox, replay
-from jetstrata.streaming.sinks import append_to
+from jetstrata.streaming.sinks import append_to, upsert_into
 from tests.compare import files_under, rows
-from tests.made_up import HEADER, RECORD, flight, raw_flight, raw_table
+from tests.made_up import HEADER, RECORD, flight, raw_flight, raw_table, write_delivery
 
 
 class ScheduledStream:
@@ -32,6 +33,9 @@ class ScheduledStream:
         if written_at:
             [file] = files_under(self.inbox) - earlier
             os.utime(file, (written_at.timestamp(),) * 2)
+        return self.resume()
+
+    def resume(self):
         incoming = read_inbox(self.spark, self.inbox, SCHEMAS[self.table], files_per_batch=1)
         return catch_up(self.keep(incoming), self.checkpoint, state_stores=2)
 
@@ -78,6 +82,39 @@ def test_an_older_report_that_comes_later_does_not_become_current(lake):
     assert rows(stream.deliver(older, newer).select(*columns)) == [(1, 30, 2, 10)]
 
 
+def test_rows_written_follow_rows_changed_and_a_repeated_batch_changes_nothing(spark, lake):
+    def keep(reports):
+        counts = reports.groupBy("message_id").count()
+        return upsert_into(lake.silver, "counts", counts, ["message_id"], merged_at_once=3)
+
+    stream, written = ScheduledStream(lake, keep), []
+    for number in range(1, 11):
+        before = files_under(lake.silver.folder)
+        table = stream.deliver(report(0), report(number))
+        assert rows(table) == [(0, number), *((earlier, 1) for earlier in range(1, number + 1))]
+        new_files = files_under(lake.silver.folder) - before
+        written.append(sum(pq.read_metadata(file).num_rows for file in new_files))
+        if number == 9:
+            stored = rows(lake.silver.read("counts"))
+            stream.crash_before_commit()
+            stream.resume()
+            assert rows(lake.silver.read("counts")) == stored
+    # Every third batch takes in the two before it, and the ninth all eight.
+    assert written == [2, 2, 4, 2, 2, 4, 2, 2, 10, 2]
+
+
+def test_a_replay_into_a_lasting_lake_goes_on_where_it_stopped(spark, lake, tmp_path_factory):
+    first, second = (
+        write_delivery(tmp_path_factory.mktemp("feed"), {"flight_feed": [report(message_id)]})
+        for message_id in (1, 2)
+    )
+    for data_dir, deliveries in (first, 1), (first, 1), (second, 2):
+        health = feed.stream_feed_health(spark, data_dir, lake.folder)
+        assert rows(health.select("deliveries").distinct()) == [(deliveries,)]
+    with pytest.raises(FileExistsError, match="another stream"):
+        ScheduledStream(lake, partial(feed.keep_feed_health, lake)).deliver(report(3))
+
+
 def test_a_late_report_joins_two_episodes_across_gaps_of_exactly_two_hours(lake):
     def left_at(*clocks):
         return [report(int(clock), dep_time=clock, dep_delay="20") for clock in clocks]
