@@ -3,10 +3,3 @@
 The operators take DataFrames of documents with an integer `doc_id` and a string `text`. `jobs`
 applies each of them to the tables of a data folder. Nothing else in the library needs this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The array code travels with the tasks, so executors need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

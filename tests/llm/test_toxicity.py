@@ -63,4 +63,5 @@ def test_empty_tables_and_labels_that_teach_nothing(spark):
     blank = train_toxicity_model(documents(spark, []), labels(spark, []))
     assert rows(score_toxicity(docs, blank)) == [(1, 0.5), (2, 0.5)]
     assert score_toxicity(documents(spark, []), blank).collect() == []
-    assert without_toxic(docs, train_toxicity_model(docs, labels(spark, [(1, 0), (2, 1)]))).count() == 2
+    clueless = train_toxicity_model(docs, labels(spark, [(1, 0), (2, 1)]))
+    assert without_toxic(docs, clueless).count() == 2
