@@ -21,7 +21,7 @@ SCORE_UNIT = 2.0**-24
 BLOCK_DOCS = 8
 
 # A list is long if it has at least one in so many documents of the shard.
-_LONG_LIST_SHARE = 12
+_LONG_LIST_SHARE = 6
 
 
 @dataclass(frozen=True)
