@@ -46,8 +46,9 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The group of near copies that each document belongs to, and whether it is the one to keep."""
-    return find_near_duplicates(read_corpus_table(spark, sf_dir, "documents"))
+    """Each document's group of copies that are 85 percent alike, and if it is the one to keep."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    return find_near_duplicates(docs, similarity_percent=85)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

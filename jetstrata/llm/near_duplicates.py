@@ -11,7 +11,8 @@
 5. The links are closed into components.
 
 Nothing is capped, so two documents that share a bucket and are similar end in one component. With
-the default bands, a pair at exactly 85 percent shares no bucket about three times in ten million.
+the default bands, a pair at exactly 85 percent shares no bucket about three times in ten million,
+and one at 80 percent about six times in a hundred thousand.
 """
 
 import hashlib
@@ -31,7 +32,7 @@ from jetstrata.llm.sketch import band_keys, shingle_sets, sketches
 from jetstrata.sources.scratch import working_folder
 
 SHINGLE_WORDS = 5
-SIMILARITY_PERCENT = 85
+SIMILARITY_PERCENT = 80
 BANDS = 32
 BAND_ROWS = 6
 

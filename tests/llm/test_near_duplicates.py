@@ -49,7 +49,7 @@ def corpus():
 @pytest.mark.parametrize("settings", [{}, {"tile_shingles": 300, "band_rows": 2}])
 def test_components_are_those_of_all_similar_pairs(spark, settings):
     given = corpus()
-    found = rows(find_near_duplicates(documents(spark, given), **settings))
+    found = rows(find_near_duplicates(documents(spark, given), 85, **settings))
     assert found == [(None, 96, None, True), *by_brute_force(identified(given))]
 
 
