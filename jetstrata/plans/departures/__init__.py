@@ -13,6 +13,7 @@ from jetstrata.plans.departures.last_flights import (
     late_departures_sorted,
     worst_delays_per_airport,
 )
+from jetstrata.plans.departures.rotations import aircraft_delay_chains, late_aircraft_claims
 from jetstrata.plans.departures.timing import (
     airport_connection_counts,
     cancelled_next_departure,
@@ -21,6 +22,7 @@ from jetstrata.plans.departures.timing import (
 )
 
 __all__ = [
+    "aircraft_delay_chains",
     "airport_connection_counts",
     "airport_delay_percentiles",
     "airport_rolling_delay",
@@ -31,6 +33,7 @@ __all__ = [
     "knock_on_delay_chains",
     "last_flights_each_year",
     "last_flights_of_2019",
+    "late_aircraft_claims",
     "late_departures_sorted",
     "late_streaks",
     "worst_delays_per_airport",

@@ -6,6 +6,7 @@ report_rows AS (
     FROM flights_narrow
     UNION ALL BY NAME
     SELECT * RENAME (op_unique_carrier AS op_carrier), 'flight_feed' AS table_name FROM flight_feed
+    UNION ALL BY NAME SELECT *, 'aircraft_legs' AS table_name FROM aircraft_legs
 ),
 split_lines AS (
     SELECT *, list_transform(
@@ -142,6 +143,35 @@ merged_flights AS (
         aeroporto_destino
     )
 ),
+flown_legs AS (
+    SELECT report_id, upper(trim(tail_num, ' ')) AS tail_num, flight.*, ano,
+        data_do_voo + strptime(crs_dep_time_hhmm, '%H%M')::TIME AS due_at,
+        coalesce(arr_delay_int, 0) AS arrival_delay, late_aircraft_delay_int AS claimed
+    FROM judged_rows
+    WHERE table_name = 'aircraft_legs' AND (
+        data_do_voo || codigo_operadora_do_voo || numero_de_voo_da_operadora || aeroporto_origem
+        || aeroporto_destino || crs_dep_time_hhmm
+    ) IS NOT NULL
+    QUALIFY report_id = max(report_id) OVER (
+        PARTITION BY data_do_voo, codigo_operadora_do_voo, numero_de_voo_da_operadora,
+            aeroporto_origem, aeroporto_destino, crs_dep_time_hhmm
+    ) AND trim(tail_num, ' ') <> '' AND cancelled_int IS DISTINCT FROM 1
+),
+aircraft_claims AS (
+    SELECT leg.*, earlier.report_id AS inbound, greatest(0, least(
+        leg.claimed, coalesce(leg.atraso_na_partida, 0), coalesce(earlier.arrival_delay, 0)
+    )) AS supported
+    FROM (
+        SELECT *, (
+            SELECT report_id FROM flown_legs WHERE tail_num = own.tail_num AND due_at < own.due_at
+            ORDER BY due_at DESC, report_id LIMIT 1
+        ) AS previous_id
+        FROM flown_legs AS own WHERE claimed > 0
+    ) AS leg
+    LEFT JOIN flown_legs AS earlier ON earlier.report_id = previous_id
+        AND earlier.aeroporto_destino = leg.aeroporto_origem
+        AND earlier.due_at >= leg.due_at - INTERVAL 1 DAY
+),
 carriers AS (
     SELECT DISTINCT code AS codigo_operadora_do_voo, description AS nome_operadora
     FROM carriers_raw WHERE code <> '' AND description <> ''
