@@ -25,7 +25,7 @@ _SPACING = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 # Every bag has this many empty entries, so that one chance n-gram cannot sway a tiny text.
-_PADDING = 400
+_PADDING = 1600
 # A bucket gets an embedding if its log-likelihood ratio reaches this, and is among so many best.
 _LEAST_EVIDENCE = 6.0
 _VOCABULARY = 2**15
