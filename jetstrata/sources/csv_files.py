@@ -15,10 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jetstrata.functions.csv_text import DIALECT, is_blank, positional_names, text_schema
+from jetstrata.functions.csv_text import (
+    DIALECT,
+    is_blank,
+    positional_names,
+    split_fields,
+    text_schema,
+)
 from jetstrata.session import local_frame
 from jetstrata.sources.filesystem import Storage
-from jetstrata.sources.headers import from_header
+from jetstrata.sources.headers import can_open, from_header
 
 # Given a header's names, says at which position each wanted column stands, or None if it is absent.
 type ColumnFinder = Callable[[Sequence[str]], Mapping[str, int | None]]
@@ -64,8 +70,8 @@ def read_headers(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     roots = list(map(Storage(spark).entry, paths))
     named = {root.name for root in roots if not root.is_folder}
     below = spark.read.text(_literally(root.path for root in roots), recursiveFileLookup=True)
-    files = {}
-    for uri in below.inputFiles():
+    files, uris = {}, below.inputFiles()
+    for uri in uris:
         folder, _, name = unquote(uri).rpartition("/")
         in_parts = name.startswith("part-") and name not in named
         path = folder if in_parts else f"{folder}/{name}"
@@ -73,7 +79,11 @@ def read_headers(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     schema = "name string, path string, uri string, in_parts boolean"
     tasks = len(files) // _HEADERS_WORTH_A_TASK + 1
     listing = local_frame(spark, files.values(), schema).coalesce(tasks)
-    return listing.select("name", "path", from_header(F.col("uri")).alias("columns"), "in_parts")
+    if not uris or can_open(uris[0]):
+        headed = listing.withColumn("columns", from_header(F.col("uri")))
+    else:
+        headed = _with_scanned_headers(listing, below)
+    return headed.select(*CsvFile._fields)
 
 
 def read_csv(
@@ -162,6 +172,19 @@ def _name_of_file(files: Sequence[CsvFile]) -> Column:
     return lookup[F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))]
 
 
+def _with_scanned_headers(listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each file's `columns` from a scan of all `lines`, which any storage allows."""
+    line = F.col("value")
+    opening = lines.where((F.col("_metadata.file_block_start") == 0) & ~line.rlike(SKIPPED_LINE))
+    numbered = opening.select(F.input_file_name(), F.monotonically_increasing_id(), line)
+    firsts = numbered.toDF("uri", "number", "line").groupBy("uri").agg(F.min_by("line", "number"))
+    names = F.transform(
+        split_fields(F.coalesce("header", F.lit(""))),
+        lambda name, place: F.when(name == "", F.format_string("_c%d", place)).otherwise(name),
+    )
+    return listing.join(firsts.toDF("uri", "header"), "uri", "left").withColumn("columns", names)
+
+
 def _literally(paths: Iterable[str]) -> list[str]:
     """The paths with the characters escaped that Spark would take for a pattern."""
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]

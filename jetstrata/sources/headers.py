@@ -4,7 +4,7 @@ import io
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -29,8 +29,21 @@ def from_header(
     return read_headers(uri)
 
 
+def can_open(uri: str) -> bool:
+    """Whether `from_header` reaches a file. Some storage is set up for Spark's readers alone."""
+    try:
+        files, path = _locate(uri)
+        return files.get_file_info(path).type == FileType.File
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def _first_line(uri: str) -> str:
     """The first line of a text file that is not blank, or '' if there is none."""
-    files, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    files, path = _locate(uri)
     with io.TextIOWrapper(files.open_input_stream(path), "utf-8-sig", "replace") as lines:
         return next((line.rstrip("\n") for line in lines if line.strip()), "")

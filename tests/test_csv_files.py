@@ -63,6 +63,13 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_headers_on_storage_that_only_spark_can_open(spark, tmp_path):
+    write_files(tmp_path, {"x y.csv": ["", ",b,a", "0,2,1"], "z.csv": ["a", "5"], "void": []})
+    with temporary_settings(spark, {"fs.viewfs.mounttable.lake.link./in": tmp_path.as_uri()}):
+        found = read_a_and_b(spark, "viewfs://lake/in")
+    assert found == [("x y.csv", "1", "2"), ("z.csv", "5", None)]
+
+
 def test_short_lines_are_filled_long_ones_cut_and_blank_ones_skipped(spark, tmp_path):
     write_files(tmp_path, {"x": ["a,b", "1", "", "2,3,4", "  ", '"",\\N', "a,b"]})
     found = [record[1:] for record in read_a_and_b(spark, tmp_path)]
