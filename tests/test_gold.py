@@ -2,9 +2,9 @@
 
 import pytest
 
-from jetstrata.columns import CARRIER, CARRIER_NAME
+from jetstrata.columns import CARRIER, CARRIER_NAME, DATE
 from jetstrata.plans import gold, inputs
-from jetstrata.plans.gold import carriers, dashboards
+from jetstrata.plans.gold import carriers, dashboards, traffic
 from jetstrata.session import local_frame
 from jetstrata.sources.layer import RowCountError
 from tests.compare import rows
@@ -82,3 +82,27 @@ def test_a_resent_file_replaces_its_own_rows_whatever_their_dates(spark, tmp_pat
     }
     delays = gold.lake_changes_to_gold(spark, write_delivery(tmp_path, tables))
     assert rows(delays.select("ano", "flights", "late_flights")) == [(2018, 2, 1), (2020, 1, 0)]
+
+
+def test_delay_bands_and_the_hour_in_which_a_flight_was_due(spark):
+    left = {"05:59": -1, "06:14": 14, "06:15": 15, "06:59": 59, "07:00": 60, "09:00": 180}
+    flown = [flight(clock=clock, delay=delay) for clock, delay in (left | {"00:10": 20}).items()]
+    assert rows(dashboards.weekday_hour_delays(flights(spark, flown))) == [
+        (2, 6, 6, 1, 1, 2, 1, 1, 54.5),
+        (2, 23, 1, 0, 0, 1, 0, 0, 20.0),
+    ]
+
+
+def test_routes_airports_and_totals_of_three_flights(spark):
+    flown = flights(
+        spark,
+        [flight(carrier="B", delay=10), flight(carrier="A", delay=20), flight(route="AAA AAA")],
+    )
+    assert rows(traffic.route_summary(flown)) == [
+        (2018, "AAA", "AAA", 1, 1, 400, 60.0, 0.0, "X1", 1.0),
+        (2018, "AAA", "BBB", 2, 2, 800, 60.0, 15.0, "A", 0.5),
+    ]
+    airports = traffic.airport_traffic(flown).drop(DATE)
+    assert rows(airports) == [("AAA", 3, 1, 3, 10.0), ("BBB", 0, 2, 2, None)]
+    grand_total = dashboards.delay_cube(flown).where("total_level = 7")
+    assert rows(grand_total) == [(7, None, None, None, 3, 1, 10.0, 2)]

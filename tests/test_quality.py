@@ -4,12 +4,16 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from jetstrata.columns import AIR_TIME
 from jetstrata.functions.encoding import REPLACEMENT_CHARACTER, repair_encoding
 from jetstrata.plans import inputs, quality
+from jetstrata.plans.quality.cleaning_loss import loss_by_carrier, sort_out
+from jetstrata.plans.quality.duplicates import conflicting_reports
+from jetstrata.plans.quality.plausibility import implausible_air_times
 from jetstrata.plans.silver.yearly import ALL_FLIGHTS
 from jetstrata.session import local_frame
 from tests.compare import by_sql, rows
-from tests.made_up import garble
+from tests.made_up import flight, flights, garble, raw_flight, raw_table
 
 
 def plainly_repaired(text):
@@ -47,3 +51,33 @@ def test_every_raw_row_ends_in_silver_or_in_quarantine(spark, awkward_dir, lake)
     kept = lake.silver.read(ALL_FLIGHTS).count()
     assert min(kept, rejected) > 0
     assert kept + rejected == inputs.raw_flights(spark, awkward_dir).count()
+
+
+def test_each_lost_row_is_put_down_to_its_first_reason(spark):
+    changes = [
+        {"cancelled": "1.0"},
+        {"cancelled": "1.0", "diverted": "1.0", "dep_time": "2400.0"},
+        {"diverted": "1.0", "air_time": ""},
+        {"dep_time": "2400.0"},
+        {"fl_date": "2018-02-30", "dest": None, "distance": "1e3"},
+    ]
+    raw = raw_table(spark, "flights_wide", [raw_flight(**change) for change in changes])
+    assert rows(loss_by_carrier(raw)) == [("2018.csv", "X1", 5, 1, 1, 1, 1, 1, 0.8)]
+    assert rows(sort_out(raw).select("rejected.missing_fields", "rejected.unreadable_fields")) == [
+        (None, None),
+        *[("", "dep_time")] * 2,
+        ("air_time", ""),
+        ("dest", "fl_date,distance"),
+    ]
+
+
+def test_copies_are_no_conflict_but_differing_reports_are(spark):
+    reports = [*[flight(number=2)] * 3, flight(delay=5), flight(delay=5), flight(delay=-1)]
+    assert rows(conflicting_reports(flights(spark, reports))) == [(*flight()[:5], 2, 3, -1, 5)]
+
+
+def test_an_air_time_is_implausible_only_beyond_ten_deviations(spark):
+    usual = [flight(air=air) for air in (49, 50, 60, 60, 60, 60, 60, 70, 71)]
+    too_few = [flight(route="AAA CCC", air=air) for air in (60, 60, 60, 999)]
+    outliers = implausible_air_times(flights(spark, usual + too_few))
+    assert rows(outliers.select(AIR_TIME)) == [(49,), (71,)]
