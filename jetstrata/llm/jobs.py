@@ -1,6 +1,6 @@
-"""Each operator applied to the whole tables of a data folder, with one report row per input row.
+"""Each operator applied to the whole tables of a data folder.
 
-The reports hold counts and digests instead of texts, so two runs are cheap to compare.
+Most reports hold counts and digests instead of texts, so two runs are cheap to compare.
 """
 
 from collections.abc import Sequence
@@ -23,6 +23,19 @@ from jetstrata.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity_mo
 from jetstrata.llm.warc import read_archives, write_archives
 from jetstrata.sources.scratch import new_folder
 
+__all__ = [
+    "archived_pages",
+    "contamination_report",
+    "most_similar_documents",
+    "near_duplicate_groups",
+    "personal_data_report",
+    "repeated_lines_report",
+    "repeated_passages_report",
+    "secrets_report",
+    "token_round_trip",
+    "toxicity_scores",
+]
+
 
 def archived_pages(spark: SparkSession, sf_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Archive all pages, read the archives back, and place each capture in the merged index."""

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from jetstrata.llm import jobs
+from jetstrata.llm.__main__ import main
 from jetstrata.llm.bpe import DEFAULT_VOCABULARY
 from jetstrata.llm.corpus import SCHEMAS, read_corpus_table, store
 from tests.compare import rows
@@ -106,13 +107,14 @@ def test_most_similar_documents(spark, corpus_dir, texts):
     assert rows(jobs.most_similar_documents(spark, corpus_dir)) == expected
 
 
-def test_token_round_trip(spark, corpus_dir, texts, library):
+def test_token_round_trip_from_the_command_line(spark, corpus_dir, texts, library, tmp_path):
     def expected(text):
         ids = library.encode(text, add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
         return len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(decoded.encode())
 
-    found = rows(jobs.token_round_trip(spark, corpus_dir))
+    main(["token_round_trip", corpus_dir, str(tmp_path / "report")])
+    found = rows(spark.read.parquet(str(tmp_path / "report")))
     assert found == [(doc_id, *expected(text)) for doc_id, text in texts.items()]
 
 
