@@ -100,7 +100,7 @@ def passes_check(kind: Column, value: Column) -> Column:
 
 
 def labelers(gazetteer: Gazetteer) -> dict[str, Column]:
-    """Each labeler by name: three of patterns, three of the gazetteer and two of context."""
+    """Each labeler by name: three of patterns, four of the gazetteer and two of context."""
     kind, value, before = F.col("kind"), F.col("value"), F.lower("before")
     words = F.regexp_extract_all(F.lower(value), F.lit(r"\p{L}+"), 0)
     last_word = F.try_element_at(words, F.lit(-1))
@@ -112,10 +112,7 @@ def labelers(gazetteer: Gazetteer) -> dict[str, Column]:
         return F.array_contains(_literal(known), last_word)
 
     layouts = {name: value.rlike(layout) for name, layout in _LAYOUTS.items()}
-    starts = {
-        "name": has_any(gazetteer.given_names),
-        "card": F.exists(_literal(gazetteer.card_prefixes), lambda known: value.startswith(known)),
-    }
+    issued = F.exists(_literal(gazetteer.card_prefixes), lambda known: value.startswith(known))
     ends = {
         "name": ends_with(gazetteer.family_names),
         "address": ends_with(gazetteer.street_types),
@@ -127,8 +124,9 @@ def labelers(gazetteer: Gazetteer) -> dict[str, Column]:
     return {
         "layout": _vote(_by_kind(kind, layouts), 1, -1),
         "check": _vote(passes_check(kind, value), 1, -1),
-        "repetition": _vote(value.rlike(r"^(?:(\p{L}++)(?: \1)++|\D*+(\d)(?:\D|\2)*+)$"), -1),
-        "known_start": _vote(_by_kind(kind, starts), 1),
+        "repetition": _vote(value.rlike(r"^(?:(\p{L}++)(?: \1)++|\W*+(\d)(?:\W|\2)*+)$"), -1),
+        "given_name": _vote((kind == "name") & has_any(gazetteer.given_names), 1),
+        "card_issuer": _vote((kind == "card") & (F.length(value) >= 13) & issued, 1),
         "known_end": _vote(_by_kind(kind, ends), 1),
         "impersonal_word": _vote((kind == "name") & has_any(gazetteer.impersonal_words), -1),
         "cue": _vote(_by_kind(kind, cues), 1),
