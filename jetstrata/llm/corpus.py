@@ -18,6 +18,11 @@ SCHEMAS = {
 
 SPANS = "array<struct<start: int, end: int>>"
 
+_WHILE_STORING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the corpus, under its declared schema."""
@@ -25,9 +30,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write `frame` to shared scratch, and let Spark drop the shuffle files that led to it."""
-    release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with temporary_settings(frame.sparkSession, release):
+    """Write `frame` to shared scratch, and let Spark drop the shuffle files that led to it.
+
+    Store an aggregate before joining it back to its rows. Spark splits the hot keys of a join only
+    if both sides come straight from a shuffle, and broadcasts a side only if it knows it is small.
+    """
+    with temporary_settings(frame.sparkSession, _WHILE_STORING):
         return materialise(frame, folder)
 
 
@@ -50,6 +58,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", body: str = "text") ->
     repeated = ids.groupBy("id").count().where("count > 1")
     if repeated.isEmpty():
         return rows
+    repeated = store(repeated)
     packed = rows.select(F.col(key).alias("id"), F.struct("*").alias("row"))
     greatest = F.max_by("row", F.struct(F.col("row")[body], F.to_json("row"))).alias("row")
     chosen = packed.join(repeated, "id", "left_semi").groupBy("id").agg(greatest)
