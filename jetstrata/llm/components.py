@@ -19,24 +19,24 @@ def connected_components(links: DataFrame, scratch: str | None = None) -> DataFr
     ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     edges = links.where("a != b").select(*ends)
     while True:
-        edges = store(_small_star(_large_star(edges)), scratch)
+        edges = store(_small_star(_large_star(edges, scratch), scratch), scratch)
         if _are_stars(edges):
             return edges
 
 
-def _least_below(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+def _least_below(edges: DataFrame, scratch: str | None) -> DataFrame:
+    return store(edges.groupBy("node").agg(F.min("root").alias("least")), scratch)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: str | None) -> DataFrame:
     """Every node hands its greater neighbours to its least one."""
-    above = edges.join(_least_below(edges).withColumnRenamed("node", "root"), "root", "left")
+    above = edges.join(_least_below(edges, scratch).toDF("root", "least"), "root", "left")
     return above.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scratch: str | None) -> DataFrame:
     """Every node links itself and its lesser neighbours to the least of them."""
-    below = edges.join(_least_below(edges), "node")
+    below = edges.join(_least_below(edges, scratch), "node")
     return below.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 

@@ -115,11 +115,12 @@ def _sketch(
 def _circles(distinct: DataFrame, scratch: str) -> DataFrame:
     """Each `node` with the `pivot` of each of its buckets: the member in the fullest buckets."""
     entries = distinct.select("node", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1")
+    shared = store(entries.groupBy("bucket").count().where("count > 1"), scratch)
     members = store(entries.join(shared, "bucket"), scratch)
     rated = members.withColumn("centrality", F.sum("count").over(Window.partitionBy("node")))
     pivots = rated.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).node.alias("pivot"))
-    return members.join(pivots, "bucket").where("node != pivot").select("pivot", "node").distinct()
+    led = members.join(store(pivots, scratch), "bucket")
+    return led.where("node != pivot").select("pivot", "node").distinct()
 
 
 def _shingle_sets(texts: DataFrame, circles: DataFrame, shingle_words: int) -> DataFrame:
@@ -144,7 +145,7 @@ def _similar(
 
 def _compare_with_pivots(circles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """What each member has `added` to its pivot's set or is `missing`, and if it is `linked`."""
-    pairs = circles.join(sets.toDF("pivot", "centre"), "pivot").join(sets, "node")
+    pairs = circles.join(sets, "node").join(sets.toDF("pivot", "centre"), "pivot")
     compared = pairs.select(
         "pivot",
         "node",
@@ -161,7 +162,7 @@ def _links_beside_pivots(
     members: DataFrame, percent: int, tile_shingles: int, scratch: str
 ) -> DataFrame:
     """Links within circles of which at least one end is not linked to the pivot."""
-    hopeful = store(_able_to_link(members, percent), scratch)
+    hopeful = store(_able_to_link(members, percent, scratch), scratch)
     deviation, outside = F.concat("added", "missing"), ~F.col("linked")
     load = F.greatest(F.size(deviation) / tile_shingles, F.lit(1 / _TILE_MEMBERS))
     layouts = hopeful.groupBy("pivot").agg(
@@ -169,7 +170,7 @@ def _links_beside_pivots(
         F.ceil(F.sum(load * (~outside).cast("int"))).alias("inner"),
         F.count("*").alias("members"),
     )
-    dealt = hopeful.join(layouts.where("outer > 0 AND members > 1"), "pivot")
+    dealt = hopeful.join(store(layouts.where("outer > 0 AND members > 1"), scratch), "pivot")
 
     # Blocks of outsiders come first, and meet every block. The others are connected already.
     outer, inner, lot = F.col("outer"), F.col("inner"), F.xxhash64("node")
@@ -183,15 +184,16 @@ def _links_beside_pivots(
         block.alias("block"),
         F.explode(meets).alias("other"),
     )
-    tiles = tiled.groupBy("pivot", F.least("block", "other"), F.greatest("block", "other"))
+    place = F.struct("pivot", F.least("block", "other"), F.greatest("block", "other"))
+    tiles = tiled.withColumn("place", place).groupBy("place")
     return tiles.applyInArrow(lambda tile: _link_tile(tile, percent), "a long, b long")
 
 
-def _able_to_link(members: DataFrame, percent: int) -> DataFrame:
+def _able_to_link(members: DataFrame, percent: int, scratch: str) -> DataFrame:
     """Members of unsettled circles, less those with too many shingles that no other member has."""
     settled = (F.bool_and("linked") | (F.count("*") < 2)).alias("settled")
     circles = members.groupBy("pivot").agg(F.min("size").alias("smallest"), settled)
-    unsettled = members.join(circles.where("NOT settled"), "pivot")
+    unsettled = store(members.join(store(circles.where("NOT settled"), scratch), "pivot"), scratch)
     holders = (
         unsettled.select("pivot", "node", F.explode("added").alias("shingle"))
         .groupBy("pivot", "shingle")
