@@ -57,7 +57,8 @@ def _repeated_spans(docs: DataFrame, window_lines: int) -> DataFrame:
         windows = store(_windows(docs, window_lines), scratch)
         place = F.struct("doc_id", "line")
         firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-        repeats = windows.join(firsts.where("n > 1"), "window").where(place != F.col("first"))
+        repeated = store(firsts.where("n > 1"), scratch)
+        repeats = windows.join(repeated, "window").where(place != F.col("first"))
         covered = F.flatten(F.collect_list(F.sequence("line", F.col("line") + window_lines - 1)))
         lines = repeats.groupBy("doc_id").agg(F.sort_array(F.array_distinct(covered)).alias("at"))
         return store(lines.select("doc_id", runs_of(F.col("at")).alias("removed")))
