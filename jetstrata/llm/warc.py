@@ -127,7 +127,8 @@ def _revisits(records: DataFrame, from_bytes: int, scratch: str) -> DataFrame:
     page = F.struct("page_id", "url", "fetched").alias("page")
     contents = store(large.select(F.unhex(F.sha2("payload", 256)).alias("content"), page), scratch)
     latest = F.max("page").alias("original"), F.count("*").alias("pages")
-    copies = contents.join(contents.groupBy("content").agg(*latest).where("pages > 1"), "content")
+    originals = store(contents.groupBy("content").agg(*latest).where("pages > 1"), scratch)
+    copies = contents.join(originals, "content")
     return store(copies.where("page != original").select("page.page_id", "original"), scratch)
 
 
