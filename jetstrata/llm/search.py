@@ -9,7 +9,7 @@ others prune from their start and return hardly more than the final results.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -112,24 +112,23 @@ def search(
     damping = k1 * (1 - b), k1 * b * n_docs / n_words if n_words else 0.0
     first_wave = F.pmod(F.xxhash64("shard"), F.lit(_FIRST_WAVE_SHARE)) == 0
 
-    with working_folder(spark) as scratch:
+    with working_folder(spark) as scratch, working_folder(spark) as hits_dir:
 
-        def best_in(shards: DataFrame, block: _QueryBlock) -> DataFrame:
+        def store_best(shards: DataFrame, block: _QueryBlock) -> DataFrame:
             shared = share(spark, block)
             lists = shards.mapInArrow(
                 partial(_search_batches, shared, k, damping),
                 "query_id long, doc_id array<long>, units array<long>",
             )
             hits = lists.select("query_id", F.inline(F.arrays_zip("doc_id", "units")))
-            best = store(_top(hits, k), scratch)
+            best = store(_top(hits, k), hits_dir)
             shared.destroy()
             return best
 
-        found = [spark.createDataFrame([], f"{_HITS}, rank int")]
         for block in _query_blocks(queries, index, n_docs or 0, block_terms, scratch):
-            early = best_in(index.shards.where(first_wave), block)
-            found += early, best_in(index.shards.where(~first_wave), _raised(block, early, k))
-        merged = _top(reduce(DataFrame.union, found), k)
+            early = store_best(index.shards.where(first_wave), block)
+            store_best(index.shards.where(~first_wave), _raised(block, early, k))
+        merged = _top(spark.read.schema(_HITS).parquet(hits_dir, recursiveFileLookup=True), k)
         score = F.col("units") * (SCORE_UNIT * (k1 + 1))
         return store(merged.select("query_id", "rank", "doc_id", score.alias("score")))
 
