@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it kept, and its result is written as Parquet before the next
 one starts, so a lost executor costs at most the work of the running stage.
+
+All stages work on whole texts of any length, and give no rows for no rows. The first four pass any
+other column through unchanged, whatever its name and also if it is null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
