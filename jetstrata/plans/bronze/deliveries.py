@@ -19,7 +19,7 @@ from jetstrata.plans.bronze.folder import (
 )
 from jetstrata.plans.inputs import FLIGHT_TABLES, YEARS, delivered_file
 from jetstrata.session import run_concurrently
-from jetstrata.sources.csv_files import CsvFile, list_csv_files
+from jetstrata.sources.csv_files import CsvFile, list_csv_files, read_headers
 from jetstrata.sources.filesystem import Storage
 from jetstrata.sources.landing import land_lines, land_rows, land_table
 from jetstrata.sources.scratch import working_folder
@@ -75,7 +75,7 @@ def land_flight_tables(
         land_rows(rows.toDF(*header), "SOURCE_FILE", names, f"{folder}/{layout}")
 
     run_concurrently(spark, land_layout, FLIGHT_TABLES)
-    present = {file.name for file in list_csv_files(spark, folder)}
+    present = {file.name for file in read_headers(spark, [folder]).select("name").collect()}
     for name in set(names) - present:
         Storage(spark).write_text(f"{folder}/{name}", ",".join(RAW_COLUMNS).upper() + "\n")
 
