@@ -41,7 +41,10 @@ _CODE_POINT = re.compile(
     r"|&(?:#\d{1,7}|#[xX][\da-fA-F]{1,6}|[a-zA-Z]{2,8});"
 )
 # Invisible characters, and the full-width forms of ASCII.
-_LOOKALIKE = re.compile("[\xad​-‍⁠﻿！-～]")
+_LOOKALIKE = re.compile(
+    "[\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}-\N{ZERO WIDTH JOINER}\N{WORD JOINER}"
+    "\N{ZERO WIDTH NO-BREAK SPACE}\N{FULLWIDTH EXCLAMATION MARK}-\N{FULLWIDTH TILDE}]"
+)
 # The line breaks within wrapped base64.
 _FOLD = re.compile(r"[\r\n](?<=[A-Za-z0-9+/]{60}[\r\n])\n?(?=[A-Za-z0-9+/=])")
 
@@ -168,7 +171,7 @@ def _substitute(layer: Layer, name: str, pattern: re.Pattern, read: Callable) ->
 
 
 def _from_digits(layer: Layer) -> Iterator[Layer]:
-    """Runs of base64, in either alphabet, and of hexadecimal digits."""
+    """Runs of hexadecimal digits, and of base64 in either alphabet that are no plain words."""
     for run in _ENCODED_RUN.finditer(layer.text):
         digits = run[0].rstrip("=")
         if _HEX_RUN.fullmatch(digits):

@@ -14,7 +14,7 @@ from tests.compare import rows
 from tests.llm.texts import documents, prose, table, with_odd_rows
 
 PIECES = [*"' s t re ve m ll d S a the 1 ² é 字 😀 . <| endoftext |> <|endoftext|>".split()]
-PIECES += [" ", "  ", "\n", "\t", "\xa0", " ", "\x1c", "\0", "࢏", "\U000105c0"]
+PIECES += [" ", "  ", "\n", "\t", "\xa0", " ", "\x1c", "\0", "\u088f", "\U000105c0"]
 TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=14).map("".join)
 
 

@@ -7,7 +7,6 @@ import lzma
 import zlib
 from itertools import product
 
-import pytest
 import zstandard
 
 from jetstrata.llm import unwrapping
