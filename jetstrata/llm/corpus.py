@@ -6,6 +6,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jetstrata.operators.lookup import broadcast_if_small
 from jetstrata.session import temporary_settings
 from jetstrata.sources.scratch import materialise
 
@@ -18,6 +19,9 @@ SCHEMAS = {
 
 SPANS = "array<struct<start: int, end: int>>"
 
+# Findings up to this measured size go to the texts. With more, the texts are shuffled to them.
+FINDINGS_BROADCAST_BYTES = 2**24
+
 _WHILE_STORING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -80,10 +84,15 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash")).alias("row_key")
 
 
+def join_findings(texts: DataFrame, findings: DataFrame, key: str, how: str) -> DataFrame:
+    """Join stored `findings` to the far heavier `texts`, without moving those where it can."""
+    return texts.join(broadcast_if_small(findings, FINDINGS_BROADCAST_BYTES), key, how)
+
+
 def join_to_rows(docs: DataFrame, key: Column, findings: DataFrame, how: str) -> DataFrame:
     """Join the rows of `docs`, packed as `doc` so that no column name can clash, to `findings`."""
     packed = docs.select(key, F.struct("*").alias("doc"))
-    return packed.join(findings, packed.columns[0], how)
+    return join_findings(packed, findings, packed.columns[0], how)
 
 
 def runs_of(positions: Column) -> Column:

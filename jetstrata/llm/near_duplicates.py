@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from jetstrata.llm.arrays import list_array, offsets_of, owners, slices
 from jetstrata.llm.components import connected_components
-from jetstrata.llm.corpus import join_to_rows, one_row_per_id, store, text_or_empty
+from jetstrata.llm.corpus import join_findings, join_to_rows, one_row_per_id, store, text_or_empty
 from jetstrata.llm.sketch import band_keys, shingle_sets, sketches
 from jetstrata.sources.scratch import working_folder
 
@@ -132,7 +132,7 @@ def _shingle_sets(texts: DataFrame, circles: DataFrame, shingle_words: int) -> D
             yield pa.record_batch({"node": batch["doc_id"], "shingles": sets})
 
     involved = circles.select(F.explode(F.array("pivot", "node")).alias("doc_id")).distinct()
-    needed = texts.join(involved, "doc_id", "left_semi")
+    needed = join_findings(texts, involved, "doc_id", "left_semi")
     return needed.mapInArrow(shingle, "node long, shingles array<long>")
 
 

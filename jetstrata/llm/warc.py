@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from jetstrata.llm.arrays import slices
-from jetstrata.llm.corpus import one_row_per_id, store
+from jetstrata.llm.corpus import join_findings, one_row_per_id, store
 from jetstrata.sources.filesystem import Storage
 from jetstrata.sources.scratch import working_folder
 
@@ -83,7 +83,7 @@ def write_archives(
 
     with working_folder(spark) as scratch:
         revisits = _revisits(records, revisit_from_bytes, scratch)
-        planned = records.join(revisits, "page_id", "left")
+        planned = join_findings(records, revisits, "page_id", "left")
         planned.mapInArrow(write, "archive string, records long").write.parquet(
             f"{folder}/{_MANIFEST}"
         )
