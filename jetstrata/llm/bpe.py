@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jetstrata.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges, slices
-from jetstrata.llm.corpus import share, text_or_empty
+from jetstrata.llm.corpus import limit_batches, share, text_or_empty
 from jetstrata.llm.pretokenize import word_starts
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -152,6 +152,7 @@ def _is_plain_byte_level(described: dict) -> bool:
 
 
 def _per_text(docs: DataFrame, vocabulary: Vocabulary, schema: str, finish: Callable) -> DataFrame:
+    limit_batches(docs)
     shared = share(docs.sparkSession, vocabulary)
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

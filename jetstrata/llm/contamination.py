@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 
 from jetstrata.llm.arrays import list_array, offsets_of, owners, ranges, slices
 from jetstrata.llm.bloom import BloomFilter, bloom_filter
-from jetstrata.llm.corpus import join_to_rows, row_key, runs_of, share, store, text_or_empty
+from jetstrata.llm.corpus import (
+    join_to_rows,
+    limit_batches,
+    row_key,
+    runs_of,
+    share,
+    store,
+    text_or_empty,
+)
 from jetstrata.llm.words import NON_ALPHANUMERIC, Words, shingle_counts, split_words
 from jetstrata.sources.scratch import working_folder
 
@@ -52,6 +60,7 @@ def find_contamination(
     """
     if not 0 < containment_percent <= 100:
         raise ValueError("containment_percent must be from 1 to 100")
+    limit_batches(docs)
     texts = docs.select(row_key(), text_or_empty())
     with working_folder(docs.sparkSession) as scratch:
         windows = store(_windows(benchmark, window_words), scratch)

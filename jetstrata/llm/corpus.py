@@ -43,6 +43,17 @@ def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
         return materialise(frame, folder)
 
 
+def limit_batches(frame: DataFrame) -> None:
+    """Have the frame's session pass rows to Python 4 MB at a time, unless it names its own size.
+
+    Spark's default of 64 MB is held several times over, outside the heap, by each running task.
+    Results are computed lazily, so the setting has to stay.
+    """
+    settings, size = frame.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if settings.get(size, None) is None:
+        settings.set(size, "4m")
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size together with the code of its class."""
 

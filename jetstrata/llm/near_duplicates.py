@@ -27,7 +27,14 @@ from pyspark.sql import functions as F
 
 from jetstrata.llm.arrays import list_array, offsets_of, owners, slices
 from jetstrata.llm.components import connected_components
-from jetstrata.llm.corpus import join_findings, join_to_rows, one_row_per_id, store, text_or_empty
+from jetstrata.llm.corpus import (
+    join_findings,
+    join_to_rows,
+    limit_batches,
+    one_row_per_id,
+    store,
+    text_or_empty,
+)
 from jetstrata.llm.sketch import band_keys, shingle_sets, sketches
 from jetstrata.sources.scratch import working_folder
 
@@ -61,6 +68,7 @@ def find_near_duplicates(
     kept. Of rows that share an id, the one with the greatest text stands for all. Other columns are
     left out, and no rows give no rows.
     """
+    limit_batches(docs)
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty()))
     with working_folder(docs.sparkSession) as scratch:
         sketching = partial(_sketch, shingle_words, bands, band_rows)

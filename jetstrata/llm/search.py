@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jetstrata.llm.arrays import changes, list_array, offsets_of, owners, ranges, slices
-from jetstrata.llm.corpus import identified_texts, one_row_per_id, share, store, text_or_empty
+from jetstrata.llm.corpus import (
+    identified_texts,
+    limit_batches,
+    one_row_per_id,
+    share,
+    store,
+    text_or_empty,
+)
 from jetstrata.llm.wand import SCORE_UNIT, ScoredShard, scored_shard
 from jetstrata.llm.words import NON_ALPHANUMERIC, split_words
 from jetstrata.sources.scratch import working_folder
@@ -73,6 +80,7 @@ def build_index(docs: DataFrame, folder: str, shard_words: int = SHARD_WORDS) ->
     64-bit hashes. A null or empty text counts as a document that matches nothing. A row without id
     is not indexed, and of rows that share an id the greatest text is. Other columns are left out.
     """
+    limit_batches(docs)
     spark = docs.sparkSession
     texts = one_row_per_id(identified_texts(docs))
     shards = texts.mapInArrow(partial(_index_batches, shard_words), _SHARDS)

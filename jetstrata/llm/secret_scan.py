@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jetstrata.llm.corpus import text_or_empty
+from jetstrata.llm.corpus import limit_batches, text_or_empty
 from jetstrata.llm.unwrapping import layers_of
 
 # An assignment to a telling name, a cloud access key id, and a long hexadecimal key.
@@ -51,6 +51,7 @@ def find_secrets(docs: DataFrame, decoded_bytes: int = DECODED_BYTES) -> DataFra
     def secrets(texts: pa.Array) -> pa.Array:
         return pa.array([scan(text.as_py(), decoded_bytes) for text in texts], pa.list_(_FINDING))
 
+    limit_batches(docs)
     return docs.select("doc_id", secrets(_valid_text()).alias("secrets"))
 
 
@@ -67,6 +68,7 @@ def mask_secrets(docs: DataFrame, decoded_bytes: int = DECODED_BYTES) -> DataFra
     def masked(texts: pa.Array) -> pa.Array:
         return pa.array([mask(text.as_py()) for text in texts], pa.string())
 
+    limit_batches(docs)
     return docs.withColumn("text", F.when(F.isnotnull("text"), masked(_valid_text())))
 
 

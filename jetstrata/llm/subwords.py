@@ -50,11 +50,12 @@ class SubwordModel:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is to be of class 1."""
         # The softmax is linear in the mean, so each row can be taken through it beforehand.
-        margins = np.zeros(2**BUCKET_BITS)
+        margins = np.zeros(2**BUCKET_BITS, np.float32)
         margins[self.buckets] = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
         means = [np.empty(0)]
         for grams, offsets in _ngrams(texts):
-            total = sum(np.add.reduceat(margins.take(row), offsets[:-1]) for row in grams)
+            per_character = sum(margins.take(row) for row in grams)
+            total = np.add.reduceat(per_character, offsets[:-1], dtype=float)
             means.append(total / _bag_sizes(grams, offsets))
         return (1 + np.tanh((np.concatenate(means) + self.bias[1] - self.bias[0]) / 2)) / 2
 

@@ -8,7 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jetstrata.llm.corpus import identified_texts, one_row_per_id, store, text_or_empty
+from jetstrata.llm.corpus import (
+    identified_texts,
+    limit_batches,
+    one_row_per_id,
+    store,
+    text_or_empty,
+)
 from jetstrata.llm.subwords import SubwordModel, fit
 from jetstrata.sources.scratch import working_folder
 
@@ -57,11 +63,13 @@ def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
     Null and empty texts get the score of a text without evidence. Rows are independent, so null and
     repeated ids pass through; other columns are left out, and no rows give no rows.
     """
+    limit_batches(docs)
     return docs.select("doc_id", _score(model).alias("score"))
 
 
 def without_toxic(docs: DataFrame, model: SubwordModel, threshold: float = TOXIC_FROM) -> DataFrame:
     """The rows of `docs`, unchanged, that score below `threshold`."""
+    limit_batches(docs)
     return docs.where(_score(model) < threshold)
 
 

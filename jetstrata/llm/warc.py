@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from jetstrata.llm.arrays import slices
-from jetstrata.llm.corpus import join_findings, one_row_per_id, store
+from jetstrata.llm.corpus import join_findings, limit_batches, one_row_per_id, store
 from jetstrata.sources.filesystem import Storage
 from jetstrata.sources.scratch import working_folder
 
@@ -61,6 +61,7 @@ def write_archives(
     without id is always a response. Of rows that share an id, the one with the greatest html is
     archived. Other columns are left out, and no pages give no files.
     """
+    limit_batches(pages)
     spark = pages.sparkSession
     system, location = Storage(spark).locate(folder)
     system.mkdirs(location)
