@@ -16,7 +16,7 @@ shuffle for every pass, so Spark first deals the text into merges that are indep
 Hashes only route the text. Every removal rests on the bytes themselves.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from jetstrata.llm.arrays import (
     GOLDEN,
+    SLICE_BYTES,
     binary_array,
     changes,
     eight_bytes,
@@ -39,11 +40,11 @@ from jetstrata.llm.arrays import (
     slices,
 )
 from jetstrata.llm.burrows_wheeler import END, later_occurrences
-from jetstrata.llm.corpus import SPANS, one_row_per_id, store, text_or_empty
+from jetstrata.llm.corpus import SPANS, limit_batches, one_row_per_id, store, text_or_empty
 from jetstrata.sources.scratch import working_folder
 
 PASSAGE_BYTES = 100
-GROUP_BYTES = 2**19
+GROUP_BYTES = 2**17
 
 _ANCHOR_BYTES = 32
 _PIECE_WINDOWS = 4096
@@ -71,12 +72,13 @@ def cut_repeated_passages(
     """
     if not 8 <= length <= min(2**15, group_bytes // 4):
         raise ValueError("length must be from 8 to 32768, and at most a quarter of group_bytes")
+    limit_batches(docs)
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty()))
     with working_folder(docs.sparkSession) as scratch:
         pieces = _suspect_pieces(texts.dropna(), length, scratch)
         repeats = reduce(DataFrame.union, _merge_in_rounds(pieces, length, group_bytes, scratch))
         runs = store(_runs_by_document(repeats.select("doc_id", "start", "windows")))
-    return texts.join(runs, "doc_id", "left").mapInArrow(
+    return _with_runs(texts, runs, "left").mapInArrow(
         partial(_cut, length), f"doc_id long, n_bytes long, removed {SPANS}, kept binary"
     )
 
@@ -90,10 +92,16 @@ def _suspect_pieces(texts: DataFrame, length: int, scratch: str) -> DataFrame:
         groups = anchors.groupBy("anchor").agg(
             F.min(place).alias("group"), F.sum("occurrences").alias("total")
         )
-        suspects = anchors.join(groups.where("total > 1"), "anchor")
+        suspects = anchors.join(store(groups.where("total > 1"), brief), "anchor")
         runs = _runs_by_document(suspects.select("doc_id", "start", "windows", "group"))
         runs = store(runs, scratch)
-    return store(texts.join(runs, "doc_id").mapInArrow(partial(_extract, length), _PIECES), scratch)
+    pieces = _with_runs(texts, runs, "inner").mapInArrow(partial(_extract, length), _PIECES)
+    return store(pieces, scratch)
+
+
+def _with_runs(texts: DataFrame, runs: DataFrame, how: str) -> DataFrame:
+    """Runs grow with the bytes of the corpus, so they are never broadcast."""
+    return texts.join(runs.hint("merge"), "doc_id", how)
 
 
 def _runs_by_document(runs: DataFrame) -> DataFrame:
@@ -112,7 +120,7 @@ def _merge_in_rounds(
         parts = pieces.groupBy("group").agg(F.ceil(F.sum(size) / group_bytes).alias("parts"))
         dealt = pieces.join(store(parts.where("parts > 1"), scratch), "group", "left")
         part = F.pmod(F.xxhash64("doc_id", "start", F.lit(total)), "parts")
-        merge = F.pmod(F.xxhash64("group", part), F.lit(4 * total // group_bytes + 1))
+        merge = F.pmod(F.xxhash64("group", part), F.lit(total // group_bytes + 1))
         anchor_bytes = length if length - anchor_bytes < 20 else (anchor_bytes + length) // 2
         merges = dealt.withColumn("merge", merge).groupBy("merge")
         found = store(merges.applyInArrow(_merger(length, anchor_bytes), _PIECES), scratch)
@@ -151,23 +159,25 @@ def _whole_windows(bounds: np.ndarray, length: int) -> np.ndarray:
 
 
 def _anchors(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def anchors_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+    for batch in slices(batches, limit=_HASHED_AT_ONCE):
         data, bounds = flat_bytes(batch["text"])
-        starts, windows, anchors, occurrences = _anchor_runs(
-            data, _whole_windows(bounds, length), length, min(_ANCHOR_BYTES, length)
-        )
-        row = np.searchsorted(bounds, starts, "right") - 1
-        return pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(row),
-                "start": (starts - bounds[row]).astype(np.int32),
-                "windows": windows.astype(np.int32),
-                "anchor": anchors,
-                "occurrences": occurrences.astype(np.int32),
-            }
-        )
-
-    return map(anchors_of, slices(batches, limit=_HASHED_AT_ONCE))
+        whole = _whole_windows(bounds, length)
+        # A very long text goes in parts. The anchor at a seam then counts twice, which is harmless.
+        for first in range(0, len(data), SLICE_BYTES):
+            part = slice(first, first + SLICE_BYTES + length - 1)
+            starts, windows, anchors, occurrences = _anchor_runs(
+                data[part], whole[part], length, min(_ANCHOR_BYTES, length)
+            )
+            row = np.searchsorted(bounds, first + starts, "right") - 1
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(row),
+                    "start": (first + starts - bounds[row]).astype(np.int32),
+                    "windows": windows.astype(np.int32),
+                    "anchor": anchors,
+                    "occurrences": occurrences.astype(np.int32),
+                }
+            )
 
 
 def _flat_runs(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -201,7 +211,7 @@ def _extract(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.record_batch(columns, _PIECE_COLUMNS)
 
 
-def _merger(length: int, next_anchor_bytes: int):
+def _merger(length: int, next_anchor_bytes: int) -> Callable[[pa.Table], pa.Table]:
     """One merge: its pieces give repeats and, where their group was split, pieces to go on."""
 
     def merge(table: pa.Table) -> pa.Table:

@@ -48,7 +48,7 @@ def corpus():
     texts = [prose(3, 400), "short", "short", "a" * 99, "a" * 100, "a" * 9000, "né " * 3000]
     texts += [f"{prose(n, 20)} {passage[n * 7 % 50 :]} {prose(-n, 9)}" for n in range(10, 70)]
     texts += [f"{prose(n, 25, 3)} {line} {prose(n + 500, 25, 3)}" for n in range(200)]
-    texts += [texts[0], texts[0].replace("lo", "lö", 9), prose(4, 30_000) + prose(4, 12_000)]
+    texts += [texts[0], texts[0].replace("lo", "lö", 9), prose(4, 50_000) + prose(4, 20_000)]
     return with_odd_rows(texts)
 
 
