@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 
+def measured_bytes(frame: DataFrame) -> int:
+    """The size of all rows as uncompressed text."""
+    return frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0] or 0
+
+
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Measure `lookup`, uncompressed, and mark it for broadcast if it is within the limit.
 
     A larger one is left to a shuffled join, whose hot keys adaptive execution splits. Measuring
     computes `lookup` once more, so materialise one that is derived from the flights.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0]
-    return F.broadcast(lookup) if (size or 0) <= limit_bytes else lookup
+    return F.broadcast(lookup) if measured_bytes(lookup) <= limit_bytes else lookup
 
 
 def look_up(
