@@ -40,8 +40,9 @@ def find_secrets(docs: DataFrame, decoded_bytes: int = DECODED_BYTES) -> DataFra
     """Per row: `doc_id` and its `secrets`, ordered by start and then as in `SECRET_KINDS`.
 
     Each has a `kind`, a `start` and exclusive `end` in code points, and the `encodings` it lay
-    under, outermost first. An assignment spans its name and its value. Encoded data that expands
-    beyond `decoded_bytes` plus sixteen times the text is itself reported, as 'unopened'.
+    under, outermost first. An assignment spans its name and its value. The layers of a text share
+    `decoded_bytes` plus sixteen times its length; data that expands to over half of what is left of
+    that is itself reported, as 'unopened'.
 
     A null or empty text has no secrets, and a long one is scanned whole. Rows are independent, so
     null and repeated ids pass through; other columns are left out, and no rows give no rows.

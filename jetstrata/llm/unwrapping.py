@@ -11,11 +11,12 @@ import unicodedata
 import zlib
 from bisect import bisect_right
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import groupby
 from math import ceil, floor
-from urllib.parse import unquote
+from urllib.parse import unquote, unquote_to_bytes
 
 import numpy as np
 import zstandard
@@ -47,6 +48,8 @@ _LOOKALIKE = re.compile(
 )
 # The line breaks within wrapped base64.
 _FOLD = re.compile(r"[\r\n](?<=[A-Za-z0-9+/]{60}[\r\n])\n?(?=[A-Za-z0-9+/=])")
+# A line break that no decoding can turn into a fold. Nothing that is sought reaches across it.
+_HARD_BREAK = re.compile(r"\n(?<!\S{60}\n)(?<!\S{60}\r\n)")
 
 # Encodings of single characters: a name, marks of which a text must have one (if any are given),
 # the pattern of an escape, and what reads it.
@@ -58,6 +61,7 @@ _ESCAPES = (
 )
 
 _ENCODED_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_PERCENT_RUN = re.compile(r"(?a)[\w%.~/-]{16,}")
 _HEX_RUN = re.compile(r"(?:[0-9a-fA-F]{2})++")
 _URL_SAFE = str.maketrans("-_", "+/")
 
@@ -120,20 +124,20 @@ def layers_of(text: str, budget: int) -> Iterator[Layer]:
     """The text, then all that decoding reveals in it, shallowest first, until nothing is new.
 
     A layer with the content and origin of an earlier one is skipped. That ends cycles, and merges
-    the orders in which independent encodings can come off. Once the layers hold `budget` characters
-    together, those still to be opened are yielded without text.
+    the orders in which independent encodings can come off. All layers share a `budget` of bytes.
+    One that needs over half of what is left is yielded without text, so it cannot starve the rest.
     """
     work, seen = deque([Layer(text)]), set()
     while work:
         layer = work.popleft()
         yield layer
-        for inner in _decodings(layer, max(budget, 0) + 1):
+        for inner in _decodings(layer, max(budget, 0) // 2 + 1):
             content = _as_bytes(inner.text)
             identity = inner.to_source(0, len(inner.text)), hashlib.sha256(content).digest()
             if identity in seen:
                 continue
             seen.add(identity)
-            if len(content) > budget:
+            if len(content) > budget // 2:
                 whole = inner.to_parent(0, len(inner.text))
                 yield Layer(None, inner.encoding, layer, lambda *_, whole=whole: whole)
             else:
@@ -142,25 +146,38 @@ def layers_of(text: str, budget: int) -> Iterator[Layer]:
 
 
 def _decodings(layer: Layer, limit: int) -> Iterator[Layer]:
-    found = [*_unescaped(layer), *_from_digits(layer), *_decompressed(layer, limit)]
+    found = [*_unescaped(layer), *_from_digits(layer), *_from_percents(layer)]
+    found += _decompressed(layer, limit)
     return (inner for inner in found if inner.text and inner.text != layer.text)
 
 
 def _unescaped(layer: Layer) -> Iterator[Layer]:
+    """A layer for each line and kind of escape in it, so that no other line is scanned again."""
+    text, bounds = layer.text, []
+
+    def line_of(escape: re.Match) -> tuple[int, int]:
+        if not bounds:
+            bounds.extend([0, *(end.end() for end in _HARD_BREAK.finditer(text)), len(text)])
+        following = bisect_right(bounds, escape.start())
+        return bounds[following - 1], bounds[following]
+
     for name, marks, pattern, read in _ESCAPES:
-        if (not marks or any(mark in layer.text for mark in marks)) and pattern.search(layer.text):
-            yield _substitute(layer, name, pattern, read)
+        if not marks or any(mark in text for mark in marks):
+            for line, escapes in groupby(pattern.finditer(text), line_of):
+                yield _substitute(layer, name, line, escapes, read)
 
 
-def _substitute(layer: Layer, name: str, pattern: re.Pattern, read: Callable) -> Layer:
+def _substitute(
+    layer: Layer, name: str, line: tuple[int, int], escapes: Iterable[re.Match], read: Callable
+) -> Layer:
     # Pieces alternate between plain text and an escape; both lists hold where each piece starts.
-    pieces, inner, outer = [], [0], [0]
-    for escape in pattern.finditer(layer.text):
+    pieces, inner, outer = [], [0], [line[0]]
+    for escape in escapes:
         for piece in layer.text[outer[-1] : escape.start()], read(escape[0]):
             pieces.append(piece)
             inner.append(inner[-1] + len(piece))
         outer += escape.span()
-    pieces.append(layer.text[outer[-1] :])
+    pieces.append(layer.text[outer[-1] : line[1]])
 
     def origin(at: int) -> tuple[int, int]:
         piece = bisect_right(inner, at) - 1
@@ -184,6 +201,14 @@ def _from_digits(layer: Layer) -> Iterator[Layer]:
                 yield _byte_layer(layer, "base64", data, (run.start() + skip, run.end()), 6)
 
 
+def _from_percents(layer: Layer) -> Iterator[Layer]:
+    """Compressed data in URL escapes. It is no UTF-8, so it cannot be read letter by letter."""
+    for run in _PERCENT_RUN.finditer(layer.text) if "%" in layer.text else ():
+        data = unquote_to_bytes(run[0])
+        if "%" in run[0] and any(data.startswith(magic) for _, magic, _ in _COMPRESSIONS):
+            yield Layer(_as_text(data), "url", layer, lambda *_, whole=run.span(): whole)
+
+
 def _byte_layer(layer: Layer, name: str, data: bytes, run: tuple[int, int], bits: int) -> Layer:
     text = _as_text(data)
     offsets = cache(lambda: _byte_offsets(text))

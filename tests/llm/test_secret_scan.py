@@ -6,6 +6,7 @@ import gzip
 import lzma
 import zlib
 from itertools import product
+from urllib.parse import quote
 
 import zstandard
 
@@ -30,6 +31,7 @@ WRAPPERS = {
     "base64": packed(bytes),
     "url_safe": lambda text: base64.urlsafe_b64encode(text.encode()).decode().rstrip("="),
     "gzip": packed(gzip.compress),
+    "url_gzip": lambda text: quote(gzip.compress(text.encode())),
     "zlib": packed(zlib.compress),
     "bzip2": packed(bz2.compress),
     "xz": packed(lzma.compress),
@@ -82,6 +84,27 @@ def test_a_bomb_is_reported_and_broken_data_is_passed_over():
     assert spans(base64.b64encode(b"\x1f\x8b not really gzip").decode()) == []
 
 
+def test_a_bomb_does_not_hide_a_deeper_secret_beside_it():
+    bomb, hidden = WRAPPERS["gzip"]("\0" * 10**7), WRAPPERS["base64"](WRAPPERS["zlib"](KEY))
+    text = f"{bomb} {hidden}"
+    expected = [("unopened", 0, len(bomb)), ("access", len(bomb) + 1, len(text))]
+    assert spans(text, decoded_bytes=10**5) == expected
+
+
+def test_a_few_nested_escapes_do_not_use_up_the_budget_of_a_long_text():
+    text = "\n".join([prose(1, 20_000), "a%25252520b", "&amp;amp;amp;lt;", "ka\N{SOFT HYPHEN}lo"])
+    assert spans(text, decoded_bytes=0) == []
+    _, *decoded = unwrapping.layers_of(text, 10**9)
+    assert sum(len(layer.text) for layer in decoded) < 100
+
+
+def test_escapes_within_wrapped_base64_are_read_across_its_lines():
+    first, second = base64.encodebytes(f"{'.' * 45}{KEY}".encode()).decode().split()
+    for line_end in ("\n", "\r\n"):
+        text = line_end.join(["see", WRAPPERS["url"](first), WRAPPERS["entities"](second), "end"])
+        assert [kind for kind, *_ in scan(text)] == ["access"]
+
+
 def test_every_row_is_scanned(spark):
     long = prose(1, 100_000)
     docs = documents(spark, with_odd_rows([f"a {KEY}", f"{long} {WRAPPERS['gzip'](KEY)}"]))
