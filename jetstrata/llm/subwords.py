@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from jetstrata.llm.arrays import changes, flat_bytes, offsets_of, owners, slices
+from jetstrata.llm.arrays import flat_bytes, offsets_of, owners, slices
 
 NGRAM_SIZES = range(3, 7)
 BUCKET_BITS = 22
@@ -26,13 +26,17 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 # Every bag has this many empty entries, so that one chance n-gram cannot sway a tiny text.
 _PADDING = 1600
-# A bucket gets an embedding if its log-likelihood ratio reaches this, and is among so many best.
-_LEAST_EVIDENCE = 6.0
-_VOCABULARY = 2**15
+# A bucket gets an embedding if its log-likelihood ratio reaches this. Where too few or too many do,
+# the best ones are taken.
+_LEAST_EVIDENCE = 8.0
+_VOCABULARY_RANGE = 2**8, 2**15
+# Repeats within a text add evidence with their logarithm, up to this many.
+_COUNTED_REPEATS = 4
 # Telling words are about a hundredth of a text, so their embeddings must grow that much larger.
 _GAIN = 100
 _LEARNING_RATE = 0.05
-_DECAY = 1e-4
+# The weight decay on the summed loss, so that it yields as the sample grows.
+_PRIOR_PRECISION = 0.01
 
 
 @dataclass(frozen=True)
@@ -77,7 +81,8 @@ def fit(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> SubwordModel:
     share *= gains[row]
     embeddings, bias = np.zeros((len(buckets), DIMENSIONS)), np.zeros(2)
     wanted, weight = np.eye(2)[labels], 1 / (2 * members[labels, None])
-    optimisers = [_adam(weights) for weights in (embeddings, output, bias)]
+    decay = _PRIOR_PRECISION / len(labels)
+    optimisers = [_adam(weights, decay) for weights in (embeddings, output, bias)]
     for _ in range(EPOCHS):
         logits = bias + _sparse_product(text, row, share, embeddings @ output, len(labels))
         chances = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -120,23 +125,26 @@ def _bag_sizes(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _telling_buckets(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that more texts of class 1 have than chance explains, and a gain for each."""
-    holders, done = np.zeros((2, 2**BUCKET_BITS), np.int32), 0
+    """The buckets that texts of class 1 use more than chance explains, and a gain for each."""
+    uses, done = np.zeros((2, 2**BUCKET_BITS), np.float32), 0
     for grams, offsets in _ngrams(texts):
-        pairs = np.sort((owners(offsets) << BUCKET_BITS | grams)[grams != 0])
-        text, bucket = np.divmod(pairs[changes(pairs)], 2**BUCKET_BITS)
-        np.add.at(holders.reshape(-1), labels[done + text] << BUCKET_BITS | bucket, np.int32(1))
+        pairs = (owners(offsets) << BUCKET_BITS | grams)[grams != 0]
+        pairs, repeats = np.unique(pairs, return_counts=True)
+        text, bucket = np.divmod(pairs, 2**BUCKET_BITS)
+        worth = 1 + np.log(np.minimum(repeats, _COUNTED_REPEATS), dtype=np.float32)
+        np.add.at(uses.reshape(-1), labels[done + text] << BUCKET_BITS | bucket, worth)
         done += len(offsets) - 1
 
-    seen = np.flatnonzero(holders[1])
-    others, own = holders[:, seen]
-    share = holders[1].sum() / max(holders.sum(), 1)
+    seen = np.flatnonzero(uses[1])
+    others, own = uses[:, seen].astype(float)
+    share = (own.sum() + 1) / (uses.sum(dtype=float) + 2)
     both = own + others
     evidence = own * np.log(own / (both * share))
-    evidence += others * np.log(np.maximum(others, 1) / np.maximum(both * (1 - share), 1e-9))
+    evidence += others * np.log(np.maximum(others, 1) / (both * (1 - share)))
     lift = np.log((own + share) / (others + 1 - share) * (1 - share) / share)
-    telling = np.flatnonzero((evidence >= _LEAST_EVIDENCE) & (lift > 0))
-    best = telling[np.argsort(-evidence[telling], kind="stable")[:_VOCABULARY]]
+    leaning = np.flatnonzero(lift > 0)
+    size = np.clip(np.count_nonzero(evidence[leaning] >= _LEAST_EVIDENCE), *_VOCABULARY_RANGE)
+    best = leaning[np.argsort(-evidence[leaning], kind="stable")[:size]]
     return seen[best], _GAIN * (lift[best] / lift[best].max(initial=1)) ** 2
 
 
@@ -161,13 +169,13 @@ def _sparse_product(
     return np.column_stack([np.bincount(rows, values * line[columns], size) for line in dense.T])
 
 
-def _adam(weights: np.ndarray) -> Callable[[np.ndarray], None]:
+def _adam(weights: np.ndarray, decay: float) -> Callable[[np.ndarray], None]:
     """A function that moves `weights` one step against a gradient, with weight decay."""
     mean, square, steps = np.zeros_like(weights), np.zeros_like(weights), 0
 
     def step(gradient: np.ndarray) -> None:
         nonlocal mean, square, steps
-        gradient = gradient + _DECAY * weights
+        gradient = gradient + decay * weights
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         steps += 1
         spread = np.sqrt(square / (1 - 0.99**steps)) + 1e-12

@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from jetstrata.llm import toxicity
+from jetstrata.llm.subwords import fit
 from jetstrata.llm.toxicity import score_toxicity, train_toxicity_model, without_toxic
 from tests.compare import rows
 from tests.llm.texts import documents, prose, table, with_odd_rows
@@ -42,6 +45,19 @@ def test_held_out_texts_are_told_apart(spark, model, insults, least_recall):
     assert 1 - kept.where("doc_id % 5 = 0").count() / 60 >= least_recall
 
 
+def test_three_toxic_texts_are_enough_to_rank_unseen_ones():
+    texts, toxic = pa.array(text_of(n, INSULTS) for n in range(315)), np.arange(315) % 5 == 0
+    scores = fit(texts[:15], toxic[:15].astype(int)).probabilities(texts[15:])
+    assert (scores[toxic[15:], None] > scores[~toxic[15:]]).mean() > 0.95
+
+
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("texts", [["", INSULTS[0]], [INSULTS[0], ""], ["", ""]])
+def test_a_class_may_have_only_empty_texts(texts):
+    clean, toxic = fit(pa.array(texts), np.array([0, 1])).probabilities(pa.array(texts))
+    assert 0 <= clean <= toxic <= 1
+
+
 def test_every_row_is_scored_by_its_whole_text(spark, model):
     late = prose(1, 100_000) + " " + " ".join(INSULTS * 1500)
     docs = documents(spark, with_odd_rows([text_of(5, INSULTS), late, "İß字😀"]))
