@@ -1,12 +1,13 @@
 """The tables of a text corpus, and the DataFrame steps that several operators share."""
 
 import pickle
+from functools import reduce
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jetstrata.operators.lookup import broadcast_if_small
+from jetstrata.operators.lookup import measured_bytes
 from jetstrata.session import temporary_settings
 from jetstrata.sources.scratch import materialise
 
@@ -19,9 +20,14 @@ SCHEMAS = {
 
 SPANS = "array<struct<start: int, end: int>>"
 
-# Findings up to this measured size go to the texts. With more, the texts are shuffled to them.
+# Findings up to this measured size go to the texts. With more, texts are shuffled to them.
 FINDINGS_BROADCAST_BYTES = 2**24
 
+# The 64-bit words of the Bloom filter that tells which texts. Each key sets four bits of one word,
+# and with more keys a word than this the filter would let most texts through anyway.
+FILTER_WORDS = 2**20
+_MOST_KEYS_A_WORD = 32
+
 _WHILE_STORING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -96,8 +102,31 @@ def row_key() -> Column:
 
 
 def join_findings(texts: DataFrame, findings: DataFrame, key: str, how: str) -> DataFrame:
-    """Join stored `findings` to the far heavier `texts`, without moving those where it can."""
-    return texts.join(broadcast_if_small(findings, FINDINGS_BROADCAST_BYTES), key, how)
+    """Join stored `findings` to the far heavier `texts`, moving as few of those as it can.
+
+    Small findings are broadcast. Of larger ones only a Bloom filter of fixed size is, and just the
+    texts that pass it are shuffled. The result is that of a plain left, semi or anti join.
+    """
+    if measured_bytes(findings) <= FINDINGS_BROADCAST_BYTES:
+        return texts.join(F.broadcast(findings), key, how)
+    if findings.count() > FILTER_WORDS * _MOST_KEYS_A_WORD:
+        return texts.join(findings, key, how)
+    suspects, others = sift(texts, findings, key)
+    joined = suspects.join(findings, key, how)
+    return joined if how == "left_semi" else joined.unionByName(others, allowMissingColumns=True)
+
+
+def sift(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Part `rows`, without a shuffle, into those whose key may be `listed` and all others."""
+    hashed = F.xxhash64(F.col(key).cast(listed.schema[key].dataType.simpleString()))
+    word = F.pmod(F.shiftright(hashed, 24), F.lit(FILTER_WORDS))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
+    masks = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda so_far, mask: so_far.bitwiseOR(mask), masks)
+    words = listed.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    words = F.broadcast(store(words))
+    passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
 
 
 def join_to_rows(docs: DataFrame, key: Column, findings: DataFrame, how: str) -> DataFrame:

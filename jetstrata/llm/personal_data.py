@@ -55,7 +55,7 @@ def mask_personal_data(docs: DataFrame, spans: DataFrame, mask: str = "[REDACTED
     covered = F.flatten(F.collect_list(F.sequence("start", F.col("end") - 1)))
     positions = spans.groupBy("row_key").agg(F.sort_array(F.array_distinct(covered)).alias("at"))
     stretches = positions.select("row_key", runs_of(F.col("at")).alias("stretches"))
-    joined = join_to_rows(docs, row_key(), stretches, "left")
+    joined = join_to_rows(docs, row_key(), store(stretches), "left")
 
     # Passing the letters through an array of one splits the text once, not once for each gap.
     letters = F.array(F.split("doc.text", ""))
