@@ -5,8 +5,13 @@ one starts, so a lost executor costs at most the work of the running stage.
 
 All stages work on whole texts of any length, and give no rows for no rows. The first four pass any
 other column through unchanged, whatever its name and also if it is null.
+
+`python corpus_pipeline.py DATA OUTPUT` keeps the result of every stage, and goes on after a stop.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +22,8 @@ from jetstrata.llm.jobs import toxicity_model
 from jetstrata.llm.near_duplicates import without_near_duplicates
 from jetstrata.llm.repeated_lines import without_repeated_lines
 from jetstrata.llm.toxicity import without_toxic
+from jetstrata.session import build_session, local_frame
+from jetstrata.sources.layer import Layer
 from jetstrata.sources.scratch import working_folder
 
 
@@ -76,3 +83,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir), scratch)
         return store(last(spark, docs, sf_dir))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Keep each stage's result as `<stage>.parquet` in `output_dir`, and report what each dropped.
+
+    A result gets its name only once it is complete, so a run that was stopped is resumed by calling
+    this again: it starts at the first stage without a result and redoes all after it. Results are
+    not compared with the input, so other documents need another folder.
+    """
+    results, docs = Layer(spark, output_dir), read_corpus_table(spark, sf_dir, "documents")
+    report, rows_in, reused = [], docs.count(), True
+    for name, stage in STAGES:
+        reused = reused and results.exists(name)
+        docs = results.read(name) if reused else results.write(stage(spark, docs, sf_dir), name)
+        rows_out = docs.count()
+        report.append((name, rows_in, rows_out, reused))
+        rows_in = rows_out
+    return local_frame(spark, report, "stage string, rows_in long, rows_out long, reused boolean")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline on the folders in `arguments`, by default those of the process."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data", help="the folder of the corpus tables")
+    parser.add_argument("output", help="the folder for the stages; name it again to resume")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    given = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session(given.master)
+    run_into(spark, given.data, given.output).show()
+
+
+if __name__ == "__main__":
+    main()

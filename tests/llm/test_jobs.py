@@ -152,3 +152,23 @@ def test_the_pipeline_takes_empty_tables(spark, tmp_path):
     for name, schema in SCHEMAS.items():
         table(spark, [], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_pipeline_goes_on_at_the_stage_that_failed(
+    spark, corpus_dir, texts, tmp_path, monkeypatch
+):
+    def keep(condition):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    failing = keep("assert_true(doc_id != 1001, 'stopped') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", keep("doc_id != 1000")), ("b", failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main([corpus_dir, str(tmp_path)])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", failing), ("b", keep("doc_id >= 1000"))])
+    assert rows(corpus_pipeline.run_into(spark, corpus_dir, str(tmp_path))) == [
+        ("a", len(texts), len(texts) - 1, True),
+        ("b", len(texts) - 1, 2, False),
+    ]
+    kept = spark.read.parquet(str(tmp_path / "b.parquet"))
+    assert rows(kept.select("doc_id")) == [(1001,), (1002,)]
