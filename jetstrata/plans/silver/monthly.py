@@ -23,7 +23,14 @@ from jetstrata.operators.lookup import broadcast_if_small
 from jetstrata.plans import inputs
 from jetstrata.plans.silver.redelivered import years_to_replace
 from jetstrata.sources.compaction import FILE_ROWS, compact_months
-from jetstrata.sources.layer import Lake, Layer, Month, in_months, months_of
+from jetstrata.sources.layer import (
+    Lake,
+    Layer,
+    Month,
+    in_months,
+    materialise_with_months,
+    months_of,
+)
 from jetstrata.sources.scratch import materialise, working_folder
 from jetstrata.sources.tables import read_table
 
@@ -103,15 +110,16 @@ class MonthlyFlights:
         """
         stored, outranked = self.read(), F.col("outranked")
         with working_folder(self._silver.spark) as folder:
-            latest = materialise(self._as_rows(_latest_reports(feed)), folder)
-            met = materialise(_meet(stored.where(in_months(months_of(latest))), latest), folder)
+            latest, reported = materialise_with_months(self._as_rows(_latest_reports(feed)), folder)
+            met = materialise(_meet(stored.where(in_months(reported)), latest), folder)
             known = met.where(outranked.isNotNull()).select(*FLIGHT_KEY, outranked).distinct()
             changes = (
                 latest.join(known, list(FLIGHT_KEY), "left")
                 .where(~outranked.eqNullSafe(False))
                 .withColumn("outcome", F.when(outranked, "updated").otherwise("inserted"))
             )
-            if months := months_of(changes):
+            changes, months = materialise_with_months(changes, folder)
+            if months:
                 kept = met.where(in_months(months) & ~outranked.eqNullSafe(True))
                 rows = kept.unionByName(changes).select(*self._schema.names)
                 self._silver.replace_months(rows, MONTHLY_FLIGHTS)

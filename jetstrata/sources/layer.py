@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,7 @@ from jetstrata.session import local_frame, run_concurrently
 from jetstrata.sources.filesystem import Storage
 from jetstrata.sources.naming import name_dataset, refresh_name
 from jetstrata.sources.publishing import publish
-from jetstrata.sources.scratch import new_folder, working_folder
+from jetstrata.sources.scratch import materialise, new_folder, working_folder
 
 type Month = tuple[int, int]
 
@@ -37,6 +37,14 @@ def months_of(frame: DataFrame) -> set[Month]:
     return {tuple(month) for month in frame.select(*YEAR_MONTH).distinct().collect()}
 
 
+def materialise_with_months(frame: DataFrame, folder: str) -> tuple[DataFrame, set[Month]]:
+    """`materialise` a frame, and note its `months_of` during that same pass."""
+    seen = Observation()
+    months = F.collect_set(F.col(YEAR) * 100 + F.col(MONTH)).alias("months")
+    stored = materialise(frame.observe(seen, months), folder)
+    return stored, {divmod(month, 100) for month in seen.get["months"]}
+
+
 def in_months(months: Collection[Month]) -> Column:
     """A filter that makes Spark open only the folders of `months`."""
     return (F.col(YEAR) * 100 + F.col(MONTH)).isin([year * 100 + month for year, month in months])
