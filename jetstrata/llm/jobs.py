@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from jetstrata.llm.bpe import load_vocabulary, round_trip
 from jetstrata.llm.capture_index import merge_index
 from jetstrata.llm.contamination import find_contamination
-from jetstrata.llm.corpus import read_corpus_table
+from jetstrata.llm.corpus import read_corpus_table, row_key
 from jetstrata.llm.near_duplicates import find_near_duplicates
 from jetstrata.llm.personal_data import KINDS, RULE_KINDS, find_personal_data
 from jetstrata.llm.repeated_lines import cut_repeated_lines
@@ -47,15 +47,18 @@ def archived_pages(spark: SparkSession, sf_dir: str, archive_dir: str | None = N
 
 
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's personal data: counts and a digest of that found by rule, and all spans."""
+    """Each document's personal data: counts and a digest of that found by rule, and all spans.
+
+    Every row gets the spans of its own text, also if its id is null or used twice.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     place = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     span = F.struct(place, "start", "end", "kind", "by_rule")
-    found = find_personal_data(docs).groupBy("doc_id")
+    found = find_personal_data(docs).groupBy("row_key")
     spans = found.agg(F.sort_array(F.collect_list(span)).alias("spans"))
     every = F.coalesce("spans", F.array())
     report = _span_report(every, F.filter(every, lambda span: span.by_rule), RULE_KINDS)
-    return docs.join(spans, "doc_id", "left").select("doc_id", *report)
+    return docs.select(row_key()).join(spans, "row_key", "left").select("row_key.doc_id", *report)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

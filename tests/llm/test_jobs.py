@@ -19,7 +19,7 @@ from jetstrata.llm.bpe import DEFAULT_VOCABULARY
 from jetstrata.llm.corpus import SCHEMAS, read_corpus_table, store
 from tests.compare import rows
 from tests.llm import test_near_duplicates, test_repeated_passages, test_search
-from tests.llm.texts import prose, table
+from tests.llm.texts import documents, prose, table
 
 # No address, number or key in this text is real.
 SENSITIVE = "😀 +1 (212) 555-0147 a@b.org token=abcdef Dear Anna Weber, dG9rZW49YWJjZGVm"
@@ -89,6 +89,18 @@ def test_span_reports(spark, corpus_dir):
     ]
 
 
+def test_personal_data_stays_with_its_row_whatever_the_id(spark, tmp_path):
+    given = [(None, "a@b.org"), (1, "to a@b.org"), (1, "nothing"), (2, "a@b.org"), (2, "a@b.org")]
+    documents(spark, given).write.parquet(str(tmp_path / "documents.parquet"))
+    report = jobs.personal_data_report(spark, str(tmp_path))
+    assert rows(report.select("doc_id", "n_email", "spans")) == [
+        (None, 1, "email:0:7"),
+        (1, 0, ""),
+        (1, 1, "email:3:10"),
+        *[(2, 1, "email:0:7")] * 2,
+    ]
+
+
 def test_near_duplicate_groups(spark, corpus_dir, texts):
     expected = test_near_duplicates.by_brute_force(texts)
     assert rows(jobs.near_duplicate_groups(spark, corpus_dir)) == expected
