@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from jetstrata.llm.arrays import flat_bytes, offsets_of, owners, slices
+from jetstrata.llm.arrays import changes, flat_bytes, offsets_of, owners, slices
 
 NGRAM_SIZES = range(3, 7)
 BUCKET_BITS = 22
@@ -26,6 +26,9 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 # Every bag has this many empty entries, so that one chance n-gram cannot sway a tiny text.
 _PADDING = 1600
+# A word enters the bag once, and once more for every so many words of its text. Repeating a single
+# harmless word that resembles a telling one thus cannot sway a text of any length.
+_WORDS_A_REPEAT = 200
 # A bucket gets an embedding if its log-likelihood ratio reaches this. Where too few or too many do,
 # the best ones are taken.
 _LEAST_EVIDENCE = 8.0
@@ -116,9 +119,22 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 whole &= inside[size - 2 :][:count]
             if size in NGRAM_SIZES:
                 np.multiply(hashes >> 32 - BUCKET_BITS, whole, out=grams[NGRAM_SIZES.index(size)])
+        grams *= _admitted(grams[0], np.flatnonzero(~inside[:count]), offsets)
         yield grams, offsets
 
 
+def _admitted(trigrams: np.ndarray, spaces: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each character's word is within its allowance. A word is known by its trigrams."""
+    words = np.add.reduceat(trigrams, spaces, dtype=np.uint32)
+    text = owners(np.searchsorted(spaces, offsets))
+    allowance = 1 + np.bincount(text, words != 0) // _WORDS_A_REPEAT
+    keys = text << 32 | words
+    order, places = np.argsort(keys, kind="stable"), np.arange(len(keys))
+    earlier = np.empty_like(places)
+    earlier[order] = places - np.maximum.accumulate(places * changes(keys[order]))
+    return np.repeat(earlier < allowance[text], np.diff(spaces, append=len(trigrams)))
+
+
 def _bag_sizes(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     per_character = (grams != 0).sum(axis=0, dtype=np.uint8)
     return np.add.reduceat(per_character, offsets[:-1], dtype=np.int64) + _PADDING

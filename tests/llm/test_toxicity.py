@@ -45,6 +45,18 @@ def test_held_out_texts_are_told_apart(spark, model, insults, least_recall):
     assert 1 - kept.where("doc_id % 5 = 0").count() / 60 >= least_recall
 
 
+@pytest.mark.parametrize("words", [150, 3000])
+def test_one_repeated_lookalike_does_not_sway_a_text(model, words):
+    lookalike = f"{prose(1, words)} " + "Grumbles " * (words // 5)
+    assert model.probabilities(pa.array([lookalike]))[0] < toxicity.TOXIC_FROM
+
+
+def test_a_score_does_not_depend_on_the_texts_beside_it(model):
+    texts = [INSULTS[0], INSULTS[0], "", None, *(text_of(n, INSULTS, 500) for n in range(6))]
+    alone = [model.probabilities(pa.array([text], pa.string()))[0] for text in texts]
+    assert list(model.probabilities(pa.array(texts))) == pytest.approx(alone)
+
+
 def test_three_toxic_texts_are_enough_to_rank_unseen_ones():
     texts, toxic = pa.array(text_of(n, INSULTS) for n in range(315)), np.arange(315) % 5 == 0
     scores = fit(texts[:15], toxic[:15].astype(int)).probabilities(texts[15:])
