@@ -4,8 +4,10 @@ import pickle
 from functools import reduce
 
 from pyspark import Broadcast, cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jetstrata.operators.lookup import measured_bytes
 from jetstrata.session import temporary_settings
@@ -14,7 +16,7 @@ from jetstrata.sources.scratch import materialise
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
+    "benchmark": "item_id string, text string",
     "pages": "page_id bigint, url string, html string",
 }
 
@@ -35,8 +37,19 @@ _WHILE_STORING = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the corpus, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One table of the corpus. Its columns in `SCHEMAS` are cast to their types, and others stay.
+
+    A folder without files is an empty table.
+    """
+    path, declared = f"{data_dir}/{name}.parquet", StructType.fromDDL(SCHEMAS[name])
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(declared).parquet(path)
+    present = (field for field in declared if field.name in stored.columns)
+    return stored.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in present})
 
 
 def store(frame: DataFrame, folder: str | None = None) -> DataFrame:

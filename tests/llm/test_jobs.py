@@ -166,6 +166,24 @@ def test_the_pipeline_takes_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_tables_may_have_other_types_and_more_columns(spark, tmp_path):
+    given = {
+        "documents": {"doc_id": pa.array([1], pa.int32()), "text": ["a b"], "n_hit": ["mine"]},
+        "benchmark": {"item_id": ["quiz-9", "quiz-10"], "text": ["a", "b"]},
+        "labels": {"doc_id": [1], "quality": [None], "toxic": [True]},
+    }
+    for name, columns in given.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    (tmp_path / "pages.parquet").mkdir()
+
+    folder = str(tmp_path)
+    assert rows(read_corpus_table(spark, folder, "documents")) == [(1, "a b", "mine")]
+    assert rows(read_corpus_table(spark, folder, "labels")) == [(1, None, 1)]
+    assert rows(read_corpus_table(spark, folder, "pages").select("html")) == []
+    report = jobs.contamination_report(spark, folder)
+    assert rows(report) == [(1, 2, 2, 2, sha256(b"quiz-10,quiz-9"), True)]
+
+
 def test_a_stopped_pipeline_goes_on_at_the_stage_that_failed(
     spark, corpus_dir, texts, tmp_path, monkeypatch
 ):
