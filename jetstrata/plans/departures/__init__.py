@@ -13,7 +13,12 @@ from jetstrata.plans.departures.last_flights import (
     late_departures_sorted,
     worst_delays_per_airport,
 )
-from jetstrata.plans.departures.rotations import aircraft_delay_chains, late_aircraft_claims
+from jetstrata.plans.departures.rotations import (
+    aircraft_delay_chains,
+    aircraft_rotation_breaks,
+    airport_turnaround_times,
+    late_aircraft_claims,
+)
 from jetstrata.plans.departures.timing import (
     airport_connection_counts,
     cancelled_next_departure,
@@ -23,9 +28,11 @@ from jetstrata.plans.departures.timing import (
 
 __all__ = [
     "aircraft_delay_chains",
+    "aircraft_rotation_breaks",
     "airport_connection_counts",
     "airport_delay_percentiles",
     "airport_rolling_delay",
+    "airport_turnaround_times",
     "cancelled_next_departure",
     "departure_congestion",
     "departure_timestamps",

@@ -8,11 +8,12 @@ late; and only for as many minutes as that leg arrived late and this one left la
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jetstrata.columns import CARRIER, DATE, DELAY, DEST, FLIGHT_KEY, ORIGIN
+from jetstrata.columns import CARRIER, DATE, DELAY, DEST, FLIGHT_KEY, ORIGIN, YEAR
 from jetstrata.functions import clock
 from jetstrata.functions.parsing import non_empty, parse_clock, parse_flag, parse_integer
 from jetstrata.operators.conform import conform, drop_incomplete
 from jetstrata.operators.graphs import follow_to_roots
+from jetstrata.operators.quantiles import exact_percentiles
 from jetstrata.operators.timeline import MINUTE, with_next_event
 from jetstrata.sources.scratch import materialise, new_folder
 from jetstrata.sources.tables import read_table
@@ -21,7 +22,10 @@ TAIL = "tail_num"
 
 
 def flown_legs(raw: DataFrame) -> DataFrame:
-    """The last report of each leg, unless it calls the leg cancelled or names no aircraft."""
+    """The last report of each leg, unless it calls the leg cancelled or names no aircraft.
+
+    `left` and `arrived` are minutes since 1970, or null if a time or delay of theirs is unreadable.
+    """
     typed = conform(
         raw,
         keep=[
@@ -29,49 +33,86 @@ def flown_legs(raw: DataFrame) -> DataFrame:
             non_empty(F.upper(F.trim(TAIL))).alias(TAIL),
             parse_flag(F.col("cancelled")).alias("cancelled"),
             parse_clock(F.col("crs_dep_time")).alias("due"),
+            clock.minute_of_day(parse_clock(F.col("crs_arr_time"))).alias("due_in"),
             parse_integer(F.col("arr_delay")).alias("arrival_delay"),
             parse_integer(F.col("late_aircraft_delay")).alias("claimed"),
         ],
     )
     leg = [*FLIGHT_KEY, "due"]
-    report = F.struct("report_id", TAIL, "cancelled", DELAY, "arrival_delay", "claimed")
+    report = F.struct("report_id", TAIL, "cancelled", DELAY, "arrival_delay", "claimed", "due_in")
     due_out = clock.minute_at(F.col(DATE), clock.minute_of_day(F.col("due")))
+    planned_minutes = F.pmod(F.col("due_in") - F.col("due_out"), F.lit(clock.MINUTES_PER_DAY))
     return (
         drop_incomplete(typed, leg)
         .groupBy(leg)
         .agg(F.max(report).alias("last"))
         .select(*FLIGHT_KEY, due_out.alias("due_out"), "last.*")
         .where(F.isnotnull(TAIL) & ~F.col("cancelled"))
+        .withColumn("left", F.col("due_out") + F.col(DELAY))
+        .withColumn("arrived", F.col("due_out") + planned_minutes + F.col("arrival_delay"))
+        .drop("due_in")
         .fillna(0, [DELAY, "arrival_delay", "claimed"])
     )
 
 
-def judged_claims(legs: DataFrame) -> DataFrame:
-    """The stored `legs` that blame their aircraft, with the minutes that are `supported`.
+def with_leg_before(chosen: DataFrame, legs: DataFrame) -> DataFrame:
+    """Add to each `chosen` leg, as the struct `before`, its aircraft's last one due out earlier.
 
-    `inbound` is the report of the aircraft's leg before, if that leg brought it here in time.
+    The struct `inbound` repeats it if that leg brought the aircraft here in time. Of legs that were
+    due out together, the one reported first counts. Both frames should be stored.
     """
     # Time is negated, which makes the next event the last one before.
-    claims = legs.where(F.col("claimed") > 0).withColumn(MINUTE, 1 - F.col("due_out"))
-    flown = legs.select(TAIL, (-F.col("due_out")).alias(MINUTE), "report_id", DEST, "arrival_delay")
+    asking = chosen.withColumn(MINUTE, 1 - F.col("due_out"))
+    details = "report_id", DEST, "due_out", "arrived", "arrival_delay"
+    flown = legs.select(TAIL, (-F.col("due_out")).alias(MINUTE), *details)
     before = F.col("next")
-    is_recent = F.col("due_out") + before[MINUTE] <= clock.MINUTES_PER_DAY
+    is_recent = F.col("due_out") - before.due_out <= clock.MINUTES_PER_DAY
     inbound = F.when(is_recent & (before[DEST] == F.col(ORIGIN)), before)
-    explained = F.least("claimed", DELAY, F.coalesce(inbound.arrival_delay, F.lit(0)))
-    return with_next_event(claims, flown, [TAIL]).select(
+    paired = with_next_event(asking, flown, [TAIL])
+    return paired.select(*chosen.columns, before.alias("before"), inbound.alias("inbound"))
+
+
+def judged_claims(legs: DataFrame) -> DataFrame:
+    """The stored `legs` that blame their aircraft, with the minutes that are `supported`.
+
+    `inbound` is the report of the aircraft's leg before, if that leg brought it here in time.
+    """
+    explained = F.least("claimed", DELAY, F.coalesce("inbound.arrival_delay", F.lit(0)))
+    return with_leg_before(legs.where(F.col("claimed") > 0), legs).select(
         *legs.columns,
-        inbound.report_id.alias("inbound"),
+        F.col("inbound.report_id").alias("inbound"),
         F.greatest(explained, F.lit(0)).alias("supported"),
     )
 
 
+def rotation_breaks(legs: DataFrame) -> DataFrame:
+    """The stored `legs` that start elsewhere than their aircraft's leg before ended."""
+    before = F.col("before")
+    return with_leg_before(legs, legs).where(before[DEST] != F.col(ORIGIN)).select(
+        "report_id",
+        TAIL,
+        *FLIGHT_KEY,
+        before.report_id.alias("previous_report_id"),
+        before[DEST].alias("last_airport"),
+        (F.col("due_out") - before.due_out).alias("gap_minutes"),
+    )
+
+
+def turnaround_times(legs: DataFrame) -> DataFrame:
+    """Per year and airport, the turns of the stored `legs` and percentiles of their minutes."""
+    minutes = (F.col("left") - F.col("inbound.arrived")).alias("minutes")
+    turns = with_leg_before(legs, legs).select(clock.flight_year(), ORIGIN, minutes)
+    spread = exact_percentiles(turns.where("minutes >= 0"), [YEAR, ORIGIN], "minutes", [10, 50, 90])
+    return spread.withColumnRenamed("rows", "turns")
+
+
 def aircraft_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each aircraft by its tail number, and charge knock-on minutes to the first late leg.
 
     One row per leg that inherited no delay itself but passed one on, however long the chain.
     """
     folder = new_folder(spark, "chains")
-    legs = materialise(flown_legs(read_table(spark, data_dir, "aircraft_legs")), folder)
+    legs = _stored_legs(spark, data_dir, folder)
     supported = judged_claims(legs).where(F.col("supported") > 0)
     links = supported.selectExpr("report_id AS node", "inbound AS parent", "supported", "due_out")
     chains = follow_to_roots(links, [], folder).groupBy(F.col("parent").alias("report_id"))
@@ -88,8 +129,7 @@ def late_aircraft_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per year and carrier. Claims `without_inbound` point to missing reports, not to excuses.
     """
-    legs = materialise(flown_legs(read_table(spark, data_dir, "aircraft_legs")))
-    by_carrier = judged_claims(legs).groupBy(clock.flight_year(), CARRIER)
+    by_carrier = judged_claims(_stored_legs(spark, data_dir)).groupBy(clock.flight_year(), CARRIER)
     return by_carrier.agg(
         F.count("*").alias("claims"),
         F.count_if(F.isnull("inbound")).alias("without_inbound"),
@@ -97,3 +137,25 @@ def late_aircraft_claims(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("claimed").alias("claimed_minutes"),
         F.sum("supported").alias("supported_minutes"),
     )
+
+
+def aircraft_rotation_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the legs that leave from another airport than the one where their aircraft last landed.
+
+    Each points to a wrong tail number or to a missing report, of a leg from `last_airport` to this
+    origin. `gap_minutes` lie between the two scheduled departures.
+    """
+    return rotation_breaks(_stored_legs(spark, data_dir))
+
+
+def airport_turnaround_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give per year and airport how long aircraft stood there between arriving and leaving again.
+
+    `p10`, `p50` and `p90` are exact, and the first shows how tight a timetable can be. A turn whose
+    times are unreadable, or that would end before it began, is not counted.
+    """
+    return turnaround_times(_stored_legs(spark, data_dir))
+
+
+def _stored_legs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    return materialise(flown_legs(read_table(spark, data_dir, "aircraft_legs")), folder)

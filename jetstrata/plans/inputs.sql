@@ -59,7 +59,7 @@ parsed_rows AS (
             '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1
         ) AS INTEGER) AS '\1_int',
         nullif(regexp_extract(
-            lpad(replace(nullif(COLUMNS('^(dep_time|crs_dep_time)$'), ''), '.0', ''), 4, '0'),
+            lpad(replace(nullif(COLUMNS('^(dep_time|crs_\w{3}_time)$'), ''), '.0', ''), 4, '0'),
             '^([01][0-9]|2[0-3])[0-5][0-9]$'
         ), '') AS '\1_hhmm',
         regexp_extract(
@@ -146,6 +146,10 @@ merged_flights AS (
 flown_legs AS (
     SELECT report_id, upper(trim(tail_num, ' ')) AS tail_num, flight.*, ano,
         data_do_voo + strptime(crs_dep_time_hhmm, '%H%M')::TIME AS due_at,
+        epoch(due_at)::BIGINT // 60 + atraso_na_partida AS left_minute,
+        epoch(due_at)::BIGINT // 60 + arr_delay_int + (1440 + date_diff(
+            'minute', strptime(crs_dep_time_hhmm, '%H%M'), strptime(crs_arr_time_hhmm, '%H%M')
+        )) % 1440 AS arrived_minute,
         coalesce(arr_delay_int, 0) AS arrival_delay, late_aircraft_delay_int AS claimed
     FROM judged_rows
     WHERE table_name = 'aircraft_legs' AND (
@@ -157,17 +161,18 @@ flown_legs AS (
             aeroporto_origem, aeroporto_destino, crs_dep_time_hhmm
     ) AND trim(tail_num, ' ') <> '' AND cancelled_int IS DISTINCT FROM 1
 ),
+ordered_legs AS (
+    SELECT *, (
+        SELECT report_id FROM flown_legs WHERE tail_num = own.tail_num AND due_at < own.due_at
+        ORDER BY due_at DESC, report_id LIMIT 1
+    ) AS previous_id
+    FROM flown_legs AS own
+),
 aircraft_claims AS (
     SELECT leg.*, earlier.report_id AS inbound, greatest(0, least(
         leg.claimed, coalesce(leg.atraso_na_partida, 0), coalesce(earlier.arrival_delay, 0)
     )) AS supported
-    FROM (
-        SELECT *, (
-            SELECT report_id FROM flown_legs WHERE tail_num = own.tail_num AND due_at < own.due_at
-            ORDER BY due_at DESC, report_id LIMIT 1
-        ) AS previous_id
-        FROM flown_legs AS own WHERE claimed > 0
-    ) AS leg
+    FROM (FROM ordered_legs WHERE claimed > 0) AS leg
     LEFT JOIN flown_legs AS earlier ON earlier.report_id = previous_id
         AND earlier.aeroporto_destino = leg.aeroporto_origem
         AND earlier.due_at >= leg.due_at - INTERVAL 1 DAY

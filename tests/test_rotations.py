@@ -5,19 +5,30 @@ from datetime import datetime
 import pytest
 
 from jetstrata.columns import NUMBER
-from jetstrata.plans.departures import aircraft_delay_chains, late_aircraft_claims
+from jetstrata.plans.departures import (
+    aircraft_delay_chains,
+    aircraft_rotation_breaks,
+    airport_turnaround_times,
+    late_aircraft_claims,
+)
 from tests.compare import rows
 from tests.made_up import raw_flight, write_delivery
 
 
+def leg(hour, route, left, arrived, claimed=None, **changes):
+    origin, dest = route
+    fields = dict(origin=origin, dest=dest, dep_delay=left, arr_delay=arrived, tail_num="Q1")
+    timing = dict(op_carrier_fl_num=str(hour), crs_dep_time=f"{hour}00.0")
+    return raw_flight(**(fields | timing | changes), late_aircraft_delay=claimed)
+
+
+def deliver(folder, reports):
+    numbered = [report | {"report_id": number} for number, report in enumerate(reports)]
+    return write_delivery(folder, {"aircraft_legs": numbered[::-1]})
+
+
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
-    def leg(hour, route, left, arrived, claimed=None, **changes):
-        origin, dest = route
-        fields = dict(origin=origin, dest=dest, dep_delay=left, arr_delay=arrived, tail_num="Q1")
-        timing = dict(op_carrier_fl_num=str(hour), crs_dep_time=f"{hour}00.0")
-        return raw_flight(**(fields | timing | changes), late_aircraft_delay=claimed)
-
     reports = [
         leg(6, "AB", "5", "5"),
         leg(6, "AB", "60", "50"),
@@ -29,8 +40,7 @@ def data_dir(tmp_path_factory):
         leg(15, "FA", "20", "20", "20", fl_date="2018-05-02"),
         leg(16, "AB", "20", "20", "20", tail_num=""),
     ]
-    numbered = [report | {"report_id": number} for number, report in enumerate(reports)]
-    return write_delivery(tmp_path_factory.mktemp("legs"), {"aircraft_legs": numbered[::-1]})
+    return deliver(tmp_path_factory.mktemp("legs"), reports)
 
 
 def test_a_chain_passes_a_cancelled_leg_and_ends_at_a_missing_one(spark, data_dir):
@@ -41,3 +51,27 @@ def test_a_chain_passes_a_cancelled_leg_and_ends_at_a_missing_one(spark, data_di
 
 def test_claims_count_only_as_far_as_the_leg_before_was_late(spark, data_dir):
     assert rows(late_aircraft_claims(spark, data_dir)) == [(2018, "X1", 4, 2, 1, 155, 70)]
+
+
+def test_only_a_change_of_airport_breaks_a_rotation(spark, data_dir):
+    breaks = aircraft_rotation_breaks(spark, data_dir)
+    figures = "previous_report_id", "last_airport", "gap_minutes"
+    assert rows(breaks.select(NUMBER, *figures)) == [(14, 5, "D", 240)]
+
+
+def test_turns_run_past_midnight_and_need_sound_times(spark, tmp_path):
+    def next_day(*details, due_in):
+        return leg(*details, crs_arr_time=due_in, fl_date="2018-05-02")
+
+    reports = [
+        leg(20, "BA", "0", "10", crs_arr_time="2130.0"),
+        leg(23, "AB", "5", "-5", crs_arr_time="30.0"),
+        next_day(1, "BA", "20", None, due_in="200.0"),
+        next_day(3, "AB", "0", "90", due_in="400.0"),
+        next_day(5, "BA", "0", "0", due_in="630.0"),
+        next_day(7, "AB", "0", "0", due_in="800.0"),
+    ]
+    assert rows(airport_turnaround_times(spark, deliver(tmp_path, reports))) == [
+        (2018, "A", 2, 30, 30, 85),
+        (2018, "B", 1, 55, 55, 55),
+    ]
