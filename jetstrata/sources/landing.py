@@ -5,6 +5,7 @@ get their names only when that job has succeeded.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jetstrata.functions.csv_text import DIALECT
 from jetstrata.functions.position import row_in_task
-from jetstrata.session import local_frame
+from jetstrata.session import local_frame, temporary_settings
 from jetstrata.sources.csv_files import SKIPPED_LINE, stored_name, write_csv
 from jetstrata.sources.filesystem import Storage
 from jetstrata.sources.publishing import publish
@@ -22,6 +23,9 @@ from jetstrata.sources.scratch import working_folder
 # A part whose fields may hold line breaks is read by a single task, so its size is bounded.
 _PART_ROWS = 1_000_000
 
+# Settings belong to the whole session, so the writes that change one take turns.
+_WRITING = Lock()
+
 
 def as_header(line: Column) -> Column:
     """The line, in quotes if readers would otherwise skip it and take a record for the header."""
@@ -73,17 +77,24 @@ def land_lines(
 
 
 def land_rows(rows: DataFrame, file_column: str, names: Sequence[str], folder: str) -> None:
-    """Write each file in `names` that has rows, under a header of their column names."""
+    """Write each file in `names` that has rows, under a header of their column names.
+
+    A task keeps one part of each file open and passes every row straight on, so its memory does not
+    grow with its input. By default Spark would first sort all of the task's rows by file.
+    """
     spark = rows.sparkSession
     slotted = (
         rows.where(F.col(file_column).isin(*names))
         .withColumn("slot", F.array_position(F.lit(list(names)), F.col(file_column)) - 1)
         .drop(file_column)
     )
+    # Spark goes back to sorting as soon as this many parts are open, hence the spare one.
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(len(names) + 1)}
     storage = Storage(spark)
     with working_folder(spark, inside=folder) as staging:
         writer = slotted.write.options(**DIALECT, maxRecordsPerFile=_PART_ROWS)
-        writer.partitionBy("slot").csv(f"{staging}/files", header=True)
+        with _WRITING, temporary_settings(spark, unsorted):
+            writer.partitionBy("slot").csv(f"{staging}/files", header=True)
         for staged in storage.entries(f"{staging}/files"):
             name = names[int(staged.name.removeprefix("slot="))]
             publish(storage, staged.path, f"{folder}/{stored_name(name)}")

@@ -1,5 +1,6 @@
 """Comparing results and looking into plans."""
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -46,6 +47,30 @@ def recorded_writes() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def recorded_write_memory(spark: SparkSession, log_dir: Path) -> Iterator[set[int]]:
+    """After the block, the peak bytes of execution memory of each task that wrote rows in it."""
+    jvm, context, peaks = spark._jvm, spark.sparkContext._jsc.sc(), set()
+    settings = context.getConf()
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(log_dir.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield peaks
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (log_dir / "events").read_bytes().splitlines():
+        task = json.loads(line).get("Task Metrics")
+        if task and task["Output Metrics"]["Records Written"]:
+            peaks.add(task["Peak Execution Memory"])
+
+
 def scans_of(dataset: str, plans: list[str]) -> int:
     """How many scans in the plans read the Parquet dataset of that name."""
     lines = "\n".join(plans).splitlines()

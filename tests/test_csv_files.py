@@ -15,7 +15,7 @@ from jetstrata.functions.csv_text import (
     split_fields,
     text_schema,
 )
-from jetstrata.session import local_frame, temporary_settings
+from jetstrata.session import local_frame, run_concurrently, temporary_settings
 from jetstrata.sources.csv_files import (
     find_csv_files,
     list_csv_files,
@@ -23,9 +23,9 @@ from jetstrata.sources.csv_files import (
     read_csv,
     write_csv,
 )
-from jetstrata.sources.landing import land_lines
+from jetstrata.sources.landing import land_lines, land_rows
 from jetstrata.sources.tables import SCHEMAS
-from tests.compare import files_under, rows
+from tests.compare import files_under, recorded_write_memory, rows
 from tests.made_up import csv_line, write_files
 
 FIVE_COLUMNS = text_schema(positional_names(5))
@@ -50,6 +50,12 @@ def read_a_and_b(spark, folder):
     return rows(read_by_header(spark, list_csv_files(spark, str(folder)), find))
 
 
+def rows_of_three_files(spark, count):
+    return spark.range(count, numPartitions=1).selectExpr(
+        "concat(id % 3, '.csv') AS file", "string(id) AS a", "'x' AS b"
+    )
+
+
 def test_a_nameless_column_is_called_after_its_position():
     assert header_names('a,"b,c",,') == ("a", "b,c", "_c2", "_c3")
 
@@ -125,6 +131,27 @@ def test_a_large_file_lands_in_ordered_parts_that_each_have_the_header(spark, tm
     assert len(read_a_and_b(spark, tmp_path)) == len(texts)
 
 
+def test_mixed_rows_land_in_bounded_parts_without_being_held(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("jetstrata.sources.landing._PART_ROWS", 40)
+    names, folder = ["0.csv", "1.csv", "2.csv"], tmp_path / "bronze"
+    with recorded_write_memory(spark, tmp_path) as peaks:
+        land_rows(rows_of_three_files(spark, 300), "file", names, str(folder))
+
+    assert peaks == {0}
+    parts = [part.read_text().splitlines() for part in files_under(folder)]
+    assert {part[0] for part in parts} == {"a,b"}
+    assert Counter(len(part) - 1 for part in parts) == {40: 6, 20: 3}
+    assert read_a_and_b(spark, folder) == sorted((names[n % 3], str(n), "x") for n in range(300))
+
+
+def test_landings_side_by_side_leave_the_settings_as_they_were(spark, tmp_path):
+    frame, before = rows_of_three_files(spark, 30), spark.conf.getAll
+    folders = [str(tmp_path / name) for name in "abcd"]
+    run_concurrently(spark, lambda folder: land_rows(frame, "file", ["0.csv"], folder), folders)
+    assert spark.conf.getAll == before
+    assert len(read_a_and_b(spark, tmp_path)) == 40
+
+
 def test_a_delivered_name_cannot_leave_the_folder_or_hide(spark, tmp_path):
     names, folder = ["../escape.csv", "..", "_hidden.csv"], tmp_path / "bronze"
     lines = [(number, name, "1,2") for number, name in enumerate(names)]

@@ -15,6 +15,7 @@ from jetstrata.plans.silver.yearly import (
     read_with_file_years,
     reconcile_counts,
     replace_year,
+    silver_flights_by_year,
     split_into_years,
     write_union,
     write_years,
@@ -22,7 +23,7 @@ from jetstrata.plans.silver.yearly import (
 )
 from jetstrata.session import local_frame
 from jetstrata.sources.csv_files import list_csv_files
-from tests.compare import files_under, rows
+from tests.compare import files_under, recorded_write_memory, rows
 from tests.made_up import (
     BRONZE_FILES,
     HEADER,
@@ -40,6 +41,12 @@ def one_flight(spark):
     return raw_table(spark, "flights_wide", [raw_flight()])
 
 
+def test_the_yearly_load_writes_rows_without_holding_them(spark, awkward_dir, tmp_path):
+    with recorded_write_memory(spark, tmp_path) as peaks:
+        silver_flights_by_year(spark, awkward_dir)
+    assert peaks == {0}
+
+
 def test_a_second_full_run_gives_the_same_report(spark, lake):
     bronze = Bronze(spark, write_files(Path(lake.bronze_dir), BRONZE_FILES))
     for _ in range(2):
