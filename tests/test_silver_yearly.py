@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jetstrata.columns import CARRIER, CARRIER_NAME, DISTANCE
 from jetstrata.operators.conform import LayoutError
 from jetstrata.plans.bronze.folder import Bronze
-from jetstrata.plans.silver.full_run import build_silver
+from jetstrata.plans.silver.full_run import build_silver, silver_full_run
 from jetstrata.plans.silver.ingest import ingest
 from jetstrata.plans.silver.resume import resume_years
 from jetstrata.plans.silver.yearly import (
@@ -32,6 +32,7 @@ from tests.made_up import (
     flights,
     raw_flight,
     raw_table,
+    write_delivery,
     write_files,
 )
 
@@ -47,6 +48,15 @@ def test_the_yearly_load_writes_rows_without_holding_them(spark, awkward_dir, tm
     assert peaks == {0}
 
 
+def test_a_full_run_writes_flights_without_holding_them(spark, tmp_path):
+    delivered = [raw_flight(source_file=f"{year}.csv") for year in range(2009, 2020)] * 2
+    data_dir = write_delivery(tmp_path, {"flights_wide": delivered, "flights_narrow": delivered})
+    with recorded_write_memory(spark, tmp_path) as peaks:
+        report = silver_full_run(spark, data_dir)
+    assert peaks == {0}
+    assert rows(report)[-1] == ("flights", 44, 44, 0)
+
+
 def test_a_second_full_run_gives_the_same_report(spark, lake):
     bronze = Bronze(spark, write_files(Path(lake.bronze_dir), BRONZE_FILES))
     for _ in range(2):
